@@ -1,0 +1,48 @@
+"""Factor training for catalogues too large to broadcast: damped biases, then MLlib's ALS on what they leave."""
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.stars import DEFAULT_MEAN
+from matinee.limits import SHARD_RATINGS
+from matinee.models.biases import damped_biases
+from matinee.models.factors import PARAMETERS, FactorModel, FactorSetting
+from matinee.operators.id_index import build_id_index
+from matinee.sources.scratch import materialize, shared_root
+
+KINDS = ("user", "movie")
+
+
+def fit_with_als(ratings: DataFrame, setting: FactorSetting) -> FactorModel:
+    spark = ratings.sparkSession
+    ids = materialize(damped_biases(ratings, setting.damping).join(build_id_index(ratings), ["kind", "id"]))
+    totals = ids.agg(F.sum("n_ratings") / 2, F.avg("n_ratings"), F.max("global_mean")).first()
+    n_ratings, ratings_per_id, global_mean = totals
+    if not n_ratings:
+        users, movies = (spark.createDataFrame([], f"{kind}_id bigint, {PARAMETERS}") for kind in KINDS)
+        return FactorModel(users, movies, DEFAULT_MEAN, setting)
+
+    sides = {kind: ids.where(F.col("kind") == kind).withColumnRenamed("id", f"{kind}_id") for kind in KINDS}
+    for kind, side in sides.items():
+        ratings = ratings.join(side.selectExpr(f"{kind}_id", f"idx AS {kind}", f"bias AS {kind}_bias"), f"{kind}_id")
+    residual = F.col("rating") - global_mean - F.col("user_bias") - F.col("movie_bias")
+
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    als = ALS(
+        rank=setting.n_factors,
+        maxIter=setting.n_passes,
+        # ALS scales its penalty by the number of ratings, so damping is spread over those of the average id.
+        regParam=setting.penalty(ratings_per_id) / ratings_per_id,
+        seed=setting.seed,
+        itemCol="movie",
+        checkpointInterval=5,
+    ).setNumBlocks(max(spark.sparkContext.defaultParallelism, SHARD_RATINGS.pieces(spark, int(n_ratings))))
+    fitted = als.fit(ratings.select(*KINDS, residual.alias("rating")))
+
+    def parameters(kind: str, factors: DataFrame) -> DataFrame:
+        joined = sides[kind].join(factors.withColumnRenamed("id", "idx"), "idx")
+        return joined.selectExpr(f"{kind}_id", "n_ratings AS n_train", "bias", "features AS factors")
+
+    return FactorModel(parameters("user", fitted.userFactors), parameters("movie", fitted.itemFactors), global_mean, setting)
