@@ -32,9 +32,16 @@ def spans(lengths: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *np.cumsum(lengths).tolist()])]
 
 
+def row_spans(rows: np.ndarray, n_rows: int) -> list[slice]:
+    """The slice of each row in a flat array whose elements belong to the ascending ``rows``."""
+    return spans(np.bincount(rows, minlength=n_rows))
+
+
 def span_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions covered by the given stretches of a flat array."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    positions = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    positions += np.arange(len(positions))
+    return positions
 
 
 def to_list_column(rows: Sequence[np.ndarray]) -> pa.Array:
@@ -90,7 +97,7 @@ def best_positions(scores: np.ndarray, k: int) -> np.ndarray:
     bits = width.bit_length()
     keys = np.rint(scores * -SCORE_SCALE).astype(np.int64)
     keys <<= bits
-    keys |= np.arange(width)
+    keys += np.arange(width)
     if k < width:
         keys.partition(k, axis=-1)
     return np.sort(keys[..., :k], axis=-1) & ((1 << bits) - 1)

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 MIN_STARS = 1
 MAX_STARS = 5
 
+# Whole stars fit into the lowest bits of a sort key.
+STAR_BITS = MAX_STARS.bit_length()
+STAR_MASK = (1 << STAR_BITS) - 1
+
 # The mean of a user or movie without ratings, and the score of a movie about which a profile says nothing.
 NEUTRAL_STARS = 3.0
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_rows, locate, spans
+from matinee.functions.arrays import list_rows, locate, row_spans
 from matinee.functions.ordering import LIST_LENGTH, best_first, exceeds, top_per_group
 from matinee.models import item_scores
 from matinee.models.matrix import RatingMatrix, all_rated_ids, user_profiles
@@ -30,7 +30,7 @@ def _predict_targets(block: SimpleNamespace, users: pa.RecordBatch, k: int) -> I
     columns = locate(block.movie_ids, np.asarray(targets.field("movie_id")))
     targets, rows, columns = targets.filter(columns >= 0), list_rows(users["targets"])[columns >= 0], columns[columns >= 0]
     sums, counts = np.empty((2, len(columns))), np.empty(len(columns), np.int32)
-    per_user = spans(np.bincount(rows, minlength=users.num_rows))
+    per_user = row_spans(rows, users.num_rows)
     for span, (sources, terms) in zip(per_user, item_scores.known_profiles(model, users)):
         weights = item_scores.nearest_weights(model, (sources[:, None], columns[span]), k)
         sums[:, span], counts[span] = terms @ weights, (weights > 0).sum(axis=0)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from matinee.functions.arrays import align, encode, list_lengths, list_values, locate, locate_lists, spans
+from matinee.functions.arrays import align, encode, list_lengths, list_values, locate, locate_lists, row_spans, spans
 from matinee.functions.stars import MAX_STARS, MIN_STARS, NEUTRAL_STARS
 
 # A similarity and its rank.
@@ -42,7 +42,7 @@ def known_profiles(block: SimpleNamespace, subjects: pa.RecordBatch) -> Iterator
     """Per subject: the block's rows for the movies they rated, and a row of their stars above a row of ones."""
     rows, sources, found = locate_lists(block.source_ids, subjects["movie_ids"])
     terms = np.stack([list_values(subjects["stars"])[found], np.ones(len(sources))])
-    return ((sources[span], terms[:, span]) for span in spans(np.bincount(rows, minlength=subjects.num_rows)))
+    return ((sources[span], terms[:, span]) for span in row_spans(rows, subjects.num_rows))
 
 
 def weighted_mean(star_sums: np.ndarray, weight_sums: np.ndarray, fallback: np.ndarray | float) -> np.ndarray:

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import locate
+from matinee.functions.audience import Audience
 from matinee.functions.ordering import LIST_LENGTH, best_first, top_per_group
 from matinee.functions.stars import MAX_STARS, MIN_STARS, clip_to_scale
 from matinee.limits import BLOCK_BYTES
 from matinee.models.matrix import RatingMatrix
 from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
-from matinee.operators.blocks import Blocks, bucket, every
+from matinee.operators.blocks import Blocks, bucket, numbers_below
 from matinee.operators.joins import lookup
 from matinee.operators.ranker import BYTES_PER_CANDIDATE, Ranker, Scorer
-from matinee.operators.user_similarity import Audience, audience_blocks, nearest_users, neighbour_offsets
+from matinee.operators.user_similarity import audience_blocks, nearest_users, neighbour_offsets, without_surplus_copies
 
 TARGETS_PER_QUERY = 4096
 
@@ -46,7 +47,7 @@ class UserModel(NeighbourhoodModel):
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, n_neighbours: int = N_NEIGHBOURS) -> Self:
-        return cls(matrix, matrix.users.drop("held_out"), n_neighbours)
+        return cls(matrix, without_surplus_copies(matrix.users.drop("held_out"), n_neighbours), n_neighbours)
 
     @cached_property
     def _audience(self) -> Blocks:
@@ -54,10 +55,14 @@ class UserModel(NeighbourhoodModel):
 
     def neighbours(self) -> DataFrame:
         """Every user's most similar other users."""
-        return nearest_users(self.table, self._audience, self.n_neighbours)
+        users = self.matrix.users.select("user_id", "movie_ids", "stars")
+        return nearest_users(users, self._audience, self.n_neighbours)
+
+    def _offsets(self, queries: DataFrame) -> DataFrame:
+        return neighbour_offsets(queries, self._audience, self.n_neighbours)
 
     def _estimate(self, users: DataFrame) -> DataFrame:
-        offsets = neighbour_offsets(users, self._audience, self.n_neighbours)
+        offsets = self._offsets(users.select("user_id", "mean_rating", "movie_ids", "stars", "targets"))
         return offsets.withColumn("prediction", clip_to_scale(F.col("mean_rating") + F.col("offset")))
 
     def recommend(self, users: DataFrame, keys: list[str], candidates: DataFrame, k: int | Column = LIST_LENGTH) -> DataFrame:
@@ -75,10 +80,10 @@ class UserModel(NeighbourhoodModel):
     ) -> DataFrame:
         """No task sees all raters of a movie here, so each candidate is predicted like a requested pair."""
         n_groups = n_candidates // TARGETS_PER_QUERY + 1
-        groups = candidates.groupBy(bucket(n_groups + 1, "movie_id").alias("group"))
+        groups = candidates.groupBy(bucket(n_groups, "movie_id").alias("group"))
         profiles = users.select("user_id", "movie_ids", "stars", "mean_rating", "seen_ids").distinct()
         queries = lookup(
-            profiles.withColumn("group", every(F.lit(0), n_groups + 1)),
+            profiles.withColumn("group", F.explode(numbers_below(n_groups))),
             groups.agg(F.collect_list("movie_id").alias("group_ids")),
             "group",
         ).withColumn("targets", F.arrays_zip(F.array_except("group_ids", "seen_ids").alias("movie_id")))

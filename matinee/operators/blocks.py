@@ -6,7 +6,8 @@ block first and lets its queries stream past it. The same kernel serves both way
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Kernel = Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]]
+Schema = StructType | str
 
 TASK_INPUT_BYTES = 32 * 1024 * 1024
 UNKNOWN_SIZE = 2**63 - 1
@@ -47,44 +49,38 @@ def bucket(n_buckets: int, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int") if n_buckets > 1 else F.lit(0)
 
 
-def every(first: Column, count: int, step: int = 1) -> Column:
-    """Repeats a row for ``count`` numbers from ``first`` on."""
-    return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
+def numbers_below(count: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(count - 1))
 
 
+@dataclass(frozen=True)
 class Blocks:
-    """``tables`` cut by the hash of their ``key`` into ``count`` blocks, which ``load`` turns into arrays.
+    """``tables`` cut into ``count`` blocks by each row's ``placement``; ``load`` turns a block into arrays.
 
     The caller derives ``count`` from the tables' size, so a single block is known to be small. It is broadcast if
-    ``broadcast`` is set, in which case ``load`` must return plain containers of arrays.
+    ``may_broadcast`` is set, in which case ``load`` must return plain containers of arrays. A query visits the blocks
+    in its ``route``, an array of block numbers, or else all of them.
     """
 
-    def __init__(
-        self,
-        tables: Mapping[str, DataFrame],
-        key: str,
-        count: int,
-        load: Callable[[dict[str, pa.Table]], Any],
-        broadcast: bool,
-    ):
-        self.tables = tables
-        self.key = key
-        self.count = count
-        self.load = load
-        self.is_broadcast = broadcast and count == 1
-
-    def apply(self, queries: DataFrame, query_keys: Sequence[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
-        """The rows that ``kernel`` yields for each block and each batch of ``queries``."""
-        if self.is_broadcast:
+    tables: Mapping[str, DataFrame]
+    count: int
+    placement: Column
+    load: Callable[[dict[str, pa.Table]], Any]
+    may_broadcast: bool = False
+    route: Column | None = None
+
+    def apply(self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema) -> DataFrame:
+        """The rows that ``kernel`` yields for each block and each batch of ``queries``, which ``keys`` spread out."""
+        if self.may_broadcast and self.count == 1:
             return self._apply_broadcast(queries, kernel, schema)
-        return self._apply_in_tiles(queries, query_keys, kernel, schema)
+        return self._apply_in_tiles(queries, keys, kernel, schema)
 
     @cached_property
     def _shared_block(self) -> Broadcast:
         context = next(iter(self.tables.values())).sparkSession.sparkContext
         return context.broadcast(self.load({name: table.toArrow() for name, table in self.tables.items()}))
 
-    def _apply_broadcast(self, queries: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
+    def _apply_broadcast(self, queries: DataFrame, kernel: Kernel, schema: Schema) -> DataFrame:
         shared = self._shared_block
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +89,7 @@ class Blocks:
 
         return spread(queries).mapInArrow(run, schema)
 
-    def _apply_in_tiles(
-        self, queries: DataFrame, query_keys: Sequence[str], kernel: Kernel, schema: StructType | str
-    ) -> DataFrame:
+    def _apply_in_tiles(self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema) -> DataFrame:
         names, load = list(self.tables), self.load
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +104,17 @@ class Blocks:
                     yield from kernel(block, asked)
 
         n_shards = max(pieces_to_fill_cores(queries, self.count), _tasks_for_input(queries))
-        query_tiles = every(bucket(n_shards, *query_keys) * self.count, self.count)
-        block_tiles = every(bucket(self.count, self.key), n_shards, step=self.count)
-        sides = [queries.select(query_tiles.alias("tile"), F.struct("*").alias("query"))]
-        sides += [rows.select(block_tiles.alias("tile"), F.struct("*").alias(name)) for name, rows in self.tables.items()]
-        tiles = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
-        block_first = tiles.repartitionById(n_shards * self.count, "tile").sortWithinPartitions(F.isnotnull("query"))
-        return block_first.drop("tile").mapInArrow(run, schema)
+        route = numbers_below(self.count) if self.route is None else self.route
+        sides = [_as_side("query", queries, F.explode(route), bucket(n_shards, *keys))]
+        for name, rows in self.tables.items():
+            sides.append(_as_side(name, rows, self.placement, F.explode(numbers_below(n_shards))))
+        both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+        tiles = both.repartitionById(n_shards * self.count, F.col("shard") * self.count + F.col("block"))
+        return tiles.sortWithinPartitions(F.isnotnull("query")).drop("block", "shard").mapInArrow(run, schema)
+
+
+def _as_side(side: str, rows: DataFrame, block: Column, shard: Column) -> DataFrame:
+    return rows.select(block.alias("block"), shard.alias("shard"), F.struct("*").alias(side))
 
 
 def _rows_in(batch: pa.RecordBatch, side: str) -> pa.RecordBatch:

@@ -49,7 +49,9 @@ def _with_sentence(cited: DataFrame, movies: DataFrame) -> DataFrame:
     return cited.withColumn("explanation", F.coalesce(*sentences))
 
 
-def cite_for_users(pairs: DataFrame, histories: DataFrame, look_alikes: DataFrame) -> DataFrame:
+def cite_for_users(
+    pairs: DataFrame, histories: DataFrame, look_alikes: DataFrame, unknown_movie_reason: str = "top_rated"
+) -> DataFrame:
     """Add the ``CITATION`` columns to pairs of ``user_id`` and ``movie_id``.
 
     ``histories`` has each known user's ``ratings`` as an array. Users who liked nothing are matched on all they rated,
@@ -64,7 +66,7 @@ def cite_for_users(pairs: DataFrame, histories: DataFrame, look_alikes: DataFram
     )
     reason = (
         F.when(F.isnull("liked"), "unknown_user")
-        .when(F.isnull("similar_ids"), "unknown_movie")
+        .when(F.isnull("similar_ids"), unknown_movie_reason)
         .otherwise(F.coalesce("reason", F.lit("top_rated")))
     )
     first = F.when(F.col("reason") == "top_rated", F.col("favourite_id")).otherwise(F.col("first_movie_id"))
@@ -74,7 +76,7 @@ def cite_for_users(pairs: DataFrame, histories: DataFrame, look_alikes: DataFram
 
 def explain_to_users(pairs: DataFrame, histories: DataFrame, look_alikes: DataFrame, movies: DataFrame) -> DataFrame:
     """Like ``cite_for_users``, with an ``explanation`` in words."""
-    cited = cite_for_users(pairs, histories, look_alikes)
+    cited = cite_for_users(pairs, histories, look_alikes, unknown_movie_reason="unknown_movie")
     return _with_sentence(cited, movies).select(*pairs.columns, *CITATION, "explanation")
 
 

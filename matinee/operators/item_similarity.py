@@ -16,7 +16,7 @@ from matinee.functions.arrays import best_positions, encode, list_lengths, list_
 from matinee.functions.ordering import comparable
 from matinee.functions.profile_index import ProfileIndex
 from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
-from matinee.operators.blocks import bucket, every, merge_shards, pieces_to_fill_cores
+from matinee.operators.blocks import bucket, merge_shards, numbers_below, pieces_to_fill_cores
 
 SUM_COLUMNS = ["neighbour_ids", "dots", "supports"]
 PRODUCTS = "movie_id bigint, neighbour_ids array<bigint>, dots array<bigint>, supports array<bigint>"
@@ -67,15 +67,17 @@ def co_rating_products(profiles: DataFrame, n_ratings: int) -> DataFrame:
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
             return
-        shard, stripe = divmod(parts[0]["tile"][0].as_py(), n_stripes)
+        shard, stripe = (parts[0][name][0].as_py() for name in ("shard", "stripe"))
         index = ProfileIndex(pa.Table.from_batches(parts))
         own_columns = np.arange(stripe, len(index.movie_ids), n_stripes)
         for start in range(0, len(own_columns), MOVIES_PER_BATCH):
             columns = own_columns[start : start + MOVIES_PER_BATCH]
             yield _product_rows(shard, index.movie_ids[columns], [_products_of(index, column) for column in columns])
 
-    tile = every(bucket(n_shards, "user_id") * n_stripes, n_stripes).alias("tile")
-    tiles = profiles.select(tile, "movie_ids", "stars").repartitionById(n_shards * n_stripes, "tile")
+    placed = profiles.select(
+        bucket(n_shards, "user_id").alias("shard"), F.explode(numbers_below(n_stripes)).alias("stripe"), "movie_ids", "stars"
+    )
+    tiles = placed.repartitionById(n_shards * n_stripes, F.col("shard") * n_stripes + F.col("stripe"))
     partials = tiles.mapInArrow(sum_tile, f"shard int, {PRODUCTS}")
     return merge_shards(partials, "movie_id", n_shards, _add_rows).drop("shard")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import align, best_positions, locate_lists, slices
 from matinee.functions.ordering import LIST_LENGTH, best_first, top_per_group
 from matinee.limits import BLOCK_BYTES
-from matinee.operators.blocks import Blocks
+from matinee.operators.blocks import Blocks, bucket
 from matinee.schemas import extended
 
 # Small enough for a few score matrices to stay in the processor's cache.
@@ -82,9 +82,9 @@ def candidate_blocks(candidates: DataFrame, n_candidates: int, scorers: Mapping[
     tables = {"candidates": candidates, **{name: scorer.parameters for name, scorer in scorers.items()}}
     sizes = [scorer.bytes_per_movie for scorer in scorers.values()]
     if None in sizes:
-        return Blocks(tables, "movie_id", 1, load, broadcast=False)
+        return Blocks(tables, 1, F.lit(0), load)
     count = BLOCK_BYTES.pieces(candidates.sparkSession, n_candidates * (BYTES_PER_CANDIDATE + sum(sizes)))
-    return Blocks(tables, "movie_id", count, load, broadcast=True)
+    return Blocks(tables, count, bucket(count, "movie_id"), load, may_broadcast=True)
 
 
 def _blend_lists(

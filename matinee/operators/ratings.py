@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ordering import largest_first, top_per_group
-from matinee.functions.stars import on_scale
+from matinee.functions.stars import STAR_BITS, STAR_MASK, on_scale
 from matinee.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
-STAR_BITS = 3
 
 
 def _checks() -> dict[str, Column]:
@@ -40,7 +39,7 @@ def _precedence() -> Column:
 
 
 def _stars(precedence: Column) -> Column:
-    return precedence.bitwiseAND((1 << STAR_BITS) - 1).cast("int")
+    return precedence.bitwiseAND(STAR_MASK).cast("int")
 
 
 def _rating_and_day(precedence: Column) -> list[Column]:

@@ -1,237 +1,113 @@
-"""Exact nearest users by cosine similarity.
+"""Nearest users by cosine similarity.
 
 Nearly everybody rated the most popular movies, so nearly all pairs of users are similar and no table of pairs can be
-built. Instead the audience is cut into blocks that tasks index by movie. A query adds up its dot products with a
-block in one array and gives up only its best few neighbours; with several blocks, Spark merges those.
+built. Instead the audience is cut into blocks that tasks search in memory. A query gives up only its best few
+neighbours in each block, and with several blocks Spark merges those.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import (
-    best_positions,
-    list_lengths,
-    list_rows,
-    list_values,
-    locate,
-    locate_lists,
-    spans,
-    to_list_column,
-)
-from matinee.functions.ordering import SCORE_SCALE, best_first, top_per_group
-from matinee.functions.profile_index import ProfileIndex
-from matinee.functions.stars import MAX_STARS
+from matinee.functions.arrays import list_rows, span_positions, to_list_column
+from matinee.functions.audience import Audience, Shortlists
+from matinee.functions.ordering import best_first, top_per_group
 from matinee.limits import SHARD_RATINGS
-from matinee.operators.blocks import Blocks
-from matinee.operators.ratings import STAR_BITS
+from matinee.operators.blocks import Blocks, bucket
 from matinee.schemas import extended
 
-# Movies rated by more than this share of a block are multiplied as dense vectors.
-DENSE_SHARE = 1 / 8
-CELLS_PER_STEP = 1 << 18
 USER_NEIGHBOURS = "user_id bigint, rank int, neighbour_id bigint, similarity double, support bigint"
 
 
-class Audience(ProfileIndex):
-    """One block of users in ascending id order, so that a tie by position is a tie by id."""
-
-    def __init__(self, profiles: pa.Table):
-        profiles = profiles.sort_by("user_id")
-        super().__init__(profiles)
-        self.user_ids = np.asarray(profiles["user_id"])
-        self.means = np.asarray(profiles["mean_rating"])
-        self.norms = _norms(profiles["stars"])
-        self.rough_inverse_norms = (1 / self.norms).astype(np.float32)
-
-        # Dot products are whole numbers, which single precision holds exactly up to 2^24.
-        is_short = MAX_STARS**2 * self.lengths.max(initial=0) < 2**24
-        self.dense_columns = np.flatnonzero(self.n_raters > DENSE_SHARE * len(self.user_ids))
-        self.dense = np.zeros((len(self.dense_columns), len(self.user_ids)), np.float32 if is_short else np.float64)
-        for row, column in zip(self.dense, self.dense_columns):
-            row[self.raters[column]] = self.rater_stars[column]
-
-    def dot_products(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, float]]:
-        """For each query, its dot products with all users of the block (0 with itself), and its norm."""
-        rows, columns, found = locate_lists(self.movie_ids, queries["movie_ids"])
-        stars = list_values(queries["stars"])[found].astype(self.dense.dtype)
-        dense_rows = locate(self.dense_columns, columns)
-        own_positions = locate(self.user_ids, np.asarray(queries["user_id"]))
-        norms = _norms(queries["stars"])
-        profiles = spans(np.bincount(rows, minlength=queries.num_rows))
-        step = CELLS_PER_STEP // (len(self.user_ids) + len(self.dense) + 1) + 1
-        for first in range(0, queries.num_rows, step):
-            members = profiles[first : first + step]
-            entries = slice(members[0].start, members[-1].stop)
-            # The extra column takes the movies that are not dense.
-            dense_stars = np.zeros((len(members), len(self.dense) + 1), self.dense.dtype)
-            dense_stars[rows[entries] - first, dense_rows[entries]] = stars[entries]
-            for row, (span, dots) in enumerate(zip(members, np.dot(dense_stars[:, :-1], self.dense)), first):
-                for column, star, dense_row in zip(columns[span].tolist(), stars[span], dense_rows[span].tolist()):
-                    if dense_row < 0:
-                        np.add.at(dots, self.raters[column], self.rater_stars[column] * star)
-                if own_positions[row] >= 0:
-                    dots[own_positions[row]] = 0
-                yield dots, norms[row]
-
-    def nearest(
-        self, dots: np.ndarray, norm: float, k: int, among: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places in ``among`` (by default all users) of the ``k`` most similar ones, and their similarities."""
-        rough = dots * self.rough_inverse_norms if among is None else dots[among] * self.rough_inverse_norms[among]
-        places = _contenders(rough, k, tolerance=norm / SCORE_SCALE)
-        users = places if among is None else among[places]
-        similarities = dots[users] / (norm * self.norms[users])
-        best = best_positions(similarities, k)
-        return places[best], similarities[best]
-
-    @cached_property
-    def _raters_by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Movies of similar popularity, with their raters and stars as matrices padded with an extra user."""
-        size_classes = np.ceil(3 * np.log2(np.maximum(self.n_raters, 32)))
-        groups = []
-        for size_class in np.unique(size_classes):
-            columns = np.flatnonzero(size_classes == size_class)
-            is_filled = np.arange(self.n_raters[columns].max()) < self.n_raters[columns, None]
-            raters, stars = np.full(is_filled.shape, len(self.user_ids)), np.zeros(is_filled.shape, np.int32)
-            raters[is_filled] = np.concatenate([self.raters[column] for column in columns])
-            stars[is_filled] = np.concatenate([self.rater_stars[column] for column in columns])
-            groups.append((columns, raters, stars))
-        return groups
-
-    def offsets_for_all_movies(self, dots: np.ndarray, norm: float, k: int) -> np.ndarray:
-        """Per movie, the weighted mean deviation of its ``k`` raters most similar to a query; 0 without any.
-
-        Users are ranked once, so each movie needs only a selection among small integers.
-        """
-        similarities = np.append(dots / (norm * self.norms), 0.0)
-        order = best_positions(similarities, len(similarities))
-        ranks = np.empty(len(order), np.int32)
-        ranks[order] = np.arange(0, len(order) << STAR_BITS, 1 << STAR_BITS, dtype=np.int32)
-        similarities, means = similarities[order], self.means.take(order, mode="clip")
-        offsets = np.zeros(len(self.movie_ids))
-        for columns, raters, stars in self._raters_by_size:
-            keys = ranks.take(raters, mode="wrap")
-            keys |= stars
-            if k < keys.shape[1]:
-                keys.partition(k)
-            nearest = np.right_shift(keys[:, :k], STAR_BITS, dtype=np.intp)
-            weights = similarities.take(nearest, mode="wrap")
-            deviations = (keys[:, :k] & ((1 << STAR_BITS) - 1)) - means.take(nearest, mode="wrap")
-            totals = np.einsum("ij->i", weights)
-            offsets[columns] = np.einsum("ij,ij->i", weights, deviations) / np.where(totals > 0, totals, 1)
-        return offsets
-
-
-def _norms(stars: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.sqrt(np.bincount(list_rows(stars), np.square(list_values(stars)), len(stars)))
-
-
-def _contenders(rough: np.ndarray, k: int, tolerance: float) -> np.ndarray:
-    """The positions of all positive values that may be among the ``k`` largest, allowing for single precision.
-
-    The k-th largest of the maxima of disjoint groups is a cheap and tight lower bound for the k-th largest value.
+def without_surplus_copies(profiles: DataFrame, k: int) -> DataFrame:
+    """The profiles that can be among anybody's ``k`` nearest.
+
+    Identical profiles tie, and ties go to the smaller id, so only the first k + 1 copies can ever be chosen.
     """
-    n_groups = 8 * k
-    floor = 0.0
-    if len(rough) > 2 * n_groups:
-        maxima = rough[: len(rough) - len(rough) % n_groups].reshape(-1, n_groups).max(axis=0)
-        floor = max(float(np.partition(maxima, -k)[-k] * (1 - 1e-6) - tolerance), 0.0)
-    return (rough > floor).nonzero()[0]
+    return top_per_group(profiles, ["movie_ids", "stars"], [F.col("user_id")], k + 1).drop("rank")
 
 
 def audience_blocks(profiles: DataFrame, n_ratings: int) -> Blocks:
-    """The audience grows with the data, so its blocks always travel through the shuffle and are never broadcast."""
+    """Blocks for the exact search. The audience grows with the data, so they are shuffled and never broadcast."""
     count = SHARD_RATINGS.pieces(profiles.sparkSession, n_ratings)
-    return Blocks({"users": profiles}, "user_id", count, lambda tables: Audience(tables["users"]), broadcast=False)
-
+    return Blocks({"users": profiles}, count, bucket(count, "user_id"), lambda tables: Audience(tables["users"]))
 
-def nearest_users(queries: DataFrame, audience: Blocks, k: int) -> DataFrame:
-    """The ``k`` most similar other users of each query profile, with the number of movies in common."""
 
-    def kernel(block: Audience, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [block.nearest(dots, norm, k) for dots, norm in block.dot_products(batch)]
-        yield neighbour_rows(block, batch, found)
-
-    neighbours = audience.apply(queries.select("user_id", "movie_ids", "stars"), ["user_id"], kernel, USER_NEIGHBOURS)
-    if audience.count == 1:
-        return neighbours
-    return top_per_group(neighbours, ["user_id"], best_first("similarity", "neighbour_id"), k)
-
-
-def neighbour_rows(block: Audience, queries: pa.RecordBatch, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row for each neighbour that was ``found`` for a query, as its position in the block and its similarity."""
-    rows, columns, _ = locate_lists(block.movie_ids, queries["movie_ids"])
-    is_rated = np.zeros(len(block.movie_ids), np.int64)
-    supports = []
-    for span, (users, _) in zip(spans(np.bincount(rows, minlength=queries.num_rows)), found):
-        is_rated[columns[span]] = 1
-        lengths = block.lengths[users]
-        supports.append(np.add.reduceat(is_rated[block.columns[block.entries_of(users)]], lengths.cumsum() - lengths))
-        is_rated[columns[span]] = 0
-    users, similarities = map(np.concatenate, zip(*found))
-    counts = [len(support) for support in supports]
-    return pa.record_batch(
+def _neighbour_rows(block: Audience | Shortlists, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    neighbours, similarities = zip(*block.nearest_users(queries, k))
+    counts = np.array([len(users) for users in neighbours])
+    yield pa.record_batch(
         {
             "user_id": np.repeat(np.asarray(queries["user_id"]), counts),
-            "rank": np.concatenate([np.arange(1, count + 1, dtype=np.int32) for count in counts]),
-            "neighbour_id": block.user_ids[users],
-            "similarity": np.minimum(similarities, 1.0),
-            "support": np.concatenate(supports),
+            "rank": span_positions(np.ones_like(counts), counts).astype(np.int32),
+            "neighbour_id": block.user_ids[np.concatenate(neighbours)],
+            "similarity": np.minimum(np.concatenate(similarities), 1.0),
+            "support": np.concatenate(list(block.movies_in_common(queries, neighbours))),
         }
     )
 
 
-def _nearest_raters(block: Audience, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each target of each query: the ids, similarities and deviations from their mean of its nearest raters."""
-    columns = locate(block.movie_ids, np.asarray(queries["targets"].flatten().field("movie_id")))
-    for span, (dots, norm) in zip(spans(list_lengths(queries["targets"])), block.dot_products(queries)):
-        for column in columns[span].tolist():
-            if column < 0:
-                yield np.empty(0, np.int64), np.empty(0), np.empty(0)
-                continue
-            places, similarities = block.nearest(dots, norm, k, among=block.raters[column])
-            users = block.raters[column][places]
-            yield block.user_ids[users], similarities, block.rater_stars[column][places] - block.means[users]
+def _best_of_all_blocks(found: DataFrame, blocks: Blocks, keys: list[str], k: int) -> DataFrame:
+    if blocks.route is not None:
+        # Routed blocks overlap, so a query may meet a user in several of them.
+        found = found.repartition("user_id").dropDuplicates([*keys, "neighbour_id"])
+    return top_per_group(found, keys, [key.asc_nulls_last() for key in best_first("similarity", "neighbour_id")], k)
+
+
+def nearest_users(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
+    """The ``k`` most similar other users of each query profile, with the number of movies in common."""
+    neighbours = blocks.apply(queries, ["user_id"], partial(_neighbour_rows, k=k), USER_NEIGHBOURS)
+    return neighbours if blocks.count == 1 else _best_of_all_blocks(neighbours, blocks, ["user_id"], k)
+
+
+def _target_rows(queries: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    rows = list_rows(queries["targets"])
+    owners = {name: queries[name].take(rows) for name in ("user_id", "mean_rating")}
+    return pa.record_batch({**owners, "target": queries["targets"].flatten(), **columns})
+
 
+def _final_offsets(block: Audience | Shortlists, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    counts, offsets = [], []
+    for users, weights, stars in block.nearest_raters(queries, k):
+        counts.append(len(users))
+        offsets.append(weights @ (stars - block.means[users]) / weights.sum() if len(users) else 0.0)
+    yield _target_rows(queries, n_neighbours=np.array(counts, np.int32), offset=np.array(offsets))
 
-def neighbour_offsets(queries: DataFrame, audience: Blocks, k: int) -> DataFrame:
+
+def _rater_lists(block: Audience | Shortlists, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    found = block.nearest_raters(queries, k)
+    for row, targets in enumerate(queries["targets"]):
+        users, similarities, stars = zip(*islice(found, len(targets)))
+        yield _target_rows(
+            queries.slice(row, 1),
+            neighbour_id=to_list_column([block.user_ids[raters] for raters in users]),
+            similarity=to_list_column(similarities),
+            deviation=to_list_column([given - block.means[raters] for raters, given in zip(users, stars)]),
+        )
+
+
+def neighbour_offsets(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
     """How much better than usual the nearest raters of a movie found it.
 
     ``queries`` are profiles with a non-empty array of ``targets``, structs with a ``movie_id``. The result has a row
     per ``user_id`` and ``target`` with the user's ``mean_rating``, ``n_neighbours`` and the ``offset``, 0 without any.
     """
-    is_whole = audience.count == 1
-
-    def kernel(block: Audience, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        raters = _nearest_raters(block, batch, k)
-        if is_whole:
-            counts, offsets = zip(*((len(w), w @ d / w.sum() if len(w) else 0.0) for _, w, d in raters))
-            found = {"n_neighbours": np.array(counts, np.int32), "offset": np.array(offsets)}
-        else:
-            found = dict(zip(("neighbour_id", "similarity", "deviation"), map(to_list_column, zip(*raters))))
-        users = batch.select(["user_id", "mean_rating"]).take(list_rows(batch["targets"]))
-        yield pa.record_batch({**dict(zip(users.column_names, users.columns)), "target": batch["targets"].flatten(), **found})
-
-    queries = queries.select("user_id", "mean_rating", "movie_ids", "stars", "targets")
     keys = queries.select("user_id", "mean_rating", F.explode("targets").alias("target"))
-    if is_whole:
-        return audience.apply(queries, ["user_id"], kernel, extended(keys, "n_neighbours int, offset double"))
+    if blocks.count == 1:
+        schema = extended(keys, "n_neighbours int, offset double")
+        return blocks.apply(queries, ["user_id"], partial(_final_offsets, k=k), schema)
 
-    lists = extended(keys, "neighbour_id array<bigint>, similarity array<double>, deviation array<double>")
-    raters = audience.apply(queries, ["user_id"], kernel, lists).select(
+    schema = extended(keys, "neighbour_id array<bigint>, similarity array<double>, deviation array<double>")
+    raters = blocks.apply(queries, ["user_id"], partial(_rater_lists, k=k), schema).select(
         *keys.columns, F.inline_outer(F.arrays_zip("neighbour_id", "similarity", "deviation"))
     )
-    order = [key.asc_nulls_last() for key in best_first("similarity", "neighbour_id")]
-    return (
-        top_per_group(raters, keys.columns, order, k)
-        .groupBy(*keys.columns)
-        .agg(
-            F.count("neighbour_id").cast("int").alias("n_neighbours"),
-            F.expr("coalesce(sum(similarity * deviation) / sum(similarity), 0d) AS offset"),
-        )
+    nearest = _best_of_all_blocks(raters, blocks, keys.columns, k)
+    return nearest.groupBy(*keys.columns).agg(
+        F.count("neighbour_id").cast("int").alias("n_neighbours"),
+        F.expr("coalesce(sum(similarity * deviation) / sum(similarity), 0d) AS offset"),
     )
