@@ -4,10 +4,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.stars import DEFAULT_MEAN
 from matinee.limits import SHARD_RATINGS
 from matinee.models.biases import damped_biases
-from matinee.models.factors import PARAMETERS, FactorModel, FactorSetting
+from matinee.models.factors import FactorModel, FactorSetting
 from matinee.operators.id_index import build_id_index
 from matinee.sources.scratch import materialize, shared_root
 
@@ -20,8 +19,7 @@ def fit_with_als(ratings: DataFrame, setting: FactorSetting) -> FactorModel:
     totals = ids.agg(F.sum("n_ratings") / 2, F.avg("n_ratings"), F.max("global_mean")).first()
     n_ratings, ratings_per_id, global_mean = totals
     if not n_ratings:
-        users, movies = (spark.createDataFrame([], f"{kind}_id bigint, {PARAMETERS}") for kind in KINDS)
-        return FactorModel(users, movies, DEFAULT_MEAN, setting)
+        return FactorModel.untrained(spark, setting)
 
     sides = {kind: ids.where(F.col("kind") == kind).withColumnRenamed("id", f"{kind}_id") for kind in KINDS}
     for kind, side in sides.items():

@@ -1,7 +1,7 @@
 """The arithmetic of one training pass of the factor model.
 
 Parameters are matrices with a row per user or movie: its factors, then its bias. Given the movies, each user is a
-small ridge regression that is solved exactly. The movies then take one damped Newton step, computed from sums over
+small ridge regression that is solved exactly. The movies then take one approximate Newton step, computed from sums over
 users that tasks can add up independently.
 """
 
@@ -18,6 +18,7 @@ from matinee.models.factors import FactorSetting
 
 RATINGS_PER_STEP = 2048
 START_SPREAD = 0.1
+N_SCALAR_SUMS = 4
 
 
 def _equal_sized(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,24 +96,44 @@ def solve_users(
     return users, residuals
 
 
-def movie_sums(ratings: Ratings, users: np.ndarray, residuals: np.ndarray, n_movies: int) -> np.ndarray:
-    """Per movie: its raters' factors weighted by residual, the residuals, the raters' squared lengths, and their number."""
+def movie_sums(
+    ratings: Ratings, users: np.ndarray, movies: np.ndarray, residuals: np.ndarray, global_mean: float
+) -> np.ndarray:
+    """Per movie, sums over its raters: their factors times their residual, and then the ``N_SCALAR_SUMS``.
+
+    These are the residuals, the raters' squared lengths, their squared products with the movie, and their number.
+    """
     factors = np.ascontiguousarray(users[:, :-1])
-    sums = np.zeros((n_movies, factors.shape[1] + 3), np.float32)
-    for movies, entries in ratings.by_movie:
-        sums[movies, :-3] = (residuals[entries][:, None] @ factors[ratings.users[entries]])[:, 0]
-    for column, values in zip((-3, -2, -1), (residuals, np.vecdot(factors, factors)[ratings.users], None)):
-        sums[:, column] = np.bincount(ratings.movies, values, n_movies)
+    sums = np.zeros((len(movies), factors.shape[1] + N_SCALAR_SUMS), np.float32)
+    for members, entries in ratings.by_movie:
+        sums[members, :-N_SCALAR_SUMS] = (residuals[entries][:, None] @ factors[ratings.users[entries]])[:, 0]
+    products = ratings.stars - residuals - global_mean - users[ratings.users, -1] - movies[ratings.movies, -1]
+    scalars = residuals, np.vecdot(factors, factors)[ratings.users], products * products, None
+    sums[:, -N_SCALAR_SUMS:] = np.column_stack([np.bincount(ratings.movies, terms, len(movies)) for terms in scalars])
     return sums
 
 
-def step_movies(movies: np.ndarray, sums: np.ndarray, setting: FactorSetting) -> np.ndarray:
-    """The movie parameters after one step. The raters' squared lengths bound the curvature, so it cannot overshoot."""
-    pull, squared_lengths, n_raters = sums[:, :-2], sums[:, -2:-1], sums[:, -1:]
-    penalty = setting.penalty(n_raters)
-    curvature = np.hstack([np.repeat(squared_lengths, setting.n_factors, axis=1), n_raters]) + penalty
-    step = np.divide(pull - penalty * movies, curvature, out=np.zeros_like(curvature), where=curvature > 0)
-    return np.where(n_raters > 0, movies + step, 0).astype(np.float32)
+def rater_moments(ratings: Ratings, users: np.ndarray) -> np.ndarray:
+    """The sum, over all ratings, of the outer product of the rater's factors."""
+    weighted = users[:, :-1] * np.sqrt(np.bincount(ratings.users, minlength=len(users)), dtype=np.float32)[:, None]
+    return weighted.T @ weighted
+
+
+def step_movies(movies: np.ndarray, sums: np.ndarray, moments: np.ndarray, setting: FactorSetting) -> np.ndarray:
+    """The movie parameters after one Newton step.
+
+    A movie's exact curvature would be a whole matrix to sum. Its raters are instead taken to spread over the factors
+    like all raters do, scaled to their own squared lengths. Raters of a niche movie line up with it far more than
+    that, so the exact curvature along the movie's own factors serves as a floor that keeps the step from overshooting.
+    """
+    pull, residuals, squared_lengths, squared_products, n_raters = np.hsplit(sums, range(-N_SCALAR_SUMS, 0))
+    factors, biases = np.hsplit(movies, [-1])
+    penalty = setting.penalty(np.maximum(n_raters, 1))
+    shares, axes = np.linalg.eigh(moments / (np.trace(moments) or 1))
+    floor = squared_products / np.maximum(np.vecdot(factors, factors), 1e-6)[:, None]
+    factor_step = (pull - penalty * factors) @ axes / (np.maximum(squared_lengths * shares, floor) + penalty) @ axes.T
+    bias_step = (residuals - penalty * biases) / (n_raters + penalty)
+    return np.where(n_raters > 0, movies + np.hstack([factor_step, bias_step]), 0).astype(np.float32)
 
 
 def error_sums(ratings: Ratings, users: np.ndarray, movies: np.ndarray, global_mean: float) -> np.ndarray:

@@ -6,9 +6,11 @@ There is no lineage to grow, and a lost executor costs only its share of one pas
 each pass over the data. A catalogue too large to broadcast is trained with MLlib's ALS instead.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,21 +52,36 @@ class _Run:
     global_mean: float
 
 
-def _add_shards(rows: pa.Table) -> pa.Table:
-    sums, errors = _totals(rows)
-    return pa.table(_pass_row(rows["shard"][0].as_py(), rows["run"][0].as_py(), sums, errors))
+class _PassSums(NamedTuple):
+    """What a pass adds up over users: the input of the next step, and the errors on the kept and the left-out folds."""
+
+    movies: np.ndarray
+    moments: np.ndarray
+    errors: np.ndarray
+
+    def plus(self, other: "_PassSums") -> "_PassSums":
+        return _PassSums(*map(np.add, self, other))
 
+    def as_row(self, shard: int, run: int) -> pa.RecordBatch:
+        keys = {"shard": np.array([shard], np.int32), "run": np.array([run], np.int32)}
+        return pa.record_batch({**keys, "sums": [pickle.dumps(tuple(self))]})
 
-def _pass_row(shard: int, run: int, sums: np.ndarray, errors: np.ndarray) -> pa.RecordBatch:
-    keys = {"shard": np.array([shard], np.int32), "run": np.array([run], np.int32)}
-    return pa.record_batch({**keys, "sums": [sums.astype(np.float32).tobytes()], "errors": [errors.tobytes()]})
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> "_PassSums":
+        return reduce(cls.plus, (cls(*pickle.loads(cell.as_buffer())) for cell in rows["sums"]))
 
 
-def _totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    def total(column: str, dtype: type) -> np.ndarray:
-        return np.sum([np.frombuffer(cell.as_buffer(), dtype) for cell in rows[column]], axis=0, dtype=np.float64)
+def _add_shards(rows: pa.Table) -> pa.Table:
+    return pa.table(_PassSums.of_rows(rows).as_row(rows["shard"][0].as_py(), rows["run"][0].as_py()))
+
 
-    return total("sums", np.float32), total("errors", np.float64)
+def _sum_batch(run: _Run, movies: np.ndarray, train: steps.Ratings, test: steps.Ratings, measure: bool) -> _PassSums:
+    users, residuals = steps.solve_users(train, movies, run.global_mean, run.setting)
+    errors = np.zeros((2, 3))
+    if measure:
+        errors += [steps.error_sums(part, users, movies, run.global_mean) for part in (train, test)]
+    movie_sums = steps.movie_sums(train, users, movies, residuals, run.global_mean)
+    return _PassSums(movie_sums, steps.rater_moments(train, users), errors)
 
 
 class _Trainer:
@@ -76,32 +93,29 @@ class _Trainer:
         self.context = profiles.sparkSession.sparkContext
         self.n_shards = profiles.rdd.getNumPartitions()
 
-    def run_pass(self, movies: dict[_Run, np.ndarray], measure: bool) -> dict[_Run, tuple[np.ndarray, np.ndarray]]:
-        """Per run, the movie sums and, if ``measure`` is set, the error sums of the kept folds and the left-out one."""
+    def run_pass(self, movies: dict[_Run, np.ndarray], measure: bool) -> dict[_Run, _PassSums]:
         runs = list(movies)
         shared = self.context.broadcast((self.movie_ids, list(movies.values())))
 
         def sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             movie_ids, parameters = shared.value
-            sums, errors = {}, np.zeros((len(runs), 2, 3))
+            totals = {}
             for batch in batches:
                 ratings, folds = steps.Ratings.of(batch, movie_ids), list_values(batch["folds"])
-                kept = {fold: ratings.where(folds != fold) for fold in {run.left_out for run in runs}}
-                for number, (run, current) in enumerate(zip(runs, parameters)):
-                    train = kept[run.left_out]
-                    users, residuals = steps.solve_users(train, current, run.global_mean, run.setting)
-                    sums[number] = sums.get(number, 0) + steps.movie_sums(train, users, residuals, len(movie_ids))
-                    if measure:
-                        parts = train, ratings.where(folds == run.left_out)
-                        errors[number] += [steps.error_sums(part, users, current, run.global_mean) for part in parts]
-            for number, total in sums.items():
-                yield _pass_row(TaskContext.get().partitionId(), number, total, errors[number])
-
-        partials = self.profiles.mapInArrow(sum_shard, "shard int, run int, sums binary, errors binary")
+                halves = {
+                    fold: (ratings.where(folds != fold), ratings.where(folds == fold))
+                    for fold in {run.left_out for run in runs}
+                }
+                for number, run in enumerate(runs):
+                    sums = _sum_batch(run, parameters[number], *halves[run.left_out], measure)
+                    totals[number] = totals[number].plus(sums) if number in totals else sums
+            for number, total in totals.items():
+                yield total.as_row(TaskContext.get().partitionId(), number)
+
+        partials = self.profiles.mapInArrow(sum_shard, "shard int, run int, sums binary")
         rows = merge_shards(partials, "run", self.n_shards, _add_shards, down_to=COLLECTED_SHARDS).toArrow()
         shared.destroy()
-        totals = (_totals(rows.filter(np.asarray(rows["run"]) == number)) for number in range(len(runs)))
-        return {run: (sums.reshape(len(self.movie_ids), -1), errors) for run, (sums, errors) in zip(runs, totals)}
+        return {run: _PassSums.of_rows(rows.filter(np.asarray(rows["run"]) == number)) for number, run in enumerate(runs)}
 
     def model(self, run: _Run, setting: FactorSetting, movies: np.ndarray, n_raters: np.ndarray) -> FactorModel:
         movies = steps.on_principal_axes(movies)
@@ -156,10 +170,11 @@ def _fit_by_broadcast(
             due = [(setting, run) for setting, run in pending if setting.n_passes == n_done]
             results = trainer.run_pass(movies, measure and bool(due)) if measure or n_done < last_pass else {}
             for setting, run in due:
-                errors = results[run][1].tolist() if measure else [0] * 6
+                on_train, on_test = (results[run].errors if measure else np.zeros((2, 3))).tolist()
                 model = partial(trainer.model, run, setting, movies[run], n_raters[run.left_out])
-                yield Fit(setting, _mean_errors(*errors[:3])[0], *_mean_errors(*errors[3:]), model)
-            movies = {run: steps.step_movies(movies[run], sums, run.setting) for run, (sums, _) in results.items()}
+                yield Fit(setting, _mean_errors(*on_train)[0], *_mean_errors(*on_test), model)
+            for run, sums in results.items():
+                movies[run] = steps.step_movies(movies[run], sums.movies, sums.moments, run.setting)
 
 
 def _fit_by_als(profiles: DataFrame, setting: FactorSetting, left_out: int, measure: bool) -> Fit:
@@ -179,9 +194,12 @@ def fit_folds(
 
     ``profiles`` has per ``user_id`` the arrays ``movie_ids``, ``stars`` and ``folds``, over at most ``n_movies``.
     """
+    if not n_movies:
+        untrained = partial(FactorModel.untrained, profiles.sparkSession)
+        return [Fit(setting, None, None, None, partial(untrained, setting)) for setting in settings for _ in left_out]
     runs = {replace(setting, n_passes=0) for setting in settings}
-    collected_bytes = COLLECTED_SHARDS * len(left_out) * sum(4 * n_movies * (run.n_factors + 3) for run in runs)
-    if n_movies and BLOCK_BYTES.allows(profiles.sparkSession, collected_bytes):
+    bytes_per_movie = 4 * len(left_out) * sum(run.n_factors + steps.N_SCALAR_SUMS for run in runs)
+    if BLOCK_BYTES.allows(profiles.sparkSession, COLLECTED_SHARDS * n_movies * bytes_per_movie):
         return list(_fit_by_broadcast(profiles, settings, left_out, measure))
     if len(runs) * len(left_out) == 1:
         return [_fit_by_als(profiles, setting, left_out[0], measure) for setting in settings]

@@ -6,16 +6,17 @@ from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import align, list_lengths, list_values
 from matinee.functions.ordering import LIST_LENGTH, top_per_group
-from matinee.functions.stars import clip_to_scale
+from matinee.functions.stars import DEFAULT_MEAN, clip_to_scale
 from matinee.operators.ranker import Ranker, Scorer
 from matinee.operators.ratings import stack_kinds
 from matinee.operators.split import SEED
 from matinee.sources.outputs import Workspace
+from matinee.sources.tables import small_table
 
 PARAMETERS = "n_train bigint, bias double, factors array<float>"
 
@@ -63,6 +64,11 @@ class FactorModel:
     global_mean: float
     setting: FactorSetting
 
+    @classmethod
+    def untrained(cls, spark: SparkSession, setting: FactorSetting) -> Self:
+        users, movies = (small_table(spark, [], f"{kind}_id bigint, {PARAMETERS}") for kind in ("user", "movie"))
+        return cls(users, movies, DEFAULT_MEAN, setting)
+
     def save(self, workspace: Workspace) -> Self:
         """Publish the model with its setting and return the stored copy."""
         output = workspace.output(self.OUTPUT)

@@ -13,7 +13,7 @@ from matinee.plans.inputs_sql import (
 
 _SESSIONS = """
 given AS (
-    SELECT * FROM session_ratings WHERE movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
+    SELECT * FROM session_ratings WHERE movie_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND NOT isnan(rating)
     QUALIFY row_number() OVER (PARTITION BY session_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1)"""
 
 _LISTS = f"""

@@ -1,5 +1,7 @@
 """Comparison of a job's rows with those of a SQL statement."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,8 @@ from matinee.schemas import INPUT_TABLES
 def run_sql(tables_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
+            path = Path(tables_dir, f"{name}.parquet")
+            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(statement))
 
 
