@@ -1,7 +1,7 @@
 """The arithmetic of one training pass of the factor model.
 
 Parameters are matrices with a row per user or movie: its factors, then its bias. Given the movies, each user is a
-small ridge regression that is solved exactly. The movies then take one approximate Newton step, computed from sums over
+small ridge regression that is solved exactly. The movies then take one scaled gradient step, computed from sums over
 users that tasks can add up independently.
 """
 
@@ -96,6 +96,12 @@ def solve_users(
     return users, residuals
 
 
+def rater_moments(ratings: Ratings, users: np.ndarray) -> np.ndarray:
+    """The sum, over all ratings, of the outer product of the rater's factors."""
+    weighted = users[:, :-1] * np.sqrt(np.bincount(ratings.users, minlength=len(users)), dtype=np.float32)[:, None]
+    return weighted.T @ weighted
+
+
 def movie_sums(
     ratings: Ratings, users: np.ndarray, movies: np.ndarray, residuals: np.ndarray, global_mean: float
 ) -> np.ndarray:
@@ -113,25 +119,18 @@ def movie_sums(
     return sums
 
 
-def rater_moments(ratings: Ratings, users: np.ndarray) -> np.ndarray:
-    """The sum, over all ratings, of the outer product of the rater's factors."""
-    weighted = users[:, :-1] * np.sqrt(np.bincount(ratings.users, minlength=len(users)), dtype=np.float32)[:, None]
-    return weighted.T @ weighted
-
-
 def step_movies(movies: np.ndarray, sums: np.ndarray, moments: np.ndarray, setting: FactorSetting) -> np.ndarray:
-    """The movie parameters after one Newton step.
+    """The movie parameters after one gradient step whose length follows from each movie's curvature.
 
-    A movie's exact curvature would be a whole matrix to sum. Its raters are instead taken to spread over the factors
-    like all raters do, scaled to their own squared lengths. Raters of a niche movie line up with it far more than
-    that, so the exact curvature along the movie's own factors serves as a floor that keeps the step from overshooting.
+    That curvature is estimated as if the movie's raters spread over the factors like all raters do. Raters of a niche
+    movie line up with it far more, so the exact curvature along the movie's own factors is taken where it is larger.
     """
     pull, residuals, squared_lengths, squared_products, n_raters = np.hsplit(sums, range(-N_SCALAR_SUMS, 0))
+    expected = squared_lengths * np.sqrt(np.square(moments / (squared_lengths.sum() or 1)).sum())
     factors, biases = np.hsplit(movies, [-1])
     penalty = setting.penalty(np.maximum(n_raters, 1))
-    shares, axes = np.linalg.eigh(moments / (np.trace(moments) or 1))
-    floor = squared_products / np.maximum(np.vecdot(factors, factors), 1e-6)[:, None]
-    factor_step = (pull - penalty * factors) @ axes / (np.maximum(squared_lengths * shares, floor) + penalty) @ axes.T
+    along_itself = squared_products / np.maximum(np.square(factors).sum(axis=1, keepdims=True), 1e-6)
+    factor_step = (pull - penalty * factors) / (np.maximum(expected, along_itself) + penalty)
     bias_step = (residuals - penalty * biases) / (n_raters + penalty)
     return np.where(n_raters > 0, movies + np.hstack([factor_step, bias_step]), 0).astype(np.float32)
 

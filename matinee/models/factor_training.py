@@ -6,10 +6,9 @@ There is no lineage to grow, and a lost executor costs only its share of one pas
 each pass over the data. A catalogue too large to broadcast is trained with MLlib's ALS instead.
 """
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -64,11 +63,13 @@ class _PassSums(NamedTuple):
 
     def as_row(self, shard: int, run: int) -> pa.RecordBatch:
         keys = {"shard": np.array([shard], np.int32), "run": np.array([run], np.int32)}
-        return pa.record_batch({**keys, "sums": [pickle.dumps(tuple(self))]})
+        return pa.record_batch({**keys, **{name: [sums.tobytes()] for name, sums in self._asdict().items()}})
 
     @classmethod
     def of_rows(cls, rows: pa.Table) -> "_PassSums":
-        return reduce(cls.plus, (cls(*pickle.loads(cell.as_buffer())) for cell in rows["sums"]))
+        """The total of some rows, as flat arrays."""
+        kinds = zip(cls._fields, (np.float32, np.float32, np.float64))
+        return cls(*(sum(np.frombuffer(cell.as_buffer(), kind) for cell in rows[name]) for name, kind in kinds))
 
 
 def _add_shards(rows: pa.Table) -> pa.Table:
@@ -112,7 +113,7 @@ class _Trainer:
             for number, total in totals.items():
                 yield total.as_row(TaskContext.get().partitionId(), number)
 
-        partials = self.profiles.mapInArrow(sum_shard, "shard int, run int, sums binary")
+        partials = self.profiles.mapInArrow(sum_shard, "shard int, run int, movies binary, moments binary, errors binary")
         rows = merge_shards(partials, "run", self.n_shards, _add_shards, down_to=COLLECTED_SHARDS).toArrow()
         shared.destroy()
         return {run: _PassSums.of_rows(rows.filter(np.asarray(rows["run"]) == number)) for number, run in enumerate(runs)}
@@ -170,11 +171,12 @@ def _fit_by_broadcast(
             due = [(setting, run) for setting, run in pending if setting.n_passes == n_done]
             results = trainer.run_pass(movies, measure and bool(due)) if measure or n_done < last_pass else {}
             for setting, run in due:
-                on_train, on_test = (results[run].errors if measure else np.zeros((2, 3))).tolist()
+                on_train, on_test = (results[run].errors if measure else np.zeros(6)).reshape(2, 3).tolist()
                 model = partial(trainer.model, run, setting, movies[run], n_raters[run.left_out])
                 yield Fit(setting, _mean_errors(*on_train)[0], *_mean_errors(*on_test), model)
             for run, sums in results.items():
-                movies[run] = steps.step_movies(movies[run], sums.movies, sums.moments, run.setting)
+                movie_sums = sums.movies.reshape(len(movie_ids), -1)
+                movies[run] = steps.step_movies(movies[run], movie_sums, sums.moments, run.setting)
 
 
 def _fit_by_als(profiles: DataFrame, setting: FactorSetting, left_out: int, measure: bool) -> Fit:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from matinee.models.factors import FactorModel
+from matinee.models.factors import FactorModel, FactorSetting
 
 
 def local(frame: DataFrame) -> pd.DataFrame:
@@ -43,3 +43,18 @@ def mean_average_precision(lists: pd.DataFrame, test: pd.DataFrame) -> float:
 
 def rmse(errors: pd.Series | np.ndarray) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def exact_least_squares(train: pd.DataFrame, test: pd.DataFrame, setting: FactorSetting) -> np.ndarray:
+    """Predictions for ``test`` at the optimum of the training objective, found by solving both sides in turn."""
+    mean, sides = train.rating.mean(), ("user_id", "movie_id")
+    random = np.random.default_rng(0)
+    terms = {side: random.normal(0, 0.1, (train[side].max() + 1, setting.n_factors + 1)) for side in sides}
+    for side, other in [sides, sides[::-1]] * 30:
+        for key, rows in train.groupby(side):
+            partners = terms[other][rows[other]]
+            features = np.column_stack([partners[:, :-1], np.ones(len(rows))])
+            normal = features.T @ features + setting.penalty(len(rows)) * np.eye(features.shape[1])
+            terms[side][key] = np.linalg.solve(normal, features.T @ (rows.rating.to_numpy() - mean - partners[:, -1]))
+    users, movies = (terms[side][test[side]] for side in sides)
+    return (mean + users[:, -1] + movies[:, -1] + np.vecdot(users[:, :-1], movies[:, :-1])).clip(1, 5)

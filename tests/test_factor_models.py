@@ -19,7 +19,7 @@ from matinee.plans.inputs import read_current_ratings, read_movies
 from matinee.plans.inputs_sql import CURRENT, unseen
 from matinee.schemas import RATINGS
 from matinee.sources.tables import small_table
-from tests.brute_force import assert_same_lists, factor_scores, local, rmse, top_ten
+from tests.brute_force import assert_same_lists, exact_least_squares, factor_scores, local, rmse, top_ten
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import UNKNOWN_MOVIE, UNKNOWN_USER, planted_ratings
 from tests.settings import with_settings
@@ -50,8 +50,13 @@ def model(matrix):
     return train_factors(matrix, QUICK).save(matrix.workspace)
 
 
-def test_factors_find_planted_tastes(matrix, model):
-    assert _held_out_rmse(model, matrix) < 0.7 * _held_out_rmse(_without_factors(model), matrix)
+def test_a_few_passes_recover_planted_tastes_like_the_exact_optimum(matrix, model):
+    train, test = local(matrix.train_ratings()), local(matrix.held_out_ratings())
+    optimum, biases_only = (
+        rmse(exact_least_squares(train, test, setting) - test.rating) for setting in (QUICK, replace(QUICK, n_factors=0))
+    )
+    assert optimum < biases_only
+    assert biases_only - _held_out_rmse(model, matrix) > 0.95 * (biases_only - optimum)
 
 
 def test_training_settles_when_the_audience_falls_into_separate_communities(spark):
