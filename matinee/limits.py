@@ -1,4 +1,4 @@
-"""Memory bounds of single tasks. They are Spark settings, and they choose how work is cut up, never what is kept."""
+"""Size bounds of single tasks. They are Spark settings, and they choose how work is cut up, never what is kept."""
 
 from dataclasses import dataclass
 
@@ -26,3 +26,6 @@ BLOCK_BYTES = Limit("spark.matinee.blockBytes", 256 * 1024 * 1024)
 
 # The most ratings that one task indexes in memory.
 SHARD_RATINGS = Limit("spark.matinee.shardRatings", 8_000_000)
+
+# The most queries that one task answers where queries are routed to blocks of uneven popularity.
+TILE_QUERIES = Limit("spark.matinee.tileQueries", 1_000_000)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matinee.functions.arrays import best_positions, locate_lists, slices
+from matinee.functions.arrays import best_positions, locate_lists
 from matinee.functions.ordering import LIST_LENGTH, best_first, top_per_group
 from matinee.models.factors import FactorModel, user_vectors
 from matinee.operators.ranker import CELLS_PER_STEP, RULED_OUT, candidate_blocks
@@ -34,28 +34,40 @@ def _ceiling(movies: np.ndarray, reach: np.ndarray) -> np.ndarray:
     return np.interp(reach, grid, (movies[-1] + np.outer(grid, np.linalg.norm(movies[:-2], axis=0))).max(axis=1))
 
 
+def _best_of(
+    movie_ids: np.ndarray, movies: np.ndarray, vectors: np.ndarray, seen_ids: pa.Array, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per user, the ids and scores of the ``k`` best of the given movies; seen ones score ``RULED_OUT``."""
+    step, found = CELLS_PER_STEP // (len(movie_ids) + 1) + 1, []
+    for start in range(0, len(vectors), step):
+        scores = vectors[start : start + step] @ movies
+        scores[locate_lists(movie_ids, seen_ids.slice(start, step))[:2]] = RULED_OUT
+        best = best_positions(scores, k)
+        found.append((movie_ids[best], np.take_along_axis(scores, best, axis=1)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _pruned_lists(block: SimpleNamespace, users: pa.RecordBatch, k: int, alignment: float) -> Iterator[pa.RecordBatch]:
     movies = block.models["factor_score"]
     by_promise = np.argsort(-movies[-1] - alignment * np.linalg.norm(movies[:-2], axis=0), kind="stable")
     size = max(FIRST_SHORTLIST, k)
     while users.num_rows:
         shortlist, skipped = np.sort(by_promise[:size]), by_promise[size:]
-        movie_ids, columns, vectors = block.movie_ids[shortlist], movies[:, shortlist], user_vectors(users, len(movies) - 2)
-        step, found = CELLS_PER_STEP // size + 1, []
-        for start, part in zip(range(0, users.num_rows, step), slices(users, step)):
-            scores = vectors[start : start + step] @ columns
-            scores[locate_lists(movie_ids, part["seen_ids"])[:2]] = RULED_OUT
-            best = best_positions(scores, k)
-            found.append((movie_ids[best], np.take_along_axis(scores, best, axis=1)))
-        best_ids, best_scores = map(np.concatenate, zip(*found))
-
+        vectors = user_vectors(users, n_factors=len(movies) - 2)
+        ids, scores = _best_of(block.movie_ids[shortlist], movies[:, shortlist], vectors, users["seen_ids"], k)
         is_settled = np.ones(users.num_rows, bool)
         if len(skipped):
             reach = alignment * np.linalg.norm(vectors[:, :-2], axis=1)
-            is_settled = best_scores[:, -1] > vectors[:, -2] + _ceiling(movies[:, skipped], reach)
-        rows, places = np.nonzero(is_settled[:, None] & (best_scores > RULED_OUT))
-        entries = {"movie_id": best_ids[rows, places], "score": best_scores[rows, places]}
-        yield pa.record_batch({"user_id": users["user_id"].take(rows), "rank": (places + 1).astype(np.int32), **entries})
+            is_settled = scores[:, -1] > vectors[:, -2] + _ceiling(movies[:, skipped], reach)
+        rows, places = np.nonzero(is_settled[:, None] & (scores > RULED_OUT))
+        yield pa.record_batch(
+            {
+                "user_id": users["user_id"].take(rows),
+                "rank": (places + 1).astype(np.int32),
+                "movie_id": ids[rows, places],
+                "score": scores[rows, places],
+            }
+        )
         users, size = users.filter(~is_settled), size * GROWTH
 
 

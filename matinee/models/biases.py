@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.stars import clip_to_scale
 from matinee.operators.popularity import movie_totals
 from matinee.operators.ratings import stack_kinds
 from matinee.sources.scratch import cached, materialize
@@ -20,7 +21,9 @@ def _deviations(ratings: DataFrame, movies: DataFrame, global_mean: float) -> Da
     return joined.select("user_id", "movie_id", (F.col("rating") - global_mean - F.col("bias")).alias("deviation"))
 
 
-def _report(ratings: DataFrame, movies: DataFrame, global_mean: float, damping: float, regularisation: float) -> DataFrame:
+def _report(
+    ratings: DataFrame, movies: DataFrame, global_mean: float, damping: float = 0, regularisation: float = 0
+) -> DataFrame:
     """The movies' biases together with the user biases that suit them best."""
     bias = F.sum("deviation") / (F.count("*") * (1 + regularisation) + damping)
     by_user = _deviations(ratings, movies, global_mean).groupBy("user_id")
@@ -33,8 +36,8 @@ def damped_biases(ratings: DataFrame, damping: float = 10) -> DataFrame:
     """Movie biases and then user biases, each as if there were ``damping`` more ratings without any deviation."""
     totals = materialize(movie_totals(ratings))
     mean = _global_mean(totals)
-    movies = totals.withColumn("bias", (F.col("rating_sum") - F.col("n_ratings") * mean) / (F.col("n_ratings") + damping))
-    return _report(ratings, movies, mean, damping, regularisation=0)
+    bias = (F.col("rating_sum") - F.col("n_ratings") * mean) / (F.col("n_ratings") + damping)
+    return _report(ratings, totals.withColumn("bias", bias), mean, damping=damping)
 
 
 def jointly_fitted_biases(ratings: DataFrame, regularisation: float = 0.02, tolerance: float = 0.004) -> DataFrame:
@@ -58,8 +61,18 @@ def jointly_fitted_biases(ratings: DataFrame, regularisation: float = 0.02, tole
             means = residuals.groupBy("movie_id").avg("residual").join(movies, "movie_id")
             movies = materialize(means.select(*movies.columns, gap.alias("gap")))
             if not movies.where(F.abs("gap") > tolerance).count():
-                return materialize(_report(by_user, movies, mean, 0, regularisation))
+                return materialize(_report(by_user, movies, mean, regularisation=regularisation))
             momentum = min(sweep / (sweep + 3), (1 - root_curvature) / (1 + root_curvature))
             target = F.col("bias") + F.col("gap") / shrink
             ahead = target + momentum * (target - F.col("last_target"))
             movies = movies.select("movie_id", "n_ratings", ahead.alias("bias"), target.alias("last_target"))
+
+
+def predict_from_biases(pairs: DataFrame, biases: DataFrame, global_mean: float) -> DataFrame:
+    """Append the clipped ``prediction`` of stored biases; an id without a bias has none."""
+    joined = pairs
+    for kind in ("movie", "user"):
+        side = biases.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"bias AS {kind}_bias")
+        joined = joined.join(side, f"{kind}_id", "left")
+    prediction = clip_to_scale(global_mean + F.zeroifnull("user_bias") + F.zeroifnull("movie_bias"))
+    return joined.select(*pairs.columns, prediction.alias("prediction"))

@@ -10,6 +10,7 @@ from matinee.functions.ordering import LIST_LENGTH, comparable, top_overall
 from matinee.functions.stars import MAX_STARS, MIN_STARS
 from matinee.models.matrix import RatingMatrix
 from matinee.models.model_set import ALPHA, ModelSet
+from matinee.models.user_cf import UserModel
 from matinee.operators.metrics import RELEVANT_STARS, mean_ranking_quality, rating_errors, relevant_ratings
 from matinee.operators.ranker import Blend, Ranker
 from matinee.sources.tables import small_table
@@ -31,7 +32,9 @@ def _tested_users(matrix: RatingMatrix, min_stars: float) -> DataFrame:
     return users.withColumn("seen_ids", F.col("movie_ids"))
 
 
-def holdout_lists(models: ModelSet, blends: Sequence[Blend], min_stars: float = MIN_STARS, k: int = LIST_LENGTH) -> DataFrame:
+def holdout_lists(
+    models: ModelSet, blends: Sequence[Blend], min_stars: float = MIN_STARS, k: int = LIST_LENGTH
+) -> DataFrame:
     """Lists by predicted rating for the users with a held-out rating of at least ``min_stars``, per ``model``."""
     users, scorers = _tested_users(models.matrix, min_stars), {}
     if models.factors:
@@ -44,6 +47,11 @@ def holdout_lists(models: ModelSet, blends: Sequence[Blend], min_stars: float =
     return lists.withColumnRenamed("blend", "model")
 
 
+def user_model_holdout_lists(model: UserModel, min_stars: float = MIN_STARS, k: int = LIST_LENGTH) -> DataFrame:
+    """Like ``holdout_lists``, for the user neighbourhood model."""
+    return model.recommend(_tested_users(model.matrix, min_stars), ["user_id"], model.matrix.movies, k)
+
+
 def _both_predictions(models: ModelSet) -> DataFrame:
     by_movies = models.item_cf.predict_held_out().withColumnRenamed("prediction", "item_score")
     return models.factors.predict(by_movies, "factor_score")
@@ -69,13 +77,15 @@ def compare(models: ModelSet, alpha: float = ALPHA, k: int = LIST_LENGTH) -> Dat
     errors = small_table(matrix.workspace.spark, timed, schema)
 
     lists = holdout_lists(models, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend(alpha=alpha)], RELEVANT_STARS, k)
-    by_users = models.user_cf.recommend(_tested_users(matrix, RELEVANT_STARS), ["user_id"], matrix.movies, k)
+    by_users = user_model_holdout_lists(models.user_cf, RELEVANT_STARS, k)
     lists = lists.unionByName(by_users.withColumn("model", F.lit(USER_CF_LABEL)), allowMissingColumns=True)
     quality = mean_ranking_quality(lists, relevant_ratings(matrix.held_out_ratings()), MODEL_LABELS, k)
     return errors.join(quality, "model")
 
 
-def sweep_blend_weights(models: ModelSet, percentages: Sequence[int] = BLEND_PERCENTAGES, k: int = LIST_LENGTH) -> DataFrame:
+def sweep_blend_weights(
+    models: ModelSet, percentages: Sequence[int] = BLEND_PERCENTAGES, k: int = LIST_LENGTH
+) -> DataFrame:
     """The hybrid's error and ranking quality for each share of the factor model. Both models score only once."""
     blends = [hybrid_blend(str(percentage), percentage / 100) for percentage in percentages]
     names = [blend.name for blend in blends]

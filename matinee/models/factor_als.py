@@ -43,4 +43,5 @@ def fit_with_als(ratings: DataFrame, setting: FactorSetting) -> FactorModel:
         joined = sides[kind].join(factors.withColumnRenamed("id", "idx"), "idx")
         return joined.selectExpr(f"{kind}_id", "n_ratings AS n_train", "bias", "features AS factors")
 
-    return FactorModel(parameters("user", fitted.userFactors), parameters("movie", fitted.itemFactors), global_mean, setting)
+    users, movies = parameters("user", fitted.userFactors), parameters("movie", fitted.itemFactors)
+    return FactorModel(users, movies, global_mean, setting)

@@ -6,9 +6,11 @@ There is no lineage to grow, and a lost executor costs only its share of one pas
 each pass over the data. A catalogue too large to broadcast is trained with MLlib's ALS instead.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,13 @@ from matinee.models import factor_steps as steps
 from matinee.models.factor_als import fit_with_als
 from matinee.models.factors import PARAMETERS, FactorModel, FactorSetting
 from matinee.models.matrix import RatingMatrix
-from matinee.operators.blocks import merge_shards, spread
 from matinee.operators.metrics import rating_errors
+from matinee.operators.partitioning import merge_shards, spread
 from matinee.sources.scratch import cached
 
+# The tree of partial sums ends when this few are left, and these are collected.
 COLLECTED_SHARDS = 8
+PASS_SUMS = "shard int, run int, movies binary, moments binary, errors binary"
 
 
 @dataclass(frozen=True)
@@ -113,10 +117,11 @@ class _Trainer:
             for number, total in totals.items():
                 yield total.as_row(TaskContext.get().partitionId(), number)
 
-        partials = self.profiles.mapInArrow(sum_shard, "shard int, run int, movies binary, moments binary, errors binary")
+        partials = self.profiles.mapInArrow(sum_shard, PASS_SUMS)
         rows = merge_shards(partials, "run", self.n_shards, _add_shards, down_to=COLLECTED_SHARDS).toArrow()
         shared.destroy()
-        return {run: _PassSums.of_rows(rows.filter(np.asarray(rows["run"]) == number)) for number, run in enumerate(runs)}
+        numbers = np.asarray(rows["run"])
+        return {run: _PassSums.of_rows(rows.filter(numbers == number)) for number, run in enumerate(runs)}
 
     def model(self, run: _Run, setting: FactorSetting, movies: np.ndarray, n_raters: np.ndarray) -> FactorModel:
         movies = steps.on_principal_axes(movies)
@@ -127,7 +132,8 @@ class _Trainer:
             for batch in batches:
                 train = steps.Ratings.of(batch, movie_ids).where(list_values(batch["folds"]) != run.left_out)
                 users, _ = steps.solve_users(train, parameters, run.global_mean, setting)
-                yield _parameter_rows("user_id", batch["user_id"], np.bincount(train.users, None, len(users)), users)
+                n_train = np.bincount(train.users, minlength=len(users))
+                yield _parameter_rows("user_id", np.asarray(batch["user_id"]), n_train, users)
 
         users = self.profiles.mapInArrow(solve, f"user_id bigint, {PARAMETERS}")
         movie_rows = pa.table(_parameter_rows("movie_id", self.movie_ids, n_raters, movies))
@@ -135,13 +141,13 @@ class _Trainer:
         return FactorModel(users, movie_table, run.global_mean, setting)
 
 
-def _parameter_rows(key: str, ids: np.ndarray | pa.Array, n_train: np.ndarray, parameters: np.ndarray) -> pa.RecordBatch:
+def _parameter_rows(key: str, ids: np.ndarray, n_train: np.ndarray, parameters: np.ndarray) -> pa.RecordBatch:
     terms = {"bias": parameters[:, -1].astype(np.float64), "factors": to_list_column(parameters[:, :-1])}
     return pa.record_batch({key: ids, "n_train": n_train, **terms}).filter(n_train > 0)
 
 
 def _folded_ratings(profiles: DataFrame) -> DataFrame:
-    return profiles.select("user_id", F.inline(F.arrays_zip("movie_ids", "stars", "folds")).alias("movie_id", "rating", "fold"))
+    return profiles.selectExpr("user_id", "inline(arrays_zip(movie_ids, stars, folds)) AS (movie_id, rating, fold)")
 
 
 def _mean_errors(n: float, squared: float, absolute: float) -> tuple[float | None, float | None]:
@@ -199,14 +205,17 @@ def fit_folds(
     if not n_movies:
         untrained = partial(FactorModel.untrained, profiles.sparkSession)
         return [Fit(setting, None, None, None, partial(untrained, setting)) for setting in settings for _ in left_out]
-    runs = {replace(setting, n_passes=0) for setting in settings}
-    bytes_per_movie = 4 * len(left_out) * sum(run.n_factors + steps.N_SCALAR_SUMS for run in runs)
+    families = defaultdict(list)
+    for setting in settings:
+        families[replace(setting, n_passes=0)].append(setting)
+    bytes_per_movie = 4 * len(left_out) * sum(family.n_factors + steps.N_SCALAR_SUMS for family in families)
     if BLOCK_BYTES.allows(profiles.sparkSession, COLLECTED_SHARDS * n_movies * bytes_per_movie):
         return list(_fit_by_broadcast(profiles, settings, left_out, measure))
-    if len(runs) * len(left_out) == 1:
+    if len(families) * len(left_out) == 1:
         return [_fit_by_als(profiles, setting, left_out[0], measure) for setting in settings]
-    alone = [[setting for setting in settings if replace(setting, n_passes=0) == run] for run in runs]
-    return [fit for group in alone for fold in left_out for fit in fit_folds(profiles, n_movies, group, [fold], measure)]
+    # The runs do not fit a task together, but each may fit alone.
+    alone = product(families.values(), left_out)
+    return [fit for family, fold in alone for fit in fit_folds(profiles, n_movies, family, [fold], measure)]
 
 
 def train_factors(matrix: RatingMatrix, setting: FactorSetting = FactorSetting()) -> FactorModel:

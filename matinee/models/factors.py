@@ -73,7 +73,7 @@ class FactorModel:
         """Publish the model with its setting and return the stored copy."""
         output = workspace.output(self.OUTPUT)
         with output.publish(global_mean=self.global_mean, setting=asdict(self.setting)) as version:
-            return replace(self, users=version.write(self.users, "users"), movies=version.write(self.movies, "movies"))
+            return replace(self, **version.write_all({"users": self.users, "movies": self.movies}))
 
     @classmethod
     def load(cls, workspace: Workspace) -> Self:

@@ -16,9 +16,10 @@ from matinee.functions.ordering import LIST_LENGTH, best_first, exceeds, top_per
 from matinee.models import item_scores
 from matinee.models.matrix import RatingMatrix, all_rated_ids, user_profiles
 from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
-from matinee.operators.blocks import Blocks, spread
+from matinee.operators.blocks import Blocks
 from matinee.operators.item_similarity import NEIGHBOURS, co_rating_products, cosine_neighbours, revise_products
 from matinee.operators.joins import lookup
+from matinee.operators.partitioning import spread
 from matinee.operators.ranker import Ranker, Scorer, candidate_blocks
 from matinee.schemas import extended
 from matinee.sources.scratch import materialize
@@ -28,7 +29,8 @@ def _predict_targets(block: SimpleNamespace, users: pa.RecordBatch, k: int) -> I
     """Predictions for those of the users' ``targets`` that are candidates of the block."""
     model, targets = block.models["item_score"], users["targets"].flatten()
     columns = locate(block.movie_ids, np.asarray(targets.field("movie_id")))
-    targets, rows, columns = targets.filter(columns >= 0), list_rows(users["targets"])[columns >= 0], columns[columns >= 0]
+    is_here = columns >= 0
+    targets, rows, columns = targets.filter(is_here), list_rows(users["targets"])[is_here], columns[is_here]
     sums, counts = np.empty((2, len(columns))), np.empty(len(columns), np.int32)
     per_user = row_spans(rows, users.num_rows)
     for span, (sources, terms) in zip(per_user, item_scores.known_profiles(model, users)):

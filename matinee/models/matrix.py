@@ -37,7 +37,9 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
         F.avg(F.when(~is_held_out, F.col("rating"))).alias("mean_rating"),
         entries(is_held_out).alias("held_out"),
     )
-    return users.selectExpr("user_id", "train.movie_id AS movie_ids", "train.rating AS stars", "mean_rating", "held_out")
+    return users.selectExpr(
+        "user_id", "train.movie_id AS movie_ids", "train.rating AS stars", "mean_rating", "held_out"
+    )
 
 
 def all_rated_ids() -> Column:
@@ -65,7 +67,7 @@ def _movie_statistics(users: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Counts, means and norms cover the train ratings only. Users and movies are known by any rating, held out or not."""
+    """Counts, means and norms cover the train ratings only, but a held-out rating also makes a movie known."""
 
     workspace: Workspace
     version: str
@@ -94,7 +96,8 @@ class RatingMatrix:
     def load(cls, workspace: Workspace, version_name: str | None = None) -> Self:
         output = workspace.output(OUTPUT)
         version = output.version(version_name) if version_name else output.current()
-        return cls(workspace, version.name, version.read(USERS, "users"), version.read(MOVIES, "movies"), **version.facts)
+        users, movies = version.read(USERS, "users"), version.read(MOVIES, "movies")
+        return cls(workspace, version.name, users, movies, **version.facts)
 
     @property
     def global_mean(self) -> float:

@@ -61,10 +61,11 @@ class ModelSet:
 
     def predict_hybrid(self, pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
         """Append ``factor_score``, ``item_score`` and their blend. A missing model's score is null and left out."""
-        missing = F.lit(None).cast("double")
-        scored = self.item_cf.predict(pairs) if self.item_cf else pairs.withColumn("prediction", missing)
-        scored = scored.withColumnRenamed("prediction", "item_score")
-        scored = self.factors.predict(scored, "factor_score") if self.factors else scored.withColumn("factor_score", missing)
+        scored = pairs.withColumns(dict.fromkeys(["factor_score", "item_score"], F.lit(None).cast("double")))
+        if self.item_cf:
+            scored = self.item_cf.predict(scored).withColumn("item_score", F.col("prediction"))
+        if self.factors:
+            scored = self.factors.predict(scored.drop("factor_score"), "factor_score")
         blend = alpha * F.col("factor_score") + (1 - alpha) * F.col("item_score")
         prediction = F.coalesce(blend, "factor_score", "item_score", F.lit(DEFAULT_MEAN))
         return scored.select(*pairs.columns, "factor_score", "item_score", prediction.alias("prediction"))

@@ -116,5 +116,6 @@ class Recommender:
         label = F.concat("title", F.lit(" ("), "release_year", F.lit(") ["), shown_score, F.lit("]"))
         entries = with_titles(self.lists(wishes), self.movies).select("user_id", "rank", "model", label.alias("label"))
         places = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
-        cells = (F.coalesce(F.max(F.when(F.col("model") == name, F.col("label"))), F.lit("-")).alias(name) for name in models)
-        return entries.unionByName(places, allowMissingColumns=True).groupBy("user_id", "rank").agg(*cells)
+        rows = entries.unionByName(places, allowMissingColumns=True).groupBy("user_id", "rank")
+        cells = (F.max(F.when(F.col("model") == name, F.col("label"))).alias(name) for name in models)
+        return rows.agg(*cells).fillna("-")

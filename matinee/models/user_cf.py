@@ -13,11 +13,12 @@ from matinee.functions.arrays import locate
 from matinee.functions.audience import Audience
 from matinee.functions.ordering import LIST_LENGTH, best_first, top_per_group
 from matinee.functions.stars import MAX_STARS, MIN_STARS, clip_to_scale
-from matinee.limits import BLOCK_BYTES
+from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
 from matinee.models.matrix import RatingMatrix
 from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
-from matinee.operators.blocks import Blocks, bucket, numbers_below
+from matinee.operators.blocks import Blocks
 from matinee.operators.joins import lookup
+from matinee.operators.partitioning import bucket, numbers_below
 from matinee.operators.ranker import BYTES_PER_CANDIDATE, Ranker, Scorer
 from matinee.operators.user_similarity import audience_blocks, nearest_users, neighbour_offsets, without_surplus_copies
 
@@ -40,7 +41,7 @@ def _score_candidates(loaded: tuple[Audience, np.ndarray], users: pa.RecordBatch
 
 @dataclass(frozen=True)
 class UserModel(NeighbourhoodModel):
-    """``table`` holds the audience's train profiles. Their similarities are too many to store and are found on demand."""
+    """``table`` holds the audience's train profiles. Similarities are too many to store and are found on demand."""
 
     OUTPUT = "models/user_cf"
     SCHEMA = "user_id bigint, movie_ids array<bigint>, stars array<int>, mean_rating double"
@@ -65,11 +66,14 @@ class UserModel(NeighbourhoodModel):
         offsets = self._offsets(users.select("user_id", "mean_rating", "movie_ids", "stars", "targets"))
         return offsets.withColumn("prediction", clip_to_scale(F.col("mean_rating") + F.col("offset")))
 
-    def recommend(self, users: DataFrame, keys: list[str], candidates: DataFrame, k: int | Column = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame, keys: list[str], candidates: DataFrame, k: int | Column = LIST_LENGTH
+    ) -> DataFrame:
         """The ``k`` best-predicted candidates outside the ``seen_ids`` of each of the users' profiles."""
         candidates = candidates.select("movie_id")
         n_candidates = candidates.count()
-        if self._audience.count > 1 or not BLOCK_BYTES.allows(users.sparkSession, n_candidates * BYTES_PER_CANDIDATE):
+        audience_fits = SHARD_RATINGS.allows(users.sparkSession, self.matrix.n_ratings)
+        if not (audience_fits and BLOCK_BYTES.allows(users.sparkSession, n_candidates * BYTES_PER_CANDIDATE)):
             return self._recommend_across_blocks(users, keys, candidates, n_candidates, k)
         score = partial(_score_candidates, k=self.n_neighbours)
         scorer = Scorer(self.table, None, _load_audience, score, reads=["movie_ids", "stars", "mean_rating"])

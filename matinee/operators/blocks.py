@@ -1,13 +1,14 @@
 """Brings a table that tasks need in memory, such as a model, together with any number of query rows.
 
 The table is cut into blocks of bounded size. A single block may be broadcast, and the queries then stay where they
-are. Otherwise the shuffle lays out a grid of tiles, one for each block and shard of the queries: a task loads its
+are. Otherwise the shuffle lays out tiles, each with a copy of one block and a share of its queries: a task loads the
 block first and lets its queries stream past it. The same kernel serves both ways.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -16,42 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.limits import TILE_QUERIES
+from matinee.operators.partitioning import numbers_below, pieces_to_fill_cores, spread, tasks_for_input
+
 Kernel = Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]]
 Schema = StructType | str
 
-TASK_INPUT_BYTES = 32 * 1024 * 1024
-UNKNOWN_SIZE = 2**63 - 1
-MERGE_FAN_IN = 16
-
-
-def _tasks_for_input(frame: DataFrame) -> int:
-    """The number of tasks that the stored tables behind ``frame`` call for by their size."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
-    return sum(size for size in sizes if size < UNKNOWN_SIZE) // TASK_INPUT_BYTES
-
-
-def pieces_to_fill_cores(frame: DataFrame, n_tasks: int) -> int:
-    """Into how many pieces each of ``n_tasks`` must be cut to give every core one."""
-    return -(-frame.sparkSession.sparkContext.defaultParallelism // n_tasks)
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a table that is small in bytes but costly per row, keeping equal ``keys`` together.
-
-    Without keys, a table that already fills the cores stays as it is.
-    """
-    n_cores, n_tasks = frame.sparkSession.sparkContext.defaultParallelism, _tasks_for_input(frame)
-    return frame if n_tasks > n_cores and not keys else frame.repartition(max(n_cores, n_tasks), *keys)
-
-
-def bucket(n_buckets: int, *keys: str | Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int") if n_buckets > 1 else F.lit(0)
-
-
-def numbers_below(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -103,30 +74,34 @@ class Blocks:
                         block = load({name: pa.Table.from_batches(parts.pop(name)) for name in names})
                     yield from kernel(block, asked)
 
-        n_shards = max(pieces_to_fill_cores(queries, self.count), _tasks_for_input(queries))
+        counts = self._tiles_per_block(queries)
+        n_tiles, first_tile = (_of_block(numbers) for numbers in (counts, accumulate(counts, initial=0)))
         route = numbers_below(self.count) if self.route is None else self.route
-        sides = [_as_side("query", queries, F.explode(route), bucket(n_shards, *keys))]
+        own_tile = F.pmod(F.xxhash64(*(f"query.{key}" for key in keys)), n_tiles).cast("int")
+        sides = [_as_side("query", queries, F.explode(route), own_tile)]
         for name, rows in self.tables.items():
-            sides.append(_as_side(name, rows, self.placement, F.explode(numbers_below(n_shards))))
+            sides.append(_as_side(name, rows, self.placement, F.explode(numbers_below(n_tiles))))
         both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
-        tiles = both.repartitionById(n_shards * self.count, F.col("shard") * self.count + F.col("block"))
-        return tiles.sortWithinPartitions(F.isnotnull("query")).drop("block", "shard").mapInArrow(run, schema)
+        tiles = both.repartitionById(sum(counts), first_tile + F.col("tile")).drop("block", "tile")
+        return tiles.sortWithinPartitions(F.isnotnull("query")).mapInArrow(run, schema)
 
+    def _tiles_per_block(self, queries: DataFrame) -> list[int]:
+        """A block that holds a hot key is visited by many queries and gets as many more tiles."""
+        fewest = pieces_to_fill_cores(queries, self.count)
+        if self.route is None:
+            return [max(fewest, tasks_for_input(queries))] * self.count
+        visits = dict(queries.select(F.explode(self.route).alias("block")).groupBy("block").count().collect())
+        needed = (TILE_QUERIES.pieces(queries.sparkSession, visits.get(block, 0)) for block in range(self.count))
+        return [max(fewest, n_tiles) for n_tiles in needed]
 
-def _as_side(side: str, rows: DataFrame, block: Column, shard: Column) -> DataFrame:
-    return rows.select(block.alias("block"), shard.alias("shard"), F.struct("*").alias(side))
 
+def _of_block(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[block]")
 
-def _rows_in(batch: pa.RecordBatch, side: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(batch[side].drop_null())
+
+def _as_side(side: str, rows: DataFrame, block: Column, tile: Column) -> DataFrame:
+    return rows.select(block.alias("block"), F.struct("*").alias(side)).withColumn("tile", tile)
 
 
-def merge_shards(
-    partials: DataFrame, key: str, n_shards: int, merge: Callable[[pa.Table], pa.Table], down_to: int = 1
-) -> DataFrame:
-    """Combine the partial rows of each ``key``, one per ``shard``, in a tree, so that no task gets more than a few."""
-    while n_shards > down_to:
-        regrouped = partials.withColumn("shard", F.expr(f"int(shard div {MERGE_FAN_IN})"))
-        partials = regrouped.groupBy(key, "shard").applyInArrow(merge, partials.schema)
-        n_shards = -(-n_shards // MERGE_FAN_IN)
-    return partials
+def _rows_in(batch: pa.RecordBatch, side: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(batch[side].drop_null())

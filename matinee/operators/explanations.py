@@ -100,7 +100,8 @@ def explain_to_sessions(picks: DataFrame, ratings: DataFrame, look_alikes: DataF
     )
     cited = _cite(picks.select("session_id", "movie_id").join(tastes.hint("merge"), "session_id"), look_alikes)
     worded = _with_sentence(cited.withColumn("reason", F.coalesce("reason", "unmatched_reason")), movies)
-    dislikes = F.when(F.size("disliked") > 0, F.format_string(DISLIKES_SENTENCE, _enumeration(F.col("disliked.quoted"))))
+    named = _enumeration(F.col("disliked.quoted"))
+    dislikes = F.when(F.size("disliked") > 0, F.format_string(DISLIKES_SENTENCE, named))
     return worded.select(
         "session_id",
         "movie_id",

@@ -16,7 +16,7 @@ from matinee.functions.arrays import best_positions, encode, list_lengths, list_
 from matinee.functions.ordering import comparable
 from matinee.functions.profile_index import ProfileIndex
 from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
-from matinee.operators.blocks import bucket, merge_shards, numbers_below, pieces_to_fill_cores
+from matinee.operators.partitioning import bucket, merge_shards, numbers_below, pieces_to_fill_cores
 
 SUM_COLUMNS = ["neighbour_ids", "dots", "supports"]
 PRODUCTS = "movie_id bigint, neighbour_ids array<bigint>, dots array<bigint>, supports array<bigint>"
@@ -74,9 +74,8 @@ def co_rating_products(profiles: DataFrame, n_ratings: int) -> DataFrame:
             columns = own_columns[start : start + MOVIES_PER_BATCH]
             yield _product_rows(shard, index.movie_ids[columns], [_products_of(index, column) for column in columns])
 
-    placed = profiles.select(
-        bucket(n_shards, "user_id").alias("shard"), F.explode(numbers_below(n_stripes)).alias("stripe"), "movie_ids", "stars"
-    )
+    sharded = profiles.select("movie_ids", "stars", bucket(n_shards, "user_id").alias("shard"))
+    placed = sharded.withColumn("stripe", F.explode(numbers_below(n_stripes)))
     tiles = placed.repartitionById(n_shards * n_stripes, F.col("shard") * n_stripes + F.col("stripe"))
     partials = tiles.mapInArrow(sum_tile, f"shard int, {PRODUCTS}")
     return merge_shards(partials, "movie_id", n_shards, _add_rows).drop("shard")

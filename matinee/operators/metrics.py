@@ -60,7 +60,9 @@ def ranking_quality_by_user(lists: DataFrame, relevant: DataFrame, k: int = LIST
     )
 
 
-def mean_ranking_quality(lists: DataFrame, relevant: DataFrame, models: Sequence[str], k: int = LIST_LENGTH) -> DataFrame:
+def mean_ranking_quality(
+    lists: DataFrame, relevant: DataFrame, models: Sequence[str], k: int = LIST_LENGTH
+) -> DataFrame:
     """Per ``model`` of the lists, the measures averaged over all ``n_users`` with a relevant movie; 0 if none."""
     users = _hits_by_user(lists, relevant, F.struct("rank", "model"), k)
     per_list = users.withColumn("model", F.explode(F.lit(list(models)))).withColumn(
@@ -78,7 +80,8 @@ def exposure(lists: DataFrame, totals: DataFrame, movies: DataFrame) -> DataFram
     """How often and how high each catalogue movie is listed, next to how often it is rated."""
     listed = lists.groupBy("movie_id").agg(F.count("*").alias("n_lists"), F.avg("rank").alias("mean_rank"))
     joined = movies.join(totals, "movie_id", "left").join(listed, "movie_id", "left")
-    counts = materialize(joined.select("movie_id", "n_ratings", "n_lists", "mean_rank").fillna(0, ["n_ratings", "n_lists"]))
+    filled = joined.fillna(0, ["n_ratings", "n_lists"])
+    counts = materialize(filled.select("movie_id", "n_ratings", "n_lists", "mean_rank"))
 
     def share(column: str) -> Column:
         return F.try_divide(F.col(column), counts.agg(F.sum(column)).scalar())

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import align, best_positions, locate_lists, slices
 from matinee.functions.ordering import LIST_LENGTH, best_first, top_per_group
 from matinee.limits import BLOCK_BYTES
-from matinee.operators.blocks import Blocks, bucket
+from matinee.operators.blocks import Blocks
+from matinee.operators.partitioning import bucket
 from matinee.schemas import extended
 
 # Small enough for a few score matrices to stay in the processor's cache.
 CELLS_PER_STEP = 1 << 16
 BYTES_PER_CANDIDATE = 64
 RULED_OUT = -100.0
+LIST_ENTRY = "blend string, rank int, movie_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -120,9 +122,12 @@ class Ranker:
 
     def __init__(self, candidates: DataFrame, scorers: Mapping[str, Scorer], n_candidates: int | None = None):
         self.scorers = scorers
-        self.blocks = candidate_blocks(candidates, candidates.count() if n_candidates is None else n_candidates, scorers)
+        n_candidates = candidates.count() if n_candidates is None else n_candidates
+        self.blocks = candidate_blocks(candidates, n_candidates, scorers)
 
-    def top(self, subjects: DataFrame, keys: list[str], blends: Sequence[Blend], k: int | Column = LIST_LENGTH) -> DataFrame:
+    def top(
+        self, subjects: DataFrame, keys: list[str], blends: Sequence[Blend], k: int | Column = LIST_LENGTH
+    ) -> DataFrame:
         """Per subject and blend, the ``k`` best candidates outside the subject's ``seen_ids``.
 
         The result has the ``keys``, which identify a subject, and ``blend``, ``rank``, ``movie_id``, ``score`` and
@@ -141,7 +146,7 @@ class Ranker:
         read = dict.fromkeys(column for scorer in self.scorers.values() for column in scorer.reads)
         lengths = [f"if({blend.when}, list_length, 0) AS `k_{blend.name}`" for blend in blends]
         queries = subjects.withColumn("list_length", F.lit(k)).where("list_length > 0")
-        columns = ["blend string, rank int, movie_id bigint, score double", *(f"{name} double" for name in self.scorers)]
+        columns = [LIST_ENTRY, *(f"{name} double" for name in self.scorers)]
         schema = extended(queries.select(*carried), ", ".join(columns))
         lists = self.blocks.apply(queries.selectExpr(*carried, "seen_ids", *read, *lengths), keys, kernel, schema)
         if self.blocks.count > 1:

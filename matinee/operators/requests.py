@@ -33,7 +33,7 @@ def title_requests(log: DataFrame) -> DataFrame:
 
 def pair_requests(log: DataFrame) -> DataFrame:
     """The requests that name both a user and a movie."""
-    return log.select("request_id", "user_id", "movie_id").where("user_id IS NOT NULL AND movie_id IS NOT NULL").distinct()
+    return log.select("request_id", "user_id", "movie_id").dropna().distinct()
 
 
 def incomplete_requests(log: DataFrame, *required: str) -> DataFrame:

@@ -17,7 +17,9 @@ from matinee.sources.scratch import materialize
 RATERS_PER_MOVIE = 1500
 
 
-def estimate_similar_pairs(ratings: DataFrame, min_similarity: float, raters_per_movie: int = RATERS_PER_MOVIE) -> DataFrame:
+def estimate_similar_pairs(
+    ratings: DataFrame, min_similarity: float, raters_per_movie: int = RATERS_PER_MOVIE
+) -> DataFrame:
     """The pairs of movies whose estimated cosine is above ``min_similarity``. Norms are exact."""
     movies = materialize(
         ratings.groupBy("movie_id").agg(

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.partitioning import spread
+
 SEED = 42
 TEST_SHARE = 0.2
 TRAIN, TEST = "train", "test"
@@ -30,7 +32,7 @@ def assign_split(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int =
     n = F.count("*").over(shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     split = F.when(F.row_number().over(shuffled) <= held_out_count(n, test_share), TEST).otherwise(TRAIN)
     # The digest is larger than the rest of the row, so it is computed after the shuffle.
-    return ratings.repartition("user_id").withColumn("digest", digest).withColumn("split", split).drop("digest")
+    return spread(ratings, "user_id").withColumn("digest", digest).withColumn("split", split).drop("digest")
 
 
 def train_rows(split: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def summary(ratings: DataFrame) -> DataFrame:
     per_kind = []
     for kind in ("user", "movie"):
         n = F.when(F.col("kind") == kind, F.col("n_ratings"))
-        per_kind += [F.count(n).alias(f"n_{kind}s"), F.min(n).alias(f"min_per_{kind}"), F.max(n).alias(f"max_per_{kind}")]
+        figures = {f"n_{kind}s": F.count(n), f"min_per_{kind}": F.min(n), f"max_per_{kind}": F.max(n)}
+        per_kind += [figure.alias(name) for name, figure in figures.items()]
     # The exact median keeps one counter per distinct value, which is five.
     stars = ratings.agg(
         F.count("*").alias("n_ratings"),
@@ -40,8 +41,8 @@ def summary(ratings: DataFrame) -> DataFrame:
         F.median("rating").alias("median_rating"),
         F.stddev_samp("rating").alias("std_rating"),
     )
-    figures = stars.withColumn("ids", activity(ratings).agg(F.struct(*per_kind)).scalar()).select("*", "ids.*")
-    return figures.select(
+    both = stars.withColumn("ids", activity(ratings).agg(F.struct(*per_kind)).scalar()).select("*", "ids.*")
+    return both.select(
         *("n_ratings", "n_users", "n_movies", "mean_rating", "median_rating", "std_rating"),
         sparsity_pct().alias("sparsity_pct"),
         *("min_per_user", "max_per_user", "min_per_movie", "max_per_movie"),

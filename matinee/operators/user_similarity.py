@@ -18,7 +18,8 @@ from matinee.functions.arrays import list_rows, span_positions, to_list_column
 from matinee.functions.audience import Audience, Shortlists
 from matinee.functions.ordering import best_first, top_per_group
 from matinee.limits import SHARD_RATINGS
-from matinee.operators.blocks import Blocks, bucket
+from matinee.operators.blocks import Blocks
+from matinee.operators.partitioning import bucket
 from matinee.schemas import extended
 
 USER_NEIGHBOURS = "user_id bigint, rank int, neighbour_id bigint, similarity double, support bigint"

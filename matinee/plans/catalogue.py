@@ -18,7 +18,8 @@ def catalogue_listing(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def title_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer autocomplete requests with the first ten movies whose title contains the typed text."""
-    return titles.search(title_requests(read_table(spark, tables_dir, "title_requests")), read_movies(spark, tables_dir))
+    requests = title_requests(read_table(spark, tables_dir, "title_requests"))
+    return titles.search(requests, read_movies(spark, tables_dir))
 
 
 def resolve_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

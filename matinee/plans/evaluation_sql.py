@@ -1,5 +1,6 @@
 """The results of the evaluation jobs in SQL, as far as they do not depend on the factor model."""
 
+from matinee.plans.factorisation_sql import damped_biases
 from matinee.plans.inputs_sql import ERRORS, ON_TRAIN, item_predictions, rank_by, unseen, user_predictions
 
 _BASELINE = f"""
@@ -63,6 +64,14 @@ RANKING_METRICS_BY_USER = f"WITH {ON_TRAIN}, {_BASELINE} {_ranking_quality('base
 
 ITEM_CF_HOLDOUT_LISTS = f"WITH {ON_TRAIN}, {_CANDIDATES} {_top_ten(item_predictions('candidates'))}"
 
+USER_CF_HOLDOUT_LISTS = f"WITH {ON_TRAIN}, {_CANDIDATES} {_top_ten(user_predictions('candidates'))}"
+
+BIAS_TEST_PREDICTIONS = f"""
+WITH {ON_TRAIN}, biases AS ({damped_biases("train")})
+SELECT user_id, movie_id, rating, least(greatest(u.global_mean + u.bias + coalesce(m.bias, 0), 1), 5) AS prediction
+FROM test JOIN biases u ON u.kind = 'user' AND u.id = user_id
+LEFT JOIN biases m ON m.kind = 'movie' AND m.id = movie_id"""
+
 ITEM_CF_CANDIDATE_SCORES = f"WITH {ON_TRAIN}, {_CANDIDATES} {item_predictions('candidates')}"
 
 USER_CF_HELD_OUT_PREDICTIONS = f"WITH {ON_TRAIN} {user_predictions('test')}"

@@ -1,7 +1,10 @@
 """The starting points that jobs share: current ratings, the rating matrix, and models fitted on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.concurrency import run_together
 from matinee.models.factor_training import train_factors
 from matinee.models.factors import FactorModel
 from matinee.models.item_cf import ItemModel
@@ -49,8 +52,7 @@ def workspace_with_models(spark: SparkSession, tables_dir: str, output_dir: str
             matrix = RatingMatrix.load(workspace)
         except MissingOutput:
             matrix = train_matrix(spark, tables_dir, workspace.path)
-        for kind in missing:
-            _FITTERS[kind](matrix)
+        run_together(spark, *(partial(_FITTERS[kind], matrix) for kind in missing))
     return workspace
 
 

@@ -1,7 +1,6 @@
 """Jobs of the movie neighbourhood model, fitted on all current ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.functions.ordering import LIST_LENGTH
 from matinee.models.item_cf import ItemModel, recommend_from_links
@@ -28,7 +27,7 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_item_similarity(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the saved model up to date from the rating feed without refitting, and show new against old similarities."""
+    """Update the saved model from the rating feed without refitting, and show new against old similarities."""
     workspace = Workspace(spark, output_dir)
     old = saved_full_item_model(workspace, tables_dir)
     raters = read_table(spark, tables_dir, "rating_feed").select("user_id")

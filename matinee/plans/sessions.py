@@ -40,7 +40,8 @@ def session_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_explanations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain each session's first recommendation by its likes, and name its dislikes."""
-    model, ratings = ItemModel.fit(full_matrix(spark, tables_dir, output_dir)).save(), _session_ratings(spark, tables_dir)
+    model = ItemModel.fit(full_matrix(spark, tables_dir, output_dir)).save()
+    ratings = _session_ratings(spark, tables_dir)
     return _explain_first(model, model.recommend_to_sessions(ratings, k=1), ratings, read_movies(spark, tables_dir))
 
 
@@ -59,7 +60,8 @@ def validate_session_posts(spark: SparkSession, tables_dir: str, output_dir: str
 def serve_session_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each usable post into a top ten, and store one JSON response per post with its first movie explained."""
     workspace = workspace_with_models(spark, tables_dir, output_dir, ItemModel)
-    model, movies, posts = ItemModel.load(workspace), read_movies(spark, tables_dir), _parsed_posts(workspace, tables_dir)
+    model, movies = ItemModel.load(workspace), read_movies(spark, tables_dir)
+    posts = _parsed_posts(workspace, tables_dir)
     ratings = posted_ratings(posts)
     lists = materialize(with_titles(model.recommend_to_sessions(ratings), movies))
 

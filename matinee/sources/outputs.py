@@ -13,16 +13,16 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.concurrency import run_together
 from matinee.schemas import SchemaError, conform
 from matinee.sources.files import FileSystem
 from matinee.sources.scratch import new_folder
@@ -79,13 +79,9 @@ class Version:
         return self.spark.read.load(self.location(table), file_format, frame.schema, **options)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store several tables side by side, so that the small last stages of one do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(frames)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.write), frame, table)
-                for table, frame in frames.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+        """Store several tables at the same time and return the stored copies."""
+        writes = (partial(self.write, frame, table) for table, frame in frames.items())
+        return dict(zip(frames, run_together(self.spark, *writes)))
 
     def read(self, schema: str, table: str = MAIN_TABLE, file_format: str = "parquet") -> DataFrame:
         """Open a table after checking that its files are still whole and have the expected columns."""

@@ -17,8 +17,13 @@ TOTALS = "movie_id bigint, n_lines bigint, rating_sum bigint, first_rated_on dat
 
 
 def _combine_totals(rows: DataFrame) -> DataFrame:
-    combiners = {"n_lines": F.sum, "rating_sum": F.sum, "first_rated_on": F.min, "last_rated_on": F.max, "n_files": F.sum}
-    return rows.groupBy("movie_id").agg(*(combiner(name).alias(name) for name, combiner in combiners.items()))
+    return rows.groupBy("movie_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.min("first_rated_on").alias("first_rated_on"),
+        F.max("last_rated_on").alias("last_rated_on"),
+        F.sum("n_files").alias("n_files"),
+    )
 
 
 def _movie_totals(ratings: DataFrame) -> DataFrame:

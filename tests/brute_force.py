@@ -16,7 +16,7 @@ def factor_scores(model: FactorModel, pairs: pd.DataFrame) -> np.ndarray:
     untrained = 0.0, np.zeros(model.setting.n_factors)
     users = {row.user_id: (row.bias, np.array(row.factors)) for row in model.users.collect()}
     movies = {row.movie_id: (row.bias, np.array(row.factors)) for row in model.movies.collect()}
-    terms = ((users.get(user, untrained), movies.get(movie, untrained)) for user, movie in zip(pairs.user_id, pairs.movie_id))
+    terms = ((users.get(pair.user_id, untrained), movies.get(pair.movie_id, untrained)) for pair in pairs.itertuples())
     return np.array([model.global_mean + user[0] + movie[0] + user[1] @ movie[1] for user, movie in terms])
 
 

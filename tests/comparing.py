@@ -18,15 +18,17 @@ def run_sql(tables_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
     return table.sort_by([(name, "ascending") for name in exact]) if exact else table
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order; floats may differ by ``tolerance``."""
-    actual, expected = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(found.type):

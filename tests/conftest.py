@@ -17,6 +17,9 @@ from tests.settings import with_settings
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
@@ -51,7 +54,8 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 @pytest.fixture(scope="session")
 def unrated_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A service on its first day: a catalogue and requests, but no history and no delivery."""
-    return write_tables(tmp_path_factory.mktemp("unrated"), {**odd_rows(), "ratings": [], "rating_lines": [], "title_lines": []})
+    rows = {**odd_rows(), "ratings": [], "rating_lines": [], "title_lines": []}
+    return write_tables(tmp_path_factory.mktemp("unrated"), rows)
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """A small set of input tables full of odd rows. All people, titles and damaged lines are made up for the tests."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -34,7 +35,8 @@ RATING_FILES = {
     "first.txt": [
         *("1,5,2021-01-01", "", "007:", " 1,4,2021-01-02 \r", "1,4,2021-01-02", "1,2,2021-01-02", "0002,3,2021-12-31"),
         *("3,0,2021-01-01", "3,4.5,2021-01-01", "3, 4,2021-01-01", "3,4,2021-02-30", "3,4,2021-1-1", "3,4,", "3,4"),
-        *("3,4,2021-01-01,", "x3,4,2021-01-01", f"{2**63},4,2021-01-01", "٣,4,2021-01-01", " \t", "3,4,2021-01-01" * 300),
+        *("3,4,2021-01-01,", "x3,4,2021-01-01", f"{2**63},4,2021-01-01", "٣,4,2021-01-01", " \t"),
+        "3,4,2021-01-01" * 300,
         *("8:", "#9:", "4,4,2021-01-01", "nonsense", ":", f"{2**63}:", "4,4,2021-01-01", "\t0: ", "4,4,2020-02-29"),
     ],
     "headless.txt": ["5,5,2021-01-01", "6,1,2021-01-01"],
@@ -58,7 +60,7 @@ POST_BODIES = [
 ]
 
 
-def planted_ratings(user_ids: list[int], movie_ids: list[int], lengths: list[int], seed: int) -> list[tuple]:
+def planted_ratings(user_ids: Sequence[int], movie_ids: Sequence[int], lengths: list[int], seed: int) -> list[tuple]:
     """Ratings with biases and two taste factors, in which nearly everybody rated the first movie."""
     random = np.random.default_rng(seed)
     quality, traits = random.normal(0, 0.5, len(movie_ids)), random.normal(0, 0.8, (len(movie_ids), 2))
@@ -76,7 +78,8 @@ def planted_ratings(user_ids: list[int], movie_ids: list[int], lengths: list[int
 
 def _invalid_ratings() -> list[tuple]:
     late = date(2030, 1, 1)
-    return [(None, 3, 4, late), (10, None, 4, late), (10, 0, None, late), (10, 0, 4, None), (10, 0, 0, late), (9, 0, 6, late)]
+    incomplete = [(None, 3, 4, late), (10, None, 4, late), (10, 0, None, late), (10, 0, 4, None)]
+    return [*incomplete, (10, 0, 0, late), (9, 0, 6, late)]
 
 
 def _ratings() -> list[tuple]:
@@ -100,18 +103,19 @@ def _rating_feed() -> list[tuple]:
 
 
 def _session_ratings() -> list[tuple]:
-    given = planted_ratings(list(range(30)), MOVIE_IDS, [1, 2, 3, 6, 45], seed=3)
+    given = planted_ratings(range(30), MOVIE_IDS, [1, 2, 3, 6, 45], seed=3)
     rows = [(session, movie, max(stars - movie % 2 / 2, 1.0), LOG_START) for session, movie, stars, _ in given]
-    rows += [(40, UNKNOWN_MOVIE, 5.0, LOG_START), (41, UNKNOWN_MOVIE, 1.0, LOG_START), (42, LONELY_MOVIE, 4.0, LOG_START)]
-    rows += [(43, movie, 1.5, LOG_START) for movie in (3, 9, 12)]
-    rows += [(44, None, 4.0, LOG_START), (44, 3, None, LOG_START), (44, 3, 0.5, LOG_START), (44, 3, float("nan"), LOG_START)]
+    unrelated = [(40, UNKNOWN_MOVIE, 5.0), (41, UNKNOWN_MOVIE, 1.0), (42, LONELY_MOVIE, 4.0)]
+    only_dislikes = [(43, movie, 1.5) for movie in (3, 9, 12)]
+    unusable = [(44, None, 4.0), (44, 3, None), (44, 3, 0.5), (44, 3, float("nan"))]
+    rows += [(*row, LOG_START) for row in unrelated + only_dislikes + unusable]
     rows += [(session, movie, 2.0, at + timedelta(movie % 4 - 1)) for session, movie, _, at in rows[:200:9]]
     everything = [(45, movie, 4.0, LOG_START) for movie in [*MOVIE_IDS, LONELY_MOVIE]]
     return everything[:3] + rows + everything[3:]
 
 
 def _rating_lines() -> list[tuple]:
-    delivered = planted_ratings(list(range(100, 160)), MOVIE_IDS[:25], [2, 4, 8, 15], seed=4)
+    delivered = planted_ratings(range(100, 160), MOVIE_IDS[:25], [2, 4, 8, 15], seed=4)
     blocks = [
         [f"{movie_id}:", *(f"{user},{stars},{day}" for user, movie, stars, day in delivered if movie == movie_id)]
         for movie_id in MOVIE_IDS[:26]

@@ -51,6 +51,13 @@ def test_hybrid_lists_equal_brute_force(trained, candidates, session, request):
     assert_same_lists(lists, top_ten(_blended(candidates, 0.5)), ("factor_score", "item_score", "score"))
 
 
+def test_factor_lists_for_evaluation_equal_brute_force(spark, odd_dir, workspace, candidates):
+    lists = evaluation.factor_holdout_lists(spark, odd_dir, workspace.path)
+    model = ModelSet.load(workspace).factors
+    trained_movies = candidates[candidates.movie_id.isin(local(model.movies).movie_id)]
+    assert_same_lists(lists, top_ten(trained_movies.assign(score=factor_scores(model, trained_movies).clip(1, 5))))
+
+
 def test_the_sweep_equals_brute_force_and_marks_the_best_weight(models, candidates):
     sweep, test = sorted(sweep_blend_weights(models).collect()), local(models.matrix.held_out_ratings())
     assert [row.alpha_pct for row in sweep] == [0, 25, 50, 75, 100]

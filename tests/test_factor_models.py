@@ -28,7 +28,7 @@ QUICK = FactorSetting(n_factors=8, n_passes=6)
 
 
 def _planted(spark):
-    return assign_split(small_table(spark, planted_ratings(list(range(300)), list(range(40)), [3, 8, 30], seed=6), RATINGS))
+    return assign_split(small_table(spark, planted_ratings(range(300), range(40), [3, 8, 30], seed=6), RATINGS))
 
 
 def _held_out_rmse(model, matrix):
@@ -52,15 +52,14 @@ def model(matrix):
 
 def test_a_few_passes_recover_planted_tastes_like_the_exact_optimum(matrix, model):
     train, test = local(matrix.train_ratings()), local(matrix.held_out_ratings())
-    optimum, biases_only = (
-        rmse(exact_least_squares(train, test, setting) - test.rating) for setting in (QUICK, replace(QUICK, n_factors=0))
-    )
+    optimum = rmse(exact_least_squares(train, test, QUICK) - test.rating)
+    biases_only = rmse(exact_least_squares(train, test, replace(QUICK, n_factors=0)) - test.rating)
     assert optimum < biases_only
     assert biases_only - _held_out_rmse(model, matrix) > 0.95 * (biases_only - optimum)
 
 
 def test_training_settles_when_the_audience_falls_into_separate_communities(spark):
-    communities = (planted_ratings(list(range(c, 4000, 40)), list(range(c, 800, 40)), [12], seed=c) for c in range(40))
+    communities = (planted_ratings(range(c, 4000, 40), range(c, 800, 40), [12], seed=c) for c in range(40))
     matrix = RatingMatrix.build(assign_split(small_table(spark, sum(communities, []), RATINGS)))
     errors = [fit.train_rmse for fit in learning_curve(matrix, passes=[9, 10, 11]).values()]
     assert max(errors) - min(errors) < 0.01
@@ -112,8 +111,8 @@ def test_the_default_model_beats_the_mean_and_uses_its_factors(spark, workspace,
     assert parameters.n_train.sum() == 2 * len(train) and np.isfinite(np.stack(parameters.factors)).all()
     assert model.global_mean == pytest.approx(train.rating.mean())
     assert _held_out_rmse(model, matrix) < 0.95 * rmse(test.rating - model.global_mean)
-    whole, biases_only = (rmse(factor_scores(m, train).clip(1, 5) - train.rating) for m in (model, _without_factors(model)))
-    assert whole < 0.95 * biases_only
+    whole, biases_only = (factor_scores(variant, train).clip(1, 5) for variant in (model, _without_factors(model)))
+    assert rmse(whole - train.rating) < 0.95 * rmse(biases_only - train.rating)
 
 
 def test_factor_lists_equal_brute_force(spark, odd_dir, workspace):
@@ -159,7 +158,8 @@ def test_tuning_saves_the_winner_and_its_reports(spark, odd_dir, workspace):
 
 def test_joint_biases_settle_even_on_an_island(spark, odd_dir):
     island = [(-1, -1, 5), (-1, -2, 5), (-2, -2, 4), (-2, -3, 5)]
-    ratings = read_current_ratings(spark, odd_dir).union(small_table(spark, [(*r, date(2021, 1, 1)) for r in island], RATINGS))
+    dated = small_table(spark, [(*row, date(2021, 1, 1)) for row in island], RATINGS)
+    ratings = read_current_ratings(spark, odd_dir).union(dated)
     biases, rows = local(jointly_fitted_biases(ratings)), local(ratings)
     by_user, by_movie = (biases[biases.kind == kind].set_index("id").bias for kind in ("user", "movie"))
     residuals = rows.rating - rows.rating.mean() - rows.user_id.map(by_user) - rows.movie_id.map(by_movie)

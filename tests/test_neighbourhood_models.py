@@ -4,7 +4,7 @@ from math import sqrt
 import numpy as np
 import pytest
 
-from matinee.limits import SHARD_RATINGS
+from matinee.limits import SHARD_RATINGS, TILE_QUERIES
 from matinee.models.approximate_user_cf import ApproximateUserModel, SearchEffort
 from matinee.models.item_cf import ItemModel
 from matinee.models.matrix import RatingMatrix
@@ -28,12 +28,13 @@ ONLY_SHORTLISTS = SearchEffort(short_profile=99, min_users=999, max_ratings=0, p
 
 @pytest.fixture(scope="module")
 def matrix(spark):
-    return RatingMatrix.build(small_table(spark, [(*pair, stars, date(2021, 1, 1)) for pair, stars in STARS.items()], RATINGS))
+    rows = [(*pair, stars, date(2021, 1, 1)) for pair, stars in STARS.items()]
+    return RatingMatrix.build(small_table(spark, rows, RATINGS))
 
 
 def _predictions(model, pairs):
     rows = model.predict(small_table(model.matrix.workspace.spark, pairs, PAIRS)).collect()
-    answers = {(row.user_id, row.movie_id): (row.basis, row.n_neighbours, pytest.approx(row.prediction)) for row in rows}
+    answers = {row[:2]: (row.basis, row.n_neighbours, pytest.approx(row.prediction)) for row in rows}
     return [answers[pair] for pair in pairs]
 
 
@@ -97,15 +98,16 @@ def test_approximate_predictions_are_close_to_exact_ones(spark, medium_dir):
 
 @pytest.mark.parametrize("effort, limit", [(ONLY_PANEL, 700), (ONLY_SHORTLISTS, 700), (ONLY_SHORTLISTS, 10**6)])
 def test_with_unlimited_effort_the_approximate_search_is_exact(spark, tmp_path, effort, limit):
-    ratings = planted_ratings(list(range(400)), list(range(12)), [1, 2, 3, 3, 4], seed=8)
-    session, tables_dir = with_settings(spark, {SHARD_RATINGS.setting: limit}), write_tables(tmp_path, {"ratings": ratings})
+    ratings = planted_ratings(range(400), range(12), [1, 2, 3, 3, 4], seed=8)
+    session = with_settings(spark, {SHARD_RATINGS.setting: limit, TILE_QUERIES.setting: 150})
+    tables_dir = write_tables(tmp_path, {"ratings": ratings})
     on_all, on_train = (
         ApproximateUserModel.of(UserModel.fit(build(session, tables_dir)).save(), effort)
         for build in (full_matrix, train_matrix)
     )
     assert_same_rows(on_all.neighbours(), run_sql(tables_dir, USER_NEIGHBOURS))
-    predictions = on_train.predict_held_out()
-    assert_same_rows(predictions, run_sql(tables_dir, evaluation_sql.USER_CF_HELD_OUT_PREDICTIONS).select(predictions.columns))
+    exact = run_sql(tables_dir, evaluation_sql.USER_CF_HELD_OUT_PREDICTIONS)
+    assert_same_rows(on_train.predict_held_out(), exact.drop_columns(["rated_on", "split", "basis"]))
 
 
 def test_similar_pairs_are_exact_while_no_movie_is_sampled(spark, odd_dir):
@@ -114,7 +116,7 @@ def test_similar_pairs_are_exact_while_no_movie_is_sampled(spark, odd_dir):
 
 
 def test_sampled_similarities_are_close_to_true_ones(spark):
-    ratings = small_table(spark, planted_ratings(list(range(20_000)), list(range(30)), [2, 4, 8, 20], seed=5), RATINGS)
+    ratings = small_table(spark, planted_ratings(range(20_000), range(30), [2, 4, 8, 20], seed=5), RATINGS)
     exact = local(ItemModel.fit(RatingMatrix.build(ratings)).pairs())
     found = local(estimate_similar_pairs(ratings, 0.05))
     both = exact.merge(found, on=["movie_a", "movie_b"], suffixes=("", "_estimate"))

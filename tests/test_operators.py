@@ -114,7 +114,8 @@ def test_search_needs_the_whole_text_and_not_just_its_pieces(spark):
 
 
 def test_ranking_measures_by_hand(spark):
-    lists = small_table(spark, [(user, n, 10 + n) for user in (1, 2) for n in range(1, 7)], "user_id int, rank int, movie_id int")
+    entries = [(user, rank, 10 + rank) for user in (1, 2) for rank in range(1, 7)]
+    lists = small_table(spark, entries, "user_id int, rank int, movie_id int")
     relevant = small_table(spark, [(1, 11), (1, 13), (1, 16), (3, 11)], "user_id int, movie_id int")
     with_hits, without_list = sorted(metrics.ranking_quality_by_user(lists, relevant, k=5).collect())
     assert tuple(with_hits) == pytest.approx((1, 3, 2, 0.4, 0.666667, 0.555556, 0.703918), abs=1e-6)
@@ -125,7 +126,8 @@ def test_ranking_measures_agree_with_mllib(spark, odd_dir):
     lists = evaluation.popularity_baseline_lists(spark, odd_dir).withColumn("model", F.lit("baseline"))
     relevant = metrics.relevant_ratings(split.held_out_rows(preparation.split_ratings(spark, odd_dir)))
     ours = metrics.mean_ranking_quality(lists, relevant, ["baseline"]).first()
-    listed = lists.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rank, double(movie_id) AS id))).id AS prediction"))
+    in_order = F.expr("sort_array(collect_list(struct(rank, double(movie_id) AS id))).id AS prediction")
+    listed = lists.groupBy("user_id").agg(in_order)
     both = listed.join(relevant.groupBy("user_id").agg(F.expr("collect_list(double(movie_id)) AS label")), "user_id")
     names = {"map_at_10": "meanAveragePrecisionAtK", "precision_at_10": "precisionAtK", "ndcg_at_10": "ndcgAtK"}
     for column, name in names.items():

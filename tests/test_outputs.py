@@ -68,7 +68,8 @@ def test_temporary_scratch_removes_only_what_was_made_inside(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=cluster)
 
     assert scratch.shared_root(session({scratch.CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -52,7 +52,9 @@ def test_missing_and_empty_files_are_skipped_and_bad_lines_quarantined(workspace
 
 
 def test_titles_keep_accents_and_commas_and_bad_lines_are_quarantined(workspace, tmp_path):
-    (tmp_path / "titles.csv").write_bytes('1,1999,Old\n2,NULL,Café, "Olé"\n\n3\nx,1,y\n1,New\n'.encode(title_file.ENCODING))
+    # A made-up title file with two deliberately damaged lines.
+    text = '1,1999,Old\n2,NULL,Café, "Olé"\n\n3\nx,1,y\n1,New\n'
+    (tmp_path / "titles.csv").write_bytes(text.encode(title_file.ENCODING))
     movies = ingest_titles(workspace, str(tmp_path / "titles.csv"))
     assert sorted(movies.collect()) == [(1, None, "New"), (2, None, 'Café, "Olé"')]
     rejected = workspace.quarantine("title_lines").read("line string, reason string")

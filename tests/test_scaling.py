@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import best_positions
 from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
-from matinee.operators.blocks import MERGE_FAN_IN
 from matinee.operators.joins import lookup
+from matinee.operators.partitioning import MERGE_FAN_IN
 from matinee.plans import item_neighbourhood, item_neighbourhood_sql, profiling
 from matinee.plans.inputs import read_current_ratings
 from tests.comparing import assert_same_rows, run_sql
@@ -40,7 +40,8 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = with_settings(spark, skew_at_any_size).range(60_000, numPartitions=6).withColumn("key", F.expr("sign(id % 3) * id"))
+    numbers = with_settings(spark, skew_at_any_size).range(60_000, numPartitions=6)
+    rows = numbers.withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     assert "skew=true" in _final_plan(lookup(rows, rows.groupBy("key").count(), "key", "left"))
 
 

@@ -20,6 +20,8 @@ from tests.brute_force import assert_same_lists, factor_scores, local, top_ten
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import LONELY_USER, UNKNOWN_USER
 
+WISHES = "user_id bigint, model string, k int"
+
 
 @pytest.fixture(scope="module")
 def title_of(spark, odd_dir):
@@ -27,6 +29,10 @@ def title_of(spark, odd_dir):
     return lambda movie_id: titles.get(movie_id, f"Movie {movie_id}")
 
 
+def _label(entry):
+    return f"{entry.title} ({entry.release_year}) [{round(Decimal(f'{entry.score:.9f}'), 2)}]"
+
+
 def _scored(odd_dir, activity, candidates, profiles):
     users = f"(SELECT user_id FROM rated GROUP BY ALL HAVING count(*) {activity})"
     scores = profile_scores("user_id", unseen("user_id", users, candidates, "rated"), profiles)
@@ -57,7 +63,8 @@ def test_requests_are_answered_by_the_model_they_name(odd_dir, trained, model_ti
     assert_same_rows(answers(unaffected), run_sql(odd_dir, expected))
     assert_same_rows(answers("tier = 'model' AND model = 'user_cf'"), run_sql(odd_dir, serving_sql.USER_CF_RESPONSES))
     for model, scored in [("hybrid", model_tier), ("svd", model_tier.assign(score=model_tier.factor_score))]:
-        lists = answers(f"tier = 'model' AND model = '{model}' AND k >= 10").where("rank <= 10").drop("request_id").distinct()
+        entries = answers(f"tier = 'model' AND model = '{model}' AND k >= 10")
+        lists = entries.where("rank <= 10").drop("request_id").distinct()
         assert_same_lists(lists, top_ten(scored[scored.user_id.isin(local(lists).user_id)]))
     assert trained.quarantine("recommend_requests").read("reason string").collect() == [("missing_user_id",)] * 4
 
@@ -79,7 +86,7 @@ def test_without_the_movie_model_hybrid_is_the_factor_model_and_sparse_is_popula
     models, active = ModelSet.load(trained), int(model_tier.user_id[0])
     wishes = [(active, "hybrid", 5), (active, "svd", 5), (LONELY_USER, "svd", 5), (UNKNOWN_USER, "svd", 5)]
     recommender = Recommender(ModelSet(models.matrix, models.factors), read_movies(spark, odd_dir))
-    rows = recommender.lists(small_table(spark, wishes, "user_id bigint, model string, k int")).orderBy("rank").collect()
+    rows = recommender.lists(small_table(spark, wishes, WISHES)).orderBy("rank").collect()
     hybrid, svd, sparse, unknown = ([row.movie_id for row in rows if row[:3] == wish] for wish in wishes)
     assert hybrid == svd and sparse == unknown and len(svd) == len(sparse) == 5
 
@@ -87,9 +94,9 @@ def test_without_the_movie_model_hybrid_is_the_factor_model_and_sparse_is_popula
 def test_side_by_side_shows_each_models_list(spark, odd_dir, trained):
     table = serving.side_by_side_lists(spark, odd_dir, trained.path).collect()
     users, movies = {row.user_id for row in table}, read_movies(spark, odd_dir)
-    wishes = small_table(spark, [(u, m, 10) for u in users for m in MODEL_NAMES], "user_id bigint, model string, k int")
+    wishes = small_table(spark, [(u, m, 10) for u in users for m in MODEL_NAMES], WISHES)
     labels = {
-        (row.user_id, row.rank, row.model): f"{row.title} ({row.release_year}) [{round(Decimal(f'{row.score:.9f}'), 2)}]"
+        (row.user_id, row.rank, row.model): _label(row)
         for row in with_titles(Recommender(ModelSet.load(trained), movies).lists(wishes), movies).collect()
     }
     assert len(table) == 10 * len(users) == 540 and len(labels) < 4 * len(table)
@@ -99,7 +106,8 @@ def test_side_by_side_shows_each_models_list(spark, odd_dir, trained):
 
 def test_the_export_covers_its_cohort_and_any_csv_reader_gets_it_back(spark, odd_dir, trained):
     lists = sorted(serving.export_sample_recommendations(spark, odd_dir, trained.path).collect())
-    counts = read_current_ratings(spark, odd_dir).groupBy("user_id").count().orderBy(F.desc("count"), "user_id").collect()
+    activity = read_current_ratings(spark, odd_dir).groupBy("user_id").count()
+    counts = activity.orderBy(F.desc("count"), "user_id").collect()
     sparse = next(user for user, count in counts if count <= 5)
     tiers = {**{user: "model" for user, _ in counts[:3]}, sparse: "sparse", 123456: "popular"}
     assert {row.user_id: row.tier for row in lists} == tiers
@@ -112,8 +120,8 @@ def test_the_export_covers_its_cohort_and_any_csv_reader_gets_it_back(spark, odd
     assert [(int(user), title, float(score), int(year)) for user, title, score, year in lines] == [
         (row.user_id, row.movie_title, row.predicted_rating, row.year) for row in lists
     ]
-    sizes = [version.read("movie_id bigint", table).count() for table in ("favourites", "explanations", "similar_movies")]
-    assert sizes == [4 * 5, 4, 4 * 5]
+    for table, n_rows in {"favourites": 4 * 5, "explanations": 4, "similar_movies": 4 * 5}.items():
+        assert version.read("movie_id bigint", table).count() == n_rows
 
 
 def test_explanations_cite_the_right_movies_and_quote_them(spark, odd_dir, trained, title_of):

@@ -4,13 +4,13 @@ import pytest
 
 from matinee import cli
 from matinee.plans import end_to_end, end_to_end_sql
+from matinee.plans.inputs import train_matrix
 from matinee.schemas import SchemaError
 from matinee.sources.deliveries import Delivery, restore_delivery
 from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.stages import dataset
 from matinee.stages.comparison import publish_dashboard
 from matinee.stages.full_run import REPORT, REPORT_OUTPUT, Stage, StageFailed, run_stages
-from matinee.plans.inputs import train_matrix
 from tests.comparing import assert_same_rows, run_sql
 
 NO_FILES = Delivery(["/nowhere/ratings.txt"], "/nowhere/titles.csv")
@@ -33,7 +33,8 @@ def _statuses(workspace):
 
 
 def _files(workspace):
-    return {path: path.stat().st_mtime_ns for path in Path(workspace.path).rglob("*") if REPORT_OUTPUT not in path.parts}
+    paths = Path(workspace.path).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if REPORT_OUTPUT not in path.parts}
 
 
 def test_a_full_run_gives_the_exact_neighbourhood_metrics(odd_dir, finished):
@@ -47,7 +48,7 @@ def test_neither_an_audit_nor_a_restart_changes_a_finished_workspace(finished, s
     workspace, _ = finished
     before = _files(workspace)
     assert shell("audit", "--output", workspace.path) == 0
-    assert shell("run", "--ratings", *NO_FILES.rating_paths, "--titles", NO_FILES.title_path, "--output", workspace.path) == 0
+    assert shell("run", "--ratings", "/nowhere", "--titles", "/nowhere", "--output", workspace.path) == 0
     assert _statuses(workspace) == ["reused"] * 6
     assert _files(workspace) == before
 
