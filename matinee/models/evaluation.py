@@ -63,8 +63,8 @@ def _timed_errors(label: str, predict: Callable[[], DataFrame]) -> tuple:
     return label, *errors, time.perf_counter() - started
 
 
-def compare(models: ModelSet, alpha: float = ALPHA, k: int = LIST_LENGTH) -> DataFrame:
-    """One row per model: its rating errors, its ranking quality at ``k``, and the seconds it took to predict."""
+def held_out_errors(models: ModelSet, alpha: float = ALPHA) -> DataFrame:
+    """One row per model: its errors over all held-out ratings, and the seconds it took to predict them."""
     matrix = models.matrix
     blended = alpha * F.col("factor_score") + (1 - alpha) * F.col("item_score")
     timed = [
@@ -74,13 +74,16 @@ def compare(models: ModelSet, alpha: float = ALPHA, k: int = LIST_LENGTH) -> Dat
         _timed_errors(HYBRID_LABEL, lambda: _both_predictions(models).withColumn("prediction", blended)),
     ]
     schema = "model string, n_test bigint, rmse double, mae double, scoring_seconds double"
-    errors = small_table(matrix.workspace.spark, timed, schema)
+    return small_table(matrix.workspace.spark, timed, schema)
+
 
+def compare(models: ModelSet, alpha: float = ALPHA, k: int = LIST_LENGTH) -> DataFrame:
+    """``held_out_errors`` together with each model's ranking quality at ``k``."""
     lists = holdout_lists(models, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend(alpha=alpha)], RELEVANT_STARS, k)
     by_users = user_model_holdout_lists(models.user_cf, RELEVANT_STARS, k)
     lists = lists.unionByName(by_users.withColumn("model", F.lit(USER_CF_LABEL)), allowMissingColumns=True)
-    quality = mean_ranking_quality(lists, relevant_ratings(matrix.held_out_ratings()), MODEL_LABELS, k)
-    return errors.join(quality, "model")
+    quality = mean_ranking_quality(lists, relevant_ratings(models.matrix.held_out_ratings()), MODEL_LABELS, k)
+    return held_out_errors(models, alpha).join(quality, "model")
 
 
 def sweep_blend_weights(

@@ -5,54 +5,47 @@ shard of users in memory and emits one row per movie, so what is shuffled is bou
 is spread over all shards like any other. The sums are whole numbers, which makes them exact and lets them be updated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import best_positions, encode, list_lengths, list_values, locate, spans, to_list_column
+from matinee.functions.arrays import (
+    best_positions,
+    encode,
+    list_lengths,
+    list_rows,
+    list_values,
+    locate,
+    slices,
+    spans,
+    to_list_column,
+)
+from matinee.functions.co_ratings import Shard, Sums, sum_by_movie
 from matinee.functions.ordering import comparable
-from matinee.functions.profile_index import ProfileIndex
 from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
 from matinee.operators.partitioning import bucket, merge_shards, numbers_below, pieces_to_fill_cores
 
 SUM_COLUMNS = ["neighbour_ids", "dots", "supports"]
 PRODUCTS = "movie_id bigint, neighbour_ids array<bigint>, dots array<bigint>, supports array<bigint>"
 NEIGHBOURS = f"{PRODUCTS}, similarities array<double>, mean_rating double"
+COMPARED_PAIRS = "movie_a bigint, movie_b bigint, similarity double, support bigint, old_similarity double"
 
 MOVIES_PER_BATCH = 64
 BYTES_PER_NORM = 24
 
 
-def _sum_by(
-    columns: np.ndarray, ids: np.ndarray, products: np.ndarray, counts: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids that occur in ``columns`` with their summed products and counts."""
-    if len(ids) > 8 * len(columns):
-        present, columns = np.unique(columns, return_inverse=True)
-        ids = ids[present]
-    dots, supports = np.bincount(columns, products), np.bincount(columns, counts)
-    shared = np.flatnonzero(supports)
-    return ids[shared], dots[shared].astype(np.int64), supports[shared].astype(np.int64)
-
-
-def _product_rows(shard: int, movie_ids: np.ndarray, sums: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _product_rows(shard: int, movie_ids: np.ndarray, sums: Iterable[Sums]) -> pa.RecordBatch:
     lists = dict(zip(SUM_COLUMNS, map(to_list_column, zip(*sums))))
     return pa.record_batch({"shard": np.full(len(movie_ids), shard, np.int32), "movie_id": movie_ids, **lists})
 
 
-def _products_of(index: ProfileIndex, column: int) -> tuple[np.ndarray, ...]:
-    raters = index.raters[column]
-    entries = index.entries_of(raters)
-    products = index.stars[entries] * np.repeat(index.rater_stars[column], index.lengths[raters])
-    return _sum_by(index.columns[entries], index.movie_ids, products)
-
-
 def _add_rows(rows: pa.Table) -> pa.Table:
     ids, columns = encode(list_values(rows["neighbour_ids"]))
-    sums = _sum_by(columns, ids, list_values(rows["dots"]), list_values(rows["supports"]))
+    sums = sum_by_movie(ids, columns, list_values(rows["dots"]), list_values(rows["supports"]))
     return pa.table(_product_rows(rows["shard"][0].as_py(), np.asarray(rows["movie_id"][:1]), [sums]))
 
 
@@ -67,12 +60,12 @@ def co_rating_products(profiles: DataFrame, n_ratings: int) -> DataFrame:
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
             return
-        shard, stripe = (parts[0][name][0].as_py() for name in ("shard", "stripe"))
-        index = ProfileIndex(pa.Table.from_batches(parts))
-        own_columns = np.arange(stripe, len(index.movie_ids), n_stripes)
+        number, stripe = (parts[0][name][0].as_py() for name in ("shard", "stripe"))
+        shard = Shard(pa.Table.from_batches(parts))
+        own_columns = np.arange(stripe, len(shard.movie_ids), n_stripes)
         for start in range(0, len(own_columns), MOVIES_PER_BATCH):
             columns = own_columns[start : start + MOVIES_PER_BATCH]
-            yield _product_rows(shard, index.movie_ids[columns], [_products_of(index, column) for column in columns])
+            yield _product_rows(number, shard.movie_ids[columns], shard.sums_for(columns))
 
     sharded = profiles.select("movie_ids", "stars", bucket(n_shards, "user_id").alias("shard"))
     placed = sharded.withColumn("stripe", F.explode(numbers_below(n_stripes)))
@@ -134,3 +127,29 @@ def _cosines_by_join(products: DataFrame, movies: DataFrame) -> DataFrame:
     entry = F.struct(is_other, -comparable(F.col("similarities")), *SUM_COLUMNS, "similarities")
     rows = pairs.groupBy("movie_id", "mean_rating").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return rows.select("movie_id", *(f"entries.{name}" for name in [*SUM_COLUMNS, "similarities"]), "mean_rating")
+
+
+def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (part for batch in batches for part in slices(batch, MOVIES_PER_BATCH)):
+        earlier = (
+            similarities.values.take(pc.index_in(ids.values, value_set=old_ids.values))
+            for ids, old_ids, similarities in zip(rows["neighbour_ids"], rows["old_ids"], rows["old_similarities"])
+        )
+        pairs = pa.record_batch(
+            {
+                "movie_a": rows["movie_id"].take(list_rows(rows["neighbour_ids"])),
+                "movie_b": rows["neighbour_ids"].flatten(),
+                "similarity": rows["similarities"].flatten(),
+                "support": rows["supports"].flatten(),
+                "old_similarity": pa.concat_arrays(earlier),
+            }
+        )
+        yield pairs.filter(pc.less(pairs["movie_a"], pairs["movie_b"]))
+
+
+def compare_neighbours(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each pair of ``new`` once, with its ``old_similarity`` if it had one. Rows are joined by movie, not by pair."""
+    earlier = old.selectExpr("movie_id", "neighbour_ids AS old_ids", "similarities AS old_similarities")
+    both = new.drop("dots", "mean_rating").join(earlier.hint("merge"), "movie_id", "left")
+    filled = both.withColumns({name: F.coalesce(name, F.array()) for name in ("old_ids", "old_similarities")})
+    return filled.mapInArrow(_line_up, COMPARED_PAIRS)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.partitioning import spread
+from matinee.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -56,6 +57,18 @@ def require_trained_users(train: DataFrame, test: DataFrame) -> None:
         raise SplitError(f"user {stray.user_id} has test ratings but no train rating")
 
 
-def sample_rows(frame: DataFrame, keys: list[str], n_rows: int, seed: int = SEED) -> DataFrame:
-    """A uniform sample of ``n_rows`` from a table with unique ``keys``."""
-    return frame.orderBy(F.md5(F.concat_ws(":", F.lit(seed), *keys))).limit(n_rows)
+def sample_rows(frame: DataFrame, keys: list[str], n_rows: int, size_guess: int = 0, seed: int = SEED) -> DataFrame:
+    """A uniform sample from a table with unique ``keys``: the ``n_rows`` with the smallest digests.
+
+    Digests are uniform, so a ``size_guess`` tells roughly below which value the sample lies. Spark pushes that filter
+    down to the scan, and nothing else is shuffled. If it proves too tight it is widened, so the guess changes no row.
+    """
+    hashed = frame.withColumn("digest", F.md5(F.concat_ws(":", F.lit(seed), *keys)))
+    share = 2 * n_rows / max(size_guess, 1)
+    while share < 1:
+        candidates = materialize(hashed.where(F.col("digest") < f"{int(share * 16**15):015x}"))
+        if candidates.count() >= n_rows:
+            hashed = candidates
+            break
+        share *= 8
+    return hashed.orderBy("digest").limit(n_rows).drop("digest")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.concurrency import run_together
 from matinee.functions.ordering import LIST_LENGTH
 from matinee.models.item_cf import ItemModel, recommend_from_links
 from matinee.models.neighbourhood import N_NEIGHBOURS
 from matinee.operators.explanations import CITATION, USER_MIN_SIMILARITY, cite_for_users
+from matinee.operators.item_similarity import compare_neighbours
 from matinee.operators.metrics import exposure
 from matinee.operators.requests import pair_requests
 from matinee.operators.sampled_similarity import estimate_similar_pairs
@@ -29,11 +31,13 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_item_similarity(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the saved model from the rating feed without refitting, and show new against old similarities."""
     workspace = Workspace(spark, output_dir)
-    old = saved_full_item_model(workspace, tables_dir)
-    raters = read_table(spark, tables_dir, "rating_feed").select("user_id")
-    new = old.refresh(merge_rating_feed(spark, tables_dir, workspace.path).join(raters, "user_id", "left_semi")).save()
-    before = old.pairs().selectExpr("movie_a", "movie_b", "similarity AS old_similarity")
-    return new.pairs().join(before.hint("merge"), ["movie_a", "movie_b"], "left")
+    old, ratings = run_together(
+        spark,
+        lambda: saved_full_item_model(workspace, tables_dir),
+        lambda: merge_rating_feed(spark, tables_dir, workspace.path),
+    )
+    new = old.refresh(ratings.join(read_table(spark, tables_dir, "rating_feed"), "user_id", "left_semi")).save()
+    return compare_neighbours(new.table, old.table)
 
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

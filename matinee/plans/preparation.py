@@ -55,7 +55,8 @@ def split_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable uniform sample of 20,000 current ratings for quick experiments."""
-    return sample_rows(read_current_ratings(spark, tables_dir), PAIR, SAMPLED_RATINGS)
+    history = read_table(spark, tables_dir, "ratings")
+    return sample_rows(latest_ratings(history), PAIR, SAMPLED_RATINGS, size_guess=history.count())
 
 
 def sample_evaluation_users(spark: SparkSession, tables_dir: str) -> DataFrame:

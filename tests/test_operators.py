@@ -57,6 +57,12 @@ def test_a_test_user_without_train_ratings_is_an_error(spark):
         split.require_trained_users(_ratings(spark, [(1, 1)]), _ratings(spark, [(1, 2), (2, 2)]))
 
 
+@pytest.mark.parametrize("size_guess", [2500, 10**6])
+def test_a_guess_of_the_size_changes_no_sample(spark, odd_dir, size_guess):
+    ratings, keys = read_current_ratings(spark, odd_dir), ["user_id", "movie_id"]
+    assert_same_rows(split.sample_rows(ratings, keys, 50, size_guess), split.sample_rows(ratings, keys, 50))
+
+
 def test_the_dense_core_ranks_users_and_movies_independently(spark):
     ratings = _ratings(spark, [(1, 10), (1, 11), (1, 12), (2, 10), (2, 13), (3, 10), (3, 14), (4, 14), (5, 14)])
     core = cores.dense_core(ratings, n_users=2, n_movies=2)
