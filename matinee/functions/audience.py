@@ -24,9 +24,8 @@ from matinee.functions.profile_index import ProfileIndex
 from matinee.functions.stars import MAX_STARS, STAR_BITS, STAR_MASK
 
 # Movies rated by more than this share of a block are added as dense vectors.
-DENSE_SHARE = 1 / 8
-CELLS_PER_STEP = 1 << 18
-GROUP_SIZE = 32
+DENSE_SHARE = 1 / 32
+GROUP_SIZE = 64
 
 # Positions in the block, and similarities, best first.
 Neighbours = tuple[np.ndarray, np.ndarray]
@@ -36,96 +35,103 @@ def _norms(stars: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.sqrt(np.bincount(list_rows(stars), np.square(list_values(stars)), len(stars)))
 
 
-def _contenders(rough: np.ndarray, k: int, tolerance: float) -> np.ndarray:
-    """The ascending positions of all positive values that may be among the ``k`` largest, given single precision.
-
-    The k-th largest of the maxima of disjoint groups is a tight lower bound for the k-th largest value, and only the
-    groups that reach it need a second look.
-    """
-    n_groups = len(rough) // GROUP_SIZE
-    if n_groups <= k:
-        return rough.nonzero()[0]
-    maxima = rough[: n_groups * GROUP_SIZE].reshape(GROUP_SIZE, n_groups).max(axis=0)
-    floor = np.float32(max(np.partition(maxima, -k)[-k] * (1 - 1e-6) - tolerance, 0))
-    members = np.add.outer(np.arange(0, n_groups * GROUP_SIZE, n_groups), (maxima > floor).nonzero()[0])
-    positions = np.append(members, np.arange(n_groups * GROUP_SIZE, len(rough)))
-    return positions[rough[positions] > floor]
+def _floor(values: np.ndarray, k: int, norm: float) -> float:
+    """Just under the k-th largest of ``values``, similarities times ``norm``, so that all its ties lie above."""
+    return max(np.partition(values, -k)[-k] - 2 * norm / SCORE_SCALE, 0) if len(values) > k else 0
 
 
 class UserBlock(ProfileIndex):
-    """Users in ascending id order, so that a tie by position is a tie by id."""
-
     def __init__(self, profiles: pa.Table):
-        self.profiles = profiles.sort_by("user_id")
-        super().__init__(self.profiles)
-        self.user_ids = np.asarray(self.profiles["user_id"])
-        self.means = np.asarray(self.profiles["mean_rating"])
-        self.norms = _norms(self.profiles["stars"])
+        super().__init__(profiles)
+        self.user_ids = np.asarray(profiles["user_id"])
+        self.means = np.asarray(profiles["mean_rating"])
+        self.norms = _norms(profiles["stars"])
+        self.by_id = np.argsort(self.user_ids)
+
+    def own_positions(self, queries: pa.RecordBatch) -> np.ndarray:
+        """Where the querying users are in this block themselves, or -1."""
+        places = locate(self.user_ids[self.by_id], np.asarray(queries["user_id"]))
+        return np.append(self.by_id, -1)[places]
+
+    def best(self, users: np.ndarray, scaled: np.ndarray, norm: float, k: int) -> Neighbours:
+        """The places in ``users`` of the ``k`` most similar ones, given similarities ``scaled`` by the query's norm."""
+        places = (scaled > _floor(scaled, k, norm)).nonzero()[0]
+        similarities = scaled[places] / norm
+        order = np.lexsort((self.user_ids[users[places]], np.rint(similarities * -SCORE_SCALE)))[:k]
+        return places[order], similarities[order]
 
     def target_columns(self, queries: pa.RecordBatch) -> np.ndarray:
         return locate(self.movie_ids, np.asarray(queries["targets"].flatten().field("movie_id")))
 
     def sum_per_user(self, users: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Adds up ``values``, one for each of ``entries_of(users)``."""
-        lengths = self.lengths[users]
-        return np.add.reduceat(values, lengths.cumsum() - lengths)
+        totals = values.cumsum(dtype=np.int64)[self.lengths[users].cumsum() - 1]
+        totals[1:] -= totals[:-1]
+        return totals
 
     def movies_in_common(self, queries: pa.RecordBatch, partners: list[np.ndarray]) -> Iterator[np.ndarray]:
         rows, columns, _ = locate_lists(self.movie_ids, queries["movie_ids"])
         is_rated = np.zeros(len(self.movie_ids), np.int64)
         for span, users in zip(row_spans(rows, queries.num_rows), partners):
             is_rated[columns[span]] = 1
-            yield self.sum_per_user(users, is_rated[self.columns[self.entries_of(users)]])
+            yield self.sum_per_user(users, is_rated.take(self.columns.take(self.entries_of(users))))
             is_rated[columns[span]] = 0
 
 
 class Audience(UserBlock):
-    """Exact search: a query walks the raters of its movies and adds up its dot products with them in one array."""
+    """Exact search: a query walks the raters of its movies and adds up its dot products with them in one array.
+
+    Dot products are small whole numbers, mostly single bytes, so even a movie that everybody rated costs little. The
+    array is a matrix whose columns are groups of users with nearly the same norm. A group's largest dot product then
+    bounds its best similarity from both sides, and only the few groups that can hold a neighbour are looked at.
+    """
 
     def __init__(self, profiles: pa.Table):
-        super().__init__(profiles)
-        self.rough_inverse_norms = (1 / self.norms).astype(np.float32)
-        # Dot products are whole numbers, which single precision holds exactly up to 2^24.
-        is_short = MAX_STARS**2 * self.lengths.max(initial=0) < 2**24
-        self.dense_columns = np.flatnonzero(self.n_raters > DENSE_SHARE * len(self.user_ids))
-        self.dense = np.zeros((len(self.dense_columns), len(self.user_ids)), np.float32 if is_short else np.float64)
-        for row, column in zip(self.dense, self.dense_columns):
-            row[self.raters[column]] = self.rater_stars[column]
+        n_users, self.n_groups = profiles.num_rows, -(-profiles.num_rows // GROUP_SIZE)
+        groups, rows = np.arange(n_users) % max(self.n_groups, 1), np.empty(n_users, np.intp)
+        rows[group_order(groups, self.n_groups)] = np.argsort(_norms(profiles["stars"]))
+        super().__init__(profiles.take(rows))
+
+        self.group_members = np.arange(GROUP_SIZE)[:, None] * self.n_groups
+        self.shortest, self.longest = np.full(self.n_groups, np.inf), np.zeros(self.n_groups)
+        np.minimum.at(self.shortest, groups, self.norms)
+        np.maximum.at(self.longest, groups, self.norms)
+        self.dense = {}
+        for column in np.flatnonzero(self.n_raters > DENSE_SHARE * n_users).tolist():
+            self.dense[column] = np.zeros(self.n_groups * GROUP_SIZE, np.uint8)
+            self.dense[column][self.raters[column]] = self.rater_stars[column]
 
     def dot_products(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, float]]:
         """For each query, its dot products with all users of the block (0 with itself), and its norm."""
         rows, columns, found = locate_lists(self.movie_ids, queries["movie_ids"])
-        stars = list_values(queries["stars"])[found].astype(self.dense.dtype)
-        dense_rows = locate(self.dense_columns, columns)
-        own_positions = locate(self.user_ids, np.asarray(queries["user_id"]))
-        norms, profiles = _norms(queries["stars"]), row_spans(rows, queries.num_rows)
-        multiply = np.multiply if len(self.dense) == 1 else np.dot
-        step = CELLS_PER_STEP // (len(self.user_ids) + len(self.dense) + 1) + 1
-        for first in range(0, queries.num_rows, step):
-            members = profiles[first : first + step]
-            entries = slice(members[0].start, members[-1].stop)
-            # The extra column takes the movies that are not dense.
-            dense_stars = np.zeros((len(members), len(self.dense) + 1), self.dense.dtype)
-            dense_stars[rows[entries] - first, dense_rows[entries]] = stars[entries]
-            for row, (span, dots) in enumerate(zip(members, multiply(dense_stars[:, :-1], self.dense)), first):
-                for column, star, dense_row in zip(columns[span].tolist(), stars[span], dense_rows[span].tolist()):
-                    if dense_row < 0:
-                        np.add.at(dots, self.raters[column], self.rater_stars[column] * star)
-                if own_positions[row] >= 0:
-                    dots[own_positions[row]] = 0
-                yield dots, norms[row]
-
-    def _nearest(self, dots: np.ndarray, norm: float, k: int, among: np.ndarray | None = None) -> Neighbours:
-        """The places in ``among``, by default all users, of the ``k`` most similar ones, and their similarities."""
-        rough = dots * self.rough_inverse_norms if among is None else dots[among] * self.rough_inverse_norms[among]
-        places = _contenders(rough, k, tolerance=norm / SCORE_SCALE)
-        users = places if among is None else among[places]
-        similarities = dots[users] / (norm * self.norms[users])
-        best = best_positions(similarities, k)
-        return places[best], similarities[best]
+        columns, stars = columns.tolist(), list_values(queries["stars"])[found].tolist()
+        profiles = row_spans(rows, queries.num_rows)
+        for span, own, norm in zip(profiles, self.own_positions(queries), _norms(queries["stars"])):
+            dots = np.zeros(self.n_groups * GROUP_SIZE, np.min_scalar_type(MAX_STARS * sum(stars[span])))
+            for column, star in zip(columns[span], stars[span]):
+                if column in self.dense:
+                    dots += self.dense[column] * star
+                else:
+                    np.add.at(dots, self.raters[column], np.multiply(self.rater_stars[column], star, dtype=dots.dtype))
+            if own >= 0:
+                dots[own] = 0
+            yield dots, norm
+
+    def _nearest_of_all(self, dots: np.ndarray, norm: float, k: int) -> Neighbours:
+        peaks = dots.reshape(GROUP_SIZE, self.n_groups).max(axis=0)
+        floor = _floor(peaks / self.longest, k, norm)
+        groups = (peaks > floor * self.shortest).nonzero()[0]
+        members = self.group_members + groups
+        users = members[dots[members] > floor * self.shortest[groups]]
+        places, similarities = self.best(users, dots[users] / self.norms[users], norm, k)
+        return users[places], similarities
 
     def nearest_users(self, queries: pa.RecordBatch, k: int) -> Iterator[Neighbours]:
-        return (self._nearest(dots, norm, k) for dots, norm in self.dot_products(queries))
+        return (self._nearest_of_all(dots, norm, k) for dots, norm in self.dot_products(queries))
+
+    @cached_property
+    def _rater_norms(self) -> list[np.ndarray]:
+        return [self.norms[raters] for raters in self.raters]
 
     def nearest_raters(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each target of each query: its nearest raters, their similarities, and the stars they gave it."""
@@ -134,34 +140,43 @@ class Audience(UserBlock):
             for column in columns[span].tolist():
                 if column < 0:
                     yield np.empty(0, np.intp), np.empty(0), np.empty(0)
+                elif column in self.dense and self.n_raters[column] > 4 * k * GROUP_SIZE:
+                    users, similarities = self._nearest_of_all(dots * (self.dense[column] > 0).view(np.uint8), norm, k)
+                    yield users, similarities, self.dense[column][users]
                 else:
-                    places, similarities = self._nearest(dots, norm, k, among=self.raters[column])
-                    yield self.raters[column][places], similarities, self.rater_stars[column][places]
+                    raters = self.raters[column]
+                    places, similarities = self.best(raters, dots.take(raters) / self._rater_norms[column], norm, k)
+                    yield raters[places], similarities, self.rater_stars[column][places]
 
     @cached_property
     def _raters_by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Movies of similar popularity, with their raters and stars as matrices padded with an extra user."""
+        """Movies of similar popularity, with their raters (numbered by id) and stars, padded with an extra user."""
+        numbers = np.argsort(self.by_id)
         size_classes = np.ceil(3 * np.log2(np.maximum(self.n_raters, 8)))
         groups = []
         for size_class in np.unique(size_classes):
             columns = np.flatnonzero(size_classes == size_class)
             is_filled = np.arange(self.n_raters[columns].max()) < self.n_raters[columns, None]
             raters, stars = np.full(is_filled.shape, len(self.user_ids)), np.zeros(is_filled.shape, np.int32)
-            raters[is_filled] = np.concatenate([self.raters[column] for column in columns])
+            raters[is_filled] = numbers[np.concatenate([self.raters[column] for column in columns])]
             stars[is_filled] = np.concatenate([self.rater_stars[column] for column in columns])
             groups.append((columns, raters, stars))
         return groups
 
+    @cached_property
+    def _means_by_id(self) -> np.ndarray:
+        return self.means[self.by_id]
+
     def offsets_for_all_movies(self, dots: np.ndarray, norm: float, k: int) -> np.ndarray:
         """Per movie, the weighted mean deviation of its ``k`` raters most similar to a query; 0 without any.
 
         Users are ranked once, so each movie needs only a selection among small integers that hold rank and stars.
         """
-        similarities = np.append(dots / (norm * self.norms), 0.0)
+        similarities = np.append((dots[: len(self.norms)] / self.norms)[self.by_id] / norm, 0.0)
         order = best_positions(similarities, len(similarities))
         ranks = np.empty(len(order), np.int32)
         ranks[order] = np.arange(0, len(order) << STAR_BITS, 1 << STAR_BITS, dtype=np.int32)
-        similarities, means = similarities.take(order, mode="clip"), self.means.take(order, mode="clip")
+        similarities, means = similarities.take(order, mode="clip"), self._means_by_id.take(order, mode="clip")
         sums = np.zeros((2, len(self.movie_ids)))
         for columns, raters, stars in self._raters_by_size:
             keys = ranks.take(raters, mode="clip")
@@ -181,15 +196,15 @@ class Shortlists(UserBlock):
 
     def __init__(self, profiles: pa.Table):
         super().__init__(profiles)
-        self.keys, lists = encode(list_values(self.profiles["keys"]))
-        self.members = list_rows(self.profiles["keys"])[group_order(lists, len(self.keys))]
+        self.keys, lists = encode(list_values(profiles["keys"]))
+        self.members = list_rows(profiles["keys"])[group_order(lists, len(self.keys))]
         self.list_sizes = np.bincount(lists)
         self.list_starts = np.cumsum(self.list_sizes) - self.list_sizes
 
     def _candidates(self, queries: pa.RecordBatch) -> Iterator[np.ndarray]:
         rows, lists, _ = locate_lists(self.keys, queries["keys"])
         starts, sizes = self.list_starts[lists], self.list_sizes[lists]
-        for span, own in zip(row_spans(rows, queries.num_rows), locate(self.user_ids, np.asarray(queries["user_id"]))):
+        for span, own in zip(row_spans(rows, queries.num_rows), self.own_positions(queries)):
             users = self.members[span_positions(starts[span], sizes[span])]
             users.sort()
             is_new = users != own
@@ -199,15 +214,14 @@ class Shortlists(UserBlock):
     def nearest_users(self, queries: pa.RecordBatch, k: int) -> Iterator[Neighbours]:
         rows, columns, found = locate_lists(self.movie_ids, queries["movie_ids"])
         stars, norms = list_values(queries["stars"])[found], _norms(queries["stars"])
-        vector = np.zeros(len(self.movie_ids), np.float32)
+        vector = np.zeros(len(self.movie_ids), np.uint8)
         for span, norm, users in zip(row_spans(rows, queries.num_rows), norms, self._candidates(queries)):
             vector[columns[span]] = stars[span]
             entries = self.entries_of(users)
-            dots = self.sum_per_user(users, vector[self.columns[entries]] * self.stars[entries])
+            dots = self.sum_per_user(users, vector.take(self.columns.take(entries)) * self.stars.take(entries))
             vector[columns[span]] = 0
-            similarities = dots / (norm * self.norms[users])
-            best = best_positions(similarities, min(k, np.count_nonzero(dots)))
-            yield users[best], similarities[best]
+            places, similarities = self.best(users, dots / self.norms[users], norm, k)
+            yield users[places], similarities
 
     def nearest_raters(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Like the exact search, for queries that have a single target and only keys that include it."""

@@ -10,8 +10,9 @@ class ProfileIndex:
     """Users are numbered by their row in ``profiles``, and movies by their place (column) in ``movie_ids``."""
 
     def __init__(self, profiles: pa.Table):
-        self.movie_ids, self.columns = encode(list_values(profiles["movie_ids"]))
-        self.stars = list_values(profiles["stars"]).astype(np.float32)
+        self.movie_ids, columns = encode(list_values(profiles["movie_ids"]))
+        self.columns = columns.astype(np.min_scalar_type(len(self.movie_ids)))
+        self.stars = list_values(profiles["stars"]).astype(np.uint8)
         self.lengths = list_lengths(profiles["movie_ids"])
         self.starts = np.cumsum(self.lengths) - self.lengths
 

@@ -24,6 +24,9 @@ from matinee.operators.ranker import Ranker, Scorer, candidate_blocks
 from matinee.schemas import extended
 from matinee.sources.scratch import materialize
 
+# Joining a compressed rating to its links makes it about this many times larger.
+LINK_GROWTH = 160
+
 
 def _predict_targets(block: SimpleNamespace, users: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     """Predictions for those of the users' ``targets`` that are candidates of the block."""
@@ -159,7 +162,7 @@ def recommend_from_links(profiles: DataFrame, links: DataFrame, k: int = LIST_LE
     """
     own_rows = links.select("movie_id").distinct().selectExpr("movie_id", "movie_id AS neighbour_id")
     targets = links.select("movie_id", "neighbour_id", "similarity").unionByName(own_rows, allowMissingColumns=True)
-    by_user = spread(profiles.select("user_id", "movie_ids", "stars"), "user_id")
+    by_user = spread(profiles.select("user_id", "movie_ids", "stars"), "user_id", growth=LINK_GROWTH)
     ratings = by_user.select("user_id", F.inline(F.arrays_zip("movie_ids", "stars")).alias("movie_id", "rating"))
     reached = ratings.join(targets, "movie_id", "left").groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
     # A movie's link to itself has no similarity and marks the movie as seen.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.stars import DEFAULT_MEAN, NEUTRAL_STARS
+from matinee.operators.partitioning import spread
 from matinee.operators.ratings import stack_kinds
 from matinee.operators.split import is_test
 from matinee.sources.outputs import Workspace
@@ -27,7 +28,11 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
 
     A user has one current rating per movie, so the catalogue bounds every row.
     """
-    is_held_out = is_test() if "split" in ratings.columns else F.lit(False)
+    if "split" in ratings.columns:
+        is_held_out = is_test()
+    else:
+        # Collecting lists before the shuffle would not make it smaller. Splitting has already partitioned by user.
+        is_held_out, ratings = F.lit(False), spread(ratings, "user_id")
 
     def entries(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("movie_id", "rating"))))

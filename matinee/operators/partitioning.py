@@ -11,11 +11,11 @@ UNKNOWN_SIZE = 2**63 - 1
 MERGE_FAN_IN = 16
 
 
-def tasks_for_input(frame: DataFrame) -> int:
-    """The number of tasks that the stored tables behind ``frame`` call for by their size."""
+def tasks_for_input(frame: DataFrame, growth: int = 1) -> int:
+    """The number of tasks that the stored tables behind ``frame`` call for, if each byte grows ``growth`` times."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
-    return sum(size for size in sizes if size < UNKNOWN_SIZE) // TASK_INPUT_BYTES
+    return sum(size for size in sizes if size < UNKNOWN_SIZE) * growth // TASK_INPUT_BYTES
 
 
 def pieces_to_fill_cores(frame: DataFrame, n_tasks: int) -> int:
@@ -23,12 +23,12 @@ def pieces_to_fill_cores(frame: DataFrame, n_tasks: int) -> int:
     return -(-frame.sparkSession.sparkContext.defaultParallelism // n_tasks)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
     """Give every core a share of a table that is small in bytes but costly per row, keeping equal ``keys`` together.
 
     Without keys, a table that already fills the cores stays as it is.
     """
-    n_cores, n_tasks = frame.sparkSession.sparkContext.defaultParallelism, tasks_for_input(frame)
+    n_cores, n_tasks = frame.sparkSession.sparkContext.defaultParallelism, tasks_for_input(frame, growth)
     return frame if n_tasks > n_cores and not keys else frame.repartition(max(n_cores, n_tasks), *keys)
 
 
