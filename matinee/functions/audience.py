@@ -1,7 +1,8 @@
 """Searches for a query's most similar users within one block of the audience, computed inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,23 @@ from matinee.functions.stars import MAX_STARS, STAR_BITS, STAR_MASK
 # Movies rated by more than this share of a block are added as dense vectors.
 DENSE_SHARE = 1 / 32
 GROUP_SIZE = 64
+QUERIES_PER_STEP = 64
 
-# Positions in the block, and similarities, best first.
-Neighbours = tuple[np.ndarray, np.ndarray]
+
+class Neighbours(NamedTuple):
+    """The neighbours found for several questions, one question after the other and best first within each."""
+
+    counts: np.ndarray
+    users: np.ndarray
+    similarities: np.ndarray
+
+    @classmethod
+    def of(cls, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Neighbours":
+        users, similarities = zip(*found)
+        return cls(np.array([len(part) for part in users]), np.concatenate(users), np.concatenate(similarities))
+
+    def questions(self) -> np.ndarray:
+        return np.arange(len(self.counts)).repeat(self.counts)
 
 
 def _norms(stars: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -41,41 +56,41 @@ def _floor(values: np.ndarray, k: int, norm: float) -> float:
 
 
 class UserBlock(ProfileIndex):
+    """Users are addressed by their position. Searches take up to ``QUERIES_PER_STEP`` queries at a time."""
+
     def __init__(self, profiles: pa.Table):
         super().__init__(profiles)
         self.user_ids = np.asarray(profiles["user_id"])
         self.means = np.asarray(profiles["mean_rating"])
         self.norms = _norms(profiles["stars"])
         self.by_id = np.argsort(self.user_ids)
+        self.sorted_ids = self.user_ids[self.by_id]
 
     def own_positions(self, queries: pa.RecordBatch) -> np.ndarray:
         """Where the querying users are in this block themselves, or -1."""
-        places = locate(self.user_ids[self.by_id], np.asarray(queries["user_id"]))
-        return np.append(self.by_id, -1)[places]
-
-    def best(self, users: np.ndarray, scaled: np.ndarray, norm: float, k: int) -> Neighbours:
-        """The places in ``users`` of the ``k`` most similar ones, given similarities ``scaled`` by the query's norm."""
-        places = (scaled > _floor(scaled, k, norm)).nonzero()[0]
-        similarities = scaled[places] / norm
-        order = np.lexsort((self.user_ids[users[places]], np.rint(similarities * -SCORE_SCALE)))[:k]
-        return places[order], similarities[order]
+        positions = locate(self.sorted_ids, np.asarray(queries["user_id"]))
+        positions[positions >= 0] = self.by_id[positions[positions >= 0]]
+        return positions
 
     def target_columns(self, queries: pa.RecordBatch) -> np.ndarray:
         return locate(self.movie_ids, np.asarray(queries["targets"].flatten().field("movie_id")))
 
-    def sum_per_user(self, users: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Adds up ``values``, one for each of ``entries_of(users)``."""
-        totals = values.cumsum(dtype=np.int64)[self.lengths[users].cumsum() - 1]
-        totals[1:] -= totals[:-1]
-        return totals
+    def star_matrix(self, queries: pa.RecordBatch) -> np.ndarray:
+        rows, columns, found = locate_lists(self.movie_ids, queries["movie_ids"])
+        stars = np.zeros((queries.num_rows, len(self.movie_ids)), np.uint8)
+        stars[rows, columns] = list_values(queries["stars"])[found]
+        return stars
+
+    def overlay(self, matrix: np.ndarray, rows: np.ndarray, users: np.ndarray, operation: np.ufunc) -> np.ndarray:
+        """For pairs of a row of ``matrix`` and a user: ``operation`` on the row and the user's stars, summed."""
+        entries, lengths = self.entries_of(users), self.lengths[users]
+        cells = (rows * matrix.shape[1]).repeat(lengths)
+        cells += self.columns.take(entries)
+        totals = operation(matrix.take(cells), self.stars.take(entries)).cumsum(dtype=np.int64)[lengths.cumsum() - 1]
+        return np.diff(totals, prepend=0)
 
-    def movies_in_common(self, queries: pa.RecordBatch, partners: list[np.ndarray]) -> Iterator[np.ndarray]:
-        rows, columns, _ = locate_lists(self.movie_ids, queries["movie_ids"])
-        is_rated = np.zeros(len(self.movie_ids), np.int64)
-        for span, users in zip(row_spans(rows, queries.num_rows), partners):
-            is_rated[columns[span]] = 1
-            yield self.sum_per_user(users, is_rated.take(self.columns.take(self.entries_of(users))))
-            is_rated[columns[span]] = 0
+    def movies_in_common(self, queries: pa.RecordBatch, found: Neighbours) -> np.ndarray:
+        return self.overlay(self.star_matrix(queries), found.questions(), found.users, np.logical_and)
 
 
 class Audience(UserBlock):
@@ -117,36 +132,48 @@ class Audience(UserBlock):
                 dots[own] = 0
             yield dots, norm
 
-    def _nearest_of_all(self, dots: np.ndarray, norm: float, k: int) -> Neighbours:
+    def _best(self, users: np.ndarray, scaled: np.ndarray, norm: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``users`` of the ``k`` most similar ones, given similarities ``scaled`` by the query's norm."""
+        places = (scaled > _floor(scaled, k, norm)).nonzero()[0]
+        similarities = scaled[places] / norm
+        order = np.lexsort((self.user_ids[users[places]], np.rint(similarities * -SCORE_SCALE)))[:k]
+        return places[order], similarities[order]
+
+    def _nearest_of_all(self, dots: np.ndarray, norm: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         peaks = dots.reshape(GROUP_SIZE, self.n_groups).max(axis=0)
         floor = _floor(peaks / self.longest, k, norm)
         groups = (peaks > floor * self.shortest).nonzero()[0]
         members = self.group_members + groups
         users = members[dots[members] > floor * self.shortest[groups]]
-        places, similarities = self.best(users, dots[users] / self.norms[users], norm, k)
+        places, similarities = self._best(users, dots[users] / self.norms[users], norm, k)
         return users[places], similarities
 
-    def nearest_users(self, queries: pa.RecordBatch, k: int) -> Iterator[Neighbours]:
-        return (self._nearest_of_all(dots, norm, k) for dots, norm in self.dot_products(queries))
+    def nearest_users(self, queries: pa.RecordBatch, k: int) -> Neighbours:
+        return Neighbours.of(self._nearest_of_all(dots, norm, k) for dots, norm in self.dot_products(queries))
 
     @cached_property
     def _rater_norms(self) -> list[np.ndarray]:
         return [self.norms[raters] for raters in self.raters]
 
-    def nearest_raters(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each target of each query: its nearest raters, their similarities, and the stars they gave it."""
-        columns = self.target_columns(queries)
-        for span, (dots, norm) in zip(spans(list_lengths(queries["targets"])), self.dot_products(queries)):
-            for column in columns[span].tolist():
-                if column < 0:
-                    yield np.empty(0, np.intp), np.empty(0), np.empty(0)
-                elif column in self.dense and self.n_raters[column] > 4 * k * GROUP_SIZE:
-                    users, similarities = self._nearest_of_all(dots * (self.dense[column] > 0).view(np.uint8), norm, k)
-                    yield users, similarities, self.dense[column][users]
-                else:
-                    raters = self.raters[column]
-                    places, similarities = self.best(raters, dots.take(raters) / self._rater_norms[column], norm, k)
-                    yield raters[places], similarities, self.rater_stars[column][places]
+    def _nearest_raters_of(self, column: int, dots: np.ndarray, norm: float, k: int) -> tuple[np.ndarray, ...]:
+        if column < 0:
+            return np.empty(0, np.intp), np.empty(0), np.empty(0)
+        if column in self.dense and self.n_raters[column] > 4 * k * GROUP_SIZE:
+            users, similarities = self._nearest_of_all(dots * (self.dense[column] > 0).view(np.uint8), norm, k)
+            return users, similarities, self.dense[column][users]
+        raters = self.raters[column]
+        places, similarities = self._best(raters, dots.take(raters) / self._rater_norms[column], norm, k)
+        return raters[places], similarities, self.rater_stars[column][places]
+
+    def nearest_raters(self, queries: pa.RecordBatch, k: int) -> tuple[Neighbours, np.ndarray]:
+        """The nearest raters of each target of each query, and the stars that they gave it."""
+        columns = self.target_columns(queries).tolist()
+        found = [
+            self._nearest_raters_of(column, dots, norm, k)
+            for span, (dots, norm) in zip(spans(list_lengths(queries["targets"])), self.dot_products(queries))
+            for column in columns[span]
+        ]
+        return Neighbours.of(raters[:2] for raters in found), np.concatenate([raters[2] for raters in found])
 
     @cached_property
     def _raters_by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -195,36 +222,38 @@ class Shortlists(UserBlock):
     """Approximate search: a query is compared only with the users filed under one of its ``keys``."""
 
     def __init__(self, profiles: pa.Table):
+        profiles = profiles.sort_by("user_id")
         super().__init__(profiles)
         self.keys, lists = encode(list_values(profiles["keys"]))
         self.members = list_rows(profiles["keys"])[group_order(lists, len(self.keys))]
         self.list_sizes = np.bincount(lists)
         self.list_starts = np.cumsum(self.list_sizes) - self.list_sizes
+        self.user_bits = len(self.user_ids).bit_length()
 
-    def _candidates(self, queries: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def _candidates(self, queries: pa.RecordBatch) -> np.ndarray:
+        """The distinct pairs of a query and another user on one of its shortlists, each as one number, ascending."""
         rows, lists, _ = locate_lists(self.keys, queries["keys"])
-        starts, sizes = self.list_starts[lists], self.list_sizes[lists]
-        for span, own in zip(row_spans(rows, queries.num_rows), self.own_positions(queries)):
-            users = self.members[span_positions(starts[span], sizes[span])]
-            users.sort()
-            is_new = users != own
-            is_new[1:] &= users[1:] != users[:-1]
-            yield users[is_new]
-
-    def nearest_users(self, queries: pa.RecordBatch, k: int) -> Iterator[Neighbours]:
-        rows, columns, found = locate_lists(self.movie_ids, queries["movie_ids"])
-        stars, norms = list_values(queries["stars"])[found], _norms(queries["stars"])
-        vector = np.zeros(len(self.movie_ids), np.uint8)
-        for span, norm, users in zip(row_spans(rows, queries.num_rows), norms, self._candidates(queries)):
-            vector[columns[span]] = stars[span]
-            entries = self.entries_of(users)
-            dots = self.sum_per_user(users, vector.take(self.columns.take(entries)) * self.stars.take(entries))
-            vector[columns[span]] = 0
-            places, similarities = self.best(users, dots / self.norms[users], norm, k)
-            yield users[places], similarities
-
-    def nearest_raters(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        sizes = self.list_sizes[lists]
+        rows, users = rows.repeat(sizes), self.members[span_positions(self.list_starts[lists], sizes)]
+        pairs = np.sort(((rows << self.user_bits) + users)[users != self.own_positions(queries)[rows]])
+        return pairs[np.diff(pairs, prepend=-1) > 0]
+
+    def nearest_users(self, queries: pa.RecordBatch, k: int) -> Neighbours:
+        pairs, user_mask = self._candidates(queries), (1 << self.user_bits) - 1
+        rows, users = pairs >> self.user_bits, pairs & user_mask
+        dots = self.overlay(self.star_matrix(queries), rows, users, np.multiply)
+        similarities = dots / self.norms[users] / _norms(queries["stars"])[rows]
+
+        # One sort of whole numbers orders all pairs by query, by distance and by id.
+        distances = (SCORE_SCALE - np.rint(similarities * SCORE_SCALE)).astype(np.int64)
+        ranked = np.sort((((rows << int(SCORE_SCALE).bit_length()) + distances) << self.user_bits) + users)
+        counts = np.minimum(np.bincount(rows[dots > 0], minlength=queries.num_rows), k)
+        places = span_positions(np.searchsorted(rows, np.arange(queries.num_rows)), counts)
+        chosen = np.searchsorted(pairs, (rows[places] << self.user_bits) + (ranked[places] & user_mask))
+        return Neighbours(counts, users[chosen], similarities[chosen])
+
+    def nearest_raters(self, queries: pa.RecordBatch, k: int) -> tuple[Neighbours, np.ndarray]:
         """Like the exact search, for queries that have a single target and only keys that include it."""
-        for column, (users, similarities) in zip(self.target_columns(queries), self.nearest_users(queries, k)):
-            entries = self.entries_of(users)
-            yield users, similarities, self.stars[entries[self.columns[entries] == column]]
+        found = self.nearest_users(queries, k)
+        is_target = np.equal.outer(self.target_columns(queries), np.arange(len(self.movie_ids)))
+        return found, self.overlay(is_target, found.questions(), found.users, np.multiply)

@@ -5,23 +5,24 @@ built. Instead the audience is cut into blocks that tasks search in memory. A qu
 neighbours in each block, and with several blocks Spark merges those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_rows, span_positions, to_list_column
-from matinee.functions.audience import Audience, Shortlists
+from matinee.functions.arrays import list_rows, slices, span_positions
+from matinee.functions.audience import QUERIES_PER_STEP, Audience, Shortlists
 from matinee.functions.ordering import best_first, top_per_group
 from matinee.limits import SHARD_RATINGS
-from matinee.operators.blocks import Blocks
+from matinee.operators.blocks import Blocks, Kernel
 from matinee.operators.partitioning import bucket
 from matinee.schemas import extended
 
+Searchable = Audience | Shortlists
+
 USER_NEIGHBOURS = "user_id bigint, rank int, neighbour_id bigint, similarity double, support bigint"
 
 
@@ -39,16 +40,19 @@ def audience_blocks(profiles: DataFrame, n_ratings: int) -> Blocks:
     return Blocks({"users": profiles}, count, bucket(count, "user_id"), lambda tables: Audience(tables["users"]))
 
 
-def _neighbour_rows(block: Audience | Shortlists, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    neighbours, similarities = zip(*block.nearest_users(queries, k))
-    counts = np.array([len(users) for users in neighbours])
-    yield pa.record_batch(
+def _in_steps(answer: Callable[[Searchable, pa.RecordBatch, int], pa.RecordBatch], k: int) -> Kernel:
+    return lambda block, batch: (answer(block, queries, k) for queries in slices(batch, QUERIES_PER_STEP))
+
+
+def _neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    found = block.nearest_users(queries, k)
+    return pa.record_batch(
         {
-            "user_id": np.repeat(np.asarray(queries["user_id"]), counts),
-            "rank": span_positions(np.ones_like(counts), counts).astype(np.int32),
-            "neighbour_id": block.user_ids[np.concatenate(neighbours)],
-            "similarity": np.minimum(np.concatenate(similarities), 1.0),
-            "support": np.concatenate(list(block.movies_in_common(queries, neighbours))),
+            "user_id": np.asarray(queries["user_id"]).repeat(found.counts),
+            "rank": span_positions(np.ones_like(found.counts), found.counts).astype(np.int32),
+            "neighbour_id": block.user_ids[found.users],
+            "similarity": np.minimum(found.similarities, 1.0),
+            "support": block.movies_in_common(queries, found),
         }
     )
 
@@ -62,7 +66,7 @@ def _best_of_all_blocks(found: DataFrame, blocks: Blocks, keys: list[str], k: in
 
 def nearest_users(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
     """The ``k`` most similar other users of each query profile, with the number of movies in common."""
-    neighbours = blocks.apply(queries, ["user_id"], partial(_neighbour_rows, k=k), USER_NEIGHBOURS)
+    neighbours = blocks.apply(queries, ["user_id"], _in_steps(_neighbour_rows, k), USER_NEIGHBOURS)
     return neighbours if blocks.count == 1 else _best_of_all_blocks(neighbours, blocks, ["user_id"], k)
 
 
@@ -72,24 +76,23 @@ def _target_rows(queries: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> p
     return pa.record_batch({**owners, "target": queries["targets"].flatten(), **columns})
 
 
-def _final_offsets(block: Audience | Shortlists, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    counts, offsets = [], []
-    for users, weights, stars in block.nearest_raters(queries, k):
-        counts.append(len(users))
-        offsets.append(weights @ (stars - block.means[users]) / weights.sum() if len(users) else 0.0)
-    yield _target_rows(queries, n_neighbours=np.array(counts, np.int32), offset=np.array(offsets))
+def _final_offsets(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    found, stars = block.nearest_raters(queries, k)
+    per_target = partial(np.bincount, found.questions(), minlength=len(found.counts))
+    weighted = per_target(found.similarities * (stars - block.means[found.users]))
+    offsets = weighted / np.where(found.counts > 0, per_target(found.similarities), 1)
+    return _target_rows(queries, n_neighbours=found.counts.astype(np.int32), offset=offsets)
 
 
-def _rater_lists(block: Audience | Shortlists, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    found = block.nearest_raters(queries, k)
-    for row, targets in enumerate(queries["targets"]):
-        users, similarities, stars = zip(*islice(found, len(targets)))
-        yield _target_rows(
-            queries.slice(row, 1),
-            neighbour_id=to_list_column([block.user_ids[raters] for raters in users]),
-            similarity=to_list_column(similarities),
-            deviation=to_list_column([given - block.means[raters] for raters, given in zip(users, stars)]),
-        )
+def _rater_lists(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    found, stars = block.nearest_raters(queries, k)
+    per_target = partial(pa.ListArray.from_arrays, np.append(0, found.counts.cumsum()).astype(np.int32))
+    return _target_rows(
+        queries,
+        neighbour_id=per_target(block.user_ids[found.users]),
+        similarity=per_target(found.similarities),
+        deviation=per_target(stars - block.means[found.users]),
+    )
 
 
 def neighbour_offsets(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
@@ -101,10 +104,10 @@ def neighbour_offsets(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
     keys = queries.select("user_id", "mean_rating", F.explode("targets").alias("target"))
     if blocks.count == 1:
         schema = extended(keys, "n_neighbours int, offset double")
-        return blocks.apply(queries, ["user_id"], partial(_final_offsets, k=k), schema)
+        return blocks.apply(queries, ["user_id"], _in_steps(_final_offsets, k), schema)
 
     schema = extended(keys, "neighbour_id array<bigint>, similarity array<double>, deviation array<double>")
-    raters = blocks.apply(queries, ["user_id"], partial(_rater_lists, k=k), schema).select(
+    raters = blocks.apply(queries, ["user_id"], _in_steps(_rater_lists, k), schema).select(
         *keys.columns, F.inline_outer(F.arrays_zip("neighbour_id", "similarity", "deviation"))
     )
     nearest = _best_of_all_blocks(raters, blocks, keys.columns, k)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These sockets halve the latency of a Python task, but need a short temporary path, which containers may not have.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, Spark's own configuration decides where it runs."""
-    builder = SparkSession.builder.appName("matinee").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    placement = {"spark.master": master, **(LOCAL_SETTINGS if master.startswith("local") else {})} if master else {}
+    options = {**SETTINGS, **placement, **(settings or {})}
+    return SparkSession.builder.appName("matinee").config(map=options).getOrCreate()

@@ -76,19 +76,19 @@ def keep_monthly_trend(feed: DataFrame, workspace: Workspace) -> Stream:
 def keep_user_tiers(feed: DataFrame, history: DataFrame, workspace: Workspace) -> Stream:
     """Track each feed user's number of rated movies and serving tier, before the feed and with it."""
     seen = materialize(valid_ratings(history).groupBy("user_id").agg(F.collect_set("movie_id").alias("seen_ids")))
-    schema = "user_id bigint, n_before bigint, n_gained bigint"
-    counts = BatchTable(workspace.output("user_tiers"), schema, add_up("user_id", "n_before"))
-
-    def count_gains(first_seen: DataFrame, batch_id: int) -> None:
-        pairs = fetch(first_seen, "user_id", seen).withColumn("seen_ids", F.coalesce("seen_ids", F.array()))
-        users = pairs.groupBy("user_id", F.size("seen_ids").cast("bigint").alias("n_before"))
-        counts.append(batch_id, users.agg(F.expr("count_if(NOT array_contains(seen_ids, movie_id)) AS n_gained")))
-
-    def tiers() -> DataFrame:
-        users = counts.read().selectExpr("user_id", "n_before", "n_before + n_gained AS n_after")
-        return users.withColumns({f"tier_{when}": tier_of(F.col(f"n_{when}")) for when in ("before", "after")})
-
-    return Stream(in_batches(valid_ratings(feed).select(*PAIR).dropDuplicates(), workspace, count_gains), tiers)
+    schema = "user_id bigint, n_before bigint, n_after bigint, tier_before string, tier_after string"
+    tiers = BatchTable(workspace.output("user_tiers"), schema, newest_per("user_id"))
+
+    def promote(first_seen: DataFrame, batch_id: int) -> None:
+        so_far = tiers.read(before=batch_id).select("user_id", "n_after")
+        pairs = fetch(first_seen, "user_id", seen, so_far).withColumn("seen_ids", F.coalesce("seen_ids", F.array()))
+        n_before = F.max(F.size("seen_ids")).cast("bigint")
+        n_after = F.coalesce(F.max("n_after"), n_before) + F.count_if(~F.array_contains("seen_ids", F.col("movie_id")))
+        counts = pairs.groupBy("user_id").agg(n_before.alias("n_before"), n_after.alias("n_after"))
+        named = {f"tier_{when}": tier_of(F.col(f"n_{when}")) for when in ("before", "after")}
+        tiers.append(batch_id, counts.withColumns(named))
+
+    return Stream(in_batches(valid_ratings(feed).select(*PAIR).dropDuplicates(), workspace, promote), tiers.read)
 
 
 def monitor_prediction_error(feed: DataFrame, model: ItemModel, workspace: Workspace) -> Stream:

@@ -36,7 +36,7 @@ RATING_FILES = {
         *("1,5,2021-01-01", "", "007:", " 1,4,2021-01-02 \r", "1,4,2021-01-02", "1,2,2021-01-02", "0002,3,2021-12-31"),
         *("3,0,2021-01-01", "3,4.5,2021-01-01", "3, 4,2021-01-01", "3,4,2021-02-30", "3,4,2021-1-1", "3,4,", "3,4"),
         *("3,4,2021-01-01,", "x3,4,2021-01-01", f"{2**63},4,2021-01-01", "٣,4,2021-01-01", " \t"),
-        "3,4,2021-01-01" * 300,
+        *("3,4,2021-01-01" * 300, "7,1,0001-01-01", "8,1,1582-10-10", "9,1,9999-12-31", "3,4,2021-01-01\u2028"),
         *("8:", "#9:", "4,4,2021-01-01", "nonsense", ":", f"{2**63}:", "4,4,2021-01-01", "\t0: ", "4,4,2020-02-29"),
     ],
     "headless.txt": ["5,5,2021-01-01", "6,1,2021-01-01"],

@@ -28,6 +28,10 @@ TRICKY_BODIES = [
     '{"other":{"ratings":{"1":4}}}',
     '{"ratings":{"1":4}},{}',
     '{"ratings":{"1":4}}]',
+    '{"ratings":{"1":1e999,"2":%s}}' % ("9" * 400),
+    '{"ratings":{"1":4},"note":"100%s \\ud800"}',
+    '\ufeff{"ratings":{"1":4}}',
+    '{"ratings":' + "[" * 5000,
     '{"ratings":{"1":4}},"x"]',
     ' \t{"ratings":{"1":4}}\r\n',
 ]
@@ -39,13 +43,13 @@ def _refuse(constant):
 
 def _stars(value):
     is_number = type(value) in (int, float) or isinstance(value, str) and re.fullmatch(r"[0-9]+(\.[0-9]+)?", value)
-    return float(value) if is_number and 1 <= float(value) <= 5 else None
+    return float(value) if is_number and 1 <= float(str(value)) <= 5 else None
 
 
 def _judge(body):
     try:
         document = json.loads(body, object_pairs_hook=tuple, parse_constant=_refuse)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, RecursionError):
         document = None
     if not isinstance(document, tuple):
         return "bad_json", [], []
