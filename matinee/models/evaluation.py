@@ -2,21 +2,35 @@
 
 import time
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ordering import LIST_LENGTH, comparable, top_overall
 from matinee.functions.stars import MAX_STARS, MIN_STARS
+from matinee.models.item_cf import ItemModel
 from matinee.models.matrix import RatingMatrix
 from matinee.models.model_set import ALPHA, ModelSet
+from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
 from matinee.models.user_cf import UserModel
-from matinee.operators.metrics import RELEVANT_STARS, mean_ranking_quality, rating_errors, relevant_ratings
+from matinee.operators.metrics import (
+    RELEVANT_STARS,
+    mean_ranking_quality,
+    quality_means,
+    quality_of_each_list,
+    rating_errors,
+    relevant_ratings,
+)
+from matinee.operators.popularity import most_rated_unseen
 from matinee.operators.ranker import Blend, Ranker
+from matinee.operators.requests import MAX_SPARSE_RATINGS
 from matinee.sources.tables import small_table
 
 SVD_LABEL, USER_CF_LABEL, ITEM_CF_LABEL, HYBRID_LABEL = MODEL_LABELS = ("SVD", "User-CF", "Item-CF", "Hybrid")
+BASELINE_LABEL = "Most rated"
 BLEND_PERCENTAGES = (0, 25, 50, 75, 100)
+NEIGHBOURHOOD_SIZES = (5, 10, 20, 40, 80)
 
 
 def hybrid_blend(name: str = HYBRID_LABEL, alpha: float = ALPHA) -> Blend:
@@ -107,3 +121,41 @@ def sweep_blend_weights(
     )
     order = [*(-comparable(F.col(name)) for name in measures), F.col("alpha_pct")]
     return top_overall(sweep, order, len(blends)).select(*sweep.columns, (F.col("rank") == 1).alias("is_best"))
+
+
+def _activity_band(n_ratings: Column) -> Column:
+    """No ratings, a cold start, at most as many as a neighbourhood holds, or more."""
+    sparse, full = MAX_SPARSE_RATINGS, N_NEIGHBOURS
+    return (
+        F.when(n_ratings == 0, "0")
+        .when(n_ratings <= sparse, f"1-{sparse}")
+        .when(n_ratings <= full, f"{sparse + 1}-{full}")
+        .otherwise(f"{full + 1}+")
+    )
+
+
+def _user_bands(matrix: RatingMatrix) -> DataFrame:
+    return matrix.users.select("user_id", _activity_band(F.size("movie_ids")).alias("user_band"))
+
+
+def errors_by_band(model: NeighbourhoodModel) -> DataFrame:
+    """Held-out errors by how many train ratings the user and the movie have."""
+    movies = model.matrix.movies.select("movie_id", _activity_band(F.col("n_ratings")).alias("movie_band"))
+    predictions = model.predict_held_out().join(_user_bands(model.matrix), "user_id", "left")
+    return predictions.join(movies, "movie_id", "left").groupBy("user_band", "movie_band").agg(*rating_errors())
+
+
+def ranking_quality_by_band(models: ModelSet, k: int = LIST_LENGTH) -> DataFrame:
+    """The ranking quality of the hybrid, its two parts and the most-rated baseline, by the user's train ratings."""
+    matrix, blends = models.matrix, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend()]
+    baseline = most_rated_unseen(matrix.users, matrix.movies, k).withColumn("model", F.lit(BASELINE_LABEL))
+    lists = holdout_lists(models, blends, RELEVANT_STARS, k).unionByName(baseline, allowMissingColumns=True)
+    names = [BASELINE_LABEL, *(blend.name for blend in blends)]
+    quality = quality_of_each_list(lists, relevant_ratings(matrix.held_out_ratings()), names, k)
+    return quality.join(_user_bands(matrix), "user_id", "left").groupBy("model", "user_band").agg(*quality_means(k))
+
+
+def sweep_neighbourhood_sizes(model: ItemModel, sizes: Sequence[int] = NEIGHBOURHOOD_SIZES) -> DataFrame:
+    """The movie neighbourhood model's held-out error for each number of neighbours. It is loaded only once."""
+    rows = (model.predict_held_out(size).agg(F.lit(size).alias("n_neighbours"), *rating_errors()) for size in sizes)
+    return reduce(DataFrame.union, rows)

@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from matinee.functions.arrays import group_order, list_rows, list_values, locate, spans
+from matinee.functions.arrays import group_order, list_rows, list_values, locate, spans, to_list_column
 from matinee.functions.stars import MAX_STARS, MIN_STARS
 from matinee.models.factors import FactorSetting
 
@@ -153,3 +153,9 @@ def on_principal_axes(movies: np.ndarray) -> np.ndarray:
     rotated = factors @ np.linalg.eigh(factors.T @ factors).eigenvectors[:, ::-1]
     rotated *= np.where((rotated**3).sum(axis=0) < 0, -1, 1)
     return np.column_stack([rotated, movies[:, -1]]).astype(np.float32)
+
+
+def parameter_rows(key: str, ids: np.ndarray, n_train: np.ndarray, parameters: np.ndarray) -> pa.RecordBatch:
+    """The stored form of the parameters of all ids that have a rating."""
+    terms = {"bias": parameters[:, -1].astype(np.float64), "factors": to_list_column(parameters[:, :-1])}
+    return pa.record_batch({key: ids, "n_train": n_train, **terms}).filter(n_train > 0)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_values, to_list_column
+from matinee.functions.arrays import list_values
 from matinee.functions.stars import DEFAULT_MEAN
 from matinee.limits import BLOCK_BYTES
 from matinee.models import factor_steps as steps
@@ -133,19 +133,14 @@ class _Trainer:
                 train = steps.Ratings.of(batch, movie_ids).where(list_values(batch["folds"]) != run.left_out)
                 users, _ = steps.solve_users(train, parameters, run.global_mean, setting)
                 n_train = np.bincount(train.users, minlength=len(users))
-                yield _parameter_rows("user_id", np.asarray(batch["user_id"]), n_train, users)
+                yield steps.parameter_rows("user_id", np.asarray(batch["user_id"]), n_train, users)
 
         users = self.profiles.mapInArrow(solve, f"user_id bigint, {PARAMETERS}")
-        movie_rows = pa.table(_parameter_rows("movie_id", self.movie_ids, n_raters, movies))
+        movie_rows = pa.table(steps.parameter_rows("movie_id", self.movie_ids, n_raters, movies))
         movie_table = self.profiles.sparkSession.createDataFrame(movie_rows).coalesce(1)
         return FactorModel(users, movie_table, run.global_mean, setting)
 
 
-def _parameter_rows(key: str, ids: np.ndarray, n_train: np.ndarray, parameters: np.ndarray) -> pa.RecordBatch:
-    terms = {"bias": parameters[:, -1].astype(np.float64), "factors": to_list_column(parameters[:, :-1])}
-    return pa.record_batch({key: ids, "n_train": n_train, **terms}).filter(n_train > 0)
-
-
 def _folded_ratings(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("user_id", "inline(arrays_zip(movie_ids, stars, folds)) AS (movie_id, rating, fold)")
 

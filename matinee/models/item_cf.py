@@ -141,10 +141,10 @@ class ItemModel(NeighbourhoodModel):
         scorers = {"item_score": self.scorer(nearest_only=True)}
         return candidate_blocks(self.matrix.movies.select("movie_id"), self.matrix.n_movies, scorers)
 
-    def _estimate(self, users: DataFrame) -> DataFrame:
+    def _estimate(self, users: DataFrame, k: int) -> DataFrame:
         queries = users.select("user_id", "movie_ids", "stars", "mean_rating", "targets")
         keys = queries.select("user_id", F.explode("targets").alias("target"))
-        kernel = partial(_predict_targets, k=self.n_neighbours)
+        kernel = partial(_predict_targets, k=k)
         return self._blocks.apply(queries, ["user_id"], kernel, extended(keys, "n_neighbours int, prediction double"))
 
 

@@ -40,13 +40,14 @@ class NeighbourhoodModel(ABC):
         return cls(matrix, version.read(cls.SCHEMA), version.facts["n_neighbours"])
 
     @abstractmethod
-    def _estimate(self, users: DataFrame) -> DataFrame:
+    def _estimate(self, users: DataFrame, k: int) -> DataFrame:
         """``user_id``, ``target``, ``n_neighbours`` and ``prediction`` for each of the users' known ``targets``."""
 
-    def predict_held_out(self) -> DataFrame:
-        """Every held-out rating with its ``n_neighbours`` and ``prediction``."""
+    def predict_held_out(self, n_neighbours: int | None = None) -> DataFrame:
+        """Every held-out rating with its ``prediction``, by default from the model's own number of neighbours."""
         users = self.matrix.users.withColumnRenamed("held_out", "targets").where(F.size("targets") > 0)
-        return self._estimate(users).select("user_id", "target.*", "n_neighbours", "prediction")
+        estimates = self._estimate(users, n_neighbours or self.n_neighbours)
+        return estimates.select("user_id", "target.*", "n_neighbours", "prediction")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Append ``basis``, ``n_neighbours`` and ``prediction`` to rows with a ``user_id`` and a ``movie_id``.
@@ -57,7 +58,7 @@ class NeighbourhoodModel(ABC):
         asked = known.unionByName(pairs.select("user_id"), allowMissingColumns=True).groupBy("user_id")
         targets = asked.agg(F.arrays_zip(F.collect_set("movie_id").alias("movie_id")).alias("targets"))
         users = materialize(self.matrix.users.drop("held_out").join(targets, "user_id"))
-        estimates = self._estimate(users.where(F.size("targets") > 0))
+        estimates = self._estimate(users.where(F.size("targets") > 0), self.n_neighbours)
         estimates = estimates.select("user_id", "target.movie_id", "n_neighbours", "prediction")
 
         means = users.select("user_id", F.col("mean_rating").alias("user_mean"))

@@ -59,11 +59,11 @@ class UserModel(NeighbourhoodModel):
         users = self.matrix.users.select("user_id", "movie_ids", "stars")
         return nearest_users(users, self._audience, self.n_neighbours)
 
-    def _offsets(self, queries: DataFrame) -> DataFrame:
-        return neighbour_offsets(queries, self._audience, self.n_neighbours)
+    def _offsets(self, queries: DataFrame, k: int) -> DataFrame:
+        return neighbour_offsets(queries, self._audience, k)
 
-    def _estimate(self, users: DataFrame) -> DataFrame:
-        offsets = self._offsets(users.select("user_id", "mean_rating", "movie_ids", "stars", "targets"))
+    def _estimate(self, users: DataFrame, k: int) -> DataFrame:
+        offsets = self._offsets(users.select("user_id", "mean_rating", "movie_ids", "stars", "targets"), k)
         return offsets.withColumn("prediction", clip_to_scale(F.col("mean_rating") + F.col("offset")))
 
     def recommend(
@@ -91,7 +91,7 @@ class UserModel(NeighbourhoodModel):
             groups.agg(F.collect_list("movie_id").alias("group_ids")),
             "group",
         ).withColumn("targets", F.arrays_zip(F.array_except("group_ids", "seen_ids").alias("movie_id")))
-        scores = self._estimate(queries.where(F.size("targets") > 0))
+        scores = self._estimate(queries.where(F.size("targets") > 0), self.n_neighbours)
         scores = scores.selectExpr("user_id", "target.movie_id", "prediction AS score")
         wishes = users.select(*keys, F.lit(k).alias("list_length"))
         lists = top_per_group(wishes.join(scores.hint("merge"), "user_id"), keys, best_first(), F.col("list_length"))

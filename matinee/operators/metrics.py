@@ -60,20 +60,31 @@ def ranking_quality_by_user(lists: DataFrame, relevant: DataFrame, k: int = LIST
     )
 
 
-def mean_ranking_quality(
+def quality_of_each_list(
     lists: DataFrame, relevant: DataFrame, models: Sequence[str], k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Per ``model`` of the lists, the measures averaged over all ``n_users`` with a relevant movie; 0 if none."""
+    """The measures per ``model`` of the lists and per user who has a relevant movie."""
     users = _hits_by_user(lists, relevant, F.struct("rank", "model"), k)
     per_list = users.withColumn("model", F.explode(F.lit(list(models)))).withColumn(
         "ranks", F.filter("hits", lambda hit: hit["model"] == F.col("model"))["rank"]
     )
-    means = per_list.groupBy("model").agg(
-        F.count("*").alias("n_users"),
-        *(F.avg(measure).alias(name) for name, measure in _measures(F.col("ranks"), k).items()),
-    )
+    return per_list.withColumns(_measures(F.col("ranks"), k)).drop("hits", "ranks")
+
+
+def quality_means(k: int = LIST_LENGTH) -> list[Column]:
+    """The aggregates ``n_users`` and the mean of each measure over rows of ``quality_of_each_list``."""
+    names = {"precision": "precision", "recall": "recall", "ap": "map", "ndcg": "ndcg"}
+    means = (F.avg(f"{measure}_at_{k}").alias(f"{mean}_at_{k}") for measure, mean in names.items())
+    return [F.count("*").alias("n_users"), *means]
+
+
+def mean_ranking_quality(
+    lists: DataFrame, relevant: DataFrame, models: Sequence[str], k: int = LIST_LENGTH
+) -> DataFrame:
+    """Per ``model`` of the lists, the measures averaged over all ``n_users`` with a relevant movie; 0 if none."""
+    means = quality_of_each_list(lists, relevant, models, k).groupBy("model").agg(*quality_means(k))
     all_models = lists.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(models))).alias("model"))
-    return all_models.join(means, "model", "left").fillna(0).withColumnRenamed(f"ap_at_{k}", f"map_at_{k}")
+    return all_models.join(means, "model", "left").fillna(0)
 
 
 def exposure(lists: DataFrame, totals: DataFrame, movies: DataFrame) -> DataFrame:

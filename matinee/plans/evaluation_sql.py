@@ -81,6 +81,10 @@ WITH {ON_TRAIN}
 SELECT {_band("user_count")} AS user_band, {_band("movie_count")} AS movie_band, {ERRORS}
 FROM ({item_predictions("test")}) JOIN user_means USING (user_id) JOIN movie_means USING (movie_id) GROUP BY ALL"""
 
+NEIGHBOURHOOD_SIZE_SWEEP = f"WITH {ON_TRAIN} " + " UNION ALL ".join(
+    f"SELECT {size} AS n_neighbours, {ERRORS} FROM ({item_predictions('test', size)})" for size in (5, 10, 20, 40, 80)
+)
+
 SIMILARITY_CORNERS = f"WITH {ON_TRAIN} {_corner('user')} UNION ALL {_corner('movie')}"
 
 FIT_NEIGHBOURHOOD_MODELS = f"""

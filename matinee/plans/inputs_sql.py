@@ -57,7 +57,7 @@ def profile_scores(key: str, pairs: str, profiles: str) -> str:
     ) USING ({key}, movie_id)"""
 
 
-def _predictions(pairs: str, neighbours: str, estimate: str) -> str:
+def _predictions(pairs: str, neighbours: str, estimate: str, size: int = 40) -> str:
     return f"""
     SELECT p.*,
            CASE WHEN user_mean IS NULL THEN 'unknown_user' WHEN movie_mean IS NULL THEN 'unknown_movie'
@@ -67,17 +67,17 @@ def _predictions(pairs: str, neighbours: str, estimate: str) -> str:
     FROM {pairs} p
     LEFT JOIN (
         SELECT user_id, movie_id, count(*) AS n, sum(sim * vote) / sum(sim) AS weighted FROM (
-            SELECT * FROM ({neighbours}) QUALIFY {rank_by("sim", "user_id, movie_id", "b")} <= 40
+            SELECT * FROM ({neighbours}) QUALIFY {rank_by("sim", "user_id, movie_id", "b")} <= {size}
         ) GROUP BY ALL
     ) USING (user_id, movie_id)
     LEFT JOIN user_means USING (user_id) LEFT JOIN movie_means USING (movie_id)"""
 
 
-def item_predictions(pairs: str) -> str:
+def item_predictions(pairs: str, size: int = 40) -> str:
     neighbours = f"""
     SELECT p.*, b, sim, r.rating AS vote FROM (SELECT DISTINCT user_id, movie_id FROM {pairs}) p
     JOIN fitted r ON r.user_id = p.user_id JOIN movie_sim ON a = p.movie_id AND b = r.movie_id"""
-    return _predictions(pairs, neighbours, "weighted, (user_mean + movie_mean) / 2")
+    return _predictions(pairs, neighbours, "weighted, (user_mean + movie_mean) / 2", size)
 
 
 def user_predictions(pairs: str) -> str:

@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from matinee.models.evaluation import holdout_lists, hybrid_blend, sweep_blend_weights
+from matinee.models.evaluation import holdout_lists, hybrid_blend, ranking_quality_by_band, sweep_blend_weights
 from matinee.models.model_set import ModelSet
 from matinee.operators.requests import pair_requests
 from matinee.plans import evaluation, evaluation_sql
@@ -66,6 +66,17 @@ def test_the_sweep_equals_brute_force_and_marks_the_best_weight(models, candidat
     assert [row for row in sweep if row.is_best] == [max(sweep, key=lambda row: row.map_at_10)]
 
 
+def test_ranking_quality_by_band_equals_brute_force(spark, odd_dir, models, candidates):
+    test, n_train = local(models.matrix.held_out_ratings()), local(models.matrix.train_ratings()).user_id.value_counts()
+    quality = {row[:2]: row.map_at_10 for row in ranking_quality_by_band(models).collect()}
+    baseline = local(evaluation.popularity_baseline_lists(spark, odd_dir))
+    assert len(quality) == 4 * 3
+    for band, bounds in {"1-5": (1, 5), "6-40": (6, 40), "41+": (41, 999)}.items():
+        in_band = test[test.user_id.map(n_train).between(*bounds)]
+        for label, lists in {"Hybrid": top_ten(_blended(candidates, 0.5)), "Most rated": baseline}.items():
+            assert quality[label, band] == pytest.approx(mean_average_precision(lists, in_band))
+
+
 def test_the_comparison_is_right_and_reaches_the_dashboard(spark, odd_dir, trained, models, candidates):
     comparison = evaluation.compare_models(spark, odd_dir, trained.path)
     exact = comparison.where("model LIKE '%-CF'").drop("scoring_seconds")

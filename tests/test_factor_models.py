@@ -11,11 +11,13 @@ from matinee.models.approximate_factors import recommend_approximately
 from matinee.models.biases import jointly_fitted_biases
 from matinee.models.factor_training import train_factors
 from matinee.models.factor_tuning import cross_validate, learning_curve
+from matinee.models.factor_updates import fold_in
 from matinee.models.factors import FactorModel, FactorSetting
 from matinee.models.matrix import RatingMatrix, all_rated_ids
 from matinee.operators.split import assign_split, is_test
 from matinee.plans import factorisation
-from matinee.plans.inputs import read_current_ratings, read_movies
+from matinee.plans.ingest_sql import MERGED
+from matinee.plans.inputs import ALL_RATINGS, read_current_ratings, read_movies
 from matinee.plans.inputs_sql import CURRENT, unseen
 from matinee.schemas import RATINGS
 from matinee.sources.tables import small_table
@@ -132,6 +134,25 @@ def test_pruned_lists_are_nearly_exact_and_exact_at_full_alignment(spark, small_
     assert_same_lists(recommend_approximately(model, users, movies, alignment=1.0), exact)
 
 
+def test_folding_in_train_ratings_gives_back_the_trained_users(matrix, model):
+    pairs = matrix.held_out_ratings()
+    folded = replace(model, users=fold_in(model, matrix.train_ratings()))
+    assert_same_rows(folded.predict(pairs), model.predict(pairs), 1e-5)
+
+
+def test_a_refresh_solves_the_feeds_users_and_keeps_the_others(spark, odd_dir, trained):
+    refreshed = local(factorisation.refresh_user_factors(spark, odd_dir, trained.path)).set_index("user_id")
+    before, after = FactorModel.load(trained), FactorModel.load(trained.child(ALL_RATINGS))
+    others = ~F.col("user_id").isin(refreshed.index.tolist())
+    assert_same_rows(after.users.where(others), before.users.where(others))
+
+    ratings = run_sql(odd_dir, f"WITH {MERGED} FROM merged").to_pandas()
+    used = ratings[ratings.user_id.isin(refreshed.index) & ratings.movie_id.isin(local(after.movies).movie_id)]
+    residual_sums = (used.rating - factor_scores(after, used)).groupby(used.user_id).sum()
+    assert len(refreshed) == 50
+    assert ((residual_sums - after.setting.penalty(refreshed.n_train) * refreshed.bias).abs() < 1e-4).all()
+
+
 def test_extremes_are_the_ends_of_the_strongest_factors(model):
     movies, extremes = local(model.movies), local(model.extremes()).sort_values("rank")
     factors = np.stack(movies.factors)
