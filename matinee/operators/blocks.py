@@ -11,12 +11,14 @@ from functools import cached_property, partial, reduce
 from itertools import accumulate
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.functions.arrays import row_spans
 from matinee.limits import TILE_QUERIES
 from matinee.operators.partitioning import numbers_below, pieces_to_fill_cores, spread, tasks_for_input
 
@@ -61,29 +63,27 @@ class Blocks:
         return spread(queries).mapInArrow(run, schema)
 
     def _apply_in_tiles(self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema) -> DataFrame:
-        names, load = list(self.tables), self.load
+        columns = {name: rows.columns for name, rows in self.tables.items()}
+        query_columns, load = queries.columns, self.load
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts, block = {name: [] for name in names}, None
+            parts, block = {name: [] for name in columns}, None
             for batch in batches:
-                for name, rows in parts.items():
-                    rows.append(_rows_in(batch, name))
-                asked = _rows_in(batch, "query")
+                *of_tables, asked = (batch[span] for span in row_spans(np.asarray(batch["side"]), len(columns) + 1))
+                for name, rows in zip(parts, of_tables):
+                    parts[name].append(rows.select(columns[name]))
                 if asked.num_rows:
                     if block is None:
-                        block = load({name: pa.Table.from_batches(parts.pop(name)) for name in names})
-                    yield from kernel(block, asked)
+                        block = load({name: pa.Table.from_batches(parts.pop(name)) for name in columns})
+                    yield from kernel(block, asked.select(query_columns))
 
         counts = self._tiles_per_block(queries)
-        n_tiles, first_tile = (_of_block(numbers) for numbers in (counts, accumulate(counts, initial=0)))
+        n_tiles, first_tile = _of_block(counts), _of_block(accumulate(counts, initial=0))
         route = numbers_below(self.count) if self.route is None else self.route
-        own_tile = F.pmod(F.xxhash64(*(f"query.{key}" for key in keys)), n_tiles).cast("int")
-        sides = [_as_side("query", queries, F.explode(route), own_tile)]
-        for name, rows in self.tables.items():
-            sides.append(_as_side(name, rows, self.placement, F.explode(numbers_below(n_tiles))))
-        both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
-        tiles = both.repartitionById(sum(counts), first_tile + F.col("tile")).drop("block", "tile")
-        return tiles.sortWithinPartitions(F.isnotnull("query")).mapInArrow(run, schema)
+        sides = [_placed(rows, self.placement, F.explode(numbers_below(n_tiles))) for rows in self.tables.values()]
+        sides.append(_placed(queries, F.explode(route), F.pmod(F.xxhash64(*keys), n_tiles).cast("int")))
+        tiles = _stacked(sides).repartitionById(sum(counts), first_tile + F.col("tile"))
+        return tiles.sortWithinPartitions("side").mapInArrow(run, schema)
 
     def _tiles_per_block(self, queries: DataFrame) -> list[int]:
         """A block that holds a hot key is visited by many queries and gets as many more tiles."""
@@ -99,9 +99,14 @@ def _of_block(numbers: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, numbers))})[block]")
 
 
-def _as_side(side: str, rows: DataFrame, block: Column, tile: Column) -> DataFrame:
-    return rows.select(block.alias("block"), F.struct("*").alias(side)).withColumn("tile", tile)
+def _placed(rows: DataFrame, block: Column, tile: Column) -> DataFrame:
+    return rows.withColumn("block", block).withColumn("tile", tile)
 
 
-def _rows_in(batch: pa.RecordBatch, side: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(batch[side].drop_null())
+def _stacked(sides: Sequence[DataFrame]) -> DataFrame:
+    """The rows of tables with different columns as one table, numbered by their ``side``."""
+    numbered = (rows.withColumn("side", F.lit(number)) for number, rows in enumerate(sides))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    # Spark converts a run of null lists to Arrow in quadratic time, so absent lists are made empty.
+    lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
