@@ -85,7 +85,7 @@ def solve_users(
     residuals = ratings.stars - global_mean - movies[ratings.movies, -1]
     users = np.zeros((ratings.n_users, movies.shape[1]), np.float32)
     for members, entries in ratings.by_user:
-        rated, targets = features[ratings.movies[entries]], residuals[entries][..., None]
+        rated, targets = features.take(ratings.movies[entries], axis=0), residuals[entries][..., None]
         penalty = setting.penalty(entries.shape[1])
         if entries.shape[1] < movies.shape[1]:
             weights = _ridge_solve(rated @ rated.mT, penalty, targets)
@@ -112,7 +112,8 @@ def movie_sums(
     factors = np.ascontiguousarray(users[:, :-1])
     sums = np.zeros((len(movies), factors.shape[1] + N_SCALAR_SUMS), np.float32)
     for members, entries in ratings.by_movie:
-        sums[members, :-N_SCALAR_SUMS] = (residuals[entries][:, None] @ factors[ratings.users[entries]])[:, 0]
+        raters = factors.take(ratings.users[entries], axis=0)
+        sums[members, :-N_SCALAR_SUMS] = (residuals[entries][:, None] @ raters)[:, 0]
     products = ratings.stars - residuals - global_mean - users[ratings.users, -1] - movies[ratings.movies, -1]
     scalars = residuals, np.vecdot(factors, factors)[ratings.users], products * products, None
     sums[:, -N_SCALAR_SUMS:] = np.column_stack([np.bincount(ratings.movies, terms, len(movies)) for terms in scalars])

@@ -22,7 +22,7 @@ from matinee.operators.partitioning import bucket, numbers_below
 from matinee.operators.ranker import BYTES_PER_CANDIDATE, Ranker, Scorer
 from matinee.operators.user_similarity import audience_blocks, nearest_users, neighbour_offsets, without_surplus_copies
 
-TARGETS_PER_QUERY = 4096
+TARGETS_PER_QUERY = 512
 
 
 def _load_audience(movie_ids: np.ndarray, profiles: pa.Table) -> tuple[Audience, np.ndarray]:
@@ -63,6 +63,8 @@ class UserModel(NeighbourhoodModel):
         return neighbour_offsets(queries, self._audience, k)
 
     def _estimate(self, users: DataFrame, k: int) -> DataFrame:
+        if k > self.n_neighbours:
+            raise ValueError(f"the audience was fitted for at most {self.n_neighbours} neighbours")
         offsets = self._offsets(users.select("user_id", "mean_rating", "movie_ids", "stars", "targets"), k)
         return offsets.withColumn("prediction", clip_to_scale(F.col("mean_rating") + F.col("offset")))
 

@@ -14,7 +14,7 @@ from matinee.schemas import INPUT_TABLES, RATINGS
 from matinee.sources.outputs import Workspace
 from matinee.sources.scratch import materialize
 from matinee.streaming.batch_table import BatchTable, add_up, newest_per
-from matinee.streaming.stream import Stream, in_batches
+from matinee.streaming.stream import Stream, first_arrivals, in_batches
 
 
 def _current_table(workspace: Workspace) -> BatchTable:
@@ -22,7 +22,7 @@ def _current_table(workspace: Workspace) -> BatchTable:
 
 
 def _distinct_events(feed: DataFrame) -> DataFrame:
-    return valid_ratings(feed).dropDuplicates(["event_id"])
+    return first_arrivals(valid_ratings(feed), ["event_id"])
 
 
 def keep_current_ratings(feed: DataFrame, workspace: Workspace) -> Stream:
@@ -88,7 +88,7 @@ def keep_user_tiers(feed: DataFrame, history: DataFrame, workspace: Workspace) -
         named = {f"tier_{when}": tier_of(F.col(f"n_{when}")) for when in ("before", "after")}
         tiers.append(batch_id, counts.withColumns(named))
 
-    return Stream(in_batches(valid_ratings(feed).select(*PAIR).dropDuplicates(), workspace, promote), tiers.read)
+    return Stream(in_batches(first_arrivals(valid_ratings(feed).select(*PAIR), PAIR), workspace, promote), tiers.read)
 
 
 def monitor_prediction_error(feed: DataFrame, model: ItemModel, workspace: Workspace) -> Stream:

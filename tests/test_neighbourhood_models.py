@@ -58,6 +58,8 @@ def test_user_model_by_hand(matrix):
         ("no_neighbours", 0, 4),
     ]
     assert _predictions(UserModel.fit(matrix, n_neighbours=1), [(1, 12)]) == [("neighbours", 1, 3)]
+    with pytest.raises(ValueError, match="at most 1 neighbours"):
+        UserModel.fit(matrix, n_neighbours=1).predict_held_out(n_neighbours=2)
 
 
 @pytest.mark.parametrize("kind", [ItemModel, UserModel])

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from matinee import cli
+from matinee.models.user_cf import UserModel
 from matinee.plans import end_to_end, end_to_end_sql
 from matinee.plans.inputs import train_matrix
 from matinee.schemas import SchemaError
@@ -10,6 +11,7 @@ from matinee.sources.deliveries import Delivery, restore_delivery
 from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.stages import dataset
 from matinee.stages.comparison import publish_dashboard
+from matinee.stages.deliverables import count_rows
 from matinee.stages.full_run import REPORT, REPORT_OUTPUT, Stage, StageFailed, run_stages
 from tests.comparing import assert_same_rows, run_sql
 
@@ -93,6 +95,19 @@ def test_processed_tables_are_reused_only_if_both_come_from_one_build(spark, odd
         dataset.load_dataset(workspace)
 
 
+def test_a_mistyped_path_fails_the_run_instead_of_storing_an_empty_dataset(workspace, shell):
+    assert shell("run", "--ratings", "/nowhere", "--titles", "/nowhere", "--output", workspace.path) == 1
+    assert _statuses(workspace) == ["failed"] + ["not_run"] * 5
+    assert workspace.output(dataset.PROCESSED_RATINGS).latest() is None
+
+
+def test_a_model_whose_matrix_is_damaged_fails_the_audit(spark, odd_dir, workspace):
+    model = UserModel.fit(train_matrix(spark, odd_dir, workspace.path)).save()
+    assert count_rows(workspace, "user_cf_model") > 0
+    Path(model.matrix.users.inputFiles()[0].removeprefix("file:")).write_bytes(b"")
+    assert count_rows(workspace, "user_cf_model") is None
+
+
 def test_unreadable_metrics_count_as_empty_on_the_dashboard(spark, odd_dir, workspace):
     train_matrix(spark, odd_dir, workspace.path)
     with workspace.output("metrics").publish() as version:
