@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.stars import clip_to_scale
+from matinee.operators.partitioning import spread
 from matinee.operators.popularity import movie_totals
 from matinee.operators.ratings import stack_kinds
 from matinee.sources.scratch import cached, materialize
@@ -47,13 +48,13 @@ def jointly_fitted_biases(ratings: DataFrame, regularisation: float = 0.02, tole
     are shuffled once. Sweeps end when no movie's mean residual is more than ``tolerance`` from its optimum. Nesterov
     momentum speeds up groups of users and movies that are hardly connected to the rest.
     """
-    totals = materialize(movie_totals(ratings))
-    mean = _global_mean(totals)
     shrink = 1 + regularisation
     root_curvature = (1 - shrink**-2) ** 0.5
-    start = (F.col("rating_sum") / F.col("n_ratings") - mean) / shrink
-    movies = totals.select("movie_id", "n_ratings", start.alias("bias"), start.alias("last_target"))
-    with cached(ratings.drop("rated_on").repartition("user_id").sortWithinPartitions("user_id")) as by_user:
+    with cached(spread(ratings.drop("rated_on"), "user_id").sortWithinPartitions("user_id")) as by_user:
+        totals = materialize(movie_totals(by_user))
+        mean = _global_mean(totals)
+        start = (F.col("rating_sum") / F.col("n_ratings") - mean) / shrink
+        movies = totals.select("movie_id", "n_ratings", start.alias("bias"), start.alias("last_target"))
         for sweep in count():
             residual = F.col("deviation") - F.avg("deviation").over(Window.partitionBy("user_id")) / shrink
             residuals = _deviations(by_user, movies, mean).select("movie_id", residual.alias("residual"))

@@ -41,7 +41,7 @@ def _as_subjects(users: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """Loads its models on first use and keeps them for all later calls."""
+    """Sends its models to the executors once and reuses them for all calls."""
 
     def __init__(self, models: ModelSet, movies: DataFrame, alpha: float = ALPHA):
         self.models = models
@@ -80,12 +80,13 @@ class Recommender:
             by_model("other", f"model NOT IN {tuple(served)}", {}, NEUTRAL_STARS),
         ]
 
-    def _lists(self, subjects: DataFrame, may_want_user_cf: bool) -> DataFrame:
+    def _lists(self, subjects: DataFrame, wants_user_cf: bool) -> DataFrame:
+        """The user neighbourhood model has to read the whole audience, so it is left out unless somebody wants it."""
         keys = [*WISH, "tier"]
         lists = self._ranker.top(subjects, keys, self._blends(), F.col("k")).drop("blend", "popularity")
         if self.models.factors:
             lists = lists.withColumn("factor_score", F.when(F.col("tier") == MODEL_TIER, F.col("factor_score")))
-        if self.models.user_cf and may_want_user_cf:
+        if self.models.user_cf and wants_user_cf:
             users = subjects.where((F.col("tier") == MODEL_TIER) & (F.col("model") == USER_CF))
             by_users = self.models.user_cf.recommend(users, keys, self.movies, F.col("k"))
             lists = lists.unionByName(by_users, allowMissingColumns=True)
@@ -95,13 +96,14 @@ class Recommender:
         """One list for each distinct ``user_id``, ``model`` and ``k``: ``tier``, ``rank``, ``movie_id`` and scores."""
         wishes = materialize(wishes.select(*WISH).where("user_id IS NOT NULL AND k > 0").distinct())
         tables = [self.models.matrix.users, *([self.models.factors.user_terms()] if self.models.factors else [])]
-        return self._lists(_as_subjects(fetch(wishes, "user_id", *tables)), may_want_user_cf=True)
+        wants_user_cf = not wishes.where(F.col("model") == USER_CF).isEmpty()
+        return self._lists(_as_subjects(fetch(wishes, "user_id", *tables)), wants_user_cf)
 
     def lists_for_everyone(self, model: str = HYBRID, k: int = LIST_LENGTH) -> DataFrame:
         users = self.models.matrix.users.withColumns({"model": F.lit(model), "k": F.lit(k)})
         if self.models.factors:
             users = users.join(self.models.factors.user_terms(), "user_id", "left")
-        return self._lists(_as_subjects(users), may_want_user_cf=model == USER_CF)
+        return self._lists(_as_subjects(users), wants_user_cf=model == USER_CF)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The titled list of each request with a user. Requests for the same list share one computation."""

@@ -54,10 +54,12 @@ class UserModel(NeighbourhoodModel):
     def _audience(self) -> Blocks:
         return audience_blocks(self.table, self.matrix.n_ratings)
 
-    def neighbours(self) -> DataFrame:
-        """Every user's most similar other users."""
-        users = self.matrix.users.select("user_id", "movie_ids", "stars")
-        return nearest_users(users, self._audience, self.n_neighbours)
+    def neighbours(self, users: DataFrame | None = None) -> DataFrame:
+        """The most similar other users for some rows of the matrix's ``users``, by default for all."""
+        return self._nearest((self.matrix.users if users is None else users).select("user_id", "movie_ids", "stars"))
+
+    def _nearest(self, queries: DataFrame) -> DataFrame:
+        return nearest_users(queries, self._audience, self.n_neighbours)
 
     def _offsets(self, queries: DataFrame, k: int) -> DataFrame:
         return neighbour_offsets(queries, self._audience, k)

@@ -44,6 +44,11 @@ def train_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return RatingMatrix.build(assign_split(read_current_ratings(spark, tables_dir)), Workspace(spark, output_dir))
 
 
+def fit_and_save(matrix: RatingMatrix, *kinds: type) -> list:
+    """Fit the given kinds of model at the same time, with their default settings, and return the stored copies."""
+    return run_together(matrix.workspace.spark, *(partial(_FITTERS[kind], matrix) for kind in kinds))
+
+
 def workspace_with_models(spark: SparkSession, tables_dir: str, output_dir: str | None, *kinds: type) -> Workspace:
     """The workspace at ``output_dir``, after fitting and saving those ``kinds`` of model that it does not hold yet."""
     workspace = Workspace(spark, output_dir)
@@ -52,7 +57,7 @@ def workspace_with_models(spark: SparkSession, tables_dir: str, output_dir: str
             matrix = RatingMatrix.load(workspace)
         except MissingOutput:
             matrix = train_matrix(spark, tables_dir, workspace.path)
-        run_together(spark, *(partial(_FITTERS[kind], matrix) for kind in missing))
+        fit_and_save(matrix, *missing)
     return workspace
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of hot movies and users even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cut groups to their top rows before the shuffle even for the long shortlists of a thorough approximate search.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Streams remember every event id that they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

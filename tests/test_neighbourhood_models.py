@@ -112,6 +112,12 @@ def test_with_unlimited_effort_the_approximate_search_is_exact(spark, tmp_path,
     assert_same_rows(on_train.predict_held_out(), exact.drop_columns(["rated_on", "split", "basis"]))
 
 
+def test_measured_recall_follows_the_effort(trained):
+    little = SearchEffort(short_profile=4, min_users=3, max_ratings=0, panel_depth=3)
+    low, full = (ApproximateUserModel.of(UserModel.load(trained), effort) for effort in (little, ONLY_PANEL))
+    assert 0 < low.measure_recall(50) < full.measure_recall(50) == 1
+
+
 def test_similar_pairs_are_exact_while_no_movie_is_sampled(spark, odd_dir):
     statement = f"SELECT * EXCLUDE (support) FROM ({item_neighbourhood_sql.ITEM_SIMILARITY}) WHERE similarity > 0.05"
     assert_same_rows(item_neighbourhood.approx_similar_pairs(spark, odd_dir), run_sql(odd_dir, statement))
