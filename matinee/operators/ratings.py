@@ -10,7 +10,7 @@ from matinee.sources.scratch import materialize
 PAIR = ["user_id", "movie_id"]
 
 
-def _checks() -> dict[str, Column]:
+def _validity_rules() -> dict[str, Column]:
     """What a valid rating satisfies, under the reason for which a row is rejected otherwise."""
     return {
         "missing_user": F.isnotnull("user_id"),
@@ -22,14 +22,14 @@ def _checks() -> dict[str, Column]:
 
 
 def valid_ratings(rows: DataFrame) -> DataFrame:
-    for check in _checks().values():
+    for check in _validity_rules().values():
         rows = rows.where(check)
     return rows
 
 
 def invalid_ratings(rows: DataFrame) -> DataFrame:
     """The rows that ``valid_ratings`` leaves out, each with the first ``reason`` that applies."""
-    reason = F.coalesce(*(F.when(~check, name) for name, check in _checks().items()))
+    reason = F.coalesce(*(F.when(~check, name) for name, check in _validity_rules().items()))
     return rows.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
