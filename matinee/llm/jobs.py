@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import utf8
+from matinee.llm.decontamination import find_contamination, questions_and_answers
 from matinee.llm.examples import HeldOutFold, labelled_texts
+from matinee.llm.language_id import identify_languages
+from matinee.llm.language_model import fit_language_model
 from matinee.llm.line_dedup import dedup_lines
+from matinee.llm.near_dedup import NearDuplicateRule, near_duplicate_groups
 from matinee.llm.quality import fit_quality_model
 from matinee.llm.sentence_pieces import PieceModel, tokenize
 from matinee.llm.sharding import assign_shards
@@ -25,6 +29,17 @@ def training_examples(spark: SparkSession, tables_dir: str, label: str, fold: He
     return labelled_texts(read_corpus_table(spark, tables_dir, "documents"), labels, label)
 
 
+def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark's items, split into question and answer."""
+    return questions_and_answers(read_corpus_table(spark, tables_dir, "benchmark"))
+
+
+def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and how much of which."""
+    documents = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return find_contamination(documents, benchmark_items(spark, tables_dir)).drop("text")
+
+
 def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a checksum of what it keeps."""
     cleaned = dedup_lines(read_corpus_table(spark, tables_dir, "documents"))
@@ -50,6 +65,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", TOXICITY_FOLD.contains().alias("held_out"), "score", "predicted", "n_matches")
 
 
+def near_duplicate_report(spark: SparkSession, tables_dir: str, threshold: float = 0.85) -> DataFrame:
+    """The group of near copies to which each document belongs, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, tables_dir, "documents"), NearDuplicateRule(threshold))
+
+
 def token_report(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The number of tokens of each document, with checksums of its ids and of their decoding."""
     documents = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -62,3 +82,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality_model(training_examples(spark, tables_dir, "quality", QUALITY_FOLD))
     scored = model.classify(read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return scored.select("doc_id", QUALITY_FOLD.contains().alias("held_out"), "score", "predicted")
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, with a text model learned from all documents."""
+    model = fit_language_model(read_corpus_table(spark, tables_dir, "documents"))
+    return identify_languages(read_corpus_table(spark, tables_dir, "pages"), model)

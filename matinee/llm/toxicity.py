@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts and lexicon are folded alike, so that look-alike letters and digits hide nothing. One Aho-Corasick pass finds all
-terms and exception phrases as whole words. The weights of the terms outside exceptions are summed, divided by the
-square root of the text's length, and turned into a probability by a logistic curve.
+terms and exception phrases as whole words; a term that ends in ``*`` is a stem and matches longer words. The weights of
+the terms outside exceptions are summed, divided by the square root of the text's length, and turned into a probability
+by a logistic curve.
 """
 
 import math
@@ -28,6 +29,7 @@ from matinee.sources.scratch import materialize
 THRESHOLD = 0.5
 MAX_TERMS = 20_000
 TERMS_PER_FLUSH = 300_000
+STEM_LENGTHS = range(3, 9)
 
 # Added to the number of words, so that a mild term does not condemn a very short text.
 LENGTH_PADDING = 25
@@ -92,9 +94,9 @@ def _folded_character(character: str) -> str:
 
 
 def folded_words(text: str) -> list[bytes]:
-    """The words of a text without case, accents, invisible characters and disguises. A number becomes ``o``."""
+    """The words of a text without case, stray marks, invisible characters and disguises. A number becomes ``o``."""
     if not text.isascii():
-        text = unicodedata.normalize("NFKD", text)
+        text = unicodedata.normalize("NFKC", text)
         folds = {character: _folded_character(character) for character in set(NON_ASCII.findall(text))}
         text = NON_ASCII.sub(lambda match: folds[match[0]], text)
     plain = NUMBER.sub(b"0", INNER_EXCLAMATION.sub(b"i", text.encode().lower()))
@@ -112,23 +114,38 @@ class LexiconMatcher:
         self._automaton = ahocorasick.Automaton()
         for phrase, weight in [*sorted(weights.items(), key=lambda term: term[1]), *dict.fromkeys(exceptions).items()]:
             if words := folded_words(phrase):
-                self._automaton.add_word(key := _spaced(words), (len(key), weight))
+                key = _spaced(words).rstrip() if phrase.endswith("*") else _spaced(words)
+                self._automaton.add_word(key, (len(key), weight))
         self._automaton.make_automaton()
 
     def measure(self, text: str) -> tuple[int, int, float]:
-        """The number of words, the number of terms outside exceptions, and their length-normalised weight."""
+        """The number of words, the number of terms outside exceptions, and their length-normalised weight.
+
+        Of the terms that start at the same word, only the heaviest counts.
+        """
         words = folded_words(text)
-        found = self._automaton.iter(_spaced(words)) if len(self._automaton) else ()
-        matches = [(end - length, end, weight) for end, (length, weight) in found]
+        spaced = _spaced(words)
+        found = self._automaton.iter(spaced) if len(self._automaton) else ()
+        matches = [(end - length, end, weight) for end, (length, weight) in found if spaced[end + 1 : end + 2] != " "]
         excused = [(start, end) for start, end, weight in matches if weight is None]
         ends = [end for _, end in excused]
         earliest_start = [*accumulate((start for start, _ in reversed(excused)), min, initial=math.inf)][::-1]
-        weights = [weight for start, end, weight in matches if start < earliest_start[bisect_left(ends, end)]]
+        counted = [(start, weight) for start, end, weight in matches if start < earliest_start[bisect_left(ends, end)]]
+        weights = dict(sorted(counted)).values()
         return len(words), len(weights), sum(weights) / math.sqrt(len(words) + LENGTH_PADDING)
 
 
+def _stems(words: set[str]) -> set[str]:
+    return {word[:length] + "*" for length in STEM_LENGTHS for word in words if len(word) > length}
+
+
+def _terms_of(text: bytes) -> set[str]:
+    words = {word.decode() for word in set(folded_words(decoded(text)))}
+    return words | _stems(words)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic documents of a partition each word occurs."""
+    """In how many clean and toxic documents of a partition each word and stem occurs."""
     by_label = Counter(), Counter()
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -141,24 +158,37 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"])):
             for text, label in zip(batch["text"][rows].to_pylist(), batch["label"][rows].to_pylist()):
-                by_label[label].update(set(folded_words(decoded(text))))
+                by_label[label].update(_terms_of(text))
             if sum(map(len, by_label)) > TERMS_PER_FLUSH:
                 yield from flush()
     yield from flush()
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, caution: float = 2.5) -> dict[str, float]:
-    """The words whose documents are toxic more often than not, beyond doubt, and more often than documents at large.
+def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, least_ratio: float = 10_000) -> dict[str, float]:
+    """The words and stems whose documents are mostly toxic, the surest first.
 
-    A word's weight is the Wilson lower bound of that share, ``caution`` standard deviations below the observed one.
+    A term's labels must be ``least_ratio`` times likelier under its own toxic share than under that of all examples.
+    Its weight is the log-odds of that share, smoothed, and reaches the full weight of 1 at odds of twenty to one. A
+    stem is kept only for a family of words, not where a single longer term accounts for most of its documents.
     """
-    base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
+    base_rate = examples.agg(F.avg("label")).first()[0]
+    if base_rate in (None, 0, 1):
+        return {}
     partial = examples.select(utf8("text").alias("text"), "label")
     partial = partial.mapInArrow(_count_terms, "term string, n_documents bigint, n_toxic bigint")
     n, toxic = F.sum("n_documents"), F.sum("n_toxic")
-    bound = (toxic + caution**2 / 2 - caution * F.sqrt(toxic * (1 - toxic / n) + caution**2 / 4)) / (n + caution**2)
-    weights = partial.groupBy("term").agg(bound.alias("weight")).where(F.col("weight") > (1 + base_rate) / 2)
-    return dict(weights.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
+    surprises = (count * F.log(count / n / rate) for count, rate in ((toxic, base_rate), (n - toxic, 1 - base_rate)))
+    log_odds = F.log((toxic + 0.5) / (n - toxic + 1)) - math.log(max(base_rate / (1 - base_rate), 1))
+    surprise = sum(map(F.zeroifnull, surprises))
+    terms = partial.groupBy("term").agg(toxic.alias("n_toxic"), log_odds.alias("log_odds"), surprise.alias("surprise"))
+    telling = terms.where((F.col("log_odds") > 1) & (F.col("surprise") >= math.log(least_ratio)))
+    surest = telling.orderBy(F.desc("surprise"), "term").head(max_terms)
+    largest_part: Counter = Counter()
+    for row in surest:
+        for stem in _stems({row.term.rstrip("*")}):
+            largest_part[stem] = max(largest_part[stem], row.n_toxic)
+    kept = (row for row in surest if largest_part[row.term] < 0.7 * row.n_toxic)
+    return {row.term: min(row.log_odds / math.log(20), 1.0) for row in kept}
 
 
 def _logistic_fit(evidence: np.ndarray, n_toxic: np.ndarray, n_texts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -206,7 +236,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     examples: DataFrame, start: ToxicityModel = ToxicityModel(), max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
-    """Add up to ``max_terms`` words learned from ``labelled_texts``, where 1 is toxic, and refit the curve.
+    """Add up to ``max_terms`` terms learned from ``labelled_texts``, where 1 is toxic, and refit the curve.
 
     Without examples ``start`` stays as it is.
     """
