@@ -35,6 +35,12 @@ def line_hashes(text: str | Column) -> Column:
     return F.transform(keys, lambda key: F.when(key != "", F.md5(key)))
 
 
+def _merge_two(left: DataFrame, right: DataFrame) -> DataFrame:
+    # Grouping the union would be wrong: Spark 4.1 then skips the shuffle without lining up the buckets.
+    both = left.join(right.withColumnRenamed("n_documents", "n_more").hint("merge"), "line_hash", "full")
+    return both.selectExpr("line_hash", "zeroifnull(n_documents) + zeroifnull(n_more) AS n_documents")
+
+
 @dataclass(frozen=True)
 class Run:
     name: str
@@ -44,7 +50,7 @@ class Run:
 class LineIndex:
     """Document counts of line hashes, kept in a workspace as levelled sorted runs.
 
-    A run is a Parquet table, bucketed and sorted by hash, so joining or merging runs shuffles nothing. A new batch is
+    A run is a Parquet table, bucketed and sorted by hash, so a merge join reads it without a shuffle. A new batch is
     merge-anti-joined with the hashes that a run already shows to be frequent, since those need no further counting,
     and the rest becomes a run of level 0. Whenever a level has ``fan_in`` runs, they are compacted into one of the
     next level. Each count is thus rewritten a logarithmic number of times.
@@ -95,8 +101,8 @@ class LineIndex:
         return runs
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs)) if runs else small_table(self._spark, [], RUN)
-        return entries.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
+        """The youngest and smallest runs go first, since only the partial result is shuffled between two joins."""
+        return reduce(_merge_two, map(self._read, runs[::-1])) if runs else small_table(self._spark, [], RUN)
 
     def _location(self, run: Run) -> str:
         return f"{self._output.path}/runs/{run.name}"
