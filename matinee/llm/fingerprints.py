@@ -129,9 +129,10 @@ def compared(text: str | Column, *others: str | Column) -> Column:
 
     A text that recurs in neighbouring rows is digested once.
     """
+    texts_in_two_rows = 2 * (len(others) + 1)
 
     def start_task() -> Callable[[bytes, list[bytes]], tuple]:
-        recent = lru_cache(2 * len(others) + 2)(digest)
+        recent = lru_cache(texts_in_two_rows)(digest)
 
         def compare(own_text: bytes, other_texts: list[bytes]) -> tuple:
             own = recent(own_text)

@@ -130,6 +130,7 @@ def near_duplicate_groups(documents: DataFrame, rule: NearDuplicateRule = NearDu
 
 
 def drop_near_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of repeated rows, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps, with all columns. Of rows equal in id and text, one stays."""
     surplus = near_duplicate_groups(documents, rule).where("NOT kept").select("doc_id").distinct()
-    return lookup(documents, surplus, "doc_id", "left_anti").select(*map(quoted, documents.columns)).distinct()
+    kept = lookup(documents, surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(*map(quoted, documents.columns))
