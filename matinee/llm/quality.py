@@ -138,21 +138,29 @@ class QualityModel:
         return documents.where(over_texts(lambda: self._scores, "text", "double") >= threshold)
 
 
+def _bandwidths(spreads: list[float], covariances: list[float], narrowest: float) -> np.ndarray:
+    """Wider for statistics that say little about the label, so that an unusual length makes no document unlike all."""
+    spreads = np.maximum(spreads, SMALLEST_SPREAD)
+    relevance = np.abs(covariances) / spreads
+    return narrowest * spreads / (0.1 + 0.9 * relevance / (relevance.max() or 1))
+
+
 def fit_quality_model(
-    examples: DataFrame, n_features: int = 384, bandwidth: float = 4.0, ridge: float = 0.05, seed: int = 0
+    examples: DataFrame, n_features: int = 384, bandwidth: float = 3.0, ridge: float = 0.05, seed: int = 0
 ) -> QualityModel:
-    """Fit on ``labelled_texts``, where 1 is good. ``bandwidth`` counts standard deviations of each statistic.
+    """Fit on ``labelled_texts``, where 1 is good. ``bandwidth`` is in standard deviations of the best statistic.
 
     Without examples nothing is known to be bad, and the model gives every text with words the score 1.
     """
     statistics = per_text(document_statistics, "text", "array<double>")
     described = materialize(examples.select(statistics.alias("statistics"), "label"))
-    deviations = F.array(*(F.stddev_pop(F.col("statistics")[index]) for index in range(N_STATISTICS)))
-    n_examples, base_rate, spreads = described.agg(F.count("*"), F.avg("label"), deviations).first()
+    each = [F.col("statistics")[index] for index in range(N_STATISTICS)]
+    moments = F.array(*map(F.stddev_pop, each)), F.array(*(F.covar_pop(statistic, "label") for statistic in each))
+    n_examples, base_rate, spreads, covariances = described.agg(F.count("*"), F.avg("label"), *moments).first()
     if not n_examples:
         return QualityModel(FourierFeatures.draw(np.ones(N_STATISTICS), 1, seed), np.zeros(1), np.zeros(1), np.ones(1))
 
-    features = FourierFeatures.draw(bandwidth * np.maximum(spreads, SMALLEST_SPREAD), n_features, seed)
+    features = FourierFeatures.draw(_bandwidths(spreads, covariances, bandwidth), n_features, seed)
     described = described.coalesce(-(-n_examples // EXAMPLES_PER_TASK))
     equations = _normal_equations(described, features, base_rate)
     inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(n_features))
