@@ -9,11 +9,12 @@ import hashlib
 import math
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -27,9 +28,9 @@ from matinee.llm.columns import bounded_slices, decoded, over_texts, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PAIRS = 150_000
-LONGEST_REMEMBERED_WORD = 40
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PAIRS = 500_000
+LONGEST_REMEMBERED_KEY = 40
 TOKENIZED = "struct<token_ids: array<int>, n_tokens: bigint, ids_sha256: string, decoded_text: string>"
 
 
@@ -77,19 +78,31 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordMemory(dict):
-    """The packed ids of recent short words. It starts afresh when it is full."""
+class _Memory(dict):
+    """The results of a function for recent short keys. It starts afresh when it is full."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
+    def __init__(self, compute: Callable[[str], Any], capacity: int):
+        self._compute, self._capacity = compute, capacity
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self._encode_word(word)
-        if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, key: str) -> Any:
+        result = self._compute(key)
+        if len(self) >= self._capacity:
             self.clear()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = packed
-        return packed
+        if len(key) <= LONGEST_REMEMBERED_KEY:
+            self[key] = result
+        return result
+
+
+def _word_pattern(long_pieces: list[str]) -> re.Pattern:
+    """Cuts text only where no piece can span: before a space, around characters that are in no longer piece, and
+    between the characters that pieces connect with letters and all others, such as punctuation."""
+    alphabets = {frozenset(piece) - {SPACE} for piece in long_pieces}
+    lettered, n_known = set(string.ascii_letters), 0
+    while n_known < (n_known := len(lettered)):
+        lettered.update(*[alphabet for alphabet in alphabets if not lettered.isdisjoint(alphabet)])
+    classes = (re.escape("".join(sorted(members))) for members in (lettered, set().union(*alphabets) - lettered))
+    runs = "".join(f"[{members}]+|" for members in classes if members)
+    return re.compile(f"{SPACE}*+(?:{runs}.)|{SPACE}+", re.DOTALL)
 
 
 class Encoder:
@@ -97,20 +110,21 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._matcher = ahocorasick.Automaton()
-        for piece in model.ids:
-            if len(piece) > 1:
-                self._matcher.add_word(piece, piece)
+        long_pieces = [piece for piece in model.ids if len(piece) > 1]
+        self._matcher, self._next_shorter = ahocorasick.Automaton(), {}
+        for piece in long_pieces:
+            self._matcher.add_word(piece, (len(piece) - 1, piece))
+            prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
+            self._next_shorter[piece] = next(filter(model.ids.__contains__, prefixes), piece[0])
         self._matcher.make_automaton()
-        # No piece reaches into the next word, or across a character that is in no longer piece.
-        loners = re.escape("".join(sorted(set(map(chr, range(128))) - set("".join(self._matcher.keys())))))
-        self._words = re.compile(f"{SPACE}*+[^{SPACE}{loners}]+|{SPACE}+|.", re.DOTALL).findall
-        self._memory = _WordMemory(self._encode_word)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
+        self._words = _word_pattern(long_pieces).findall
+        self._packed_pieces = _Memory(self._pack_piece, REMEMBERED_WORDS)
+        self._packed_words = _Memory(self._pack_word, REMEMBERED_WORDS)
+        self._compatible = _Memory(lambda pair: self._survive_merging(*pair.split(" ")), REMEMBERED_PAIRS)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text between the begin and the end id."""
-        words = b"".join(map(self._memory.__getitem__, self._words(_marked(text))))
+        words = b"".join(map(self._packed_words.__getitem__, self._words(_marked(text))))
         return np.frombuffer(_packed([self._model.begin_id]) + words + _packed([self._model.end_id]), "<i4")
 
     def _survive_merging(self, left: str, right: str) -> bool:
@@ -125,30 +139,30 @@ class Encoder:
                 gains[changed] = score(symbols[changed] + symbols[changed + 1], -math.inf)
         return symbols == ([left, right] if left else [right])
 
-    def _pieces(self, word: str) -> list[str]:
+    def _pack_word(self, word: str) -> bytes:
         """Only one compatible sequence leads to a position, so one that failed once is never tried again."""
-        untried = [[character] for character in word]
-        for last, piece in self._matcher.iter(word):
-            untried[last + 1 - len(piece)].append(piece)
+        longest = [*word, ""]
+        for last, (reach, piece) in self._matcher.iter(word):
+            longest[last - reach] = piece
+        compatible, next_shorter = self._compatible, self._next_shorter
         failed = bytearray(len(word) // 8 + 1)
-        pieces, position = [""], 0
-        while position < len(word):
-            if untried[position]:
-                longest = untried[position].pop()
-                end = position + len(longest)
-                if not failed[end >> 3] & 1 << (end & 7) and self._compatible(pieces[-1], longest):
-                    pieces.append(longest)
-                    position = end
-            else:
+        pieces, position, piece = [""], 0, longest[0]
+        while piece:
+            end = position + len(piece)
+            if not failed[end >> 3] & 1 << (end & 7) and compatible[f"{pieces[-1]} {piece}"]:
+                pieces.append(piece)
+                position, piece = end, longest[end]
+                continue
+            while len(piece) == 1:
                 failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces.pop())
-        return pieces[1:]
-
-    def _encode_word(self, word: str) -> bytes:
-        known, ids = self._model.ids, []
-        for piece in self._pieces(word):
-            ids += [known[piece]] if piece in known else [self._model.byte_ids[byte] for byte in piece.encode()]
-        return _packed(ids)
+                piece = pieces.pop()
+                position -= len(piece)
+            piece = next_shorter[piece]
+        return b"".join(map(self._packed_pieces.__getitem__, pieces))
+
+    def _pack_piece(self, piece: str) -> bytes:
+        model = self._model
+        return _packed([model.ids[piece]] if piece in model.ids else [model.byte_ids[byte] for byte in piece.encode()])
 
 
 class Decoder:
