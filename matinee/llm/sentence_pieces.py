@@ -94,8 +94,11 @@ class _Memory(dict):
 
 
 def _word_pattern(long_pieces: list[str]) -> re.Pattern:
-    """Cuts text only where no piece can span: before a space, around characters that are in no longer piece, and
-    between the characters that pieces connect with letters and all others, such as punctuation."""
+    """Cuts text into words that can be encoded on their own, because no piece spans a cut.
+
+    Cuts lie before spaces, around characters that are in no longer piece, and between the characters that pieces
+    connect with letters and all others, such as punctuation.
+    """
     alphabets = {frozenset(piece) - {SPACE} for piece in long_pieces}
     lettered, n_known = set(string.ascii_letters), 0
     while n_known < (n_known := len(lettered)):
@@ -170,13 +173,18 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         self._surfaces = np.array(model.surfaces, dtype=object)
+        self._is_control = np.array([not surface for surface in model.surfaces])
         self._word_starts = {piece_id for piece, piece_id in model.ids.items() if piece.startswith(SPACE)}
 
     def decode(self, ids: np.ndarray) -> str:
-        """Control ids vanish, the first piece loses the space that encoding added, and a stray byte becomes U+FFFD."""
-        surfaces = self._surfaces[ids].tolist()
-        first = next((piece_id for piece_id, surface in zip(ids, surfaces) if surface), None)
-        data = b"".join(surfaces)[first in self._word_starts :]
+        """Control ids vanish but end a character, and the first piece loses the space that encoding added."""
+        is_control = self._is_control[ids]
+        text = "".join(self._decode_run(run) for run in np.split(ids, np.flatnonzero(is_control)))
+        return text[1:] if text and ids[is_control.argmin()] in self._word_starts else text
+
+    def _decode_run(self, ids: np.ndarray) -> str:
+        """Each byte that belongs to no character becomes U+FFFD."""
+        data = b"".join(self._surfaces[ids].tolist())
         try:
             return data.decode()
         except UnicodeDecodeError:
