@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, with checksums of the ids and of their decoding. Null counts as empty."""
+    """Replace each text by its token ids, with checksums of the ids and of their decoding. Null counts as empty."""
     tokenized = tokenize(conform(docs, DOCUMENTS), PieceModel.load())
     decoded_sha256 = F.sha2("decoded_text", 256).alias("decoded_sha256")
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", "ids_sha256", decoded_sha256)

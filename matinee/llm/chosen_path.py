@@ -34,7 +34,7 @@ def _signatures(column: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """Trees that find a pair of Jaccard similarity ``threshold`` with probability ``recall``, closer ones more often."""
+    """Trees that find a pair of Jaccard similarity ``threshold`` with a probability of at least ``recall``."""
 
     threshold: float
     recall: float = 0.999

@@ -51,7 +51,7 @@ DECLARATIONS = (
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([^"'<>]*)""",
 )
 NOT_CONTENT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*>?", re.DOTALL | re.IGNORECASE
+    r"(?is)<!--.*?(?:-->|\Z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*>?"
 )
 
 
@@ -145,7 +145,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """
     evidence = _evidence(pages, model)
     votes = _votes_by_declaration(evidence, model)
-    placed = _refined(lookup(evidence, _host_priors(evidence, _suffix_prior(votes, model), model), "host"), "host", "page")
+    hosts = _host_priors(evidence, _suffix_prior(votes, model), model)
+    placed = _refined(lookup(evidence, hosts, "host"), "host", "page")
     context = F.zip_with("prior", _declaration_likelihoods(votes, model), lambda prior, declared: prior * declared)
     fused = F.zip_with(context, "log_likelihoods", lambda weight, text: weight * F.exp(text))
     return placed.withColumn("joint", F.coalesce(fused, context)).select(

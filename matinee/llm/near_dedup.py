@@ -77,7 +77,8 @@ def _confirmed(placed: DataFrame, rule: NearDuplicateRule, *block: str) -> DataF
 def _links_within(clustered: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Confirmed links that connect whatever any links connect inside each cluster."""
     hub = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("hub")
-    members = lookup(clustered, clustered.groupBy("cluster").agg(hub, _blocks_needed(rule).alias("n_blocks")), "cluster")
+    layouts = clustered.groupBy("cluster").agg(hub, _blocks_needed(rule).alias("n_blocks"))
+    members = lookup(clustered, layouts, "cluster")
     all_blocks = numbers_below(F.col("n_blocks"))
     own_blocks = F.when(F.col("doc_id") == F.col("hub"), all_blocks).otherwise(F.array(_one_block("n_blocks")))
     links = _confirmed(members.withColumn("block", F.explode(own_blocks)), rule, "block")
@@ -120,11 +121,12 @@ def _groups(documents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept`` (it is that).
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    A similarity exactly at the threshold links. A text of any length is read whole; one that is null or has no words
-    is linked with nothing. So is a row without an id, which is kept with a null component. Rows that share an id are
-    one document, with the links of all their texts. Other columns are ignored, and an empty table stays empty.
+    The smallest id of each group is kept, and a similarity exactly at the threshold links. A text of any length is read
+    whole; one that is null or has no words is linked with nothing. So is a row without an id, which is kept with a null
+    component. Rows that share an id are one document, with the links of all their texts. Other columns are ignored,
+    and an empty table stays empty.
     """
     return stored_result(documents.sparkSession, lambda: _groups(documents, rule))
 

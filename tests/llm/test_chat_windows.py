@@ -44,7 +44,7 @@ def _expected_windows(turns, budget):
             new.append(turn)
             continue
         history = turns[max(len(system), position - budget.history_turns) : position]
-        while history and (cost(history) > budget.history_tokens or cost([*system, *history, turn]) > budget.max_tokens):
+        while history and cost(history) > min(budget.history_tokens, budget.max_tokens - cost([*system, turn])):
             history = history[1:]
         windows.append((position, system + history, [turn]))
     for first_turn, repeated, new in windows:

@@ -17,7 +17,7 @@ MASS_COPIES = dict.fromkeys(range(300, 312), f"{prose(90, 'c')}\n{prose(90, 'd')
 
 
 def _documents(spark, rows):
-    return small_table(spark, [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in rows], DOCUMENTS)
+    return small_table(spark, [(doc_id, text, None, None, None) for doc_id, text in rows], DOCUMENTS)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tabl
         for name, _ in corpus_pipeline.STAGES[:-1]
     ]
     assert kept == [{*PLANTED, *MASS_COPIES}, {*PLANTED}, {202}, set()]
-    assert workspace.output("line_dedup").read(DOCUMENTS).where("n_chars <> length(text)").isEmpty()
+    assert workspace.output("line_dedup").read(DOCUMENTS).where("NOT n_chars <=> length(text)").isEmpty()
     assert dict(tokens.select("doc_id", detokenized("token_ids", PieceModel.load())).collect()) == CLEAN
 
 

@@ -80,7 +80,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_trees_reach_their_recall_for_pairs_exactly_at_the_threshold(threshold):
     paths, n_pairs, private = ChosenPaths(threshold), 3000, round(100 * (1 - threshold))
     members = np.random.default_rng(5).integers(2**64, size=(n_pairs, 200), dtype=np.uint64)
-    signatures = np.array([minhash_signature(part) for union in members for part in (union[private:], union[:-private])])
+    signatures = np.array([minhash_signature(part) for both in members for part in (both[private:], both[:-private])])
     sketches = {"doc_id": np.arange(2 * n_pairs), "signature": [signature.tobytes() for signature in signatures]}
     (placed,) = paths.leave_roots([pa.record_batch(sketches)])
     visits = Counter((node, doc_id // 2) for node, doc_id in set(zip(*placed.to_pydict().values())))
