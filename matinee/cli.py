@@ -2,11 +2,15 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
+from typing import Any
 
 from matinee.jobs import JOBS
 from matinee.session import build_session
+from matinee.settings import Settings
 from matinee.sources.deliveries import Delivery
 from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.sources.scratch import temporary_scratch
@@ -23,19 +27,32 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _given_settings(arguments: argparse.Namespace) -> dict[str, Any]:
+    given = {field.name: getattr(arguments, field.name) for field in fields(Settings) if field.name in arguments}
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+
+
 def _run_job(arguments: argparse.Namespace) -> int:
-    spark, job = build_session(arguments.master), JOBS[arguments.name]
-    options = {"output_dir": arguments.output} if "output_dir" in inspect.signature(job).parameters else {}
+    spark, job, given = build_session(arguments.master), JOBS[arguments.name], _given_settings(arguments)
+    parameters, options = inspect.signature(job).parameters, dict(arguments.option)
     with temporary_scratch(spark):
+        workspace = Workspace(spark, arguments.output)
+        if given:
+            replace(Settings.of(workspace), **given).store(workspace)
+        if given and "settings" in parameters:
+            options["settings"] = Settings.of(workspace)
+        if "output_dir" in parameters and (given or arguments.output):
+            options["output_dir"] = workspace.path
         result = job(spark, arguments.tables, **options)
         if arguments.output:
-            result = Workspace(spark, arguments.output).output(f"results/{arguments.name}").write(result)
+            result = workspace.output(f"results/{arguments.name}").write(result)
         result.show(arguments.show, truncate=60)
     return 0
 
 
 def _run_stages(arguments: argparse.Namespace) -> int:
     workspace = Workspace(build_session(arguments.master), arguments.output)
+    Settings(**_given_settings(arguments)).store(workspace)
     try:
         run_stages(workspace, all_stages(Delivery(arguments.ratings, arguments.titles)))
     except (StageFailed, MissingOutput):
@@ -53,6 +70,28 @@ def _audit(arguments: argparse.Namespace) -> int:
     return 0 if report.first().passed else 1
 
 
+def _core_size(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _option(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
+def _add_settings(parser: argparse.ArgumentParser, description: str) -> None:
+    group = parser.add_argument_group("settings", description, argument_default=argparse.SUPPRESS)
+    group.add_argument("--core-users", type=_core_size, help="how many of the most active users to keep, or 'all'")
+    group.add_argument("--core-movies", type=_core_size, help="how many of the most rated movies to keep, or 'all'")
+    group.add_argument("--test-share", type=float, help="the share of each user's ratings to hold out")
+    group.add_argument("--relevant-stars", type=float, help="the stars from which a list should have foreseen a rating")
+    group.add_argument("--n-neighbours", type=int, help="the number of neighbours behind a prediction")
+    group.add_argument("--alpha", type=float, help="the factor model's share of a hybrid score")
+    group.add_argument("--n-factors", type=int, nargs="+", help="the numbers of factors to try in tuning")
+    group.add_argument("--n-passes", type=int, nargs="+", help="the numbers of passes to try in tuning")
+    group.add_argument("--regularisation", type=float, nargs="+", help="the penalties to try in tuning")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matinee", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default Spark's own configuration decides")
@@ -65,12 +104,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--tables", required=True, help="the folder that holds ratings.parquet, movies.parquet and so on")
     job.add_argument("--output", help="the workspace that keeps the result, models and rejected rows")
     job.add_argument("--show", type=int, default=20, help="the number of result rows to print")
+    job.add_argument("--option", type=_option, action="append", default=[], help="a job's parameter as NAME=NUMBER")
+    _add_settings(job, "Those given are stored in the workspace; the others stay as they are there.")
     job.set_defaults(command=_run_job)
 
     run = commands.add_parser("run", help="run or resume all stages from raw files to exported lists")
     run.add_argument("--ratings", required=True, nargs="+", help="rating files, or folders of them")
     run.add_argument("--titles", required=True, help="the title file")
     run.add_argument("--output", required=True, help="the workspace")
+    _add_settings(run, "Those left out take their defaults. Stages that a change does not reach are reused.")
     run.set_defaults(command=_run_stages)
 
     check = commands.add_parser("audit", help="report which deliverables of a workspace are complete")

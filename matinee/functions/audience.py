@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from matinee.functions.arrays import (
-    best_positions,
     encode,
     group_order,
     list_lengths,
@@ -22,7 +22,7 @@ from matinee.functions.arrays import (
 )
 from matinee.functions.ordering import SCORE_SCALE
 from matinee.functions.profile_index import ProfileIndex
-from matinee.functions.stars import MAX_STARS, STAR_BITS, STAR_MASK
+from matinee.functions.stars import MAX_STARS
 
 # Movies rated by more than this share of a block are added as dense vectors.
 DENSE_SHARE = 1 / 32
@@ -67,7 +67,9 @@ class UserBlock(ProfileIndex):
         self.sorted_ids = self.user_ids[self.by_id]
 
     def own_positions(self, queries: pa.RecordBatch) -> np.ndarray:
-        """Where the querying users are in this block themselves, or -1."""
+        """Where the querying users are in this block themselves, or -1, as for all queries without a ``user_id``."""
+        if "user_id" not in queries.column_names:
+            return np.full(queries.num_rows, -1)
         positions = locate(self.sorted_ids, np.asarray(queries["user_id"]))
         positions[positions >= 0] = self.by_id[positions[positions >= 0]]
         return positions
@@ -175,71 +177,36 @@ class Audience(UserBlock):
         ]
         return Neighbours.of(raters[:2] for raters in found), np.concatenate([raters[2] for raters in found])
 
-    @cached_property
-    def _raters_by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Movies of similar popularity, with their raters (numbered by id) and stars, padded with an extra user."""
-        numbers = np.argsort(self.by_id)
-        size_classes = np.ceil(3 * np.log2(np.maximum(self.n_raters, 8)))
-        groups = []
-        for size_class in np.unique(size_classes):
-            columns = np.flatnonzero(size_classes == size_class)
-            is_filled = np.arange(self.n_raters[columns].max()) < self.n_raters[columns, None]
-            raters, stars = np.full(is_filled.shape, len(self.user_ids)), np.zeros(is_filled.shape, np.int32)
-            raters[is_filled] = numbers[np.concatenate([self.raters[column] for column in columns])]
-            stars[is_filled] = np.concatenate([self.rater_stars[column] for column in columns])
-            groups.append((columns, raters, stars))
-        return groups
-
-    @cached_property
-    def _means_by_id(self) -> np.ndarray:
-        return self.means[self.by_id]
-
-    def offsets_for_all_movies(self, dots: np.ndarray, norm: float, k: int) -> np.ndarray:
-        """Per movie, the weighted mean deviation of its ``k`` raters most similar to a query; 0 without any.
-
-        Users are ranked once, so each movie needs only a selection among small integers that hold rank and stars.
-        """
-        similarities = np.append((dots[: len(self.norms)] / self.norms)[self.by_id] / norm, 0.0)
-        order = best_positions(similarities, len(similarities))
-        ranks = np.empty(len(order), np.int32)
-        ranks[order] = np.arange(0, len(order) << STAR_BITS, 1 << STAR_BITS, dtype=np.int32)
-        similarities, means = similarities.take(order, mode="clip"), self._means_by_id.take(order, mode="clip")
-        sums = np.zeros((2, len(self.movie_ids)))
-        for columns, raters, stars in self._raters_by_size:
-            keys = ranks.take(raters, mode="clip")
-            keys += stars
-            if k < keys.shape[1]:
-                keys.partition(k)
-            keys = keys[:, :k].astype(np.intp)
-            nearest = keys >> STAR_BITS
-            weights, deviations = similarities.take(nearest, mode="clip"), means.take(nearest, mode="clip")
-            np.subtract(np.bitwise_and(keys, STAR_MASK, out=keys), deviations, out=deviations)
-            sums[:, columns] = np.vecdot(weights, deviations), weights @ np.ones(keys.shape[1])
-        return sums[0] / np.where(sums[1] > 0, sums[1], 1)
-
 
 class Shortlists(UserBlock):
-    """Approximate search: a query is compared only with the users filed under one of its ``keys``."""
+    """Approximate search: a query meets only the users filed under an anchor movie, alone or with one of its own."""
 
     def __init__(self, profiles: pa.Table):
         profiles = profiles.sort_by("user_id")
         super().__init__(profiles)
-        self.keys, lists = encode(list_values(profiles["keys"]))
-        self.members = list_rows(profiles["keys"])[group_order(lists, len(self.keys))]
-        self.list_sizes = np.bincount(lists)
-        self.list_starts = np.cumsum(self.list_sizes) - self.list_sizes
+        anchors, partners = (encode(ids) for ids in map(np.asarray, pc.list_flatten(profiles["keys"]).flatten()))
+        anchors, partners = (locate(self.movie_ids, ids)[places] for ids, places in (anchors, partners))
         self.user_bits = len(self.user_ids).bit_length()
+        filed = np.sort(((anchors * len(self.movie_ids) + partners) << self.user_bits) + list_rows(profiles["keys"]))
+        self.members = (filed & (1 << self.user_bits) - 1).astype(np.int32)
+        self.list_starts = np.flatnonzero(np.diff(filed >> self.user_bits, prepend=-1))
+        self.keys = filed[self.list_starts] >> self.user_bits
+        self.list_sizes = np.diff(self.list_starts, append=len(filed))
 
-    def _candidates(self, queries: pa.RecordBatch) -> np.ndarray:
+    def _candidates(self, queries: pa.RecordBatch, rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         """The distinct pairs of a query and another user on one of its shortlists, each as one number, ascending."""
-        rows, lists, _ = locate_lists(self.keys, queries["keys"])
+        own_rows, own, _ = locate_lists(self.movie_ids, queries["movie_ids"])
+        counts = np.bincount(own_rows, minlength=queries.num_rows)[rows]
+        partners = np.append(anchors, own[span_positions(np.searchsorted(own_rows, rows), counts)])
+        lists = locate(self.keys, np.append(anchors, anchors.repeat(counts)) * len(self.movie_ids) + partners)
+        rows, lists = np.append(rows, rows.repeat(counts))[lists >= 0], lists[lists >= 0]
         sizes = self.list_sizes[lists]
         rows, users = rows.repeat(sizes), self.members[span_positions(self.list_starts[lists], sizes)]
         pairs = np.sort(((rows << self.user_bits) + users)[users != self.own_positions(queries)[rows]])
         return pairs[np.diff(pairs, prepend=-1) > 0]
 
-    def nearest_users(self, queries: pa.RecordBatch, k: int) -> Neighbours:
-        pairs, user_mask = self._candidates(queries), (1 << self.user_bits) - 1
+    def _nearest(self, queries: pa.RecordBatch, rows: np.ndarray, anchors: np.ndarray, k: int) -> Neighbours:
+        pairs, user_mask = self._candidates(queries, rows, anchors), (1 << self.user_bits) - 1
         rows, users = pairs >> self.user_bits, pairs & user_mask
         dots = self.overlay(self.star_matrix(queries), rows, users, np.multiply)
         similarities = dots / self.norms[users] / _norms(queries["stars"])[rows]
@@ -252,8 +219,16 @@ class Shortlists(UserBlock):
         chosen = np.searchsorted(pairs, (rows[places] << self.user_bits) + (ranked[places] & user_mask))
         return Neighbours(counts, users[chosen], similarities[chosen])
 
+    def nearest_users(self, queries: pa.RecordBatch, k: int) -> Neighbours:
+        return self._nearest(queries, *locate_lists(self.movie_ids, queries["movie_ids"])[:2], k)
+
     def nearest_raters(self, queries: pa.RecordBatch, k: int) -> tuple[Neighbours, np.ndarray]:
-        """Like the exact search, for queries that have a single target and only keys that include it."""
-        found = self.nearest_users(queries, k)
-        is_target = np.equal.outer(self.target_columns(queries), np.arange(len(self.movie_ids)))
-        return found, self.overlay(is_target, found.questions(), found.users, np.multiply)
+        """Like the exact search. Each target is the anchor of its own lists."""
+        owners, targets, parts = list_rows(queries["targets"]), self.target_columns(queries), []
+        for start in range(0, len(targets), QUERIES_PER_STEP):
+            rows, columns = owners[start : start + QUERIES_PER_STEP], targets[start : start + QUERIES_PER_STEP]
+            found = self._nearest(queries.take(rows), np.flatnonzero(columns >= 0), columns[columns >= 0], k)
+            is_target = np.equal.outer(columns, np.arange(len(self.movie_ids)))
+            parts.append((*found, self.overlay(is_target, found.questions(), found.users, np.multiply)))
+        *found, stars = map(np.concatenate, zip(*parts))
+        return Neighbours(*found), stars

@@ -14,6 +14,7 @@ from matinee.plans import (
     item_neighbourhood,
     preparation,
     profiling,
+    refresh,
     serving,
     sessions,
     user_neighbourhood,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     evaluation,
     serving,
     sessions,
+    refresh,
     end_to_end,
     streams,
 )

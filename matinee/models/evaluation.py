@@ -11,11 +11,10 @@ from matinee.functions.ordering import LIST_LENGTH, comparable, top_overall
 from matinee.functions.stars import MAX_STARS, MIN_STARS
 from matinee.models.item_cf import ItemModel
 from matinee.models.matrix import RatingMatrix
-from matinee.models.model_set import ALPHA, ModelSet
-from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
+from matinee.models.model_set import ModelSet
+from matinee.models.neighbourhood import NeighbourhoodModel
 from matinee.models.user_cf import UserModel
 from matinee.operators.metrics import (
-    RELEVANT_STARS,
     mean_ranking_quality,
     quality_means,
     quality_of_each_list,
@@ -25,6 +24,7 @@ from matinee.operators.metrics import (
 from matinee.operators.popularity import most_rated_unseen
 from matinee.operators.ranker import Blend, Ranker
 from matinee.operators.requests import MAX_SPARSE_RATINGS
+from matinee.settings import ALPHA, N_NEIGHBOURS, Settings
 from matinee.sources.tables import small_table
 
 SVD_LABEL, USER_CF_LABEL, ITEM_CF_LABEL, HYBRID_LABEL = MODEL_LABELS = ("SVD", "User-CF", "Item-CF", "Hybrid")
@@ -41,6 +41,12 @@ ITEM_CF_BLEND = Blend(ITEM_CF_LABEL, {"item_score": 1})
 SVD_BLEND = Blend(SVD_LABEL, {"factor_score": 1}, among="is_trained")
 
 
+def relevance(matrix: RatingMatrix) -> tuple[float, DataFrame]:
+    """The workspace's threshold for a relevant rating, and the held-out pairs that reach it."""
+    min_stars = Settings.of(matrix.workspace).relevant_stars
+    return min_stars, relevant_ratings(matrix.held_out_ratings(), min_stars)
+
+
 def _tested_users(matrix: RatingMatrix, min_stars: float) -> DataFrame:
     users = matrix.users.where(F.array_max("held_out.rating") >= min_stars)
     return users.withColumn("seen_ids", F.col("movie_ids"))
@@ -77,10 +83,14 @@ def _timed_errors(label: str, predict: Callable[[], DataFrame]) -> tuple:
     return label, *errors, time.perf_counter() - started
 
 
-def held_out_errors(models: ModelSet, alpha: float = ALPHA) -> DataFrame:
-    """One row per model: its errors over all held-out ratings, and the seconds it took to predict them."""
+def held_out_errors(models: ModelSet) -> DataFrame:
+    """One row per model: its errors over all held-out ratings, and the seconds it took to predict them.
+
+    The similarities that two of the models share are loaded before either is timed.
+    """
     matrix = models.matrix
-    blended = alpha * F.col("factor_score") + (1 - alpha) * F.col("item_score")
+    blended = models.alpha * F.col("factor_score") + (1 - models.alpha) * F.col("item_score")
+    models.item_cf.preload()
     timed = [
         _timed_errors(SVD_LABEL, lambda: models.factors.predict(matrix.held_out_ratings())),
         _timed_errors(USER_CF_LABEL, models.user_cf.predict_held_out),
@@ -91,13 +101,13 @@ def held_out_errors(models: ModelSet, alpha: float = ALPHA) -> DataFrame:
     return small_table(matrix.workspace.spark, timed, schema)
 
 
-def compare(models: ModelSet, alpha: float = ALPHA, k: int = LIST_LENGTH) -> DataFrame:
+def compare(models: ModelSet, k: int = LIST_LENGTH) -> DataFrame:
     """``held_out_errors`` together with each model's ranking quality at ``k``."""
-    lists = holdout_lists(models, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend(alpha=alpha)], RELEVANT_STARS, k)
-    by_users = user_model_holdout_lists(models.user_cf, RELEVANT_STARS, k)
+    min_stars, relevant = relevance(models.matrix)
+    lists = holdout_lists(models, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend(alpha=models.alpha)], min_stars, k)
+    by_users = user_model_holdout_lists(models.user_cf, min_stars, k)
     lists = lists.unionByName(by_users.withColumn("model", F.lit(USER_CF_LABEL)), allowMissingColumns=True)
-    quality = mean_ranking_quality(lists, relevant_ratings(models.matrix.held_out_ratings()), MODEL_LABELS, k)
-    return held_out_errors(models, alpha).join(quality, "model")
+    return held_out_errors(models).join(mean_ranking_quality(lists, relevant, MODEL_LABELS, k), "model")
 
 
 def sweep_blend_weights(
@@ -106,8 +116,8 @@ def sweep_blend_weights(
     """The hybrid's error and ranking quality for each share of the factor model. Both models score only once."""
     blends = [hybrid_blend(str(percentage), percentage / 100) for percentage in percentages]
     names = [blend.name for blend in blends]
-    relevant = relevant_ratings(models.matrix.held_out_ratings())
-    quality = mean_ranking_quality(holdout_lists(models, blends, RELEVANT_STARS, k), relevant, names, k)
+    min_stars, relevant = relevance(models.matrix)
+    quality = mean_ranking_quality(holdout_lists(models, blends, min_stars, k), relevant, names, k)
     errors = (
         _both_predictions(models)
         .withColumn("model", F.explode(F.lit(names)))
@@ -147,11 +157,12 @@ def errors_by_band(model: NeighbourhoodModel) -> DataFrame:
 
 def ranking_quality_by_band(models: ModelSet, k: int = LIST_LENGTH) -> DataFrame:
     """The ranking quality of the hybrid, its two parts and the most-rated baseline, by the user's train ratings."""
-    matrix, blends = models.matrix, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend()]
+    matrix, blends = models.matrix, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend(alpha=models.alpha)]
+    min_stars, relevant = relevance(matrix)
     baseline = most_rated_unseen(matrix.users, matrix.movies, k).withColumn("model", F.lit(BASELINE_LABEL))
-    lists = holdout_lists(models, blends, RELEVANT_STARS, k).unionByName(baseline, allowMissingColumns=True)
+    lists = holdout_lists(models, blends, min_stars, k).unionByName(baseline, allowMissingColumns=True)
     names = [BASELINE_LABEL, *(blend.name for blend in blends)]
-    quality = quality_of_each_list(lists, relevant_ratings(matrix.held_out_ratings()), names, k)
+    quality = quality_of_each_list(lists, relevant, names, k)
     return quality.join(_user_bands(matrix), "user_id", "left").groupBy("model", "user_band").agg(*quality_means(k))
 
 

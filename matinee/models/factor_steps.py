@@ -62,10 +62,12 @@ class Ratings:
         return [(movies, order[members]) for movies, members in _equal_sized(sizes)]
 
 
-def starting_movies(n_movies: int, setting: FactorSetting) -> np.ndarray:
-    movies = np.random.default_rng(setting.seed).normal(0, START_SPREAD, (n_movies, setting.n_factors + 1))
-    movies[:, -1] = 0
-    return movies.astype(np.float32)
+def starting_movies(movie_ids: np.ndarray, n_factors: int, seed: int) -> np.ndarray:
+    """Small random factors and no bias. A movie's start depends on its id alone, not on where it is drawn."""
+    movies = np.zeros((len(movie_ids), n_factors + 1), np.float32)
+    for movie, movie_id in zip(movies, movie_ids.astype(np.uint64).tolist()):
+        movie[:-1] = np.random.default_rng([seed, movie_id]).normal(0, START_SPREAD, n_factors)
+    return movies
 
 
 def _ridge_solve(grams: np.ndarray, penalty: float, targets: np.ndarray) -> np.ndarray:
@@ -127,7 +129,7 @@ def step_movies(movies: np.ndarray, sums: np.ndarray, moments: np.ndarray, setti
     movie line up with it far more, so the exact curvature along the movie's own factors is taken where it is larger.
     """
     pull, residuals, squared_lengths, squared_products, n_raters = np.hsplit(sums, range(-N_SCALAR_SUMS, 0))
-    expected = squared_lengths * np.sqrt(np.square(moments / (squared_lengths.sum() or 1)).sum())
+    expected = squared_lengths * np.sqrt(np.square(moments / (moments.trace() or 1)).sum())
     factors, biases = np.hsplit(movies, [-1])
     penalty = setting.penalty(np.maximum(n_raters, 1))
     along_itself = squared_products / np.maximum(np.square(factors).sum(axis=1, keepdims=True), 1e-6)
@@ -148,14 +150,27 @@ def error_sums(ratings: Ratings, users: np.ndarray, movies: np.ndarray, global_m
     return sums
 
 
-def on_principal_axes(movies: np.ndarray) -> np.ndarray:
-    """Rotate the factors so that the strongest come first. Predictions do not depend on the rotation."""
+def factor_moments(movies: np.ndarray) -> np.ndarray:
     factors = movies[:, :-1].astype(np.float64)
-    rotated = factors @ np.linalg.eigh(factors.T @ factors).eigenvectors[:, ::-1]
-    rotated *= np.where((rotated**3).sum(axis=0) < 0, -1, 1)
+    return factors.T @ factors
+
+
+def on_principal_axes(movies: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Rotate the factors so that the strongest of the catalogue's ``factor_moments`` come first.
+
+    Predictions do not depend on the rotation.
+    """
+    axes = np.linalg.eigh(moments).eigenvectors[:, ::-1]
+    rotated = movies[:, :-1] @ (axes * np.where(axes.sum(axis=0) < 0, -1, 1))
     return np.column_stack([rotated, movies[:, -1]]).astype(np.float32)
 
 
+def parameter_matrix(rows: pa.Table | pa.RecordBatch, n_factors: int) -> np.ndarray:
+    """The reverse of ``parameter_rows``."""
+    factors = list_values(rows["factors"]).reshape(-1, n_factors)
+    return np.column_stack([factors, np.asarray(rows["bias"], np.float32)])
+
+
 def parameter_rows(key: str, ids: np.ndarray, n_train: np.ndarray, parameters: np.ndarray) -> pa.RecordBatch:
     """The stored form of the parameters of all ids that have a rating."""
     terms = {"bias": parameters[:, -1].astype(np.float64), "factors": to_list_column(parameters[:, :-1])}

@@ -1,38 +1,33 @@
 """Training of the factor model.
 
 Users outnumber movies by orders of magnitude, so their parameters are never shuffled or stored between passes. A pass
-broadcasts the movie parameters, solves every user where their profile lies, and sums what the movies need in a tree.
-There is no lineage to grow, and a lost executor costs only its share of one pass. Several settings and folds share
-each pass over the data. A catalogue too large to broadcast is trained with MLlib's ALS instead.
+brings the movie parameters to the profiles, solves every user there, and sums what the movies need for their step.
+There is no lineage to grow, and a lost executor costs only its share of one pass.
+
+The start and the arithmetic are the same at every size. Only the transport differs: parameters that fit a task are
+broadcast, with several settings and folds sharing each pass, and larger ones are joined to shards of users.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_values
 from matinee.functions.stars import DEFAULT_MEAN
 from matinee.limits import BLOCK_BYTES
-from matinee.models import factor_steps as steps
-from matinee.models.factor_als import fit_with_als
-from matinee.models.factors import PARAMETERS, FactorModel, FactorSetting
+from matinee.models.factor_passes import BroadcastPasses, JoinedPasses, Run
+from matinee.models.factor_steps import N_SCALAR_SUMS
+from matinee.models.factors import FactorModel, FactorSetting
 from matinee.models.matrix import RatingMatrix
-from matinee.operators.metrics import rating_errors
-from matinee.operators.partitioning import merge_shards, spread
+from matinee.operators.partitioning import bucket, spread
 from matinee.sources.scratch import cached
 
 # The tree of partial sums ends when this few are left, and these are collected.
 COLLECTED_SHARDS = 8
-PASS_SUMS = "shard int, run int, movies binary, moments binary, errors binary"
 
 
 @dataclass(frozen=True)
@@ -46,175 +41,70 @@ class Fit:
     model: Callable[[], FactorModel]
 
 
-@dataclass(frozen=True)
-class _Run:
-    """One sequence of passes, which serves all settings that differ only in their number of passes."""
-
-    setting: FactorSetting
-    left_out: int
-    global_mean: float
-
-
-class _PassSums(NamedTuple):
-    """What a pass adds up over users: the input of the next step, and the errors on the kept and the left-out folds."""
-
-    movies: np.ndarray
-    moments: np.ndarray
-    errors: np.ndarray
-
-    def plus(self, other: "_PassSums") -> "_PassSums":
-        return _PassSums(*map(np.add, self, other))
-
-    def as_row(self, shard: int, run: int) -> pa.RecordBatch:
-        keys = {"shard": np.array([shard], np.int32), "run": np.array([run], np.int32)}
-        return pa.record_batch({**keys, **{name: [sums.tobytes()] for name, sums in self._asdict().items()}})
-
-    @classmethod
-    def of_rows(cls, rows: pa.Table) -> "_PassSums":
-        """The total of some rows, as flat arrays."""
-        kinds = zip(cls._fields, (np.float32, np.float32, np.float64))
-        return cls(*(sum(np.frombuffer(cell.as_buffer(), kind) for cell in rows[name]) for name, kind in kinds))
-
-
-def _add_shards(rows: pa.Table) -> pa.Table:
-    return pa.table(_PassSums.of_rows(rows).as_row(rows["shard"][0].as_py(), rows["run"][0].as_py()))
-
-
-def _sum_batch(run: _Run, movies: np.ndarray, train: steps.Ratings, test: steps.Ratings, measure: bool) -> _PassSums:
-    users, residuals = steps.solve_users(train, movies, run.global_mean, run.setting)
-    errors = np.zeros((2, 3))
-    if measure:
-        errors += [steps.error_sums(part, users, movies, run.global_mean) for part in (train, test)]
-    movie_sums = steps.movie_sums(train, users, movies, residuals, run.global_mean)
-    return _PassSums(movie_sums, steps.rater_moments(train, users), errors)
-
-
-class _Trainer:
-    """Runs passes over ``profiles`` of ``movie_ids``, ``stars`` and the ``folds`` that these ratings belong to."""
-
-    def __init__(self, profiles: DataFrame, movie_ids: np.ndarray):
-        self.profiles = profiles
-        self.movie_ids = movie_ids
-        self.context = profiles.sparkSession.sparkContext
-        self.n_shards = profiles.rdd.getNumPartitions()
-
-    def run_pass(self, movies: dict[_Run, np.ndarray], measure: bool) -> dict[_Run, _PassSums]:
-        runs = list(movies)
-        shared = self.context.broadcast((self.movie_ids, list(movies.values())))
-
-        def sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            movie_ids, parameters = shared.value
-            totals = {}
-            for batch in batches:
-                ratings, folds = steps.Ratings.of(batch, movie_ids), list_values(batch["folds"])
-                halves = {
-                    fold: (ratings.where(folds != fold), ratings.where(folds == fold))
-                    for fold in {run.left_out for run in runs}
-                }
-                for number, run in enumerate(runs):
-                    sums = _sum_batch(run, parameters[number], *halves[run.left_out], measure)
-                    totals[number] = totals[number].plus(sums) if number in totals else sums
-            for number, total in totals.items():
-                yield total.as_row(TaskContext.get().partitionId(), number)
-
-        partials = self.profiles.mapInArrow(sum_shard, PASS_SUMS)
-        rows = merge_shards(partials, "run", self.n_shards, _add_shards, down_to=COLLECTED_SHARDS).toArrow()
-        shared.destroy()
-        numbers = np.asarray(rows["run"])
-        return {run: _PassSums.of_rows(rows.filter(numbers == number)) for number, run in enumerate(runs)}
-
-    def model(self, run: _Run, setting: FactorSetting, movies: np.ndarray, n_raters: np.ndarray) -> FactorModel:
-        movies = steps.on_principal_axes(movies)
-        shared = self.context.broadcast((self.movie_ids, movies))
-
-        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            movie_ids, parameters = shared.value
-            for batch in batches:
-                train = steps.Ratings.of(batch, movie_ids).where(list_values(batch["folds"]) != run.left_out)
-                users, _ = steps.solve_users(train, parameters, run.global_mean, setting)
-                n_train = np.bincount(train.users, minlength=len(users))
-                yield steps.parameter_rows("user_id", np.asarray(batch["user_id"]), n_train, users)
-
-        users = self.profiles.mapInArrow(solve, f"user_id bigint, {PARAMETERS}")
-        movie_rows = pa.table(steps.parameter_rows("movie_id", self.movie_ids, n_raters, movies))
-        movie_table = self.profiles.sparkSession.createDataFrame(movie_rows).coalesce(1)
-        return FactorModel(users, movie_table, run.global_mean, setting)
-
-
-def _folded_ratings(profiles: DataFrame) -> DataFrame:
-    return profiles.selectExpr("user_id", "inline(arrays_zip(movie_ids, stars, folds)) AS (movie_id, rating, fold)")
-
-
 def _mean_errors(n: float, squared: float, absolute: float) -> tuple[float | None, float | None]:
     return ((squared / n) ** 0.5, absolute / n) if n else (None, None)
 
 
-def _fit_by_broadcast(
-    profiles: DataFrame, settings: Sequence[FactorSetting], left_out: Sequence[int], measure: bool
+def _runs(profiles: DataFrame, settings: Sequence[FactorSetting], left_out: Sequence[int]) -> dict[Run, list[int]]:
+    """The runs that the settings and folds call for, each with the numbers of passes after which it is looked at."""
+    ratings = profiles.selectExpr("inline(arrays_zip(stars, folds)) AS (rating, fold)")
+    means = ratings.agg(*(F.avg(F.when(F.col("fold") != fold, F.col("rating"))) for fold in left_out)).first()
+    runs: dict[Run, list[int]] = {}
+    for setting in settings:
+        for fold, mean in zip(left_out, means):
+            runs.setdefault(Run(replace(setting, n_passes=0), fold, mean or DEFAULT_MEAN), []).append(setting.n_passes)
+    return runs
+
+
+def _train(
+    matrix: RatingMatrix, passes: BroadcastPasses | JoinedPasses, runs: dict[Run, list[int]], measure: bool
 ) -> Iterator[Fit]:
-    totals = _folded_ratings(profiles).groupBy("movie_id", "fold").agg(F.count("*"), F.sum("rating")).toArrow()
-    ids, folds, counts, star_sums = map(np.asarray, totals.columns)
-    movie_ids, positions = np.unique(ids, return_inverse=True)
-    n_raters = {fold: np.bincount(positions, counts * (folds != fold)).astype(np.int64) for fold in left_out}
-
-    def run_of(setting: FactorSetting, fold: int) -> _Run:
-        n_train = n_raters[fold].sum()
-        mean = float(star_sums[folds != fold].sum() / n_train) if n_train else DEFAULT_MEAN
-        return _Run(replace(setting, n_passes=0), fold, mean)
-
-    pending = [(setting, run_of(setting, fold)) for setting in settings for fold in left_out]
-    movies = {run: steps.starting_movies(len(movie_ids), run.setting) for _, run in pending}
-    with cached(spread(profiles)) as shards:
-        trainer = _Trainer(shards, movie_ids)
-        last_pass = max(setting.n_passes for setting in settings)
-        for n_done in range(last_pass + 1):
-            # Users are solved anew in every pass, so the errors after n passes fall out of pass n + 1.
-            due = [(setting, run) for setting, run in pending if setting.n_passes == n_done]
-            results = trainer.run_pass(movies, measure and bool(due)) if measure or n_done < last_pass else {}
-            for setting, run in due:
-                on_train, on_test = (results[run].errors if measure else np.zeros(6)).reshape(2, 3).tolist()
-                model = partial(trainer.model, run, setting, movies[run], n_raters[run.left_out])
-                yield Fit(setting, _mean_errors(*on_train)[0], *_mean_errors(*on_test), model)
-            for run, sums in results.items():
-                movie_sums = sums.movies.reshape(len(movie_ids), -1)
-                movies[run] = steps.step_movies(movies[run], movie_sums, sums.moments, run.setting)
-
-
-def _fit_by_als(profiles: DataFrame, setting: FactorSetting, left_out: int, measure: bool) -> Fit:
-    ratings = _folded_ratings(profiles)
-    train, test = ratings.where(F.col("fold") != left_out), ratings.where(F.col("fold") == left_out)
-    model = fit_with_als(train, setting)
-    if not measure:
-        return Fit(setting, None, None, None, lambda: model)
-    on_train, on_test = (model.predict(part).agg(*rating_errors()).first() for part in (train, test))
-    return Fit(setting, on_train.rmse, on_test.rmse, on_test.mae, lambda: model)
+    def model(run: Run, setting: FactorSetting, parameters: np.ndarray | DataFrame) -> FactorModel:
+        return FactorModel(matrix, *passes.finish(run, parameters), run.global_mean, setting)
+
+    movies, last_pass = {run: passes.start(run) for run in runs}, max(map(max, runs.values()))
+    for n_done in range(last_pass + 1):
+        # Users are solved anew in every pass, so the errors after n passes fall out of pass n + 1.
+        due = [run for run, wanted in runs.items() if n_done in wanted]
+        stepped, errors = passes.advance(movies, measure and bool(due)) if measure or n_done < last_pass else ({}, {})
+        for run in due:
+            setting = replace(run.setting, n_passes=n_done)
+            on_train, on_test = (_mean_errors(*sums) for sums in errors.get(run, np.zeros((2, 3))).tolist())
+            yield Fit(setting, on_train[0], *on_test, partial(model, run, setting, movies[run]))
+        movies = stepped
 
 
 def fit_folds(
-    profiles: DataFrame, n_movies: int, settings: Sequence[FactorSetting], left_out: Sequence[int], measure: bool = True
+    matrix: RatingMatrix,
+    profiles: DataFrame,
+    settings: Sequence[FactorSetting],
+    left_out: Sequence[int],
+    measure: bool = True,
 ) -> list[Fit]:
     """Train every setting once for each of the folds to be ``left_out``.
 
-    ``profiles`` has per ``user_id`` the arrays ``movie_ids``, ``stars`` and ``folds``, over at most ``n_movies``.
+    ``profiles`` has the matrix's ratings as arrays ``movie_ids``, ``stars`` and ``folds`` per ``user_id``.
     """
-    if not n_movies:
-        untrained = partial(FactorModel.untrained, profiles.sparkSession)
+    if not matrix.n_movies:
+        untrained = partial(FactorModel.untrained, matrix)
         return [Fit(setting, None, None, None, partial(untrained, setting)) for setting in settings for _ in left_out]
-    families = defaultdict(list)
-    for setting in settings:
-        families[replace(setting, n_passes=0)].append(setting)
-    bytes_per_movie = 4 * len(left_out) * sum(family.n_factors + steps.N_SCALAR_SUMS for family in families)
-    if BLOCK_BYTES.allows(profiles.sparkSession, COLLECTED_SHARDS * n_movies * bytes_per_movie):
-        return list(_fit_by_broadcast(profiles, settings, left_out, measure))
-    if len(families) * len(left_out) == 1:
-        return [_fit_by_als(profiles, setting, left_out[0], measure) for setting in settings]
-    # The runs do not fit a task together, but each may fit alone.
-    alone = product(families.values(), left_out)
-    return [fit for family, fold in alone for fit in fit_folds(profiles, n_movies, family, [fold], measure)]
+    spark, runs = profiles.sparkSession, _runs(profiles, settings, left_out)
+    bytes_per_movie = 4 * (max(setting.n_factors for setting in settings) + N_SCALAR_SUMS)
+    runs_per_broadcast = BLOCK_BYTES.value(spark) // (COLLECTED_SHARDS * matrix.n_movies * bytes_per_movie)
+    if runs_per_broadcast:
+        shards, transport = spread(profiles), partial(BroadcastPasses, collected_shards=COLLECTED_SHARDS)
+    else:
+        # A shard needs at most one movie per rating.
+        n_shards = BLOCK_BYTES.pieces(spark, (matrix.n_ratings + matrix.n_held_out) * bytes_per_movie)
+        shard = bucket(max(n_shards, spark.sparkContext.defaultParallelism), "user_id")
+        shards, transport = profiles.withColumn("shard", shard).repartition("shard"), JoinedPasses
+    with cached(shards):
+        passes, groups = transport(shards), batched(runs.items(), max(runs_per_broadcast, 1))
+        return [fit for group in groups for fit in _train(matrix, passes, dict(group), measure)]
 
 
 def train_factors(matrix: RatingMatrix, setting: FactorSetting = FactorSetting()) -> FactorModel:
     """Fit the factor model on the matrix's train ratings."""
     profiles = matrix.users.selectExpr("user_id", "movie_ids", "stars", "array_repeat(0Y, size(stars)) AS folds")
-    (fit,) = fit_folds(profiles, matrix.n_movies, [setting], left_out=[1], measure=False)
+    (fit,) = fit_folds(matrix, profiles, [setting], left_out=[1], measure=False)
     return fit.model()

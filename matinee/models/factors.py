@@ -1,38 +1,41 @@
 """The latent-factor model: rating = global mean + user bias + movie bias + dot product of their factors."""
 
-from dataclasses import asdict, dataclass, replace
+import uuid
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import align, list_lengths, list_values
 from matinee.functions.ordering import LIST_LENGTH, top_per_group
 from matinee.functions.stars import DEFAULT_MEAN, clip_to_scale
+from matinee.models.matrix import RatingMatrix
 from matinee.operators.ranker import Ranker, Scorer
 from matinee.operators.ratings import stack_kinds
 from matinee.operators.split import SEED
+from matinee.sources.layers import LayeredTable
 from matinee.sources.outputs import Workspace
 from matinee.sources.tables import small_table
 
 PARAMETERS = "n_train bigint, bias double, factors array<float>"
+USERS, MOVIES = (f"{kind}_id bigint, {PARAMETERS}" for kind in ("user", "movie"))
 
 
 @dataclass(frozen=True)
 class FactorSetting:
     """The squared parameters of a user or movie with n ratings are penalised by ``regularisation * n + damping``.
 
-    Damping keeps the parameters of those with few ratings near zero. Gradient descent gets that effect from a small
-    learning rate and stopping early; a least-squares solver has to state it.
+    Damping is optional. It keeps the parameters of those with very few ratings nearer to zero.
     """
 
     n_factors: int = 100
     n_passes: int = 20
     regularisation: float = 0.02
-    damping: float = 5.0
+    damping: float = 0.0
     seed: int = SEED
 
     def penalty(self, n_ratings: int | np.ndarray) -> float | np.ndarray:
@@ -55,31 +58,54 @@ def user_vectors(users: pa.RecordBatch, n_factors: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``movies`` hold the ``PARAMETERS`` of every id with a train rating."""
+    """``users`` and ``movies`` hold the ``PARAMETERS`` of the trained ids, and ``matrix`` the users' profiles.
+
+    ``origin`` names the training run, and stays the same when users are refreshed later.
+    """
 
     OUTPUT: ClassVar[str] = "models/factors"
 
+    matrix: RatingMatrix
     users: DataFrame
     movies: DataFrame
     global_mean: float
     setting: FactorSetting
+    origin: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
-    def untrained(cls, spark: SparkSession, setting: FactorSetting) -> Self:
-        users, movies = (small_table(spark, [], f"{kind}_id bigint, {PARAMETERS}") for kind in ("user", "movie"))
-        return cls(users, movies, DEFAULT_MEAN, setting)
-
-    def save(self, workspace: Workspace) -> Self:
-        """Publish the model with its setting and return the stored copy."""
-        output = workspace.output(self.OUTPUT)
-        with output.publish(global_mean=self.global_mean, setting=asdict(self.setting)) as version:
+    def untrained(cls, matrix: RatingMatrix, setting: FactorSetting) -> Self:
+        users, movies = (small_table(matrix.workspace.spark, [], schema) for schema in (USERS, MOVIES))
+        return cls(matrix, users, movies, DEFAULT_MEAN, setting)
+
+    def _facts(self) -> dict[str, Any]:
+        facts = {"matrix": self.matrix.version, "origin": self.origin}
+        return {**facts, "global_mean": self.global_mean, "setting": asdict(self.setting)}
+
+    @classmethod
+    def _user_layers(cls, workspace: Workspace) -> LayeredTable:
+        return LayeredTable(workspace.output(cls.OUTPUT), USERS, ["user_id"], "users")
+
+    def save(self) -> Self:
+        """Publish the model with its setting in its matrix's workspace and return the stored copy."""
+        with self.matrix.workspace.output(self.OUTPUT).publish(**self._facts()) as version:
             return replace(self, **version.write_all({"users": self.users, "movies": self.movies}))
 
+    def save_with_users(self, users: DataFrame, matrix: RatingMatrix) -> Self:
+        """Publish the model for a newer matrix with some users' parameters replaced, as a layer on its saved copy."""
+        moved, layers = replace(self, matrix=matrix), self._user_layers(matrix.workspace)
+        if (saved := layers.output.latest()) is None or saved.facts["origin"] != self.origin:
+            return replace(moved, users=self.users.join(users, "user_id", "left_anti").unionByName(users)).save()
+        with layers.output.publish(**moved._facts()) as version:
+            layers.write(version, users, onto=saved)
+            version.write(self.movies, "movies")
+        return self.load(matrix.workspace)
+
     @classmethod
     def load(cls, workspace: Workspace) -> Self:
         version = workspace.output(cls.OUTPUT).current()
-        users, movies = (version.read(f"{kind}_id bigint, {PARAMETERS}", f"{kind}s") for kind in ("user", "movie"))
-        return cls(users, movies, version.facts["global_mean"], FactorSetting(**version.facts["setting"]))
+        facts, tables = version.facts, (cls._user_layers(workspace).read(version), version.read(MOVIES, "movies"))
+        matrix = RatingMatrix.load(workspace, facts["matrix"])
+        return cls(matrix, *tables, facts["global_mean"], FactorSetting(**facts["setting"]), facts["origin"])
 
     def parameters(self) -> DataFrame:
         both = stack_kinds(self.users, self.movies)

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import list_rows, locate, row_spans
 from matinee.functions.ordering import LIST_LENGTH, best_first, exceeds, top_per_group
 from matinee.models import item_scores
-from matinee.models.matrix import RatingMatrix, all_rated_ids, user_profiles
-from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
+from matinee.models.matrix import RatingMatrix, all_rated_ids
+from matinee.models.neighbourhood import NeighbourhoodModel
 from matinee.operators.blocks import Blocks
 from matinee.operators.item_similarity import NEIGHBOURS, co_rating_products, cosine_neighbours, revise_products
 from matinee.operators.joins import lookup
 from matinee.operators.partitioning import spread
 from matinee.operators.ranker import Ranker, Scorer, candidate_blocks
 from matinee.schemas import extended
-from matinee.sources.scratch import materialize
+from matinee.sources.rating_store import RatingStore
 
 # Joining a compressed rating to its links makes it about this many times larger.
 LINK_GROWTH = 160
@@ -57,29 +57,25 @@ class ItemModel(NeighbourhoodModel):
     OUTPUT = "models/item_cf"
     SCHEMA = NEIGHBOURS
 
-    @classmethod
-    def fit(cls, matrix: RatingMatrix, n_neighbours: int = N_NEIGHBOURS) -> Self:
-        products = co_rating_products(matrix.users, matrix.n_ratings)
-        return cls(matrix, cosine_neighbours(products, matrix.movies, matrix.n_movies), n_neighbours)
+    @staticmethod
+    def _fitted_table(matrix: RatingMatrix, n_neighbours: int) -> DataFrame:
+        return cosine_neighbours(co_rating_products(matrix.users, matrix.n_ratings), matrix.movies, matrix.n_movies)
 
-    def refresh(self, ratings: DataFrame) -> Self:
-        """The model after replacing some users' profiles by all their current ``ratings``.
+    def catch_up(self, store: RatingStore) -> Self:
+        """Save and return the model after all changes that the store has had since its matrix last caught up.
 
-        Only the profiles that really differ are multiplied out: their old products are subtracted and their new ones
-        added. The result equals a fresh fit, and repeating a refresh changes nothing.
+        Only the changed profiles are multiplied out: their old products are subtracted and their new ones added. The
+        result equals a fresh fit.
         """
-        users = self.matrix.users
-        offered = materialize(user_profiles(ratings))
-        arriving = materialize(offered.join(users.join(offered, "user_id", "left_semi"), users.columns, "left_anti"))
-        leaving = materialize(users.join(arriving, "user_id", "left_semi"))
-        n_arriving, n_leaving = (rows.agg(F.sum(F.size("movie_ids"))).first()[0] or 0 for rows in (arriving, leaving))
-        if not n_arriving:
+        if (update := self.matrix.catch_up(store)) is None:
             return self
-        profiles = users.join(arriving, "user_id", "left_anti").unionByName(arriving)
-        matrix = RatingMatrix.from_profiles(profiles, self.matrix.workspace)
-        added, removed = co_rating_products(arriving, n_arriving), co_rating_products(leaving, n_leaving)
+        added, removed = (
+            co_rating_products(profiles, profiles.agg(F.sum(F.size("movie_ids"))).first()[0] or 0)
+            for profiles in (update.arriving, update.leaving)
+        )
+        matrix = update.matrix
         table = cosine_neighbours(revise_products(self.table, added, removed), matrix.movies, matrix.n_movies)
-        return type(self)(matrix, table, self.n_neighbours)
+        return type(self)(matrix, table, self.n_neighbours).save()
 
     def links(self, per_movie: int | None = None) -> DataFrame:
         """``movie_id``, ``rank``, ``neighbour_id``, ``similarity`` and ``support`` of all or the best neighbours."""
@@ -141,6 +137,10 @@ class ItemModel(NeighbourhoodModel):
         scorers = {"item_score": self.scorer(nearest_only=True)}
         return candidate_blocks(self.matrix.movies.select("movie_id"), self.matrix.n_movies, scorers)
 
+    def preload(self) -> None:
+        """Send the similarities to the executors now instead of with the first prediction."""
+        self._blocks.preload()
+
     def _estimate(self, users: DataFrame, k: int) -> DataFrame:
         queries = users.select("user_id", "movie_ids", "stars", "mean_rating", "targets")
         keys = queries.select("user_id", F.explode("targets").alias("target"))

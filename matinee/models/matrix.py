@@ -1,7 +1,7 @@
 """The user-movie matrix that every model is fitted on, stored as one row per user and one row per movie."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from matinee.functions.stars import DEFAULT_MEAN, NEUTRAL_STARS
 from matinee.operators.partitioning import spread
 from matinee.operators.ratings import stack_kinds
 from matinee.operators.split import is_test
-from matinee.sources.outputs import Workspace
+from matinee.sources.layers import BELOW, LayeredTable
+from matinee.sources.outputs import Version, Workspace
+from matinee.sources.rating_store import HISTORY_VERSION, RatingStore
+from matinee.sources.scratch import materialize
 
 OUTPUT = "models/matrix"
 USERS = (
@@ -19,8 +22,9 @@ USERS = (
 )
 MOVIES = (
     "movie_id bigint, n_ratings bigint, rating_sum bigint, mean_rating double, norm double,"
-    " n_held_out bigint, held_out_sum bigint"
+    " n_held_out bigint, held_out_sum bigint, square_sum bigint, checksum bigint"
 )
+MOVIE_SUMS = ["n_ratings", "rating_sum", "n_held_out", "held_out_sum", "square_sum"]
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
@@ -55,24 +59,50 @@ def _train_entries() -> Column:
     return F.arrays_zip("movie_ids", "stars").cast("array<struct<movie_id: bigint, rating: int>>")
 
 
-def _movie_statistics(users: DataFrame) -> DataFrame:
-    entries = users.select(F.size("movie_ids").alias("n_train"), F.posexplode(F.concat(_train_entries(), "held_out")))
-    stars = entries.selectExpr(
-        "col.movie_id", "if(pos < n_train, col.rating, NULL) AS train", "if(pos < n_train, NULL, col.rating) AS test"
-    )
-    return stars.groupBy("movie_id").agg(
-        F.count("train").alias("n_ratings"),
-        F.zeroifnull(F.sum("train")).alias("rating_sum"),
-        F.coalesce(F.avg("train"), F.lit(NEUTRAL_STARS)).alias("mean_rating"),
-        F.sqrt(F.zeroifnull(F.expr("sum(train * train)"))).alias("norm"),
-        F.count("test").alias("n_held_out"),
-        F.zeroifnull(F.sum("test")).alias("held_out_sum"),
-    )
+def _terms(users: DataFrame, sign: int = 1) -> DataFrame:
+    """What each rating adds to the ``MOVIE_SUMS`` of its movie, or takes from them, and to its checksum."""
+    entries = F.posexplode(F.concat(_train_entries(), "held_out"))
+    ratings = users.select("user_id", F.size("movie_ids").alias("n_train"), entries)
+    ratings = ratings.selectExpr("user_id", "col.*", "pos < n_train AS is_train")
+    train, test, stars = sign * F.col("is_train").cast("int"), sign * (~F.col("is_train")).cast("int"), F.col("rating")
+    terms = train, train * stars, test, test * stars, train * stars * stars
+    return ratings.select("movie_id", *terms, F.xxhash64(*ratings.columns)).toDF("movie_id", *MOVIE_SUMS, "checksum")
+
+
+def _movie_statistics(terms: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in MOVIE_SUMS)
+    movies = terms.groupBy("movie_id").agg(*sums, F.bit_xor("checksum").alias("checksum"))
+    movies = movies.where("n_ratings + n_held_out > 0")
+    mean_rating = F.coalesce(F.try_divide("rating_sum", "n_ratings"), F.lit(NEUTRAL_STARS))
+    return movies.withColumns({"mean_rating": mean_rating, "norm": F.sqrt("square_sum")})
+
+
+def _totals(movies: DataFrame) -> dict[str, Any]:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_ratings", "rating_sum", "n_held_out")]
+    checksum = F.zeroifnull(F.bit_xor("checksum")).alias("checksum")
+    return movies.agg(F.count("*").alias("n_movies"), *sums, checksum).first().asDict()
+
+
+def _user_layers(workspace: Workspace) -> LayeredTable:
+    return LayeredTable(workspace.output(OUTPUT), USERS, ["user_id"], "users")
+
+
+@dataclass(frozen=True)
+class ProfileUpdate:
+    """A matrix after some of its profiles, the ``leaving`` ones, gave way to the ``arriving`` ones."""
+
+    matrix: "RatingMatrix"
+    arriving: DataFrame
+    leaving: DataFrame
 
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Counts, means and norms cover the train ratings only, but a held-out rating also makes a movie known."""
+    """Counts, means and norms cover the train ratings only, but a held-out rating also makes a movie known.
+
+    Two matrices with the same ``checksum`` hold the same ratings, split in the same way. ``merged`` is the version of
+    the workspace's current ratings that the matrix has caught up with.
+    """
 
     workspace: Workspace
     version: str
@@ -82,27 +112,44 @@ class RatingMatrix:
     n_ratings: int
     rating_sum: int
     n_held_out: int
+    checksum: int
+    test_share: float | None
+    merged: int = HISTORY_VERSION
 
     @classmethod
-    def build(cls, ratings: DataFrame, workspace: Workspace | None = None) -> Self:
-        """Arrange and store current ratings, with or without a ``split`` column."""
-        return cls.from_profiles(user_profiles(ratings), workspace or Workspace(ratings.sparkSession))
-
-    @classmethod
-    def from_profiles(cls, profiles: DataFrame, workspace: Workspace) -> Self:
-        with workspace.output(OUTPUT).publish() as version:
-            users = version.write(profiles, "users")
-            movies = version.write(_movie_statistics(users), "movies")
-            sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_ratings", "rating_sum", "n_held_out")]
-            version.facts.update(movies.agg(F.count("*").alias("n_movies"), *sums).first().asDict())
+    def build(cls, ratings: DataFrame, workspace: Workspace | None = None, test_share: float | None = None) -> Self:
+        """Arrange and store current ratings, with or without a ``split`` column; ``test_share`` is only recorded."""
+        workspace = workspace or Workspace(ratings.sparkSession)
+        with workspace.output(OUTPUT).publish(test_share=test_share) as version:
+            users = version.write(user_profiles(ratings), "users")
+            movies = version.write(_movie_statistics(_terms(users)), "movies")
+            version.facts.update(_totals(movies))
         return cls(workspace, version.name, users, movies, **version.facts)
 
     @classmethod
     def load(cls, workspace: Workspace, version_name: str | None = None) -> Self:
         output = workspace.output(OUTPUT)
-        version = output.version(version_name) if version_name else output.current()
-        users, movies = version.read(USERS, "users"), version.read(MOVIES, "movies")
-        return cls(workspace, version.name, users, movies, **version.facts)
+        return cls._open(workspace, output.version(version_name) if version_name else output.current())
+
+    @classmethod
+    def _open(cls, workspace: Workspace, version: Version) -> Self:
+        users, movies = _user_layers(workspace).read(version), version.read(MOVIES, "movies")
+        facts = {name: value for name, value in version.facts.items() if name != BELOW}
+        return cls(workspace, version.name, users, movies, **facts)
+
+    def catch_up(self, store: RatingStore) -> ProfileUpdate | None:
+        """Publish the profiles that have changed in the store since ``merged`` as a layer; None if it has no news."""
+        if store.version.number == self.merged:
+            return None
+        arriving = materialize(user_profiles(store.ratings_of(store.users_changed_since(self.merged))))
+        leaving = materialize(self.users.join(arriving, "user_id", "left_semi"))
+        changes = _terms(arriving).union(_terms(leaving, sign=-1))
+        terms = self.movies.select(changes.columns).union(changes)
+        output = self.workspace.output(OUTPUT)
+        with output.publish(test_share=self.test_share, merged=store.version.number) as version:
+            _user_layers(self.workspace).write(version, arriving, onto=output.version(self.version))
+            version.facts.update(_totals(version.write(_movie_statistics(terms), "movies")))
+        return ProfileUpdate(self._open(self.workspace, version), arriving, leaving)
 
     @property
     def global_mean(self) -> float:

@@ -14,13 +14,13 @@ from matinee.models.item_cf import ItemModel
 from matinee.models.matrix import RatingMatrix
 from matinee.models.user_cf import UserModel
 from matinee.operators.requests import HYBRID, ITEM_CF, SVD, USER_CF
-from matinee.sources.outputs import READ_FAULTS, Workspace
+from matinee.settings import ALPHA, Settings
+from matinee.sources.outputs import READ_FAULTS, MissingOutput, Workspace
 
 logger = logging.getLogger(__name__)
 Model = TypeVar("Model")
 
-# The factor model's share of a hybrid score.
-ALPHA = 0.5
+KINDS = {SVD: FactorModel, ITEM_CF: ItemModel, USER_CF: UserModel}
 
 
 def _load_if_present(load: Callable[[Workspace], Model], workspace: Workspace, name: str) -> Model | None:
@@ -33,39 +33,49 @@ def _load_if_present(load: Callable[[Workspace], Model], workspace: Workspace, n
 
 @dataclass(frozen=True)
 class ModelSet:
+    """``alpha`` is the factor model's share of a hybrid score."""
+
     matrix: RatingMatrix
     factors: FactorModel | None = None
     item_cf: ItemModel | None = None
     user_cf: UserModel | None = None
+    alpha: float = ALPHA
 
     @classmethod
     def load(cls, workspace: Workspace) -> Self:
-        """Load what was saved. A model that is missing or damaged is logged and disables only itself."""
-        item_cf = _load_if_present(ItemModel.load, workspace, ITEM_CF)
-        return cls(
-            item_cf.matrix if item_cf else RatingMatrix.load(workspace),
-            _load_if_present(FactorModel.load, workspace, SVD),
-            item_cf,
-            _load_if_present(UserModel.load, workspace, USER_CF),
-        )
+        """Load what was saved, with the workspace's blend.
+
+        A model that is missing or damaged is logged and disables only itself. So does one that was fitted on other
+        ratings or another split than the newest, since it may have learned today's held-out ratings.
+        """
+        models = {name: _load_if_present(kind.load, workspace, name) for name, kind in KINDS.items()}
+        matrices = [model.matrix for model in models.values() if model] or [RatingMatrix.load(workspace)]
+        newest = max(matrices, key=lambda matrix: matrix.version)
+        for name, model in models.items():
+            if model and model.matrix.checksum != newest.checksum:
+                logger.warning("model %s is unavailable: it was fitted on older ratings or another split", name)
+                models[name] = None
+        return cls(newest, *models.values(), Settings.of(workspace).alpha)
 
     @classmethod
     def load_complete(cls, workspace: Workspace) -> Self:
-        """Load all three models, failing if one is missing."""
-        item_cf = ItemModel.load(workspace)
-        return cls(item_cf.matrix, FactorModel.load(workspace), item_cf, UserModel.load(workspace))
+        """Load all three models, failing if one is unavailable."""
+        models = cls.load(workspace)
+        if absent := [name for name in KINDS if not models.availability()[name]]:
+            raise MissingOutput(f"{workspace.path} has no usable model {', '.join(absent)}")
+        return models
 
     def availability(self) -> dict[str, bool]:
         present = {SVD: self.factors is not None, USER_CF: self.user_cf is not None, ITEM_CF: self.item_cf is not None}
         return {**present, HYBRID: present[SVD] and present[ITEM_CF]}
 
-    def predict_hybrid(self, pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    def predict_hybrid(self, pairs: DataFrame) -> DataFrame:
         """Append ``factor_score``, ``item_score`` and their blend. A missing model's score is null and left out."""
         scored = pairs.withColumns(dict.fromkeys(["factor_score", "item_score"], F.lit(None).cast("double")))
         if self.item_cf:
             scored = self.item_cf.predict(scored).withColumn("item_score", F.col("prediction"))
         if self.factors:
             scored = self.factors.predict(scored.drop("factor_score"), "factor_score")
-        blend = alpha * F.col("factor_score") + (1 - alpha) * F.col("item_score")
+        blend = self.alpha * F.col("factor_score") + (1 - self.alpha) * F.col("item_score")
         prediction = F.coalesce(blend, "factor_score", "item_score", F.lit(DEFAULT_MEAN))
         return scored.select(*pairs.columns, "factor_score", "item_score", prediction.alias("prediction"))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from matinee.models.matrix import RatingMatrix
 from matinee.operators.ratings import PAIR
 from matinee.operators.statistics import corner_cells
+from matinee.settings import N_NEIGHBOURS, Settings
 from matinee.sources.outputs import Workspace
 from matinee.sources.scratch import materialize
 
-N_NEIGHBOURS = 40
-
 
 @dataclass(frozen=True)
 class NeighbourhoodModel(ABC):
@@ -27,6 +26,17 @@ class NeighbourhoodModel(ABC):
     table: DataFrame
     n_neighbours: int = N_NEIGHBOURS
 
+    @classmethod
+    def fit(cls, matrix: RatingMatrix, n_neighbours: int | None = None) -> Self:
+        """Fit the model, by default for the number of neighbours that the matrix's workspace is set to."""
+        n_neighbours = n_neighbours or Settings.of(matrix.workspace).n_neighbours
+        return cls(matrix, cls._fitted_table(matrix, n_neighbours), n_neighbours)
+
+    @staticmethod
+    @abstractmethod
+    def _fitted_table(matrix: RatingMatrix, n_neighbours: int) -> DataFrame:
+        """The model's own table."""
+
     def save(self) -> Self:
         """Publish the model in its matrix's workspace and return the stored copy."""
         output = self.matrix.workspace.output(self.OUTPUT)
@@ -46,7 +56,11 @@ class NeighbourhoodModel(ABC):
     def predict_held_out(self, n_neighbours: int | None = None) -> DataFrame:
         """Every held-out rating with its ``prediction``, by default from the model's own number of neighbours."""
         users = self.matrix.users.withColumnRenamed("held_out", "targets").where(F.size("targets") > 0)
-        estimates = self._estimate(users, n_neighbours or self.n_neighbours)
+        return self.predict_targets(users, n_neighbours)
+
+    def predict_targets(self, profiles: DataFrame, n_neighbours: int | None = None) -> DataFrame:
+        """The same for any profiles with a non-empty array of ``targets``, structs with a known ``movie_id``."""
+        estimates = self._estimate(profiles, n_neighbours or self.n_neighbours)
         return estimates.select("user_id", "target.*", "n_neighbours", "prediction")
 
     def predict(self, pairs: DataFrame) -> DataFrame:

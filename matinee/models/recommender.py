@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ordering import LIST_LENGTH
 from matinee.functions.stars import DEFAULT_MEAN, NEUTRAL_STARS
 from matinee.models.matrix import all_rated_ids
-from matinee.models.model_set import ALPHA, ModelSet
-from matinee.operators.joins import fetch
+from matinee.models.model_set import ModelSet
+from matinee.operators.joins import fetch, of_users
 from matinee.operators.popularity import damped_scores
 from matinee.operators.ranker import Blend, Ranker, fixed_scorer
 from matinee.operators.requests import (
@@ -21,12 +21,23 @@ from matinee.operators.requests import (
     SPARSE_TIER,
     SVD,
     USER_CF,
+    route,
     tier_of,
 )
 from matinee.operators.titles import with_titles
 from matinee.sources.scratch import materialize
 
 WISH = ["user_id", "model", "k"]
+ENTRIES = "array<struct<movie_id: bigint, title: string, year: int, predicted_rating: double>>"
+RESPONSE = (
+    "request_id bigint, status string, message string, user_id bigint, is_known boolean, ratings_count bigint,"
+    f" model_type string, recommendations {ENTRIES}"
+)
+
+
+def _shown(decimals: int) -> Column:
+    """The score as users see it. Going through nine decimals keeps rounding noise from deciding a half."""
+    return F.bround(F.col("score").cast("decimal(18, 9)"), decimals)
 
 
 def _as_subjects(users: DataFrame) -> DataFrame:
@@ -43,10 +54,9 @@ def _as_subjects(users: DataFrame) -> DataFrame:
 class Recommender:
     """Sends its models to the executors once and reuses them for all calls."""
 
-    def __init__(self, models: ModelSet, movies: DataFrame, alpha: float = ALPHA):
+    def __init__(self, models: ModelSet, movies: DataFrame):
         self.models = models
         self.movies = movies
-        self.alpha = alpha
         self._ranker = self._build_ranker()
 
     def _build_ranker(self) -> Ranker:
@@ -64,7 +74,8 @@ class Recommender:
         """Who is scored how. Asking for a missing or unknown model gives all candidates the same score."""
         factor = {"factor_score": 1} if self.models.factors else {}
         item = {"item_score": 1} if self.models.item_cf else {}
-        both = {"factor_score": self.alpha, "item_score": 1 - self.alpha} if factor and item else factor or item
+        alpha = self.models.alpha
+        both = {"factor_score": alpha, "item_score": 1 - alpha} if factor and item else factor or item
         served = [SVD, ITEM_CF, HYBRID, *([USER_CF] if self.models.user_cf else [])]
 
         def by_model(name: str, condition: str, weights: dict[str, float], flat_score: float) -> Blend:
@@ -107,15 +118,40 @@ class Recommender:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The titled list of each request with a user. Requests for the same list share one computation."""
-        entries = requests.join(self.lists(requests).hint("merge"), WISH)
+        entries = requests.select("request_id", *WISH).join(self.lists(requests).hint("merge"), WISH)
         return with_titles(entries.select("request_id", "rank", "user_id", "tier", "movie_id", "score"), self.movies)
 
+    def routed(self, requests: DataFrame) -> DataFrame:
+        """The requests with what is known of their users: ``n_ratings``, ``is_known`` and ``tier``."""
+        users = of_users(self.models.matrix.users, requests)
+        return route(requests, users.select("user_id", F.size(all_rated_ids()).cast("bigint").alias("n_ratings")))
+
+    def respond(self, requests: DataFrame) -> DataFrame:
+        """One whole ``RESPONSE`` per request: the user's facts beside the list, or an error with its message."""
+        entry = F.struct("movie_id", "title", F.col("release_year").alias("year"), _shown(3).cast("double"))
+        entries = F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"].cast(ENTRIES)
+        lists = with_titles(self.lists(requests), self.movies).groupBy(*WISH).agg(entries.alias("entries"))
+        answered = self.routed(requests).join(materialize(lists).hint("merge"), WISH, "left")
+        has_user = F.isnotnull("user_id")
+        details = {
+            "is_known": F.col("is_known"),
+            "ratings_count": F.col("n_ratings"),
+            "model_type": F.col("model"),
+            "recommendations": F.coalesce("entries", F.array()),
+        }
+        return answered.select(
+            "request_id",
+            F.when(has_user, "success").otherwise("error").alias("status"),
+            F.when(~has_user, "The request has no user_id.").alias("message"),
+            "user_id",
+            *(F.when(has_user, detail).alias(name) for name, detail in details.items()),
+        )
+
     def side_by_side(self, users: DataFrame, models: Sequence[str] = MODEL_NAMES, k: int = LIST_LENGTH) -> DataFrame:
         """``k`` rows per ``user_id`` and a column per model, holding ``title (year) [score]`` or a dash."""
         users = users.select("user_id").where(F.isnotnull("user_id")).distinct()
         wishes = users.select("user_id", F.explode(F.lit(list(models))).alias("model"), F.lit(k).alias("k"))
-        shown_score = F.bround(F.col("score").cast("decimal(18, 9)"), 2).cast("string")
-        label = F.concat("title", F.lit(" ("), "release_year", F.lit(") ["), shown_score, F.lit("]"))
+        label = F.concat("title", F.lit(" ("), "release_year", F.lit(") ["), _shown(2).cast("string"), F.lit("]"))
         entries = with_titles(self.lists(wishes), self.movies).select("user_id", "rank", "model", label.alias("label"))
         places = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
         rows = entries.unionByName(places, allowMissingColumns=True).groupBy("user_id", "rank")

@@ -1,43 +1,19 @@
 """The user neighbourhood model: a rating is predicted from how the movie's most similar raters found it."""
 
 from dataclasses import dataclass
-from functools import cached_property, partial
-from typing import Self
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import locate
-from matinee.functions.audience import Audience
-from matinee.functions.ordering import LIST_LENGTH, best_first, top_per_group
-from matinee.functions.stars import MAX_STARS, MIN_STARS, clip_to_scale
-from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
+from matinee.functions.ordering import LIST_LENGTH
+from matinee.functions.stars import clip_to_scale
 from matinee.models.matrix import RatingMatrix
-from matinee.models.neighbourhood import N_NEIGHBOURS, NeighbourhoodModel
+from matinee.models.neighbourhood import NeighbourhoodModel
 from matinee.operators.blocks import Blocks
-from matinee.operators.joins import lookup
-from matinee.operators.partitioning import bucket, numbers_below
-from matinee.operators.ranker import BYTES_PER_CANDIDATE, Ranker, Scorer
+from matinee.operators.user_lists import user_neighbourhood_lists
 from matinee.operators.user_similarity import audience_blocks, nearest_users, neighbour_offsets, without_surplus_copies
 
-TARGETS_PER_QUERY = 512
-
-
-def _load_audience(movie_ids: np.ndarray, profiles: pa.Table) -> tuple[Audience, np.ndarray]:
-    audience = Audience(profiles)
-    return audience, locate(audience.movie_ids, movie_ids)
-
-
-def _score_candidates(loaded: tuple[Audience, np.ndarray], users: pa.RecordBatch, k: int) -> np.ndarray:
-    audience, columns = loaded
-    # The extra last column serves the candidates that nobody rated.
-    offsets = np.zeros((users.num_rows, len(audience.movie_ids) + 1))
-    for row, (dots, norm) in zip(offsets, audience.dot_products(users)):
-        row[:-1] = audience.offsets_for_all_movies(dots, norm, k)
-    return np.clip(np.asarray(users["mean_rating"])[:, None] + offsets[:, columns], MIN_STARS, MAX_STARS)
-
 
 @dataclass(frozen=True)
 class UserModel(NeighbourhoodModel):
@@ -46,9 +22,9 @@ class UserModel(NeighbourhoodModel):
     OUTPUT = "models/user_cf"
     SCHEMA = "user_id bigint, movie_ids array<bigint>, stars array<int>, mean_rating double"
 
-    @classmethod
-    def fit(cls, matrix: RatingMatrix, n_neighbours: int = N_NEIGHBOURS) -> Self:
-        return cls(matrix, without_surplus_copies(matrix.users.drop("held_out"), n_neighbours), n_neighbours)
+    @staticmethod
+    def _fitted_table(matrix: RatingMatrix, n_neighbours: int) -> DataFrame:
+        return without_surplus_copies(matrix.users.drop("held_out"), n_neighbours)
 
     @cached_property
     def _audience(self) -> Blocks:
@@ -74,29 +50,7 @@ class UserModel(NeighbourhoodModel):
         self, users: DataFrame, keys: list[str], candidates: DataFrame, k: int | Column = LIST_LENGTH
     ) -> DataFrame:
         """The ``k`` best-predicted candidates outside the ``seen_ids`` of each of the users' profiles."""
-        candidates = candidates.select("movie_id")
-        n_candidates = candidates.count()
-        audience_fits = SHARD_RATINGS.allows(users.sparkSession, self.matrix.n_ratings)
-        if not (audience_fits and BLOCK_BYTES.allows(users.sparkSession, n_candidates * BYTES_PER_CANDIDATE)):
-            return self._recommend_across_blocks(users, keys, candidates, n_candidates, k)
-        score = partial(_score_candidates, k=self.n_neighbours)
-        scorer = Scorer(self.table, None, _load_audience, score, reads=["movie_ids", "stars", "mean_rating"])
-        return Ranker(candidates, {"user_score": scorer}, n_candidates).top_by("user_score", users, keys, k)
-
-    def _recommend_across_blocks(
-        self, users: DataFrame, keys: list[str], candidates: DataFrame, n_candidates: int, k: int | Column
-    ) -> DataFrame:
-        """No task sees all raters of a movie here, so each candidate is predicted like a requested pair."""
-        n_groups = n_candidates // TARGETS_PER_QUERY + 1
-        groups = candidates.groupBy(bucket(n_groups, "movie_id").alias("group"))
-        profiles = users.select("user_id", "movie_ids", "stars", "mean_rating", "seen_ids").distinct()
-        queries = lookup(
-            profiles.withColumn("group", F.explode(numbers_below(n_groups))),
-            groups.agg(F.collect_list("movie_id").alias("group_ids")),
-            "group",
-        ).withColumn("targets", F.arrays_zip(F.array_except("group_ids", "seen_ids").alias("movie_id")))
-        scores = self._estimate(queries.where(F.size("targets") > 0), self.n_neighbours)
-        scores = scores.selectExpr("user_id", "target.movie_id", "prediction AS score")
-        wishes = users.select(*keys, F.lit(k).alias("list_length"))
-        lists = top_per_group(wishes.join(scores.hint("merge"), "user_id"), keys, best_first(), F.col("list_length"))
-        return lists.select(*keys, "rank", "movie_id", "score")
+        counted = candidates.select("movie_id").join(self.matrix.movies, "movie_id", "left").fillna({"n_ratings": 0})
+        return user_neighbourhood_lists(
+            users, keys, F.lit(k), counted, self.table, self.matrix.n_ratings, self.n_neighbours
+        )

@@ -42,11 +42,23 @@ class Blocks:
     may_broadcast: bool = False
     route: Column | None = None
 
-    def apply(self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema) -> DataFrame:
-        """The rows that ``kernel`` yields for each block and each batch of ``queries``, which ``keys`` spread out."""
+    def apply(
+        self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows that ``kernel`` yields for each block and each batch of ``queries``, which ``keys`` spread out.
+
+        Within a tile, queries come in the given ``order``.
+        """
         if self.may_broadcast and self.count == 1:
             return self._apply_broadcast(queries, kernel, schema)
-        return self._apply_in_tiles(queries, keys, kernel, schema)
+        return self._apply_in_tiles(queries, keys, kernel, schema, order)
+
+    def preload(self) -> None:
+        """Have a task on every core open the block, if it is one that is broadcast."""
+        if self.may_broadcast and self.count == 1:
+            spark = next(iter(self.tables.values())).sparkSession
+            visits = spark.range(64 * spark.sparkContext.defaultParallelism)
+            self._apply_broadcast(visits, lambda block, batch: iter([batch]), visits.schema).count()
 
     @cached_property
     def _shared_block(self) -> Broadcast:
@@ -62,7 +74,9 @@ class Blocks:
 
         return spread(queries).mapInArrow(run, schema)
 
-    def _apply_in_tiles(self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema) -> DataFrame:
+    def _apply_in_tiles(
+        self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: Schema, order: Sequence[str]
+    ) -> DataFrame:
         columns = {name: rows.columns for name, rows in self.tables.items()}
         query_columns, load = queries.columns, self.load
 
@@ -82,8 +96,8 @@ class Blocks:
         route = numbers_below(self.count) if self.route is None else self.route
         sides = [_placed(rows, self.placement, F.explode(numbers_below(n_tiles))) for rows in self.tables.values()]
         sides.append(_placed(queries, F.explode(route), F.pmod(F.xxhash64(*keys), n_tiles).cast("int")))
-        tiles = _stacked(sides).repartitionById(sum(counts), first_tile + F.col("tile"))
-        return tiles.sortWithinPartitions("side").mapInArrow(run, schema)
+        tiles = stacked(sides).repartitionById(sum(counts), first_tile + F.col("tile"))
+        return tiles.sortWithinPartitions("side", *order).mapInArrow(run, schema)
 
     def _tiles_per_block(self, queries: DataFrame) -> list[int]:
         """A block that holds a hot key is visited by many queries and gets as many more tiles."""
@@ -103,7 +117,7 @@ def _placed(rows: DataFrame, block: Column, tile: Column) -> DataFrame:
     return rows.withColumn("block", block).withColumn("tile", tile)
 
 
-def _stacked(sides: Sequence[DataFrame]) -> DataFrame:
+def stacked(sides: Sequence[DataFrame]) -> DataFrame:
     """The rows of tables with different columns as one table, numbered by their ``side``."""
     numbered = (rows.withColumn("side", F.lit(number)) for number, rows in enumerate(sides))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)

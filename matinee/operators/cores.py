@@ -16,9 +16,10 @@ def count_ratings(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
 
 
-def most_active(ratings: DataFrame, key: str, n_ids: int) -> DataFrame:
+def most_active(ratings: DataFrame, key: str, n_ids: int | None) -> DataFrame:
     """The ids with most ratings. The limit tells Spark how large the result is, so it can decide on a broadcast."""
-    return count_ratings(ratings, key).orderBy(*largest_first("n_ratings", key)).limit(n_ids)
+    counts = count_ratings(ratings, key)
+    return counts if n_ids is None else counts.orderBy(*largest_first("n_ratings", key)).limit(n_ids)
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,14 @@ class DenseCore:
     ratings: DataFrame
 
 
-def dense_core(ratings: DataFrame, n_users: int = CORE_USERS, n_movies: int = CORE_MOVIES) -> DenseCore:
-    """The most rated movies, and their ratings by the most active users. Both are chosen once, on all ratings."""
-    users = most_active(ratings, "user_id", n_users)
-    movies = most_active(ratings, "movie_id", n_movies)
-    kept = ratings.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
+def dense_core(ratings: DataFrame, n_users: int | None = CORE_USERS, n_movies: int | None = CORE_MOVIES) -> DenseCore:
+    """The most rated movies, and their ratings by the most active users. Both are chosen once, on all ratings.
+
+    A size of None keeps all of that side.
+    """
+    users, movies = most_active(ratings, "user_id", n_users), most_active(ratings, "movie_id", n_movies)
+    kept = ratings if n_users is None else ratings.join(users, "user_id", "left_semi")
+    kept = kept if n_movies is None else kept.join(movies, "movie_id", "left_semi")
     return DenseCore(movies, kept.select(*ratings.columns))
 
 

@@ -15,6 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(materialize(table), on, how)
 
 
+def of_users(table: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of the users who occur in a log. A busy user's repeats collapse first, as Spark cannot split them."""
+    return table.join(log.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def fetch(rows: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
     """Left-join stored ``rows`` to ``tables`` that may be far larger.
 

@@ -68,7 +68,7 @@ def quality_of_each_list(
     per_list = users.withColumn("model", F.explode(F.lit(list(models)))).withColumn(
         "ranks", F.filter("hits", lambda hit: hit["model"] == F.col("model"))["rank"]
     )
-    return per_list.withColumns(_measures(F.col("ranks"), k)).drop("hits", "ranks")
+    return per_list.withColumns({"n_hits": F.size("ranks"), **_measures(F.col("ranks"), k)}).drop("hits", "ranks")
 
 
 def quality_means(k: int = LIST_LENGTH) -> list[Column]:

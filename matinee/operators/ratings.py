@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ordering import largest_first, top_per_group
 from matinee.functions.stars import STAR_BITS, STAR_MASK, on_scale
-from matinee.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
 
@@ -33,18 +32,18 @@ def invalid_ratings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def _precedence() -> Column:
+def rating_precedence() -> Column:
     """Day and stars in one number whose maximum is the current rating; a struct would force a sort-based aggregate."""
     return F.shiftleft(F.unix_date("rated_on").cast("bigint"), STAR_BITS) + F.col("rating")
 
 
-def _stars(precedence: Column) -> Column:
+def stars_of(precedence: Column) -> Column:
     return precedence.bitwiseAND(STAR_MASK).cast("int")
 
 
 def _rating_and_day(precedence: Column) -> list[Column]:
     day = F.date_from_unix_date(F.shiftright(precedence, STAR_BITS).cast("int"))
-    return [_stars(precedence).alias("rating"), day.alias("rated_on")]
+    return [stars_of(precedence).alias("rating"), day.alias("rated_on")]
 
 
 def latest_ratings(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -52,32 +51,22 @@ def latest_ratings(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
     Further ``aggregates`` are computed over all valid rows of the pair.
     """
-    return valid_ratings(rows).groupBy(*PAIR).agg(*_rating_and_day(F.max(_precedence())), *aggregates)
+    return valid_ratings(rows).groupBy(*PAIR).agg(*_rating_and_day(F.max(rating_precedence())), *aggregates)
 
 
 def rating_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """For each pair of the ``arriving`` current ratings: the winning rating, the ``old_rating`` and the ``outcome``."""
-    before, after = F.max(F.when(F.col("is_stored"), _precedence())), F.max(_precedence())
+    """For each pair of the ``arriving`` current ratings: the winning rating, and the ``outcome`` for the store."""
+    before, after = F.max(F.when(F.col("is_stored"), rating_precedence())), F.max(rating_precedence())
     outcome = F.when(before.isNull(), "inserted").when(after != before, "updated").otherwise("unchanged")
     return (
         stored.join(arriving, PAIR, "left_semi")
         .withColumn("is_stored", F.lit(True))
         .unionByName(arriving.withColumn("is_stored", F.lit(False)))
         .groupBy(*PAIR)
-        .agg(*_rating_and_day(after), _stars(before).alias("old_rating"), outcome.alias("outcome"))
+        .agg(*_rating_and_day(after), outcome.alias("outcome"))
     )
 
 
-def merge_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert raw feed rows into current ratings; ``outcome`` says whether a rating was inserted, updated or unchanged.
-
-    Only the pairs that the feed names are regrouped, so a feed small enough to broadcast shuffles no other stored row.
-    """
-    arriving = materialize(latest_ratings(feed))
-    untouched = stored.join(arriving, PAIR, "left_anti").withColumn("outcome", F.lit("unchanged"))
-    return rating_changes(stored, arriving).drop("old_rating").unionByName(untouched)
-
-
 def favourites(ratings: DataFrame, k: int = 5) -> DataFrame:
     """Each user's ``k`` highest-rated movies."""
     best = top_per_group(ratings, ["user_id"], largest_first("rating"), k)

@@ -112,7 +112,7 @@ def most_rated(ratings: DataFrame, movies: DataFrame, n_movies: int = 20) -> Dat
 
 
 def monthly_trend(ratings: DataFrame) -> DataFrame:
-    """Volume and mean stars per calendar month, for a table or a stream."""
+    """Volume and mean stars per calendar month."""
     months = ratings.groupBy(F.trunc("rated_on", "month").alias("month_start"))
     return months.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
 

@@ -5,7 +5,7 @@ built. Instead the audience is cut into blocks that tasks search in memory. A qu
 neighbours in each block, and with several blocks Spark merges those.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_rows, slices, span_positions
+from matinee.functions.arrays import list_rows, slices, span_positions, spans
 from matinee.functions.audience import QUERIES_PER_STEP, Audience, Shortlists
 from matinee.functions.ordering import best_first, top_per_group
 from matinee.limits import SHARD_RATINGS
@@ -44,17 +44,27 @@ def _in_steps(answer: Callable[[Searchable, pa.RecordBatch, int], pa.RecordBatch
     return lambda block, batch: (answer(block, queries, k) for queries in slices(batch, QUERIES_PER_STEP))
 
 
-def _neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    found = block.nearest_users(queries, k)
-    return pa.record_batch(
-        {
-            "user_id": np.asarray(queries["user_id"]).repeat(found.counts),
-            "rank": span_positions(np.ones_like(found.counts), found.counts).astype(np.int32),
-            "neighbour_id": block.user_ids[found.users],
-            "similarity": np.minimum(found.similarities, 1.0),
-            "support": block.movies_in_common(queries, found),
+def _neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    """Equal profiles arrive side by side. They share one search for k + 1, from which each user then drops out."""
+    profiles = queries["profile"].dictionary_encode().indices.to_numpy()
+    for step in spans(np.bincount(profiles // QUERIES_PER_STEP)):
+        _, firsts, owners = np.unique(profiles[step], return_index=True, return_inverse=True)
+        distinct = queries[step].drop_columns("user_id").take(firsts)
+        found = block.nearest_users(distinct, k + 1)
+        counts = found.counts[owners]
+        entries = span_positions((found.counts.cumsum() - found.counts)[owners], counts)
+        rows, user_ids = np.arange(len(owners)).repeat(counts), np.asarray(queries["user_id"][step])
+        is_other = block.user_ids[found.users[entries]] != user_ids[rows]
+        rows, entries = rows[is_other], entries[is_other]
+        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(owners)))[rows]
+        neighbours = {
+            "user_id": user_ids[rows],
+            "rank": ranks.astype(np.int32),
+            "neighbour_id": block.user_ids[found.users[entries]],
+            "similarity": np.minimum(found.similarities[entries], 1.0),
+            "support": block.movies_in_common(distinct, found)[entries],
         }
-    )
+        yield pa.record_batch(neighbours).filter(ranks <= k)
 
 
 def _best_of_all_blocks(found: DataFrame, blocks: Blocks, keys: list[str], k: int) -> DataFrame:
@@ -66,7 +76,8 @@ def _best_of_all_blocks(found: DataFrame, blocks: Blocks, keys: list[str], k: in
 
 def nearest_users(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
     """The ``k`` most similar other users of each query profile, with the number of movies in common."""
-    neighbours = blocks.apply(queries, ["user_id"], _in_steps(_neighbour_rows, k), USER_NEIGHBOURS)
+    queries = queries.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct("movie_ids", "stars")))))
+    neighbours = blocks.apply(queries, ["user_id"], partial(_neighbour_rows, k=k), USER_NEIGHBOURS, order=["profile"])
     return neighbours if blocks.count == 1 else _best_of_all_blocks(neighbours, blocks, ["user_id"], k)
 
 
@@ -100,9 +111,10 @@ def neighbour_offsets(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
 
     ``queries`` are profiles with a non-empty array of ``targets``, structs with a ``movie_id``. The result has a row
     per ``user_id`` and ``target`` with the user's ``mean_rating``, ``n_neighbours`` and the ``offset``, 0 without any.
+    Routed queries must visit just one block, which holds all candidates of their targets.
     """
     keys = queries.select("user_id", "mean_rating", F.explode("targets").alias("target"))
-    if blocks.count == 1:
+    if blocks.count == 1 or blocks.route is not None:
         schema = extended(keys, "n_neighbours int, offset double")
         return blocks.apply(queries, ["user_id"], _in_steps(_final_offsets, k), schema)
 

@@ -2,7 +2,7 @@
 
 from matinee.plans.evaluation_sql import neighbourhood_comparison
 from matinee.plans.ingest_sql import RATING_LINES, TITLE_LINES
-from matinee.plans.inputs_sql import SPLIT, TRAINED, latest
+from matinee.plans.inputs_sql import MODELS, SPLIT, TRAINED, latest, split
 from matinee.plans.preparation_sql import POSITIONS, dense_core
 
 PROCESSED = f"""
@@ -28,3 +28,9 @@ sizes AS (
 SELECT deliverable, n_rows IS NOT NULL AS present, n_rows, false AS passed FROM sizes"""
 
 NEIGHBOURHOOD_COMPARISON = neighbourhood_comparison(f"{PROCESSED}, {TRAINED}")
+
+WHOLE_DELIVERY_COMPARISON = neighbourhood_comparison(
+    f"{RATING_LINES}, rated AS ({latest('accepted')}), {split(one_in=4)}, fitted AS (SELECT * FROM train), {MODELS}",
+    size=20,
+    min_stars=4.5,
+)

@@ -17,7 +17,7 @@ def _top_ten(predictions: str) -> str:
     FROM ({predictions}) QUALIFY rank <= 10"""
 
 
-def _ranking_quality(lists: str) -> str:
+def ranking_quality(lists: str, min_stars: float = 3.5) -> str:
     return f"""
     SELECT user_id, count(*) AS n_relevant, count(rank) AS hits,
            hits / 10 AS precision_at_10, hits / n_relevant AS recall_at_10,
@@ -25,26 +25,27 @@ def _ranking_quality(lists: str) -> str:
            coalesce(sum(1 / log2(rank + 1)), 0) / sum(1 / log2(place + 1)) FILTER (place <= 10) AS ndcg_at_10
     FROM (
         SELECT user_id, rank, row_number() OVER (PARTITION BY user_id ORDER BY rank NULLS LAST) AS place
-        FROM test LEFT JOIN {lists} USING (user_id, movie_id) WHERE rating >= 3.5)
+        FROM test LEFT JOIN {lists} USING (user_id, movie_id) WHERE rating >= {min_stars})
     GROUP BY user_id"""
 
 
-def _comparison_row(label: str, held_out: str, candidates: str) -> str:
+def _comparison_row(label: str, held_out: str, candidates: str, min_stars: float) -> str:
     return f"""
     SELECT '{label}' AS model, n_test, n_users, rmse, mae, map_at_10, precision_at_10, recall_at_10, ndcg_at_10
     FROM (SELECT {ERRORS} FROM ({held_out})), (
         SELECT count(*) AS n_users, coalesce(avg(ap_at_10), 0) AS map_at_10,
                coalesce(avg(precision_at_10), 0) AS precision_at_10, coalesce(avg(recall_at_10), 0) AS recall_at_10,
                coalesce(avg(ndcg_at_10), 0) AS ndcg_at_10
-        FROM ({_ranking_quality(f"({_top_ten(candidates)})")}))"""
+        FROM ({ranking_quality(f"({_top_ten(candidates)})", min_stars)}))"""
 
 
-def neighbourhood_comparison(trained: str) -> str:
+def neighbourhood_comparison(trained: str, size: int = 40, min_stars: float = 3.5) -> str:
     """The two neighbourhood models' rows of the model comparison, without their timing."""
-    return f"""
-WITH {trained}, {_CANDIDATES}
-{_comparison_row("User-CF", user_predictions("test"), user_predictions("candidates"))}
-UNION ALL {_comparison_row("Item-CF", item_predictions("test"), item_predictions("candidates"))}"""
+    rows = (
+        _comparison_row(label, predictions("test", size), predictions("candidates", size), min_stars)
+        for label, predictions in {"User-CF": user_predictions, "Item-CF": item_predictions}.items()
+    )
+    return f"WITH {trained}, {_CANDIDATES} {' UNION ALL '.join(rows)}"
 
 
 def _band(count: str) -> str:
@@ -60,7 +61,7 @@ def _corner(kind: str) -> str:
 
 POPULARITY_BASELINE_LISTS = f"WITH {ON_TRAIN}, {_BASELINE} SELECT * FROM baseline"
 
-RANKING_METRICS_BY_USER = f"WITH {ON_TRAIN}, {_BASELINE} {_ranking_quality('baseline')}"
+RANKING_METRICS_BY_USER = f"WITH {ON_TRAIN}, {_BASELINE} {ranking_quality('baseline')}"
 
 ITEM_CF_HOLDOUT_LISTS = f"WITH {ON_TRAIN}, {_CANDIDATES} {_top_ten(item_predictions('candidates'))}"
 

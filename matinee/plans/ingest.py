@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.ratings import invalid_ratings, latest_ratings, merge_ratings
+from matinee.operators.ratings import PAIR, invalid_ratings, latest_ratings
 from matinee.operators.titles import enrich, merge_catalogue
-from matinee.plans.inputs import read_current_ratings, read_movies
-from matinee.schemas import MOVIES, RATINGS, TITLED_RATINGS
+from matinee.plans.inputs import rating_store, read_current_ratings, read_movies
+from matinee.schemas import MOVIES, TITLED_RATINGS
 from matinee.sources.deliveries import ingest_ratings, ingest_titles, restore_rating_files, restore_title_file
 from matinee.sources.outputs import Workspace
 from matinee.sources.rating_files import count_outcomes
+from matinee.sources.rating_store import OUTPUT as CURRENT_RATINGS
 from matinee.sources.tables import read_table
 
-CURRENT_RATINGS = "current_ratings"
 CATALOGUE = "catalogue"
 
 
@@ -46,12 +46,14 @@ def ratings_with_titles(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def merge_rating_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the rating feed into the stored current ratings, which start out as those of the history."""
-    workspace, feed = Workspace(spark, output_dir), read_table(spark, tables_dir, "rating_feed")
-    output = workspace.output(CURRENT_RATINGS)
-    stored = output.read(RATINGS) if output.latest() else output.write(read_current_ratings(spark, tables_dir))
-    workspace.quarantine("rating_feed").write(invalid_ratings(feed))
-    return output.write(merge_ratings(stored, feed))
+    """Upsert the rating feed into the stored current ratings, which start out as those of the history.
+
+    Only the changed ratings are written. The result is the whole table, with each rating's ``outcome``.
+    """
+    store = rating_store(Workspace(spark, output_dir), tables_dir)
+    before = store.read()
+    changes = store.merge(read_table(spark, tables_dir, "rating_feed"))
+    return changes.unionByName(before.join(changes, PAIR, "left_anti").withColumn("outcome", F.lit("unchanged")))
 
 
 def merge_title_file(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The starting points that jobs share: current ratings, the rating matrix, and models fitted on it."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +9,22 @@ from matinee.concurrency import run_together
 from matinee.models.factor_training import train_factors
 from matinee.models.factors import FactorModel
 from matinee.models.item_cf import ItemModel
+from matinee.models.matrix import OUTPUT as MATRIX_OUTPUT
 from matinee.models.matrix import RatingMatrix
+from matinee.models.model_set import ModelSet
 from matinee.models.user_cf import UserModel
 from matinee.operators.ratings import latest_ratings
 from matinee.operators.split import assign_split
+from matinee.settings import Settings
 from matinee.sources.outputs import MissingOutput, Workspace
+from matinee.sources.rating_store import RatingStore
 from matinee.sources.tables import read_table
 
 # Models fitted without holding anything out live in this folder of a workspace, apart from the evaluated ones.
 ALL_RATINGS = "all_ratings"
 
 _FITTERS = {
-    FactorModel: lambda matrix: train_factors(matrix).save(matrix.workspace),
+    FactorModel: lambda matrix: train_factors(matrix).save(),
     ItemModel: lambda matrix: ItemModel.fit(matrix).save(),
     UserModel: lambda matrix: UserModel.fit(matrix).save(),
 }
@@ -40,30 +45,70 @@ def full_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 
 
 def train_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> RatingMatrix:
-    """The matrix of the current ratings with a fifth of each user's held out."""
-    return RatingMatrix.build(assign_split(read_current_ratings(spark, tables_dir)), Workspace(spark, output_dir))
+    """The matrix of the current ratings with the workspace's test share of each user's held out."""
+    workspace = Workspace(spark, output_dir)
+    test_share = Settings.of(workspace).test_share
+    return RatingMatrix.build(assign_split(read_current_ratings(spark, tables_dir), test_share), workspace, test_share)
+
+
+def rating_store(workspace: Workspace, tables_dir: str) -> RatingStore:
+    return RatingStore(workspace, read_table(workspace.spark, tables_dir, "ratings"))
 
 
 def fit_and_save(matrix: RatingMatrix, *kinds: type) -> list:
-    """Fit the given kinds of model at the same time, with their default settings, and return the stored copies."""
+    """Fit the given kinds of model at the same time and return the stored copies."""
     return run_together(matrix.workspace.spark, *(partial(_FITTERS[kind], matrix) for kind in kinds))
 
 
+def _stored_matrix(workspace: Workspace) -> RatingMatrix | None:
+    try:
+        return RatingMatrix.load(workspace)
+    except MissingOutput:
+        return None
+
+
+def _is_saved_for(kind: type, matrix: RatingMatrix, settings: Settings) -> bool:
+    saved = matrix.workspace.output(kind.OUTPUT).latest()
+    if saved is None or saved.facts.get("n_neighbours", settings.n_neighbours) != settings.n_neighbours:
+        return False
+    return matrix.workspace.output(MATRIX_OUTPUT).version(saved.facts["matrix"]).facts["checksum"] == matrix.checksum
+
+
 def workspace_with_models(spark: SparkSession, tables_dir: str, output_dir: str | None, *kinds: type) -> Workspace:
-    """The workspace at ``output_dir``, after fitting and saving those ``kinds`` of model that it does not hold yet."""
+    """The workspace at ``output_dir``, after fitting the ``kinds`` of model it lacks for its split and settings."""
     workspace = Workspace(spark, output_dir)
-    if missing := [kind for kind in kinds if workspace.output(kind.OUTPUT).latest() is None]:
-        try:
-            matrix = RatingMatrix.load(workspace)
-        except MissingOutput:
-            matrix = train_matrix(spark, tables_dir, workspace.path)
-        fit_and_save(matrix, *missing)
+    settings, matrix = Settings.of(workspace), _stored_matrix(workspace)
+    if matrix is None or matrix.test_share not in (None, settings.test_share):
+        matrix = train_matrix(spark, tables_dir, workspace.path)
+    fit_and_save(matrix, *(kind for kind in kinds if not _is_saved_for(kind, matrix, settings)))
     return workspace
 
 
+def saved_full_matrix(workspace: Workspace, tables_dir: str) -> RatingMatrix:
+    """The workspace's matrix of all ratings, built first if there is none."""
+    return _stored_matrix(workspace.child(ALL_RATINGS)) or full_matrix(workspace.spark, tables_dir, workspace.path)
+
+
 def saved_full_item_model(workspace: Workspace, tables_dir: str) -> ItemModel:
     """The workspace's movie neighbourhood model of all ratings, fitted and saved first if there is none."""
     home = workspace.child(ALL_RATINGS)
     if home.output(ItemModel.OUTPUT).latest() is None:
-        ItemModel.fit(full_matrix(workspace.spark, tables_dir, workspace.path)).save()
-    return ItemModel.load(home)
+        ItemModel.fit(saved_full_matrix(workspace, tables_dir)).save()
+    return replace(ItemModel.load(home), n_neighbours=Settings.of(workspace).n_neighbours)
+
+
+def refreshed_factors(trained: FactorModel) -> FactorModel | None:
+    """The latest refresh of a trained factor model. Those of an earlier training run no longer count."""
+    home = trained.matrix.workspace.child(ALL_RATINGS)
+    saved = home.output(FactorModel.OUTPUT).latest()
+    return FactorModel.load(home) if saved and saved.facts["origin"] == trained.origin else None
+
+
+def serving_models(workspace: Workspace) -> ModelSet:
+    """The evaluated models or, once the factor model was refreshed, their refreshed forms and the new profiles."""
+    models = ModelSet.load(workspace)
+    if not (factors := models.factors and refreshed_factors(models.factors)):
+        return models
+    home = factors.matrix.workspace
+    item_cf = ItemModel.load(home) if home.output(ItemModel.OUTPUT).latest() else models.item_cf
+    return replace(models, matrix=factors.matrix, factors=factors, item_cf=item_cf)

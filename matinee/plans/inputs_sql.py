@@ -80,13 +80,13 @@ def item_predictions(pairs: str, size: int = 40) -> str:
     return _predictions(pairs, neighbours, "weighted, (user_mean + movie_mean) / 2", size)
 
 
-def user_predictions(pairs: str) -> str:
+def user_predictions(pairs: str, size: int = 40) -> str:
     neighbours = f"""
     SELECT p.*, b, sim, r.rating - m.user_mean AS vote FROM (SELECT DISTINCT user_id, movie_id FROM {pairs}) p
     JOIN fitted r ON r.movie_id = p.movie_id JOIN user_sim ON a = p.user_id AND b = r.user_id
     JOIN user_means m ON m.user_id = r.user_id"""
     clipped = "CASE WHEN weighted IS NOT NULL THEN least(greatest(user_mean + weighted, 1), 5) END"
-    return _predictions(pairs, neighbours, clipped)
+    return _predictions(pairs, neighbours, clipped, size)
 
 
 def best_matches(key: str, subjects: str, liked: str, owner: str, threshold: float) -> str:
@@ -100,17 +100,21 @@ def best_matches(key: str, subjects: str, liked: str, owner: str, threshold: flo
     GROUP BY ALL"""
 
 
-CURRENT = f"rated AS ({latest('ratings')})"
-
-SPLIT = """
+def split(one_in: int) -> str:
+    return f"""
 halves AS (
     SELECT *, if(
         row_number() OVER (PARTITION BY user_id ORDER BY md5(user_id || ':' || movie_id || ':42'))
-            <= round(count(*) OVER (PARTITION BY user_id) / 5), 'test', 'train') AS split
+            <= round_even(count(*) OVER (PARTITION BY user_id) / {one_in}, 0), 'test', 'train') AS split
     FROM rated),
 train AS (SELECT * FROM halves WHERE split = 'train'),
 test AS (SELECT * FROM halves WHERE split = 'test')"""
 
+
+CURRENT = f"rated AS ({latest('ratings')})"
+
+SPLIT = split(one_in=5)
+
 MODELS = f"""
 user_means AS (SELECT user_id, avg(rating) AS user_mean, count(*) AS user_count FROM fitted GROUP BY ALL),
 movie_means AS (

@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.concurrency import run_together
 from matinee.functions.ordering import LIST_LENGTH
 from matinee.models.item_cf import ItemModel, recommend_from_links
-from matinee.models.neighbourhood import N_NEIGHBOURS
 from matinee.operators.explanations import CITATION, USER_MIN_SIMILARITY, cite_for_users
-from matinee.operators.item_similarity import compare_neighbours
 from matinee.operators.metrics import exposure
 from matinee.operators.requests import pair_requests
-from matinee.operators.sampled_similarity import estimate_similar_pairs
+from matinee.operators.sampled_similarity import RATERS_PER_MOVIE, estimate_similar_pairs
 from matinee.operators.titles import with_titles
-from matinee.plans.ingest import merge_rating_feed
-from matinee.plans.inputs import full_matrix, read_current_ratings, read_movies, saved_full_item_model
-from matinee.sources.outputs import Workspace
+from matinee.plans.inputs import full_matrix, read_current_ratings, read_movies
 from matinee.sources.tables import read_table
 
 
@@ -23,21 +18,12 @@ def item_similarity(spark: SparkSession, tables_dir: str, output_dir: str | None
     return ItemModel.fit(full_matrix(spark, tables_dir, output_dir)).save().pairs()
 
 
-def approx_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate which pairs of movies are similar enough to be cited, from a sample of each movie's raters."""
-    return estimate_similar_pairs(read_current_ratings(spark, tables_dir), USER_MIN_SIMILARITY)
+def approx_similar_pairs(spark: SparkSession, tables_dir: str, raters_per_movie: int = RATERS_PER_MOVIE) -> DataFrame:
+    """Estimate which pairs of movies are similar enough to be cited, from a sample of each movie's raters.
 
-
-def update_item_similarity(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the saved model from the rating feed without refitting, and show new against old similarities."""
-    workspace = Workspace(spark, output_dir)
-    old, ratings = run_together(
-        spark,
-        lambda: saved_full_item_model(workspace, tables_dir),
-        lambda: merge_rating_feed(spark, tables_dir, workspace.path),
-    )
-    new = old.refresh(ratings.join(read_table(spark, tables_dir, "rating_feed"), "user_id", "left_semi")).save()
-    return compare_neighbours(new.table, old.table)
+    The standard error of a similarity is about ``1 / sqrt(raters_per_movie)``; movies with fewer raters are exact.
+    """
+    return estimate_similar_pairs(read_current_ratings(spark, tables_dir), USER_MIN_SIMILARITY, raters_per_movie)
 
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +33,10 @@ def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_titles(entries, read_movies(spark, tables_dir))
 
 
-def item_cf_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_cf_predictions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict requested ratings from the user's own ratings of the forty most similar movies."""
     requests = pair_requests(read_table(spark, tables_dir, "pair_requests"))
-    return ItemModel.fit(full_matrix(spark, tables_dir)).predict(requests)
+    return ItemModel.fit(full_matrix(spark, tables_dir, output_dir)).predict(requests)
 
 
 def item_cf_catalogue_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +55,9 @@ def explained_lists(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def pruned_item_cf_lists(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a compact model with forty links per movie, and recommend ten movies to every user from it."""
-    matrix = full_matrix(spark, tables_dir, output_dir)
-    links = matrix.workspace.output("models/item_links").write(ItemModel.fit(matrix).links(N_NEIGHBOURS))
-    return recommend_from_links(matrix.users, links)
+    model = ItemModel.fit(full_matrix(spark, tables_dir, output_dir))
+    links = model.matrix.workspace.output("models/item_links").write(model.links(model.n_neighbours))
+    return recommend_from_links(model.matrix.users, links)
 
 
 def list_popularity_bias(spark: SparkSession, tables_dir: str) -> DataFrame:

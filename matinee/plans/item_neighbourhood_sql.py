@@ -1,13 +1,11 @@
 """The results of the movie neighbourhood jobs in SQL."""
 
-from matinee.plans.ingest_sql import MERGED
 from matinee.plans.inputs_sql import (
     ON_ALL,
     PAIR_REQUESTS,
     SHOWN_TITLE,
     TASTES,
     best_matches,
-    cosines,
     item_predictions,
     profile_scores,
     rank_by,
@@ -22,11 +20,6 @@ lists AS (
 ITEM_SIMILARITY = f"""
 WITH {ON_ALL} SELECT a AS movie_a, b AS movie_b, sim AS similarity, support FROM movie_sim WHERE a < b"""
 
-UPDATE_ITEM_SIMILARITY = f"""
-WITH {ON_ALL}, {MERGED}
-SELECT a AS movie_a, b AS movie_b, fresh.sim AS similarity, fresh.support, movie_sim.sim AS old_similarity
-FROM ({cosines("merged", "movie_id", "user_id")}) fresh LEFT JOIN movie_sim USING (a, b) WHERE a < b"""
-
 SIMILAR_MOVIES = f"""
 WITH {ON_ALL}
 SELECT a AS target_id, {rank_by("sim", "a")} AS rank, movie_id, sim AS similarity, {SHOWN_TITLE}

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.cores import count_ratings, dense_core, peel_sparse
+from matinee.operators.cores import DenseCore, count_ratings, dense_core, peel_sparse
 from matinee.operators.id_index import build_id_index, with_positions
-from matinee.operators.metrics import RELEVANT_STARS
 from matinee.operators.ratings import PAIR, latest_ratings, valid_ratings
 from matinee.operators.requests import MAX_SPARSE_RATINGS
 from matinee.operators.split import assign_split, held_out_count, is_test, sample_rows
 from matinee.plans.inputs import read_current_ratings, read_movies, train_matrix
+from matinee.settings import Settings
 from matinee.sources.outputs import Workspace
 from matinee.sources.tables import read_table
 from matinee.stages.dataset import INDEX, store_split
@@ -18,14 +18,19 @@ SAMPLED_RATINGS = 20_000
 PANEL_USERS = 200
 
 
-def dense_core_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _core(spark: SparkSession, tables_dir: str, output_dir: str | None) -> DenseCore:
+    settings = Settings.of(Workspace(spark, output_dir))
+    return dense_core(read_current_ratings(spark, tables_dir), settings.core_users, settings.core_movies)
+
+
+def dense_core_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ratings that the 5,000 most active users gave the 2,000 most rated movies."""
-    return dense_core(read_current_ratings(spark, tables_dir)).ratings
+    return _core(spark, tables_dir, output_dir).ratings
 
 
-def core_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def core_catalogue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The catalogued movies of the dense core, and how many of their ratings the core keeps."""
-    core = dense_core(read_current_ratings(spark, tables_dir))
+    core = _core(spark, tables_dir, output_dir)
     kept = core.ratings.groupBy("movie_id").count()
     entries = read_movies(spark, tables_dir).join(core.movies, "movie_id").join(kept, "movie_id", "left")
     return entries.selectExpr("movie_id", "title", "release_year", "n_ratings", "zeroifnull(count) AS n_core_ratings")
@@ -59,16 +64,17 @@ def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_rows(latest_ratings(history), PAIR, SAMPLED_RATINGS, size_guess=history.count())
 
 
-def sample_evaluation_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_evaluation_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """A repeatable uniform panel of 200 tested users with the sizes of their split."""
-    ratings = read_current_ratings(spark, tables_dir)
+    ratings, settings = read_current_ratings(spark, tables_dir), Settings.of(Workspace(spark, output_dir))
     # A user's count tells whether they are tested, so only the panel's ratings need to be split.
-    tested = count_ratings(ratings, "user_id").where(held_out_count(F.col("n_ratings")) > 0)
-    split = assign_split(ratings.join(sample_rows(tested, ["user_id"], PANEL_USERS), "user_id", "left_semi"))
+    tested = count_ratings(ratings, "user_id").where(held_out_count(F.col("n_ratings"), settings.test_share) > 0)
+    panel = sample_rows(tested, ["user_id"], PANEL_USERS)
+    split = assign_split(ratings.join(panel, "user_id", "left_semi"), settings.test_share)
     return split.groupBy("user_id").agg(
         F.count_if(~is_test()).alias("n_train"),
         F.count_if(is_test()).alias("n_test"),
-        F.count_if(is_test() & (F.col("rating") >= RELEVANT_STARS)).alias("n_relevant"),
+        F.count_if(is_test() & (F.col("rating") >= settings.relevant_stars)).alias("n_relevant"),
     )
 
 

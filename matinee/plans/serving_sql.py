@@ -1,6 +1,7 @@
 """The results of the serving jobs in SQL, as far as they do not depend on the factor model."""
 
 from matinee.plans.catalogue_sql import RESOLVE_TITLES
+from matinee.plans.evaluation_sql import ranking_quality
 from matinee.plans.inputs_sql import (
     CURRENT,
     ON_TRAIN,
@@ -8,6 +9,7 @@ from matinee.plans.inputs_sql import (
     SHOWN_TITLE,
     TASTES,
     best_matches,
+    latest,
     popularity,
     profile_scores,
     rank_by,
@@ -70,3 +72,29 @@ SELECT asked.*,
        if(reason = 'top_rated', favourite_id, first_match) AS first_movie_id, second_match AS second_movie_id
 FROM asked LEFT JOIN favourite USING (user_id) LEFT JOIN movie_means USING (movie_id)
 LEFT JOIN ({best_matches("request_id", "asked", "liked", "user_id", 0.05)}) USING (request_id)"""
+
+
+def _backtest(strategy: str, scores: str) -> str:
+    lists = f"(SELECT user_id, movie_id, {rank_by('score', 'user_id')} AS rank FROM ({scores}) QUALIFY rank <= 10)"
+    return f"""
+    SELECT tier, '{strategy}' AS strategy, count(*) AS n_users, sum(n_relevant)::BIGINT AS n_relevant,
+           sum(hits)::BIGINT AS hits, avg(precision_at_10) AS precision_at_10, avg(recall_at_10) AS recall_at_10,
+           avg(ap_at_10) AS map_at_10, avg(ndcg_at_10) AS ndcg_at_10
+    FROM (WITH test AS (SELECT * FROM later) {ranking_quality(lists)}) JOIN tiers USING (user_id) GROUP BY tier"""
+
+
+_POPULAR_SCORES = f"FROM ({unseen('user_id', 'later', 'rated', 'rated')}) JOIN ({popularity('rated')}) USING (movie_id)"
+
+_FALLBACK_SCORES = f"""
+SELECT user_id, movie_id, score FROM ({_POPULAR_SCORES}) ANTI JOIN rated USING (user_id)
+UNION ALL
+FROM ({profile_scores("user_id", unseen("user_id", "later", "rated", "rated"), "rated")})
+SEMI JOIN rated USING (user_id)"""
+
+BACKTEST_WITHOUT_HYBRID = f"""
+WITH {ON_TRAIN},
+later AS (SELECT * FROM ({latest("rating_feed")}) ANTI JOIN rated USING (user_id, movie_id)),
+tiers AS (
+    SELECT user_id, {tier("count(rating)")} AS tier
+    FROM (SELECT DISTINCT user_id FROM later) LEFT JOIN rated USING (user_id) GROUP BY user_id)
+{_backtest("baseline", _POPULAR_SCORES)} UNION ALL {_backtest("served", _FALLBACK_SCORES)} HAVING tier <> 'model'"""

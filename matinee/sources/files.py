@@ -28,6 +28,12 @@ class FileSystem:
     def delete(self, folder: str) -> None:
         self._files.delete(self._path(folder), True)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        self._files.mkdirs(self._path(target).getParent())
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not create {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -37,11 +43,9 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        pending = self._path(f"{path}.pending")
-        stream = self._files.create(pending, False)
+        stream = self._files.create(self._path(f"{path}.pending"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(pending, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.move(f"{path}.pending", path)

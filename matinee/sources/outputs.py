@@ -149,15 +149,16 @@ class Output:
 class Workspace:
     """The folder that holds the outputs of one or more jobs; by default a new one in the shared scratch space."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, root: "Workspace | None" = None):
         self.spark = spark
         self.path = path.rstrip("/") if path else new_folder(spark)
+        self.root = root or self
 
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.path}/{name}")
 
     def child(self, name: str) -> "Workspace":
-        return Workspace(self.spark, f"{self.path}/{name}")
+        return Workspace(self.spark, f"{self.path}/{name}", self.root)
 
     def quarantine(self, name: str) -> Output:
         """Where the rejected rows of an input are kept, with the reason, for inspection."""

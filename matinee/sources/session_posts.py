@@ -33,7 +33,9 @@ def _sorted_entries(body: Column) -> Column:
         ),
     )
     # Read as a map, a repeated member would keep its last value that is an object instead of its last value.
-    last_is_object = F.from_json(body, "ratings string")["ratings"].startswith("{")
+    # Read as text, a string that opens with a brace would pass for an object.
+    unbraced_strings = F.regexp_replace(body, r'"(\{|\\u007[bB])', '"(')
+    last_is_object = F.from_json(unbraced_strings, "ratings string")["ratings"].startswith("{")
     return F.when(last_is_object, F.sort_array(entries))
 
 

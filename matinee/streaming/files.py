@@ -1,14 +1,17 @@
 """A stream over raw rating files that land in a folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.schemas import RATINGS
 from matinee.sources import rating_files
+from matinee.sources.files import FileSystem
 from matinee.sources.outputs import Workspace
 from matinee.sources.scratch import cached
 from matinee.sources.tables import FILES_PER_BATCH
-from matinee.sources.text_files import whole_file
+from matinee.sources.text_files import file_name, whole_file, write_files
 from matinee.streaming.batch_table import BatchTable
 from matinee.streaming.stream import Stream, in_batches
 
@@ -36,6 +39,18 @@ def _movie_totals(ratings: DataFrame) -> DataFrame:
     return _combine_totals(per_file.withColumn("n_files", F.lit(1)))
 
 
+def land_new_files(lines: DataFrame, folder: str) -> None:
+    """Write out those archived files whose name is not in ``folder`` yet. They appear there whole and all at once."""
+    spark, delivery = lines.sparkSession, uuid.uuid4().hex
+    files, staged = FileSystem(spark, folder), f"{folder}.pending/{delivery}"
+    if files.exists(folder):
+        landed = spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
+        names = landed.select(file_name(F.col("path")).alias("file_name")).distinct()
+        lines = lines.join(names, "file_name", "left_anti")
+    write_files(lines, staged)
+    files.move(staged, f"{folder}/{delivery}")
+
+
 def ingest_landing_files(folder: str, workspace: Workspace, files_per_batch: int = FILES_PER_BATCH) -> Stream:
     """Append the accepted lines of each file that lands whole in ``folder`` once, and keep totals per movie.
 

@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.models.item_cf import ItemModel
-from matinee.operators.joins import fetch
 from matinee.operators.popularity import popular_list
-from matinee.operators.ratings import PAIR, invalid_ratings, latest_ratings, rating_changes, valid_ratings
+from matinee.operators.ratings import PAIR, invalid_ratings, latest_ratings, rating_precedence, stars_of, valid_ratings
 from matinee.operators.requests import tier_of
-from matinee.operators.statistics import monthly_trend
 from matinee.operators.titles import with_titles
 from matinee.schemas import INPUT_TABLES, RATINGS
 from matinee.sources.outputs import Workspace
-from matinee.sources.scratch import materialize
 from matinee.streaming.batch_table import BatchTable, add_up, newest_per
-from matinee.streaming.stream import Stream, first_arrivals, in_batches
-
-
-def _current_table(workspace: Workspace) -> BatchTable:
-    return BatchTable(workspace.output("current_ratings"), RATINGS, latest_ratings)
+from matinee.streaming.stream import Stream, first_arrivals, in_batches, with_batch_time
 
 
 def _distinct_events(feed: DataFrame) -> DataFrame:
@@ -30,7 +23,7 @@ def keep_current_ratings(feed: DataFrame, workspace: Workspace) -> Stream:
 
     Which rating is current does not depend on the order of arrival, so a batch need not look at the stored ratings.
     """
-    current = _current_table(workspace)
+    current = BatchTable(workspace.output("current_ratings"), RATINGS, latest_ratings)
     rejected = BatchTable(workspace.quarantine("rating_feed"), f"{INPUT_TABLES['rating_feed']}, reason string")
 
     def upsert(events: DataFrame, batch_id: int) -> None:
@@ -40,9 +33,17 @@ def keep_current_ratings(feed: DataFrame, workspace: Workspace) -> Stream:
     return Stream(in_batches(feed, workspace, upsert), current.read)
 
 
+def _replaced_stars(feed: DataFrame) -> DataFrame:
+    """For each pair in a batch: its current ``rating`` and its ``old_rating``, from state that is kept per pair."""
+    event = F.struct(rating_precedence().alias("precedence"), "batch_time")
+    pairs = with_batch_time(valid_ratings(feed)).groupBy(*PAIR).agg(F.collect_set(event).alias("events"))
+    earlier = F.filter("events", lambda kept: kept["batch_time"] != F.col("batch_time"))
+    now, before = (stars_of(F.array_max(events["precedence"])) for events in (F.col("events"), earlier))
+    return with_batch_time(pairs).select("movie_id", now.alias("rating"), before.alias("old_rating"))
+
+
 def keep_popular_list(feed: DataFrame, movies: DataFrame, workspace: Workspace) -> Stream:
     """Publish the popular list after every batch, from per-movie totals in which a new rating replaces the old one."""
-    current = _current_table(workspace)
     totals = BatchTable(
         workspace.output("movie_totals"), "movie_id bigint, n_ratings bigint, rating_sum bigint", add_up("movie_id")
     )
@@ -52,8 +53,7 @@ def keep_popular_list(feed: DataFrame, movies: DataFrame, workspace: Workspace)
         newest_per("rank"),
     )
 
-    def refresh(events: DataFrame, batch_id: int) -> None:
-        changes = rating_changes(current.read(before=batch_id), current.append(batch_id, latest_ratings(events)))
+    def refresh(changes: DataFrame, batch_id: int) -> None:
         gains = changes.groupBy("movie_id").agg(
             F.count_if(F.isnull("old_rating")).alias("n_ratings"),
             F.sum(F.col("rating") - F.zeroifnull("old_rating")).alias("rating_sum"),
@@ -61,34 +61,42 @@ def keep_popular_list(feed: DataFrame, movies: DataFrame, workspace: Workspace)
         totals.append(batch_id, gains)
         published.append(batch_id, with_titles(popular_list(totals.read()).drop("mean_rating"), movies))
 
-    return Stream(in_batches(feed, workspace, refresh), published.read)
+    return Stream(in_batches(_replaced_stars(feed), workspace, refresh), published.read)
 
 
 def keep_monthly_trend(feed: DataFrame, workspace: Workspace) -> Stream:
     """Keep the number of distinct valid events and their mean stars per month of ``rated_on``."""
-    months = monthly_trend(_distinct_events(feed)).withColumnRenamed("n_ratings", "n_events")
-    schema = "month_start date, n_events bigint, mean_rating double"
-    trend = BatchTable(workspace.output("monthly_trend"), schema, newest_per("month_start"))
-    writer = in_batches(months, workspace, lambda changed, batch_id: trend.append(batch_id, changed), mode="update")
-    return Stream(writer, trend.read)
+    schema = "month_start date, n_events bigint, rating_sum bigint"
+    months = BatchTable(workspace.output("monthly_trend"), schema, add_up("month_start"))
+
+    def count(events: DataFrame, batch_id: int) -> None:
+        by_month = events.groupBy(F.trunc("rated_on", "month").alias("month_start"))
+        months.append(batch_id, by_month.agg(F.count("*").alias("n_events"), F.sum("rating").alias("rating_sum")))
+
+    def trend() -> DataFrame:
+        return months.read().selectExpr("month_start", "n_events", "rating_sum / n_events AS mean_rating")
+
+    return Stream(in_batches(_distinct_events(feed), workspace, count), trend)
 
 
 def keep_user_tiers(feed: DataFrame, history: DataFrame, workspace: Workspace) -> Stream:
-    """Track each feed user's number of rated movies and serving tier, before the feed and with it."""
-    seen = materialize(valid_ratings(history).groupBy("user_id").agg(F.collect_set("movie_id").alias("seen_ids")))
+    """Track each feed user's number of rated movies and serving tier, before the feed and with it.
+
+    The ``history`` is a stream as well. It fills the state that is kept per user once, and is never read again.
+    """
+    stored = valid_ratings(history).selectExpr("user_id", "movie_id AS stored")
+    fed = valid_ratings(feed).selectExpr("user_id", "movie_id AS fed")
+    movies = (F.collect_set(source).alias(source) for source in ("stored", "fed"))
+    users = stored.unionByName(fed, allowMissingColumns=True).groupBy("user_id").agg(*movies).where("size(fed) > 0")
+    counts = {"before": F.size("stored"), "after": F.size(F.array_union("stored", "fed"))}
+    changed = users.select(
+        "user_id",
+        *(count.cast("bigint").alias(f"n_{when}") for when, count in counts.items()),
+        *(tier_of(count).alias(f"tier_{when}") for when, count in counts.items()),
+    )
     schema = "user_id bigint, n_before bigint, n_after bigint, tier_before string, tier_after string"
     tiers = BatchTable(workspace.output("user_tiers"), schema, newest_per("user_id"))
-
-    def promote(first_seen: DataFrame, batch_id: int) -> None:
-        so_far = tiers.read(before=batch_id).select("user_id", "n_after")
-        pairs = fetch(first_seen, "user_id", seen, so_far).withColumn("seen_ids", F.coalesce("seen_ids", F.array()))
-        n_before = F.max(F.size("seen_ids")).cast("bigint")
-        n_after = F.coalesce(F.max("n_after"), n_before) + F.count_if(~F.array_contains("seen_ids", F.col("movie_id")))
-        counts = pairs.groupBy("user_id").agg(n_before.alias("n_before"), n_after.alias("n_after"))
-        named = {f"tier_{when}": tier_of(F.col(f"n_{when}")) for when in ("before", "after")}
-        tiers.append(batch_id, counts.withColumns(named))
-
-    return Stream(in_batches(first_arrivals(valid_ratings(feed).select(*PAIR), PAIR), workspace, promote), tiers.read)
+    return Stream(in_batches(changed, workspace, lambda rows, batch_id: tiers.append(batch_id, rows)), tiers.read)
 
 
 def monitor_prediction_error(feed: DataFrame, model: ItemModel, workspace: Workspace) -> Stream:

@@ -1,10 +1,11 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from matinee import cli
 from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
 from matinee.plans.inputs import ALL_MODELS, workspace_with_models
 from matinee.session import build_session
@@ -77,3 +78,9 @@ def trained(spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPath
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def shell(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[..., int]:
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    return lambda *arguments: cli.main(arguments)

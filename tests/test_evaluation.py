@@ -1,16 +1,21 @@
 import json
+import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from matinee.concurrency import run_together
 from matinee.models.evaluation import holdout_lists, hybrid_blend, ranking_quality_by_band, sweep_blend_weights
+from matinee.models.item_cf import ItemModel
 from matinee.models.model_set import ModelSet
 from matinee.operators.requests import pair_requests
 from matinee.plans import evaluation, evaluation_sql
+from matinee.plans.inputs import ALL_MODELS, train_matrix, workspace_with_models
 from matinee.plans.inputs_sql import ON_TRAIN, PAIR_REQUESTS, item_predictions
-from matinee.sources.outputs import Workspace
+from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.sources.tables import read_table
 from matinee.stages.comparison import publish_dashboard
 from tests.brute_force import assert_same_lists, factor_scores, local, mean_average_precision, rmse, top_ten
@@ -51,6 +56,46 @@ def test_hybrid_lists_equal_brute_force(trained, candidates, session, request):
     assert_same_lists(lists, top_ten(_blended(candidates, 0.5)), ("factor_score", "item_score", "score"))
 
 
+def test_the_hybrid_jobs_return_what_their_saved_models_give(spark, odd_dir, tmp_path):
+    requests = pair_requests(read_table(spark, odd_dir, "pair_requests"))
+    measures = ["precision_at_10", "recall_at_10", "map_at_10", "ndcg_at_10"]
+    jobs = {
+        evaluation.hybrid_holdout_lists: (
+            lambda models: holdout_lists(models, [hybrid_blend()]),
+            ["user_id", "rank", "movie_id", "factor_score", "item_score", "score"],
+        ),
+        evaluation.hybrid_predictions: (
+            lambda models: models.predict_hybrid(requests),
+            ["request_id", "user_id", "movie_id", "factor_score", "item_score", "prediction"],
+        ),
+        evaluation.blend_weight_sweep: (
+            sweep_blend_weights,
+            ["alpha_pct", "n_test", "n_users", "rmse", *measures[2:], "is_best"],
+        ),
+        evaluation.ranking_quality_by_activity: (ranking_quality_by_band, ["model", "user_band", "n_users", *measures]),
+    }
+
+    def check(job, expected, columns):
+        rows = job(spark, odd_dir, path := str(tmp_path / job.__name__)).toArrow()
+        assert rows.column_names == columns and rows.num_rows
+        assert_same_rows(rows, expected(ModelSet.load(Workspace(spark, path))).select(columns))
+
+    run_together(spark, *(partial(check, job, *wanted) for job, wanted in jobs.items()))
+
+
+def test_models_of_different_splits_are_never_mixed(spark, trained, odd_dir, small_dir, workspace, caplog):
+    shutil.copytree(Path(trained.path, "models"), Path(workspace.path, "models"))
+    ItemModel.fit(train_matrix(spark, odd_dir, workspace.path)).save()
+    assert all(ModelSet.load(workspace).availability().values())
+
+    ItemModel.fit(train_matrix(spark, small_dir, workspace.path)).save()
+    assert ModelSet.load(workspace).factors is None and "another split" in caplog.text
+    with pytest.raises(MissingOutput, match="svd, user_cf"):
+        ModelSet.load_complete(workspace)
+    workspace_with_models(spark, small_dir, workspace.path, *ALL_MODELS)
+    assert all(ModelSet.load(workspace).availability().values())
+
+
 def test_factor_lists_for_evaluation_equal_brute_force(spark, odd_dir, workspace, candidates):
     lists = evaluation.factor_holdout_lists(spark, odd_dir, workspace.path)
     model = ModelSet.load(workspace).factors

@@ -1,14 +1,15 @@
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.concurrency import run_together
 from matinee.limits import BLOCK_BYTES
 from matinee.models import factor_training
 from matinee.models.approximate_factors import recommend_approximately
-from matinee.models.biases import jointly_fitted_biases
 from matinee.models.factor_training import train_factors
 from matinee.models.factor_tuning import cross_validate, learning_curve
 from matinee.models.factor_updates import fold_in
@@ -16,17 +17,16 @@ from matinee.models.factors import FactorModel, FactorSetting
 from matinee.models.matrix import RatingMatrix, all_rated_ids
 from matinee.operators.split import assign_split, is_test
 from matinee.plans import factorisation
-from matinee.plans.ingest_sql import MERGED
-from matinee.plans.inputs import ALL_RATINGS, read_current_ratings, read_movies
-from matinee.plans.inputs_sql import CURRENT, unseen
+from matinee.plans.inputs import read_current_ratings, read_movies
+from matinee.plans.inputs_sql import CURRENT, ON_TRAIN, unseen
 from matinee.schemas import RATINGS
 from matinee.sources.tables import small_table
 from tests.brute_force import assert_same_lists, exact_least_squares, factor_scores, local, rmse, top_ten
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import UNKNOWN_MOVIE, UNKNOWN_USER, planted_ratings
+from tests.odd_tables import UNKNOWN_MOVIE, UNKNOWN_USER, odd_rows, planted_ratings, write_tables
 from tests.settings import with_settings
 
-QUICK = FactorSetting(n_factors=8, n_passes=6)
+QUICK = FactorSetting(n_factors=8, n_passes=6, damping=5.0)
 
 
 def _planted(spark):
@@ -49,7 +49,7 @@ def matrix(spark):
 
 @pytest.fixture(scope="module")
 def model(matrix):
-    return train_factors(matrix, QUICK).save(matrix.workspace)
+    return train_factors(matrix, QUICK).save()
 
 
 def test_a_few_passes_recover_planted_tastes_like_the_exact_optimum(matrix, model):
@@ -67,12 +67,15 @@ def test_training_settles_when_the_audience_falls_into_separate_communities(spar
     assert max(errors) - min(errors) < 0.01
 
 
-def test_a_catalogue_too_large_to_broadcast_is_trained_nearly_as_well(spark, matrix, model, monkeypatch):
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_model(spark, matrix, monkeypatch):
+    setting, pairs = replace(QUICK, damping=0.0), matrix.held_out_ratings()
+    (broadcast,) = learning_curve(matrix, setting, [setting.n_passes]).values()
+    expected = broadcast.model().predict(pairs).toArrow()
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: pytest.fail("something was broadcast"))
     cramped = RatingMatrix.build(_planted(with_settings(spark, {BLOCK_BYTES.setting: 100})))
-    fit = learning_curve(cramped, QUICK, [QUICK.n_passes])[QUICK.n_passes]
-    assert fit.test_rmse == pytest.approx(_held_out_rmse(fit.model(), cramped))
-    assert fit.train_rmse < fit.test_rmse < 1.25 * _held_out_rmse(model, matrix)
+    (joined,) = learning_curve(cramped, setting, [setting.n_passes]).values()
+    assert (joined.train_rmse, joined.test_rmse) == pytest.approx((broadcast.train_rmse, broadcast.test_rmse), abs=1e-5)
+    assert_same_rows(joined.model().predict(cramped.held_out_ratings()), expected, 1e-4)
 
 
 def test_held_out_stars_and_the_way_of_summing_influence_no_prediction(spark, matrix, model, monkeypatch):
@@ -117,6 +120,35 @@ def test_the_default_model_beats_the_mean_and_uses_its_factors(spark, workspace,
     assert rmse(whole - train.rating) < 0.95 * rmse(biases_only - train.rating)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
+def test_predictions_grid_curve_and_tuning_all_beat_the_mean(spark, tables, request):
+    tables_dir = request.getfixturevalue(tables)
+    names = ["factor_test_predictions", "factor_grid_search", "factor_learning_curve", "tune_and_train_factors"]
+    results = run_together(spark, *(partial(getattr(factorisation, name), spark, tables_dir) for name in names))
+    predictions, grid, curve, tuned = map(local, results)
+    train, test = (run_sql(tables_dir, f"WITH {ON_TRAIN} FROM {half}").to_pandas() for half in ("train", "test"))
+    baseline, error = rmse(test.rating - train.rating.mean()), rmse(predictions.prediction - predictions.rating)
+
+    assert list(predictions) == ["user_id", "movie_id", "rating", "movie_trained", "prediction"]
+    assert len(predictions.merge(test)) == len(test) and error <= 0.95 * baseline
+    assert (predictions.movie_trained == predictions.movie_id.isin(train.movie_id)).all()
+
+    assert len(grid) == 8 and (grid.n_train == len(train)).all()
+    assert grid[grid.is_best].cv_rmse.item() == grid.cv_rmse.min() < train.rating.std(ddof=0)
+
+    late = curve[curve.n_passes >= 20]
+    assert list(curve) == ["n_passes", "n_train", "n_test", "train_rmse", "test_rmse"]
+    assert list(curve.n_passes) == [1, 5, 10, 15, 20, 25] and late.test_rmse.iloc[0] == pytest.approx(error, abs=1e-4)
+    assert (late.train_rmse < late.test_rmse).all() and (late.test_rmse <= 0.95 * baseline).all()
+
+    assert (tuned.cv_rmse.item(), tuned.baseline_rmse.item()) == pytest.approx((grid.cv_rmse.min(), baseline), abs=1e-4)
+    assert tuned.test_rmse.item() <= 0.95 * baseline
+
+
+def test_the_default_penalty_is_the_stated_regularisation_alone():
+    assert FactorSetting().penalty(5) == pytest.approx(5 * 0.02)
+
+
 def test_factor_lists_equal_brute_force(spark, odd_dir, workspace):
     lists = factorisation.factor_lists(spark, odd_dir, workspace.path)
     candidates = run_sql(odd_dir, f"WITH {CURRENT} {unseen('user_id', 'rated', 'movies', 'rated')}").to_pandas()
@@ -140,21 +172,12 @@ def test_folding_in_train_ratings_gives_back_the_trained_users(matrix, model):
     assert_same_rows(folded.predict(pairs), model.predict(pairs), 1e-5)
 
 
-def test_a_refresh_solves_the_feeds_users_and_keeps_the_others(spark, odd_dir, trained):
-    refreshed = local(factorisation.refresh_user_factors(spark, odd_dir, trained.path)).set_index("user_id")
-    before, after = FactorModel.load(trained), FactorModel.load(trained.child(ALL_RATINGS))
-    others = ~F.col("user_id").isin(refreshed.index.tolist())
-    assert_same_rows(after.users.where(others), before.users.where(others))
-
-    ratings = run_sql(odd_dir, f"WITH {MERGED} FROM merged").to_pandas()
-    used = ratings[ratings.user_id.isin(refreshed.index) & ratings.movie_id.isin(local(after.movies).movie_id)]
-    residual_sums = (used.rating - factor_scores(after, used)).groupby(used.user_id).sum()
-    assert len(refreshed) == 50
-    assert ((residual_sums - after.setting.penalty(refreshed.n_train) * refreshed.bias).abs() < 1e-4).all()
-
-
-def test_extremes_are_the_ends_of_the_strongest_factors(model):
-    movies, extremes = local(model.movies), local(model.extremes()).sort_values("rank")
+def test_extremes_are_the_ends_of_the_strongest_factors(spark, odd_dir, workspace):
+    extremes = local(factorisation.factor_extremes(spark, odd_dir, workspace.path)).sort_values("rank")
+    movies = local(FactorModel.load(workspace).movies)
+    titles = {row.movie_id: row.title for row in read_movies(spark, odd_dir).collect()}
+    assert list(extremes) == ["factor", "side", "rank", "movie_id", "loading", "title"]
+    assert list(extremes.title) == [titles.get(movie, f"Movie {movie}") for movie in extremes.movie_id]
     factors = np.stack(movies.factors)
     assert (np.diff(np.square(factors).sum(axis=0)) <= 1e-6).all() and len(extremes) == 30
     for (factor, side), rows in extremes.groupby(["factor", "side"]):
@@ -177,11 +200,12 @@ def test_tuning_saves_the_winner_and_its_reports(spark, odd_dir, workspace):
     assert reports.read("title string", "extremes").count() == 30
 
 
-def test_joint_biases_settle_even_on_an_island(spark, odd_dir):
-    island = [(-1, -1, 5), (-1, -2, 5), (-2, -2, 4), (-2, -3, 5)]
-    dated = small_table(spark, [(*row, date(2021, 1, 1)) for row in island], RATINGS)
-    ratings = read_current_ratings(spark, odd_dir).union(dated)
-    biases, rows = local(jointly_fitted_biases(ratings)), local(ratings)
+def test_joint_biases_settle_even_on_an_island(spark, tmp_path):
+    island = [(*row, date(2021, 1, 1)) for row in [(-1, -1, 5), (-1, -2, 5), (-2, -2, 4), (-2, -3, 5)]]
+    tables_dir = write_tables(tmp_path, {"ratings": odd_rows()["ratings"] + island})
+    biases, rows = (local(job(spark, tables_dir)) for job in (factorisation.converged_biases, read_current_ratings))
+    assert list(biases) == ["kind", "id", "n_ratings", "global_mean", "bias"]
+    assert biases.n_ratings.sum() == 2 * len(rows)
     by_user, by_movie = (biases[biases.kind == kind].set_index("id").bias for kind in ("user", "movie"))
     residuals = rows.rating - rows.rating.mean() - rows.user_id.map(by_user) - rows.movie_id.map(by_movie)
     assert ((residuals.groupby(rows.user_id).mean() - 0.02 * by_user).abs() <= 0.005).all()

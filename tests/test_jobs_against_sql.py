@@ -15,7 +15,7 @@ STATEMENTS = {
     for name, job in JOBS.items()
     if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
-MODEL_MODULES = ("item_neighbourhood", "user_neighbourhood", "evaluation", "serving", "sessions")
+MODEL_MODULES = ("item_neighbourhood", "user_neighbourhood", "evaluation", "serving", "sessions", "refresh")
 CASES = [
     *((name, "spark", tables) for tables in ("odd_dir", "small_dir", "unrated_dir") for name in STATEMENTS),
     *((name, "cramped_spark", "odd_dir") for name in STATEMENTS if JOBS[name].__module__.endswith(MODEL_MODULES)),

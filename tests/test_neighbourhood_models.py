@@ -8,9 +8,17 @@ from matinee.limits import SHARD_RATINGS, TILE_QUERIES
 from matinee.models.approximate_user_cf import ApproximateUserModel, SearchEffort
 from matinee.models.item_cf import ItemModel
 from matinee.models.matrix import RatingMatrix
+from matinee.models.search_calibration import calibrated_for_neighbours, calibrated_for_predictions
 from matinee.models.user_cf import UserModel
 from matinee.operators.sampled_similarity import estimate_similar_pairs
-from matinee.plans import evaluation_sql, item_neighbourhood, item_neighbourhood_sql, user_neighbourhood
+from matinee.plans import (
+    evaluation,
+    evaluation_sql,
+    item_neighbourhood,
+    item_neighbourhood_sql,
+    refresh,
+    user_neighbourhood,
+)
 from matinee.plans.inputs import full_matrix, train_matrix
 from matinee.plans.user_neighbourhood_sql import USER_NEIGHBOURS
 from matinee.schemas import RATINGS
@@ -24,6 +32,7 @@ STARS = {(1, 10): 5, (1, 11): 3, (2, 10): 4, (2, 12): 2, (3, 11): 1, (3, 12): 5,
 PAIRS = "user_id bigint, movie_id bigint"
 ONLY_PANEL = SearchEffort(short_profile=0, min_users=1, max_ratings=0, panel_depth=999)
 ONLY_SHORTLISTS = SearchEffort(short_profile=99, min_users=999, max_ratings=0, panel_depth=1)
+HARDLY_ANY = SearchEffort(short_profile=4, min_users=3, max_ratings=0, panel_depth=3, paired_profile=2, rare_movies=1)
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +47,11 @@ def _predictions(model, pairs):
     return [answers[pair] for pair in pairs]
 
 
+def _recall(found, exact):
+    floors = exact.groupby("user_id").similarity.min()
+    return (found.similarity >= found.user_id.map(floors) - 1e-9).sum() / len(exact)
+
+
 def test_movie_model_by_hand(matrix):
     to_ten, to_eleven = 8 / sqrt(41 * 29), 5 / sqrt(10 * 29)
     assert _predictions(ItemModel.fit(matrix), [(1, 12), (1, 10), (1, 13), (1, 99), (9, 10)]) == [
@@ -69,7 +83,7 @@ def test_a_reloaded_model_predicts_like_a_fresh_one(trained, kind):
 
 
 def test_applying_the_same_feed_again_changes_no_similarity(spark, odd_dir, workspace):
-    first, second = (item_neighbourhood.update_item_similarity(spark, odd_dir, workspace.path) for _ in range(2))
+    first, second = (refresh.update_item_similarity(spark, odd_dir, workspace.path) for _ in range(2))
     assert_same_rows(second, first.withColumn("old_similarity", first.similarity), tolerance=0)
 
 
@@ -82,8 +96,7 @@ def test_approximate_neighbours_are_mostly_true_ones(spark, tables, request):
     tables_dir = request.getfixturevalue(tables)
     found = local(user_neighbourhood.approx_user_neighbours(spark, tables_dir))
     exact = run_sql(tables_dir, USER_NEIGHBOURS).to_pandas()
-    floors = exact.groupby("user_id").similarity.min()
-    assert (found.similarity >= found.user_id.map(floors) - 1e-9).sum() >= 0.8 * len(exact)
+    assert _recall(found, exact) >= 0.8
     assert not found.duplicated(["user_id", "neighbour_id"]).any() and (found.user_id != found.neighbour_id).all()
     shared = found.merge(exact, on=["user_id", "neighbour_id"])
     np.testing.assert_allclose(shared.similarity_x, shared.similarity_y)
@@ -112,10 +125,28 @@ def test_with_unlimited_effort_the_approximate_search_is_exact(spark, tmp_path,
     assert_same_rows(on_train.predict_held_out(), exact.drop_columns(["rated_on", "split", "basis"]))
 
 
-def test_measured_recall_follows_the_effort(trained):
-    little = SearchEffort(short_profile=4, min_users=3, max_ratings=0, panel_depth=3)
-    low, full = (ApproximateUserModel.of(UserModel.load(trained), effort) for effort in (little, ONLY_PANEL))
-    assert 0 < low.measure_recall(50) < full.measure_recall(50) == 1
+def test_too_little_effort_is_widened_until_the_recall_is_reached(trained):
+    exact = UserModel.load(trained)
+    truth = local(exact.neighbours())
+    before, after = ApproximateUserModel.of(exact, HARDLY_ANY), calibrated_for_neighbours(exact, 0.9, HARDLY_ANY)
+    assert _recall(local(before.neighbours()), truth) < 0.9 <= _recall(local(after.neighbours()), truth)
+
+    index = trained.output("models/user_search/neighbour_lists").current()
+    calibrated_for_neighbours(exact, 0.9, after.effort)
+    assert trained.output("models/user_search/neighbour_lists").current() == index
+
+
+def test_too_little_effort_is_widened_until_predictions_are_close(trained):
+    exact = UserModel.load(trained)
+    models = exact, ApproximateUserModel.of(exact, HARDLY_ANY), calibrated_for_predictions(exact, effort=HARDLY_ANY)
+    truth, before, after = (local(model.predict_held_out()).set_index(["user_id", "movie_id"]) for model in models)
+    assert (after - truth).prediction.abs().mean() <= 0.1 < (before - truth).prediction.abs().mean()
+    assert rmse(after.prediction - after.rating) <= 1.02 * rmse(truth.prediction - truth.rating)
+
+
+def test_lists_are_the_same_however_many_blocks_the_audience_takes(spark, small_dir):
+    in_eight = with_settings(spark, {SHARD_RATINGS.setting: 530})
+    assert_same_rows(*(evaluation.user_cf_holdout_lists(session, small_dir) for session in (spark, in_eight)))
 
 
 def test_similar_pairs_are_exact_while_no_movie_is_sampled(spark, odd_dir):

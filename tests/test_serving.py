@@ -1,5 +1,6 @@
 import csv
 import json
+from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from matinee.operators.requests import MODEL_NAMES
 from matinee.operators.titles import with_titles
 from matinee.plans import serving, serving_sql, sessions, sessions_sql
 from matinee.plans.inputs import read_current_ratings, read_movies
-from matinee.plans.inputs_sql import ON_TRAIN, profile_scores, unseen
+from matinee.plans.inputs_sql import ON_TRAIN, latest, profile_scores, unseen
 from matinee.sources.tables import small_table
-from tests.brute_force import assert_same_lists, factor_scores, local, top_ten
+from tests.brute_force import assert_same_lists, factor_scores, local, mean_average_precision, top_ten
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import LONELY_USER, UNKNOWN_USER
 
@@ -75,6 +76,35 @@ def test_everyone_gets_the_hybrid_list_or_the_sparse_fallback(spark, odd_dir, tr
     assert_same_lists(lists, expected, ("factor_score", "item_score", "score"))
 
 
+def test_stored_responses_hold_the_users_facts_beside_the_served_list(spark, odd_dir, trained):
+    entries, routed = defaultdict(list), run_sql(odd_dir, serving_sql.REQUEST_TIERS)
+    for row in sorted(serving.serve_recommend_requests(spark, odd_dir, trained.path).collect()):
+        shown_score = float(round(Decimal(f"{row.score:.9f}"), 3))
+        entries[row.request_id].append((row.movie_id, row.title, row.release_year, shown_score))
+    assert_same_rows(spark.read.parquet(trained.output("list_responses").current().location("requests")), routed)
+
+    published = serving.publish_list_responses(spark, odd_dir, trained.path)
+    responses = {row.request_id: row[1:] for row in published.collect()}
+    assert len(responses) == routed.num_rows
+    for request in routed.to_pylist():
+        listed = entries[request["request_id"]]
+        facts = [request[name] for name in ("user_id", "is_known", "n_ratings", "model")]
+        success = "success", *facts, len(listed), *([entry[field] for entry in listed] for field in range(4))
+        assert responses[request["request_id"]] == (("error", *[None] * 9) if request["user_id"] is None else success)
+    messages = trained.output("list_response_records").read("message string", "json").dropna().collect()
+    assert len(messages) == 4 and "user_id" in messages[0].message
+
+
+def test_the_backtest_measures_served_and_popular_lists_against_the_feed(spark, odd_dir, trained, model_tier):
+    quality = serving.backtest_served_lists(spark, odd_dir, trained.path)
+    by_hybrid = "tier = 'model' AND strategy = 'served'"
+    assert_same_rows(quality.where(f"NOT ({by_hybrid})"), run_sql(odd_dir, serving_sql.BACKTEST_WITHOUT_HYBRID))
+    later = f"WITH {ON_TRAIN} FROM ({latest('rating_feed')}) ANTI JOIN rated USING (user_id, movie_id)"
+    later = run_sql(odd_dir, later).to_pandas()
+    expected = mean_average_precision(top_ten(model_tier), later[later.user_id.isin(model_tier.user_id)])
+    assert quality.where(by_hybrid).first().map_at_10 == pytest.approx(expected)
+
+
 def test_missing_models_are_reported(spark, odd_dir, workspace, caplog):
     serving.serve_with_missing_models(spark, odd_dir, workspace.path)
     reported = workspace.output("list_responses").current().facts["models"]

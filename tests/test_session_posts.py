@@ -24,6 +24,9 @@ TRICKY_BODIES = [
     '{"ratings":{"9223372036854775808":1}}',
     '{"ratings":"{\\"1\\":4}"}',
     '{"ratings":{"1":4},"ratings":7}',
+    '{"ratings":{"1":4},"ratings":"{x"}',
+    '{"ratings":{"1":4},"ratings":"\\u007b{"}',
+    '{"ratings":{"1":4},"{ratings":7}',
     '{"ratings":7,"ratings":{"1":4}}',
     '{"other":{"ratings":{"1":4}}}',
     '{"ratings":{"1":4}},{}',

@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from matinee import cli
 from matinee.models.user_cf import UserModel
 from matinee.plans import end_to_end, end_to_end_sql
 from matinee.plans.inputs import train_matrix
@@ -24,13 +23,7 @@ def finished(spark, odd_dir, tmp_path_factory):
     return workspace, end_to_end.run_all_stages(spark, odd_dir, workspace.path)
 
 
-@pytest.fixture
-def shell(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *arguments: cli.main(arguments)
-
-
-def _statuses(workspace):
+def stage_statuses(workspace):
     return [row.status for row in sorted(workspace.output(REPORT_OUTPUT).read(REPORT).collect())]
 
 
@@ -51,7 +44,7 @@ def test_neither_an_audit_nor_a_restart_changes_a_finished_workspace(finished, s
     before = _files(workspace)
     assert shell("audit", "--output", workspace.path) == 0
     assert shell("run", "--ratings", "/nowhere", "--titles", "/nowhere", "--output", workspace.path) == 0
-    assert _statuses(workspace) == ["reused"] * 6
+    assert stage_statuses(workspace) == ["reused"] * 6
     assert _files(workspace) == before
 
 
@@ -65,9 +58,9 @@ def test_a_run_stops_at_the_first_failure_and_resumes_there(workspace):
     first, second, third = (Stage(name, lambda _, name=name: ran.append(name)) for name in "abc")
     with pytest.raises(StageFailed, match="stage b failed: division by zero"):
         run_stages(workspace, [first, Stage("b", lambda _: 1 / 0), third])
-    assert _statuses(workspace) == ["succeeded", "failed", "not_run"]
+    assert stage_statuses(workspace) == ["succeeded", "failed", "not_run"]
     run_stages(workspace, [first, second, third])
-    assert _statuses(workspace) == ["reused", "succeeded", "succeeded"]
+    assert stage_statuses(workspace) == ["reused", "succeeded", "succeeded"]
     assert ran == ["a", "b", "c"]
 
 
@@ -76,7 +69,7 @@ def test_a_stage_without_its_deliverable_runs_again_and_so_do_later_ones(workspa
     for _ in range(2):
         with pytest.raises(MissingOutput, match="metrics"):
             run_stages(workspace, stages)
-        assert _statuses(workspace) == ["succeeded", "succeeded"]
+        assert stage_statuses(workspace) == ["succeeded", "succeeded"]
 
 
 def test_processed_tables_are_reused_only_if_both_come_from_one_build(spark, odd_dir, workspace):
@@ -97,7 +90,7 @@ def test_processed_tables_are_reused_only_if_both_come_from_one_build(spark, odd
 
 def test_a_mistyped_path_fails_the_run_instead_of_storing_an_empty_dataset(workspace, shell):
     assert shell("run", "--ratings", "/nowhere", "--titles", "/nowhere", "--output", workspace.path) == 1
-    assert _statuses(workspace) == ["failed"] + ["not_run"] * 5
+    assert stage_statuses(workspace) == ["failed"] + ["not_run"] * 5
     assert workspace.output(dataset.PROCESSED_RATINGS).latest() is None
 
 

@@ -1,11 +1,14 @@
 """The array code that runs inside tasks, against dense matrices, at sizes where all its shortcuts apply."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from matinee.functions.audience import Audience
 from matinee.functions.co_ratings import Shard
+from matinee.functions.rater_votes import CandidateRaters, Votes
 
 N_USERS, N_MOVIES, K = 3000, 200, 5
 
@@ -67,10 +70,14 @@ def test_nearest_raters_of_hot_and_rare_movies(stars, profiles, queries):
     np.testing.assert_array_equal(given, stars[block.user_ids[found.users], targets[found.questions()]])
 
 
-def test_offsets_for_all_movies(stars, profiles, queries):
-    block, means = Audience(profiles), np.asarray(profiles["mean_rating"])
-    for user, (dots, norm) in enumerate(block.dot_products(queries.slice(0, 4))):
-        for movie, offset in zip(block.movie_ids, block.offsets_for_all_movies(dots, norm, K)):
+@pytest.mark.parametrize("block_users, crowded_from", [(N_USERS, 0), (N_USERS, K), (700, K)])
+def test_offsets_for_all_movies(stars, profiles, queries, block_users, crowded_from):
+    means, is_crowded = np.asarray(profiles["mean_rating"]), np.count_nonzero(stars, axis=0) > crowded_from
+    parts = (profiles.slice(start, block_users) for start in range(0, N_USERS, block_users))
+    blocks = [CandidateRaters(part, np.arange(N_MOVIES), is_crowded, K) for part in parts]
+    by_block = [[block.votes(*found) for found in block.dot_products(queries.slice(0, 4))] for block in blocks]
+    for user, votes in enumerate(zip(*by_block)):
+        for movie, offset in enumerate(reduce(Votes.followed_by, votes).offsets(is_crowded)):
             raters, weights = _nearest(stars, user, stars[:, movie] > 0)
             expected = np.average(stars[raters, movie] - means[raters], weights=weights) if len(raters) else 0
             assert offset == pytest.approx(expected)
