@@ -137,8 +137,10 @@ def candidate_links(sketches: DataFrame, paths: ChosenPaths) -> DataFrame:
         links.append(visited.where("centrality IS NULL"))
         large = visited.where("centrality IS NOT NULL")
         if large.isEmpty():
-            return reduce(DataFrame.union, (found.select("doc_id", "other_id", "centrality") for found in links))
+            break
         large = lookup(large, large.groupBy("node").agg((F.avg("centrality") >= paths.crowded).alias("crowd")), "node")
         links.append(large.where(F.col("crowd") & joins_crowd))
         deeper = large.where(~F.col("crowd") | branches_on)
         members = _in_shared_nodes(deeper.select(F.explode("children").alias("node"), "doc_id", "signature"))
+    from_all_trees = reduce(DataFrame.union, (found.select("doc_id", "other_id", "centrality") for found in links))
+    return from_all_trees.groupBy("doc_id", "other_id").agg(F.max("centrality").alias("centrality"))

@@ -1,42 +1,40 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by hooking and pointer jumping, after Liu and Tarjan (2019).
 
-Each step is a pre-aggregated minimum and a join that Spark can split, so no task holds a vertex's whole neighbourhood.
+Each step is a pre-aggregated minimum and two joins that Spark can split, so no task holds a vertex's neighbourhood.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
 LINKS = "doc_id bigint, other_id bigint"
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    """The smallest neighbour and the degree of every vertex that has a smaller neighbour."""
-    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (vertex, lower)")
-    parents = ends.groupBy("vertex").agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
-    return parents.where("parent IS NOT NULL")
+def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    return links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high > low")
 
 
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    joined = edges.join(parents.withColumnRenamed("vertex", "low"), "low", "left")
-    return materialize(joined.selectExpr("high", "coalesce(parent, low) AS low").distinct())
+def _parents(edges: DataFrame) -> DataFrame:
+    """The smallest and the largest neighbour of every vertex that has a smaller one."""
+    ends = edges.selectExpr("stack(2, high, low, low, high) AS (vertex, neighbour)").groupBy("vertex")
+    return ends.agg(F.min("neighbour").alias("parent"), F.max("neighbour").alias("largest")).where("parent < vertex")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    joined = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("parent")), "high")
-    return materialize(joined.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct())
+def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """An edge to a parent jumps to the grandparent, and any other edge moves to the parents of its ends."""
+    for end in ("high", "low"):
+        edges = edges.join(parents.selectExpr(f"vertex AS {end}", f"parent AS above_{end}"), end, "left")
+    return _downward(edges, "if(low = above_high, high, above_high)", "coalesce(above_low, low)").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id it can reach, for each document that reaches a smaller one."""
-    downward = links.selectExpr("greatest(doc_id, other_id) AS high", "least(doc_id, other_id) AS low")
-    edges = materialize(downward.where("high > low").distinct())
-    while not (parents := materialize(_parents(edges))).where("degree > 1").isEmpty():
-        edges = _small_star(_large_star(edges, parents))
-    return edges.selectExpr("high AS doc_id", "low AS component_id")
+    edges = materialize(_downward(links, "doc_id", "other_id"))
+    while not (parents := materialize(_parents(edges))).where("parent < largest").isEmpty():
+        edges = materialize(_contracted(edges, parents))
+    return parents.selectExpr("vertex AS doc_id", "parent AS component_id")
 
 
 def first_reachable(adjacent: np.ndarray) -> np.ndarray:

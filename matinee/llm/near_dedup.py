@@ -113,7 +113,7 @@ def _groups(documents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
     paths = ChosenPaths(rule.threshold, rule.recall, small_node=max(rule.block_documents // 4, 2))
     distinct = sets.selectExpr("other_id AS doc_id", "signature")
-    candidates = stored_result(documents.sparkSession, lambda: candidate_links(distinct, paths).distinct())
+    candidates = stored_result(documents.sparkSession, lambda: candidate_links(distinct, paths))
     links = _links_within(_clustered_texts(documents, candidates), rule).union(copies.select("doc_id", "other_id"))
     grouped = sketched.join(connected_components(links), "doc_id", "left")
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
