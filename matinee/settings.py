@@ -54,7 +54,6 @@ class Settings:
         return cls.from_facts(version.facts) if version else cls()
 
     def store(self, workspace: Workspace) -> None:
-        output = workspace.root.output(OUTPUT)
-        if output.latest() is None or self != self.of(workspace):
-            with output.publish() as version:
+        if self != self.of(workspace):
+            with workspace.root.output(OUTPUT).publish() as version:
                 version.facts.update(self.facts())
