@@ -127,6 +127,8 @@ def step_movies(movies: np.ndarray, sums: np.ndarray, moments: np.ndarray, setti
 
     That curvature is estimated as if the movie's raters spread over the factors like all raters do. Raters of a niche
     movie line up with it far more, so the exact curvature along the movie's own factors is taken where it is larger.
+    The fewer the raters, the more factors and bias explain the same residuals, so both steps are shortened. Otherwise
+    they would overshoot together, and the swinging would magnify rounding errors.
     """
     pull, residuals, squared_lengths, squared_products, n_raters = np.hsplit(sums, range(-N_SCALAR_SUMS, 0))
     expected = squared_lengths * np.sqrt(np.square(moments / (moments.trace() or 1)).sum())
@@ -135,7 +137,8 @@ def step_movies(movies: np.ndarray, sums: np.ndarray, moments: np.ndarray, setti
     along_itself = squared_products / np.maximum(np.square(factors).sum(axis=1, keepdims=True), 1e-6)
     factor_step = (pull - penalty * factors) / (np.maximum(expected, along_itself) + penalty)
     bias_step = (residuals - penalty * biases) / (n_raters + penalty)
-    return np.where(n_raters > 0, movies + np.hstack([factor_step, bias_step]), 0).astype(np.float32)
+    step = np.hstack([factor_step, bias_step]) / (1 + np.maximum(n_raters, 1) ** -0.5)
+    return np.where(n_raters > 0, movies + step, 0).astype(np.float32)
 
 
 def error_sums(ratings: Ratings, users: np.ndarray, movies: np.ndarray, global_mean: float) -> np.ndarray:
