@@ -1,5 +1,6 @@
 """Quality and toxicity scores. The junk, the insults and their disguises are made up for the tests."""
 
+import os
 import zlib
 
 import numpy as np
@@ -116,8 +117,8 @@ def test_examples_skip_unusable_labels_and_copies_and_respect_their_bound(spark)
 
 
 @pytest.mark.parametrize("job, label, n_folds, remainder, threshold", JOBS)
-def test_held_out_accuracy(spark, medium_dir, job, label, n_folds, remainder, threshold):
-    tables_dir = medium_dir.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_accuracy(spark, job, label, n_folds, remainder, threshold):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = job(spark, tables_dir).toPandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % doc_id) % n_folds == remainder for doc_id in scores.doc_id]
     assert (scores.predicted == (scores.score >= threshold)).all()
