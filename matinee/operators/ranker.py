@@ -34,12 +34,11 @@ class Scorer:
     """How a model scores candidates.
 
     ``load`` turns the ``parameters`` of some candidates, given their ascending ids, into arrays. ``score`` turns those
-    and a batch of subjects with the ``reads`` columns into a matrix of subjects by candidates. ``bytes_per_movie`` is
-    None for parameters that are not divided by movie; the caller must then know that they fit a task.
+    and a batch of subjects with the ``reads`` columns into a matrix of subjects by candidates.
     """
 
     parameters: DataFrame
-    bytes_per_movie: int | None
+    bytes_per_movie: int
     load: Callable[[np.ndarray, pa.Table], Any]
     score: Callable[[Any, pa.RecordBatch], np.ndarray]
     reads: Sequence[str] = ()
@@ -83,8 +82,6 @@ def candidate_blocks(candidates: DataFrame, n_candidates: int, scorers: Mapping[
 
     tables = {"candidates": candidates, **{name: scorer.parameters for name, scorer in scorers.items()}}
     sizes = [scorer.bytes_per_movie for scorer in scorers.values()]
-    if None in sizes:
-        return Blocks(tables, 1, F.lit(0), load)
     count = BLOCK_BYTES.pieces(candidates.sparkSession, n_candidates * (BYTES_PER_CANDIDATE + sum(sizes)))
     return Blocks(tables, count, bucket(count, "movie_id"), load, may_broadcast=True)
 

@@ -17,8 +17,9 @@ _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="matinee-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="matinee-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 def new_folder(spark: SparkSession) -> str:
