@@ -11,10 +11,10 @@ import os
 import re
 import string
 import struct
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import Any
+from itertools import chain, filterfalse, pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,9 +28,8 @@ from matinee.llm.columns import bounded_slices, decoded, over_texts, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 500_000
-LONGEST_REMEMBERED_KEY = 40
+REMEMBERED_CHARACTERS = 5_000_000
+REMEMBERED_PAIRS = 4_000_037
 TOKENIZED = "struct<token_ids: array<int>, n_tokens: bigint, ids_sha256: string, decoded_text: string>"
 
 
@@ -64,8 +63,8 @@ class PieceModel:
         probe = " \N{LATIN SMALL LIGATURE FI}  A\t"
         if stored.normalize(probe) != _marked(probe) or not all(map(stored.is_byte, byte_ids)):
             raise ValueError(f"{path} normalises its input or has no byte fallback")
-        if any(SPACE in piece.lstrip(SPACE) for piece in ids):
-            raise ValueError(f"{path} has pieces that span several words")
+        if any(SPACE in piece.lstrip(SPACE) for piece in ids) or not ids.keys() >= set("".join(ids)):
+            raise ValueError(f"{path} has pieces that span several words or hold unknown characters")
         scores = {piece: stored.get_score(piece_id) for piece, piece_id in ids.items()}
         return cls(ids, scores, surfaces, byte_ids, stored.bos_id(), stored.eos_id())
 
@@ -78,21 +77,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Memory(dict):
-    """The results of a function for recent short keys. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], Any], capacity: int):
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key: str) -> Any:
-        result = self._compute(key)
-        if len(self) >= self._capacity:
-            self.clear()
-        if len(key) <= LONGEST_REMEMBERED_KEY:
-            self[key] = result
-        return result
-
-
 def _word_pattern(long_pieces: list[str]) -> re.Pattern:
     """Cuts text into words that can be encoded on their own, because no piece spans a cut.
 
@@ -104,31 +88,53 @@ def _word_pattern(long_pieces: list[str]) -> re.Pattern:
     while n_known < (n_known := len(lettered)):
         lettered.update(*[alphabet for alphabet in alphabets if not lettered.isdisjoint(alphabet)])
     classes = (re.escape("".join(sorted(members))) for members in (lettered, set().union(*alphabets) - lettered))
-    runs = "".join(f"[{members}]+|" for members in classes if members)
-    return re.compile(f"{SPACE}*+(?:{runs}.)|{SPACE}+", re.DOTALL)
+    runs = "".join(f"{SPACE}*+[{members}]+|" for members in classes if members)
+    return re.compile(f"{runs}{SPACE}+|.", re.DOTALL)
 
 
 class Encoder:
-    """One task's encoder. A character outside the vocabulary counts as a piece until it is written as bytes."""
+    """One task's encoder. It remembers a bounded number of recent words and pairs of pieces."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
-        long_pieces = [piece for piece in model.ids if len(piece) > 1]
-        self._matcher, self._next_shorter = ahocorasick.Automaton(), {}
-        for piece in long_pieces:
-            self._matcher.add_word(piece, (len(piece) - 1, piece))
-            prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
-            self._next_shorter[piece] = next(filter(model.ids.__contains__, prefixes), piece[0])
+        self._model, self._no_piece = model, len(model.surfaces)
+        self._pieces = {self._no_piece: "", **{piece_id: piece for piece, piece_id in model.ids.items()}}
+        self._lengths, self._next_shorter = np.zeros(self._no_piece + 1, int), np.full(self._no_piece + 1, -1)
+        self._matcher, self._of_character = ahocorasick.Automaton(), np.full(sys.maxunicode + 1, -1, np.int32)
+        for piece, piece_id in model.ids.items():
+            self._lengths[piece_id] = len(piece)
+            if len(piece) == 1:
+                self._of_character[ord(piece)] = piece_id
+            else:
+                self._matcher.add_word(piece, piece_id)
+                prefixes = (piece[:length] for length in range(len(piece) - 1, 0, -1))
+                self._next_shorter[piece_id] = model.ids[next(filter(model.ids.__contains__, prefixes))]
         self._matcher.make_automaton()
-        self._words = _word_pattern(long_pieces).findall
-        self._packed_pieces = _Memory(self._pack_piece, REMEMBERED_WORDS)
-        self._packed_words = _Memory(self._pack_word, REMEMBERED_WORDS)
-        self._compatible = _Memory(lambda pair: self._survive_merging(*pair.split(" ")), REMEMBERED_PAIRS)
+        self._words = _word_pattern([piece for piece in model.ids if len(piece) > 1]).findall
+        self._packed_words, self._n_characters = {}, 0
+        self._checked_pairs = np.full(REMEMBERED_PAIRS, -1)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text between the begin and the end id."""
+        split = pa.array([self._words(_marked(text)) for text in texts], pa.list_(pa.large_string()))
+        words = split.values.dictionary_encode()
+        packed = pa.array(self._pack_words(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        nothing = pa.scalar(b"", pa.large_binary())
+        bodies = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed.take(words.indices)), nothing)
+        begin, end = _packed([self._model.begin_id]), _packed([self._model.end_id])
+        return [np.frombuffer(begin + body + end, "<i4") for body in bodies.to_pylist()]
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text between the begin and the end id."""
-        words = b"".join(map(self._packed_words.__getitem__, self._words(_marked(text))))
-        return np.frombuffer(_packed([self._model.begin_id]) + words + _packed([self._model.end_id]), "<i4")
+        return self.encode_all([text])[0]
+
+    def _pack_words(self, distinct: list[str]) -> list[bytes]:
+        if self._n_characters > REMEMBERED_CHARACTERS:
+            self._packed_words, self._n_characters = {}, 0
+        new = list(filterfalse(self._packed_words.__contains__, distinct))
+        longer = [word for word in new if len(word) > 1]
+        self._packed_words.update(zip(longer, self._backtrack(longer)))
+        self._packed_words.update((word, self._pack_character(word)) for word in new if len(word) == 1)
+        self._n_characters += sum(map(len, new))
+        return list(map(self._packed_words.__getitem__, distinct))
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best score first and leftmost first, gives them back."""
@@ -142,30 +148,53 @@ class Encoder:
                 gains[changed] = score(symbols[changed] + symbols[changed + 1], -math.inf)
         return symbols == ([left, right] if left else [right])
 
-    def _pack_word(self, word: str) -> bytes:
-        """Only one compatible sequence leads to a position, so one that failed once is never tried again."""
-        longest = [*word, ""]
-        for last, (reach, piece) in self._matcher.iter(word):
-            longest[last - reach] = piece
-        compatible, next_shorter = self._compatible, self._next_shorter
-        failed = bytearray(len(word) // 8 + 1)
-        pieces, position, piece = [""], 0, longest[0]
-        while piece:
-            end = position + len(piece)
-            if not failed[end >> 3] & 1 << (end & 7) and compatible[f"{pieces[-1]} {piece}"]:
-                pieces.append(piece)
-                position, piece = end, longest[end]
-                continue
-            while len(piece) == 1:
-                failed[position >> 3] |= 1 << (position & 7)
-                piece = pieces.pop()
-                position -= len(piece)
-            piece = next_shorter[piece]
-        return b"".join(map(self._packed_pieces.__getitem__, pieces))
-
-    def _pack_piece(self, piece: str) -> bytes:
-        model = self._model
-        return _packed([model.ids[piece]] if piece in model.ids else [model.byte_ids[byte] for byte in piece.encode()])
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A checked pair stays in its slot, with the outcome as a further bit, until another pair takes the slot."""
+        pairs = left << 32 | right
+        checked = self._checked_pairs[pairs % REMEMBERED_PAIRS]
+        new, places = np.unique(pairs[is_new := checked >> 1 != pairs], return_inverse=True)
+        sides = (map(self._pieces.get, side.tolist()) for side in np.divmod(new, 1 << 32))
+        outcomes = new << 1 | np.fromiter(map(self._survive_merging, *sides), bool)
+        self._checked_pairs[new % REMEMBERED_PAIRS], checked[is_new] = outcomes, outcomes[places]
+        return checked & 1 == 1
+
+    def _longest_matches(self, text: str) -> np.ndarray:
+        """The longest piece that starts at each position, or -1."""
+        longest = self._of_character[np.frombuffer(text.encode("utf-32-le"), "<u4")].astype(int)
+        lasts, pieces = np.fromiter(chain.from_iterable(self._matcher.iter(text)), int).reshape(-1, 2).T
+        np.maximum.at(longest, lasts + 1 - self._lengths[pieces], self._lengths[pieces] << 32 | pieces)
+        return longest.astype(np.int32)
+
+    def _backtrack(self, words: list[str]) -> list[bytes]:
+        """The packed ids of words, which all take their steps together.
+
+        Only one compatible sequence leads to a position, so one that failed once is never tried again.
+        """
+        text, sizes = " ".join([*words, ""]), np.fromiter(map(len, words), int) + 1
+        starts, trying = np.cumsum(sizes) - sizes, self._longest_matches(text)
+        arrived_by, failed = np.full(len(text), self._no_piece), np.zeros(len(text) // 8 + 1, np.uint8)
+        at = starts
+        while len(at):
+            piece = trying[at]
+            end = at + self._lengths[piece]
+            fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible(arrived_by[at], piece)
+            arrived_by[ahead := end[fits]] = piece[fits]
+            going_on, refused = [ahead[trying[ahead] >= 0]], at[~fits]
+            while len(refused):
+                trying[refused] = shorter = self._next_shorter[trying[refused]]
+                going_on.append(refused[shorter >= 0])
+                stuck = refused[shorter < 0]
+                np.bitwise_or.at(failed, stuck >> 3, (1 << (stuck & 7)).astype(np.uint8))
+                refused = stuck - self._lengths[arrived_by[stuck]]
+                arrived_by[stuck] = self._no_piece
+            at = np.concatenate(going_on)
+        ends = np.flatnonzero(arrived_by != self._no_piece)
+        packed, cuts = arrived_by[ends].astype("<i4").tobytes(), (4 * np.searchsorted(ends, starts)).tolist()
+        return [packed[first:stop] for first, stop in pairwise([*cuts, None])]
+
+    def _pack_character(self, character: str) -> bytes:
+        ids, byte_ids = self._model.ids, self._model.byte_ids
+        return _packed([ids[character]] if character in ids else [byte_ids[byte] for byte in character.encode()])
 
 
 class Decoder:
@@ -206,7 +235,7 @@ def tokenize(documents: DataFrame, model: PieceModel) -> DataFrame:
         encoder, decoder = Encoder(model), Decoder(model)
 
         def round_trips(texts: list[bytes]) -> list[tuple]:
-            encoded = (encoder.encode(decoded(text)) for text in texts)
+            encoded = encoder.encode_all(list(map(decoded, texts)))
             return [(ids, len(ids), hashlib.sha256(ids).hexdigest(), decoder.decode(ids)) for ids in encoded]
 
         return round_trips

@@ -63,9 +63,11 @@ def test_any_ids_are_decoded_like_the_library_does(library, decoder, ids):
 
 
 def test_a_full_memory_changes_nothing(library, model, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED_CHARACTERS", 3)
     monkeypatch.setattr(sentence_pieces, "REMEMBERED_PAIRS", 3)
-    assert Encoder(model).encode(prose(200, 1) * 2).tolist() == _framed(library, prose(200, 1) * 2)
+    forgetful = Encoder(model)
+    for text in (prose(200, 1) * 2, prose(300, 1)):
+        assert forgetful.encode(text).tolist() == _framed(library, text)
 
 
 def test_odd_rows_and_other_columns(cramped_spark, library, model):
