@@ -5,11 +5,13 @@ if the conversation does, and repeats a little history before its new turns. Onl
 each is learned once.
 
 A task holds one section of a conversation at a time. Longer conversations are numbered across tasks and cut into
-sections that each get copies of the system turn and of the history before them.
+sections that each get copies of the system turn and of the history before them. All other conversations are shuffled
+once, by ``conv_id``, and a later grouping by conversation finds their windows in place.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +51,10 @@ def _prefix_sums(numbers: Column) -> Column:
     return F.aggregate(numbers, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
 
 
+def _is_opening_system_turn() -> Column:
+    return (F.col("position") == 0) & (F.col("role") == "system")
+
+
 def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """The turns of long conversations with their ``position``, once for every ``section`` that needs them."""
     numbered = with_row_numbers(turns, "number", "conversation", *TURN_ORDER)
@@ -56,15 +62,20 @@ def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     position = F.col("position")
     own, last = (F.floor(turn / budget.section_turns) for turn in (position, F.col("n") - 1))
     as_history = F.least(F.floor((position + budget.history_turns) / budget.section_turns), last)
-    needed_until = F.when((position == 0) & (F.col("role") == "system"), last).otherwise(as_history)
+    needed_until = F.when(_is_opening_system_turn(), last).otherwise(as_history)
     placed = numbered.join(ends, "conversation").withColumn("position", F.col("number") - F.col("first"))
     placed = placed.withColumn("section", F.explode(F.sequence(own, needed_until)))
     return placed.select(*turns.columns, "position", "section", (F.col("section") > own).alias("copied"))
 
 
-def _sections(conversations: DataFrame, budget: WindowBudget) -> DataFrame:
-    """One row per section with its ordered ``turns``, of which the first ``n_copied`` belong to earlier sections."""
+def _sections(conversations: DataFrame, budget: WindowBudget) -> Iterator[DataFrame]:
+    """The whole conversations, and then the sections of any ``divided`` ones.
+
+    Each is a row with its ordered ``turns``. The first ``n_copied`` belong to earlier sections, and the first
+    ``n_system`` (none or one) is the system turn that opens the conversation.
+    """
     turns = conversations.select(
+        "conv_id",
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
@@ -73,14 +84,20 @@ def _sections(conversations: DataFrame, budget: WindowBudget) -> DataFrame:
         (F.zeroifnull(budget.count_tokens(or_empty("text"))).cast("int") + TEMPLATE_TOKENS).alias("n_tokens"),
     )
     long = materialize(turns.groupBy("conversation").count().where(F.col("count") > budget.section_turns))
-    placed = turns.selectExpr("*", "0L AS position", "0L AS section", "false AS copied")
-    if not long.isEmpty():
-        divided = _in_sections(turns.join(long, "conversation", "left_semi"), budget)
-        placed = placed.join(long, "conversation", "left_anti").unionByName(divided)
-    return placed.groupBy(F.col("conversation.conv_id").alias("conv_id"), "section").agg(
-        F.sort_array(F.collect_list(F.struct("position", *TURN_ORDER))).alias("turns"),
-        F.count_if("copied").cast("int").alias("n_copied"),
+    any_long = not long.isEmpty()
+    short = turns.join(long, "conversation", "left_anti") if any_long else turns
+    whole = short.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"))
+    yield whole.selectExpr(
+        "*", "0L AS section", "0 AS n_copied", "int(turns[0].role = 'system') AS n_system", "false AS divided"
     )
+    if any_long:
+        placed = _in_sections(turns.join(long, "conversation", "left_semi"), budget)
+        yield placed.groupBy("conv_id", "section").agg(
+            F.sort_array(F.collect_list(F.struct("position", *TURN_ORDER))).alias("turns"),
+            F.count_if("copied").cast("int").alias("n_copied"),
+            F.count_if(_is_opening_system_turn()).cast("int").alias("n_system"),
+            F.lit(True).alias("divided"),
+        )
 
 
 def _spans(budget: WindowBudget) -> Column:
@@ -128,24 +145,11 @@ def _loss_span(turn: Column, offset: Column) -> Column:
     return F.when(turn["is_target"], F.struct((offset + turn["header_length"]).alias("start"), length.alias("length")))
 
 
-def format_windows(conversations: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
-
-    A window has ``conv_id``, ``first_turn`` (how many turns earlier windows brought), ``n_repeated`` (how many of its
-    leading turns those brought), ``n_tokens``, ``over_budget``, the formatted ``text`` and its ``loss_spans``.
-
-    Nothing is cut off: a turn too long for the budget stays whole in a window of its own, marked ``over_budget``. A
-    null text or role is empty, turns without a number come last, and equal numbers are ordered by role and text.
-    Repeated rows are repeated turns, and rows without ``conv_id`` form one conversation. Other columns are ignored,
-    and an empty table has no windows.
-    """
-    opening = F.col("turns")[0]
-    measures = {
-        "n_system": ((opening["position"] == 0) & (opening["role"] == "system")).cast("int"),
-        "sums": _prefix_sums(F.col("turns.n_tokens")),
-    }
-    planned = _sections(conversations, budget).withColumns(measures).withColumn("spans", _spans(budget))
-    windows = planned.select("conv_id", F.inline(F.transform("spans", lambda span, i: _window(span, i, budget))))
+def _windows(sections: DataFrame, budget: WindowBudget) -> DataFrame:
+    planned = sections.withColumn("sums", _prefix_sums(F.col("turns.n_tokens"))).withColumn("spans", _spans(budget))
+    each_window = F.explode(F.transform("spans", lambda span, index: _window(span, index, budget)))
+    # Spark prunes an empty branch through explode, but not through inline.
+    windows = planned.withColumn("window", each_window).select("conv_id", "divided", "window.*")
     n_tokens = F.element_at(_prefix_sums(F.col("turns.n_tokens")), -1)
     offsets = _prefix_sums(F.transform("rendered.text", lambda text: F.length(text)))
     return windows.withColumns({"n_tokens": n_tokens, "rendered": F.transform("turns", _rendered)}).select(
@@ -156,14 +160,26 @@ def format_windows(conversations: DataFrame, budget: WindowBudget = WindowBudget
         (F.col("n_tokens") > budget.max_tokens).alias("over_budget"),
         F.array_join("rendered.text", "").alias("text"),
         F.array_compact(F.zip_with("rendered", offsets, _loss_span)).alias("loss_spans"),
+        "divided",
     )
 
 
-def conversation_checksums(windows: DataFrame) -> DataFrame:
-    """Parse the windows back, and count and hash each conversation's turns and the text under its loss mask.
+def format_windows(conversations: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
-    SHA-256 cannot be put together from parts, so this audit, unlike the formatting, holds a conversation in one row.
+    A window has ``conv_id``, ``first_turn`` (how many turns earlier windows brought), ``n_repeated`` (how many of its
+    leading turns those brought), ``n_tokens``, ``over_budget``, the formatted ``text``, its ``loss_spans``, and
+    ``divided`` (whether the conversation has more than one section).
+
+    Nothing is cut off: a turn too long for the budget stays whole in a window of its own, marked ``over_budget``. A
+    null text or role is empty, turns without a number come last, and equal numbers are ordered by role and text.
+    Repeated rows are repeated turns, and rows without ``conv_id`` form one conversation. Other columns are ignored,
+    and an empty table has no windows.
     """
+    return reduce(DataFrame.union, (_windows(sections, budget) for sections in _sections(conversations, budget)))
+
+
+def _checksums(windows: DataFrame) -> DataFrame:
     text = F.col("text")
     new_turns = F.filter(parsed_turns(text), lambda _, index: index >= F.col("n_repeated"))
     lines = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
@@ -182,3 +198,12 @@ def conversation_checksums(windows: DataFrame) -> DataFrame:
         "formatted_chars",
         F.size("windows").alias("n_windows"),
     )
+
+
+def conversation_checksums(windows: DataFrame) -> DataFrame:
+    """Parse the windows back, and count and hash each conversation's turns and the text under its loss mask.
+
+    SHA-256 cannot be put together from parts, so this audit, unlike the formatting, holds a conversation in one row.
+    Divided conversations are gathered apart from the others, which then need no second shuffle.
+    """
+    return _checksums(windows.where("NOT divided")).union(_checksums(windows.where("divided")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from matinee.llm.chat_template import TURN_END, TURN_START
 from matinee.llm.chat_windows import TEMPLATE_TOKENS, WindowBudget, conversation_checksums, format_windows
 from matinee.llm.tables import CORPUS_TABLES
 from matinee.sources.tables import small_table
-from tests.llm.corpus import LONG_WORDS, prose, with_clashes
+from tests.llm.corpus import LONG_WORDS, plan_of, prose, with_clashes
 
 TURNS = CORPUS_TABLES["conversations"]
 HOSTILE_PIECES = [TURN_START, TURN_END, "<", "|", "\\", "<\\|", "\n", "$1", "assistant", "🎬", " "]
@@ -71,7 +72,7 @@ def test_windows_equal_filling_them_turn_by_turn(session, section_turns, request
     rows, budget = [*_chats(), (99, 0, "system", "alone")], _budget(section_turns)
     windows = format_windows(small_table(request.getfixturevalue(session), rows[::-1], TURNS), budget)
     found = [
-        (*row[:-1], [row.text[start : start + length] for start, length in row.loss_spans]) for row in windows.collect()
+        (*row[:-2], [row.text[start : start + length] for start, length in row.loss_spans]) for row in windows.collect()
     ]
     expected = [
         (conv_id, *window)
@@ -83,6 +84,15 @@ def test_windows_equal_filling_them_turn_by_turn(session, section_turns, request
     _assert_read_back(windows, rows)
 
 
+@pytest.mark.parametrize("section_turns, n_groupings", [(256, 1), (7, 3)])
+def test_only_divided_conversations_are_shuffled_again_for_their_checksums(spark, section_turns, n_groupings):
+    rows = _chats()
+    windows = format_windows(small_table(spark, rows, TURNS).repartition(3), _budget(section_turns))
+    lengths = Counter(row[0] for row in rows)
+    assert all(row.divided == (lengths[row.conv_id] > section_turns) for row in windows.collect())
+    assert plan_of(conversation_checksums(windows)).count("Exchange hashpartitioning(conv_id") == n_groupings
+
+
 def test_no_text_or_role_can_forge_a_turn(spark):
     draw = random.Random(2)
     noise = ["".join(draw.choices(HOSTILE_PIECES, k=draw.randrange(7))) for _ in range(600)]
