@@ -11,10 +11,12 @@ def with_row_numbers(frame: DataFrame, name: str, *order: str | Column) -> DataF
     """Add the column ``name``: the row's position from 0 in the given order.
 
     Ranges of rows are numbered in parallel and stored, so that a retried task cannot number them differently. Each
-    range is then shifted by the number of rows before it.
+    range is then shifted by the number of rows before it. Rows that tie are told apart by the partition they come
+    from, which a retry repeats, so a row with any number of copies still spreads over many ranges.
     """
-    part, serial, shift = map(working_name, ("range", "serial", "shift"))
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    origin, part, serial, shift = map(working_name, ("origin", "range", "serial", "shift"))
+    ranges = frame.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    ranges = ranges.drop(origin).sortWithinPartitions(*order)
     numbered = materialize(ranges.withColumns({part: F.spark_partition_id(), serial: F.monotonically_increasing_id()}))
     sizes = numbered.groupBy(part).agg(F.count("*").alias("n_rows"), F.min(serial).alias("first"))
     rows_before = F.sum("n_rows").over(Window.orderBy(part)) - F.col("n_rows")

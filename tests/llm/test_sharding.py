@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import jobs
+from matinee.llm.numbering import with_row_numbers
 from matinee.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, texts_table, with_clashes
 
@@ -50,6 +51,15 @@ def test_places_do_not_depend_on_partitioning_ties_or_other_columns(spark, cramp
     assert Counter(placements[0].values()) == Counter(rows)
 
 
+def test_the_copies_of_one_row_are_numbered_by_many_tasks(cramped_spark):
+    rows = cramped_spark.range(0, 9000, 1, 12).selectExpr("if(id % 10 = 0, id, 4321) AS key")
+    numbered = with_row_numbers(rows, "number", "key")
+    keys, numbers = zip(*sorted(numbered.collect(), key=lambda row: row.number))
+    assert list(numbers) == list(range(9000)) and list(keys) == sorted(row.key for row in rows.collect())
+    written_by_task = [pq.read_table(part).num_rows for part in numbered.inputFiles()]
+    assert sum(written_by_task) == 9000 and max(written_by_task) < 9000 / 2
+
+
 def test_written_shards_hold_their_slots_in_order(cramped_spark, tmp_path):
     write_shards(assign_shards(cramped_spark.range(101), 2, keys=["id"]), str(tmp_path / "shards"))
     for shard, n_rows in enumerate([51, 50]):
