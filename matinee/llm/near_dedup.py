@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.chosen_path import ChosenPaths, candidate_links
-from matinee.llm.columns import per_text, quoted, utf8
+from matinee.llm.columns import per_text, utf8, working_name
 from matinee.llm.components import LINKS, connected_components, first_reachable
 from matinee.llm.shingles import SHINGLE_WORDS, intersection_sizes, minhash_signature, shingle_set
 from matinee.llm.storage import stored_result
@@ -132,7 +132,16 @@ def near_duplicate_groups(documents: DataFrame, rule: NearDuplicateRule = NearDu
 
 
 def drop_near_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all columns. Of rows equal in id and text, one stays."""
-    surplus = near_duplicate_groups(documents, rule).where("NOT kept").select("doc_id").distinct()
-    kept = lookup(documents, surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return kept.select(*map(quoted, documents.columns))
+    """The rows that ``near_duplicate_groups`` keeps, with all columns. Of rows equal in id and text, one stays.
+
+    Only the texts of rows that share an id are shuffled to find those repeats.
+    """
+    key = working_name("id")
+    nullable_id = F.struct("doc_id")
+    ids = near_duplicate_groups(documents, rule).groupBy(nullable_id.alias(key), "kept").count()
+    exceptions = materialize(ids.where("NOT kept OR count > 1"))
+    keyed = documents.withColumn(key, nullable_id)
+    kept = keyed.join(exceptions.select(key), key, "left_anti")
+    if not (shared := exceptions.where("kept").select(key)).isEmpty():
+        kept = kept.union(keyed.join(shared, key, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.drop(key)
