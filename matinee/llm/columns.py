@@ -40,10 +40,10 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def bounded_slices(sizes: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows whose ``sizes`` add up to about a megabyte, or to one larger row."""
-    megabyte = np.cumsum(np.asarray(sizes.fill_null(0), dtype=np.int64)) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(megabyte, prepend=-1)).tolist()
+def bounded_slices(sizes: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of rows whose ``sizes`` add up to about ``slice_bytes``, or to one larger row."""
+    numbers = np.cumsum(np.asarray(sizes.fill_null(0), dtype=np.int64)) // slice_bytes
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 

@@ -13,6 +13,9 @@ from matinee.llm.near_dedup import NearDuplicateRule, near_duplicate_groups
 from matinee.llm.quality import fit_quality_model
 from matinee.llm.sentence_pieces import PieceModel, tokenize
 from matinee.llm.sharding import assign_shards
+from matinee.llm.source_divergence import audit_sources
+from matinee.llm.spelling_variants import count_words, group_variants
+from matinee.llm.substring_dedup import remove_repeated_spans
 from matinee.llm.tables import read_corpus_table
 from matinee.llm.toxicity import fit_toxicity_model
 from matinee.sources.scratch import materialize
@@ -88,3 +91,19 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, with a text model learned from all documents."""
     model = fit_language_model(read_corpus_table(spark, tables_dir, "documents"))
     return identify_languages(read_corpus_table(spark, tables_dir, "pages"), model)
+
+
+def source_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that it overuses most."""
+    return audit_sources(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def repeated_span_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses as repeats of earlier documents, and a checksum of what it keeps."""
+    cleaned = remove_repeated_spans(read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer word of the documents, with the more frequent spelling of which it is a variant."""
+    return group_variants(count_words(read_corpus_table(spark, tables_dir, "documents")))
