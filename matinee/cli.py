@@ -9,6 +9,7 @@ from dataclasses import fields, replace
 from typing import Any
 
 from matinee.jobs import JOBS
+from matinee.models.snapshot import expire_versions
 from matinee.session import build_session
 from matinee.settings import Settings
 from matinee.sources.deliveries import Delivery
@@ -70,6 +71,12 @@ def _audit(arguments: argparse.Namespace) -> int:
     return 0 if report.first().passed else 1
 
 
+def _expire(arguments: argparse.Namespace) -> int:
+    for version in expire_versions(Workspace(build_session(arguments.master), arguments.output), arguments.keep):
+        print(f"{version.fate:12}{version.path}")
+    return 0
+
+
 def _core_size(text: str) -> int | None:
     return None if text == "all" else int(text)
 
@@ -118,6 +125,11 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("audit", help="report which deliverables of a workspace are complete")
     check.add_argument("--output", required=True, help="the workspace")
     check.set_defaults(command=_audit)
+
+    expiry = commands.add_parser("expire", help="expire old ratings, models and lists, and name the unneeded folders")
+    expiry.add_argument("--output", required=True, help="the workspace")
+    expiry.add_argument("--keep", type=int, default=2, help="how many versions of each to keep beside those in use")
+    expiry.set_defaults(command=_expire)
     return parser
 
 

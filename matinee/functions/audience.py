@@ -95,27 +95,17 @@ class UserBlock(ProfileIndex):
         return self.overlay(self.star_matrix(queries), found.questions(), found.users, np.logical_and)
 
 
-class Audience(UserBlock):
-    """Exact search: a query walks the raters of its movies and adds up its dot products with them in one array.
+class RaterWalk(UserBlock):
+    """A query walks the raters of its movies and adds up its dot products with them in one array of ``width`` users.
 
-    Dot products are small whole numbers, mostly single bytes, so even a movie that everybody rated costs little. The
-    array is a matrix whose columns are groups of users with nearly the same norm. A group's largest dot product then
-    bounds its best similarity from both sides, and only the few groups that can hold a neighbour are looked at.
+    Dot products are small whole numbers, mostly single bytes, so even a movie that everybody rated costs little.
     """
 
-    def __init__(self, profiles: pa.Table):
-        n_users, self.n_groups = profiles.num_rows, -(-profiles.num_rows // GROUP_SIZE)
-        groups, rows = np.arange(n_users) % max(self.n_groups, 1), np.empty(n_users, np.intp)
-        rows[group_order(groups, self.n_groups)] = np.argsort(_norms(profiles["stars"]))
-        super().__init__(profiles.take(rows))
-
-        self.group_members = np.arange(GROUP_SIZE)[:, None] * self.n_groups
-        self.shortest, self.longest = np.full(self.n_groups, np.inf), np.zeros(self.n_groups)
-        np.minimum.at(self.shortest, groups, self.norms)
-        np.maximum.at(self.longest, groups, self.norms)
-        self.dense = {}
-        for column in np.flatnonzero(self.n_raters > DENSE_SHARE * n_users).tolist():
-            self.dense[column] = np.zeros(self.n_groups * GROUP_SIZE, np.uint8)
+    def __init__(self, profiles: pa.Table, width: int):
+        super().__init__(profiles)
+        self.width, self.dense = width, {}
+        for column in np.flatnonzero(self.n_raters > DENSE_SHARE * profiles.num_rows).tolist():
+            self.dense[column] = np.zeros(width, np.uint8)
             self.dense[column][self.raters[column]] = self.rater_stars[column]
 
     def dot_products(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, float]]:
@@ -124,7 +114,7 @@ class Audience(UserBlock):
         columns, stars = columns.tolist(), list_values(queries["stars"])[found].tolist()
         profiles = row_spans(rows, queries.num_rows)
         for span, own, norm in zip(profiles, self.own_positions(queries), _norms(queries["stars"])):
-            dots = np.zeros(self.n_groups * GROUP_SIZE, np.min_scalar_type(MAX_STARS * sum(stars[span])))
+            dots = np.zeros(self.width, np.min_scalar_type(MAX_STARS * sum(stars[span])))
             for column, star in zip(columns[span], stars[span]):
                 if column in self.dense:
                     dots += self.dense[column] * star
@@ -134,6 +124,26 @@ class Audience(UserBlock):
                 dots[own] = 0
             yield dots, norm
 
+
+class Audience(RaterWalk):
+    """Exact search for a few nearest users.
+
+    The array of dot products is a matrix whose columns are groups of users with nearly the same norm. A group's largest
+    dot product then bounds its best similarity from both sides, and only the few groups that can hold a neighbour are
+    looked at.
+    """
+
+    def __init__(self, profiles: pa.Table):
+        n_users, self.n_groups = profiles.num_rows, -(-profiles.num_rows // GROUP_SIZE)
+        groups, rows = np.arange(n_users) % max(self.n_groups, 1), np.empty(n_users, np.intp)
+        rows[group_order(groups, self.n_groups)] = np.argsort(_norms(profiles["stars"]))
+        super().__init__(profiles.take(rows), self.n_groups * GROUP_SIZE)
+
+        self.group_members = np.arange(GROUP_SIZE)[:, None] * self.n_groups
+        self.shortest, self.longest = np.full(self.n_groups, np.inf), np.zeros(self.n_groups)
+        np.minimum.at(self.shortest, groups, self.norms)
+        np.maximum.at(self.longest, groups, self.norms)
+
     def _best(self, users: np.ndarray, scaled: np.ndarray, norm: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``users`` of the ``k`` most similar ones, given similarities ``scaled`` by the query's norm."""
         places = (scaled > _floor(scaled, k, norm)).nonzero()[0]

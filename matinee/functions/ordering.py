@@ -18,6 +18,11 @@ def exceeds(score: Column, threshold: float) -> Column:
     return comparable(score) > round(threshold * SCORE_SCALE)
 
 
+def shown(score: str, decimals: int) -> Column:
+    """A score as users see it. Going through nine decimals keeps rounding noise from deciding a half."""
+    return F.bround(F.col(score).cast("decimal(18, 9)"), decimals)
+
+
 def best_first(score: str = "score", tie_break: str = "movie_id") -> list[Column]:
     """Ascending sort keys that put the highest score first."""
     return [-comparable(F.col(score)), F.col(tie_break)]

@@ -1,78 +1,110 @@
-"""How the raters nearest to a query found every candidate movie, gathered block by block inside a task."""
+"""How the raters of candidate movies vote for a query, gathered block by block inside a task.
 
+A vote is the rater's deviation, their rating minus their mean, and it weighs as much as their similarity to the query.
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.functions.arrays import best_positions, locate
-from matinee.functions.audience import Audience
-from matinee.functions.stars import STAR_BITS, STAR_MASK
+from matinee.functions.arrays import best_positions, group_order, locate, span_positions
+from matinee.functions.audience import RaterWalk
+from matinee.functions.ordering import SCORE_SCALE
+
+# A similarity's grade is the number of these steps that cover it. They end halfway between two comparable values, so
+# users who tie have the same grade.
+GRADES = 50_000
+_ROUND_UP = 1 - GRADES / SCORE_SCALE / 2
 
-BYTES_PER_VOTE = 16
+GRADES_PER_STEP = 32_000_000
+GRADES_PER_STRETCH = 48_000
 
 
 class Votes(NamedTuple):
-    """A movie with at most k raters needs only two ``sums``. A crowded one has a row of its k nearest, best first."""
+    """One entry per rater and movie. Of a movie's equally similar raters, the smaller id comes first."""
 
-    sums: np.ndarray
+    movies: np.ndarray
     similarities: np.ndarray
     deviations: np.ndarray
 
-    def followed_by(self, later: "Votes") -> "Votes":
-        """Add the votes of a block of users with larger ids, who therefore lose all ties."""
-        both = [np.hstack(rows) for rows in zip(self[1:], later[1:])]
-        nearest = best_positions(both[0], self.similarities.shape[1])
-        return Votes(self.sums + later.sums, *(np.take_along_axis(rows, nearest, axis=1) for rows in both))
-
-    def offsets(self, is_crowded: np.ndarray) -> np.ndarray:
-        """Per candidate, the weighted mean deviation of its nearest raters; 0 without any."""
-        sums = self.sums.copy()
-        sums[:, is_crowded] = np.vecdot(self.similarities, self.deviations), self.similarities.sum(axis=1)
-        return sums[0] / np.where(sums[1] > 0, sums[1], 1)
-
-
-class CandidateRaters(Audience):
-    """A block of the audience as raters of the ascending ``candidates``. Users are numbered by id here."""
-
-    def __init__(self, profiles: pa.Table, candidates: np.ndarray, is_crowded: np.ndarray, k: int):
-        super().__init__(profiles)
-        self.n_candidates, self.shape = len(candidates), (np.count_nonzero(is_crowded), k)
-        self.means_by_id, numbers = self.means[self.by_id], np.argsort(self.by_id)
-
-        rows = locate(candidates[is_crowded], self.movie_ids)
-        places = np.where(rows < 0, locate(candidates, self.movie_ids), -1)[self.columns]
-        entries = places, numbers.repeat(self.lengths), self.stars - self.means.repeat(self.lengths)
-        self.uncrowded = [values[places >= 0] for values in entries]
-
-        # Crowded movies of similar popularity share a matrix of raters, padded with an extra user.
-        size_classes, self.crowded = np.ceil(2 * np.log2(np.maximum(self.n_raters, k))), []
-        for size_class in np.unique(size_classes[rows >= 0]):
-            columns = np.flatnonzero((size_classes == size_class) & (rows >= 0))
-            is_filled = np.arange(self.n_raters[columns].max()) < self.n_raters[columns, None]
-            raters, stars = np.full(is_filled.shape, len(numbers)), np.zeros(is_filled.shape, np.int32)
-            raters[is_filled] = numbers[np.concatenate([self.raters[column] for column in columns])]
-            stars[is_filled] = np.concatenate([self.rater_stars[column] for column in columns])
-            self.crowded.append((rows[columns], raters, stars))
-
-    def votes(self, dots: np.ndarray, norm: float) -> Votes:
-        """Users are ranked once, so each movie needs only a selection among small integers that hold rank and stars."""
-        similarities = np.append((dots[: len(self.norms)] / self.norms)[self.by_id] / norm, 0.0)
-        places, raters, deviations = self.uncrowded
-        weights = similarities.take(raters)
-        sums = [np.bincount(places, terms, self.n_candidates) for terms in (weights * deviations, weights)]
-
-        order = best_positions(similarities, len(similarities))
-        ranks = np.empty(len(order), np.int32)
-        ranks[order] = np.arange(0, len(order) << STAR_BITS, 1 << STAR_BITS, dtype=np.int32)
-        best, k = np.full(self.shape, ranks[-1]), self.shape[1]
-        for rows, raters, stars in self.crowded:
-            keys = ranks.take(raters, mode="clip")
-            keys += stars
-            if k < keys.shape[1]:
-                keys.partition(k)
-            best[rows, : keys.shape[1]] = keys[:, :k]
-        best.sort()
-        nearest = order.take(best >> STAR_BITS, mode="clip")
-        means = self.means_by_id.take(nearest, mode="clip")
-        return Votes(np.array(sums, float), similarities.take(nearest, mode="clip"), (best & STAR_MASK) - means)
+    def nearest(self, k: int) -> "Votes":
+        counts = np.bincount(self.movies)
+        if counts.max(initial=0) <= k:
+            return self
+        order = best_positions(self.similarities, len(self.movies))
+        order = order.take(group_order(self.movies.take(order), len(counts)))
+        kept = order.take(span_positions(counts.cumsum() - counts, np.minimum(counts, k)))
+        return Votes(*(values.take(kept) for values in self))
+
+
+class Ballot:
+    """The ``k`` nearest votes for each of some movies, from blocks that follow each other by id."""
+
+    def __init__(self, n_movies: int, k: int):
+        self._n_movies, self._k, self._size = n_movies, k, 0
+        self._parts = [Votes(np.empty(0, np.intp), np.empty(0), np.empty(0))]
+
+    def add(self, votes: Votes) -> None:
+        self._parts.append(votes)
+        self._size += len(votes.movies)
+        if self._size > 2 * self._k * self._n_movies:
+            self._trim()
+
+    def _trim(self) -> None:
+        self._parts = [Votes(*map(np.concatenate, zip(*self._parts))).nearest(self._k)]
+        self._size = len(self._parts[0].movies)
+
+    def offsets(self) -> np.ndarray:
+        """Per movie, the weighted mean of its votes; 0 without any."""
+        self._trim()
+        movies, weights, deviations = self._parts[0]
+        total, weighted = (np.bincount(movies, terms, self._n_movies) for terms in (weights, weights * deviations))
+        return weighted / np.where(total > 0, total, 1)
+
+
+class CandidateRaters(RaterWalk):
+    """A block of the audience, in order of id, as raters of the ascending ``candidates``, which go by their place."""
+
+    def __init__(self, profiles: pa.Table, candidates: np.ndarray):
+        super().__init__(profiles, profiles.num_rows)
+        places = (locate(candidates, self.movie_ids) % (len(candidates) + 1))[self.columns]
+        entries = group_order(places, len(candidates) + 1)
+        self.voters = np.arange(profiles.num_rows).repeat(self.lengths)[entries]
+        self.deviations = self.stars[entries] - self.means[self.voters]
+        self.n_voters = np.bincount(places, minlength=len(candidates))[: len(candidates)]
+        self.first_voters = self.n_voters.cumsum() - self.n_voters
+
+    def grades(self, queries: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """For each query, the grades of all users."""
+        per_dot = GRADES / self.norms
+        for dots, norm in self.dot_products(queries):
+            graded = dots * per_dot
+            graded *= 1 / norm
+            graded += _ROUND_UP
+            yield graded.astype(np.uint16)
+
+    def stretches(self, queries: pa.RecordBatch) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """A candidate's place, some of the queries, and for some of its raters the grades by query and the votes.
+
+        Each stretch is small enough for the processor's cache, and together they cover all raters and queries.
+        """
+        per_step = GRADES_PER_STEP // (self.width + 1) + 1
+        for step in (slice(start, start + per_step) for start in range(0, queries.num_rows, per_step)):
+            by_user = np.ascontiguousarray(np.array(list(self.grades(queries[step]))).T)
+            n_raters = GRADES_PER_STRETCH // by_user.shape[1] + 1
+            for place, (first, count) in enumerate(zip(self.first_voters.tolist(), self.n_voters.tolist())):
+                for start in range(first, first + count, n_raters):
+                    entries = slice(start, min(start + n_raters, first + count))
+                    yield place, step, by_user.take(self.voters[entries], axis=0), self.deviations[entries]
+
+    def votes(self, places: np.ndarray, floors: np.ndarray, dots: np.ndarray, norm: float) -> Votes:
+        """The exact votes above the grade ``floors`` for some candidates, which are numbered in the given order."""
+        counts = self.n_voters[places]
+        entries = span_positions(self.first_voters[places], counts)
+        voters = self.voters.take(entries)
+        similarities = dots.take(voters) / (self.norms.take(voters) * norm)
+        kept = np.flatnonzero(similarities > (floors / GRADES).repeat(counts))
+        movies = np.searchsorted(counts.cumsum(), kept, "right")
+        return Votes(movies, similarities.take(kept), self.deviations.take(entries.take(kept)))

@@ -29,3 +29,9 @@ SHARD_RATINGS = Limit("spark.matinee.shardRatings", 8_000_000)
 
 # The most queries that one task answers where queries are routed to blocks of uneven popularity.
 TILE_QUERIES = Limit("spark.matinee.tileQueries", 1_000_000)
+
+# The input behind one bucket of a table that is stored by user. A change reads only the buckets of its users.
+BUCKET_BYTES = Limit("spark.matinee.bucketBytes", 64 * 1024 * 1024)
+
+# The ratings whose users' evaluation lists are committed together, and so the most work that a stop can cost.
+COMMIT_RATINGS = Limit("spark.matinee.commitRatings", 20_000_000)

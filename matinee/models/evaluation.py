@@ -47,16 +47,20 @@ def relevance(matrix: RatingMatrix) -> tuple[float, DataFrame]:
     return min_stars, relevant_ratings(matrix.held_out_ratings(), min_stars)
 
 
-def _tested_users(matrix: RatingMatrix, min_stars: float) -> DataFrame:
-    users = matrix.users.where(F.array_max("held_out.rating") >= min_stars)
+def _tested_users(matrix: RatingMatrix, min_stars: float, among: Column | bool) -> DataFrame:
+    users = matrix.users.where((F.array_max("held_out.rating") >= min_stars) & F.lit(among))
     return users.withColumn("seen_ids", F.col("movie_ids"))
 
 
 def holdout_lists(
-    models: ModelSet, blends: Sequence[Blend], min_stars: float = MIN_STARS, k: int = LIST_LENGTH
+    models: ModelSet,
+    blends: Sequence[Blend],
+    min_stars: float = MIN_STARS,
+    k: int = LIST_LENGTH,
+    among: Column | bool = True,
 ) -> DataFrame:
     """Lists by predicted rating for the users with a held-out rating of at least ``min_stars``, per ``model``."""
-    users, scorers = _tested_users(models.matrix, min_stars), {}
+    users, scorers = _tested_users(models.matrix, min_stars, among), {}
     if models.factors:
         users = users.join(models.factors.user_terms(), "user_id", "left")
         scorers["factor_score"] = models.factors.scorer(bounds=(MIN_STARS, MAX_STARS))
@@ -67,9 +71,11 @@ def holdout_lists(
     return lists.withColumnRenamed("blend", "model")
 
 
-def user_model_holdout_lists(model: UserModel, min_stars: float = MIN_STARS, k: int = LIST_LENGTH) -> DataFrame:
+def user_model_holdout_lists(
+    model: UserModel, min_stars: float = MIN_STARS, k: int = LIST_LENGTH, among: Column | bool = True
+) -> DataFrame:
     """Like ``holdout_lists``, for the user neighbourhood model."""
-    return model.recommend(_tested_users(model.matrix, min_stars), ["user_id"], model.matrix.movies, k)
+    return model.recommend(_tested_users(model.matrix, min_stars, among), ["user_id"], model.matrix.movies, k)
 
 
 def _both_predictions(models: ModelSet) -> DataFrame:
@@ -83,33 +89,26 @@ def _timed_errors(label: str, predict: Callable[[], DataFrame]) -> tuple:
     return label, *errors, time.perf_counter() - started
 
 
-def held_out_errors(models: ModelSet) -> DataFrame:
+def held_out_errors(models: ModelSet, labels: Sequence[str] = MODEL_LABELS) -> DataFrame:
     """One row per model: its errors over all held-out ratings, and the seconds it took to predict them.
 
     The similarities that two of the models share are loaded before either is timed.
     """
     matrix = models.matrix
     blended = models.alpha * F.col("factor_score") + (1 - models.alpha) * F.col("item_score")
-    models.item_cf.preload()
-    timed = [
-        _timed_errors(SVD_LABEL, lambda: models.factors.predict(matrix.held_out_ratings())),
-        _timed_errors(USER_CF_LABEL, models.user_cf.predict_held_out),
-        _timed_errors(ITEM_CF_LABEL, models.item_cf.predict_held_out),
-        _timed_errors(HYBRID_LABEL, lambda: _both_predictions(models).withColumn("prediction", blended)),
-    ]
+    predictors = {
+        SVD_LABEL: lambda: models.factors.predict(matrix.held_out_ratings()),
+        USER_CF_LABEL: models.user_cf.predict_held_out,
+        ITEM_CF_LABEL: models.item_cf.predict_held_out,
+        HYBRID_LABEL: lambda: _both_predictions(models).withColumn("prediction", blended),
+    }
+    if {ITEM_CF_LABEL, HYBRID_LABEL} & set(labels):
+        models.item_cf.preload()
+    timed = [_timed_errors(label, predictors[label]) for label in labels]
     schema = "model string, n_test bigint, rmse double, mae double, scoring_seconds double"
     return small_table(matrix.workspace.spark, timed, schema)
 
 
-def compare(models: ModelSet, k: int = LIST_LENGTH) -> DataFrame:
-    """``held_out_errors`` together with each model's ranking quality at ``k``."""
-    min_stars, relevant = relevance(models.matrix)
-    lists = holdout_lists(models, [SVD_BLEND, ITEM_CF_BLEND, hybrid_blend(alpha=models.alpha)], min_stars, k)
-    by_users = user_model_holdout_lists(models.user_cf, min_stars, k)
-    lists = lists.unionByName(by_users.withColumn("model", F.lit(USER_CF_LABEL)), allowMissingColumns=True)
-    return held_out_errors(models).join(mean_ranking_quality(lists, relevant, MODEL_LABELS, k), "model")
-
-
 def sweep_blend_weights(
     models: ModelSet, percentages: Sequence[int] = BLEND_PERCENTAGES, k: int = LIST_LENGTH
 ) -> DataFrame:

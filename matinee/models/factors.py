@@ -60,7 +60,8 @@ def user_vectors(users: pa.RecordBatch, n_factors: int) -> np.ndarray:
 class FactorModel:
     """``users`` and ``movies`` hold the ``PARAMETERS`` of the trained ids, and ``matrix`` the users' profiles.
 
-    ``origin`` names the training run, and stays the same when users are refreshed later.
+    ``origin`` names the training run, and stays the same when users are refreshed later. A saved model has a
+    ``version``.
     """
 
     OUTPUT: ClassVar[str] = "models/factors"
@@ -71,6 +72,7 @@ class FactorModel:
     global_mean: float
     setting: FactorSetting
     origin: str = field(default_factory=lambda: uuid.uuid4().hex)
+    version: str | None = None
 
     @classmethod
     def untrained(cls, matrix: RatingMatrix, setting: FactorSetting) -> Self:
@@ -88,7 +90,8 @@ class FactorModel:
     def save(self) -> Self:
         """Publish the model with its setting in its matrix's workspace and return the stored copy."""
         with self.matrix.workspace.output(self.OUTPUT).publish(**self._facts()) as version:
-            return replace(self, **version.write_all({"users": self.users, "movies": self.movies}))
+            stored = version.write_all({"users": self.users, "movies": self.movies})
+        return replace(self, **stored, version=version.name)
 
     def save_with_users(self, users: DataFrame, matrix: RatingMatrix) -> Self:
         """Publish the model for a newer matrix with some users' parameters replaced, as a layer on its saved copy."""
@@ -98,14 +101,15 @@ class FactorModel:
         with layers.output.publish(**moved._facts()) as version:
             layers.write(version, users, onto=saved)
             version.write(self.movies, "movies")
-        return self.load(matrix.workspace)
+        return self.load(matrix.workspace, version.name)
 
     @classmethod
-    def load(cls, workspace: Workspace) -> Self:
-        version = workspace.output(cls.OUTPUT).current()
+    def load(cls, workspace: Workspace, version_name: str | None = None) -> Self:
+        output = workspace.output(cls.OUTPUT)
+        version = output.version(version_name) if version_name else output.current()
         facts, tables = version.facts, (cls._user_layers(workspace).read(version), version.read(MOVIES, "movies"))
-        matrix = RatingMatrix.load(workspace, facts["matrix"])
-        return cls(matrix, *tables, facts["global_mean"], FactorSetting(**facts["setting"]), facts["origin"])
+        matrix, setting = RatingMatrix.load(workspace, facts["matrix"]), FactorSetting(**facts["setting"])
+        return cls(matrix, *tables, facts["global_mean"], setting, facts["origin"], version.name)
 
     def parameters(self) -> DataFrame:
         both = stack_kinds(self.users, self.movies)

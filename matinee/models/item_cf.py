@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import list_rows, locate, row_spans
 from matinee.functions.ordering import LIST_LENGTH, best_first, exceeds, top_per_group
 from matinee.models import item_scores
-from matinee.models.matrix import RatingMatrix, all_rated_ids
+from matinee.models.matrix import ProfileUpdate, RatingMatrix, all_rated_ids
 from matinee.models.neighbourhood import NeighbourhoodModel
 from matinee.operators.blocks import Blocks
 from matinee.operators.item_similarity import NEIGHBOURS, co_rating_products, cosine_neighbours, revise_products
@@ -22,7 +22,6 @@ from matinee.operators.joins import lookup
 from matinee.operators.partitioning import spread
 from matinee.operators.ranker import Ranker, Scorer, candidate_blocks
 from matinee.schemas import extended
-from matinee.sources.rating_store import RatingStore
 
 # Joining a compressed rating to its links makes it about this many times larger.
 LINK_GROWTH = 160
@@ -61,14 +60,8 @@ class ItemModel(NeighbourhoodModel):
     def _fitted_table(matrix: RatingMatrix, n_neighbours: int) -> DataFrame:
         return cosine_neighbours(co_rating_products(matrix.users, matrix.n_ratings), matrix.movies, matrix.n_movies)
 
-    def catch_up(self, store: RatingStore) -> Self:
-        """Save and return the model after all changes that the store has had since its matrix last caught up.
-
-        Only the changed profiles are multiplied out: their old products are subtracted and their new ones added. The
-        result equals a fresh fit.
-        """
-        if (update := self.matrix.catch_up(store)) is None:
-            return self
+    def updated(self, update: ProfileUpdate) -> Self:
+        """Only the changed profiles are multiplied out: their old products are subtracted and their new ones added."""
         added, removed = (
             co_rating_products(profiles, profiles.agg(F.sum(F.size("movie_ids"))).first()[0] or 0)
             for profiles in (update.arriving, update.leaving)

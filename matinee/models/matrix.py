@@ -10,7 +10,7 @@ from matinee.functions.stars import DEFAULT_MEAN, NEUTRAL_STARS
 from matinee.operators.partitioning import spread
 from matinee.operators.ratings import stack_kinds
 from matinee.operators.split import is_test
-from matinee.sources.layers import BELOW, LayeredTable
+from matinee.sources.layers import LAYOUT_FACTS, LayeredTable
 from matinee.sources.outputs import Version, Workspace
 from matinee.sources.rating_store import HISTORY_VERSION, RatingStore
 from matinee.sources.scratch import materialize
@@ -87,6 +87,10 @@ def _user_layers(workspace: Workspace) -> LayeredTable:
     return LayeredTable(workspace.output(OUTPUT), USERS, ["user_id"], "users")
 
 
+def _own_facts(version: Version) -> dict[str, Any]:
+    return {name: value for name, value in version.facts.items() if name not in LAYOUT_FACTS}
+
+
 @dataclass(frozen=True)
 class ProfileUpdate:
     """A matrix after some of its profiles, the ``leaving`` ones, gave way to the ``arriving`` ones."""
@@ -120,11 +124,11 @@ class RatingMatrix:
     def build(cls, ratings: DataFrame, workspace: Workspace | None = None, test_share: float | None = None) -> Self:
         """Arrange and store current ratings, with or without a ``split`` column; ``test_share`` is only recorded."""
         workspace = workspace or Workspace(ratings.sparkSession)
-        with workspace.output(OUTPUT).publish(test_share=test_share) as version:
-            users = version.write(user_profiles(ratings), "users")
+        with workspace.output(OUTPUT).publish(test_share=test_share, merged=HISTORY_VERSION) as version:
+            users = _user_layers(workspace).write_base(version, user_profiles(ratings))
             movies = version.write(_movie_statistics(_terms(users)), "movies")
             version.facts.update(_totals(movies))
-        return cls(workspace, version.name, users, movies, **version.facts)
+        return cls(workspace, version.name, users, movies, **_own_facts(version))
 
     @classmethod
     def load(cls, workspace: Workspace, version_name: str | None = None) -> Self:
@@ -134,18 +138,29 @@ class RatingMatrix:
     @classmethod
     def _open(cls, workspace: Workspace, version: Version) -> Self:
         users, movies = _user_layers(workspace).read(version), version.read(MOVIES, "movies")
-        facts = {name: value for name, value in version.facts.items() if name != BELOW}
-        return cls(workspace, version.name, users, movies, **facts)
+        return cls(workspace, version.name, users, movies, **_own_facts(version))
+
+    def profiles_of(self, users: DataFrame) -> DataFrame:
+        """The rows of ``users`` for the ``user_id`` values in a stored table, from the files that hold them."""
+        layers = _user_layers(self.workspace)
+        return layers.read(layers.output.version(self.version), users)
 
     def catch_up(self, store: RatingStore) -> ProfileUpdate | None:
-        """Publish the profiles that have changed in the store since ``merged`` as a layer; None if it has no news."""
+        """The way to a matrix of the store's current ratings; None if the store has no news since ``merged``.
+
+        If the workspace lacks that matrix, the changed profiles are published as a layer on this one.
+        """
         if store.version.number == self.merged:
             return None
-        arriving = materialize(user_profiles(store.ratings_of(store.users_changed_since(self.merged))))
-        leaving = materialize(self.users.join(arriving, "user_id", "left_semi"))
+        changed, output = materialize(store.users_changed_since(self.merged)), self.workspace.output(OUTPUT)
+        leaving, version = materialize(self.profiles_of(changed)), output.current()
+        if version.facts.get("merged") == store.version.number:
+            matrix = self._open(self.workspace, version)
+            return ProfileUpdate(matrix, materialize(matrix.profiles_of(changed)), leaving)
+
+        arriving = materialize(user_profiles(store.ratings_of(changed)))
         changes = _terms(arriving).union(_terms(leaving, sign=-1))
         terms = self.movies.select(changes.columns).union(changes)
-        output = self.workspace.output(OUTPUT)
         with output.publish(test_share=self.test_share, merged=store.version.number) as version:
             _user_layers(self.workspace).write(version, arriving, onto=output.version(self.version))
             version.facts.update(_totals(version.write(_movie_statistics(terms), "movies")))

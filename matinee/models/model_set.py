@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ Model = TypeVar("Model")
 KINDS = {SVD: FactorModel, ITEM_CF: ItemModel, USER_CF: UserModel}
 
 
-def _load_if_present(load: Callable[[Workspace], Model], workspace: Workspace, name: str) -> Model | None:
+def load_if_present(load: Callable[[], Model], name: str) -> Model | None:
     try:
-        return load(workspace)
+        return load()
     except READ_FAULTS as fault:
         logger.warning("model %s is unavailable: %s", name, fault)
         return None
@@ -33,13 +34,14 @@ def _load_if_present(load: Callable[[Workspace], Model], workspace: Workspace, n
 
 @dataclass(frozen=True)
 class ModelSet:
-    """``alpha`` is the factor model's share of a hybrid score."""
+    """``alpha`` is the factor model's share of a hybrid score, and ``snapshot`` names the manifest of served models."""
 
     matrix: RatingMatrix
     factors: FactorModel | None = None
     item_cf: ItemModel | None = None
     user_cf: UserModel | None = None
     alpha: float = ALPHA
+    snapshot: str | None = None
 
     @classmethod
     def load(cls, workspace: Workspace) -> Self:
@@ -48,7 +50,7 @@ class ModelSet:
         A model that is missing or damaged is logged and disables only itself. So does one that was fitted on other
         ratings or another split than the newest, since it may have learned today's held-out ratings.
         """
-        models = {name: _load_if_present(kind.load, workspace, name) for name, kind in KINDS.items()}
+        models = {name: load_if_present(partial(kind.load, workspace), name) for name, kind in KINDS.items()}
         matrices = [model.matrix for model in models.values() if model] or [RatingMatrix.load(workspace)]
         newest = max(matrices, key=lambda matrix: matrix.version)
         for name, model in models.items():
@@ -65,6 +67,14 @@ class ModelSet:
             raise MissingOutput(f"{workspace.path} has no usable model {', '.join(absent)}")
         return models
 
+    def present(self) -> dict[str, FactorModel | ItemModel | UserModel]:
+        return {name: model for name, model in zip(KINDS, (self.factors, self.item_cf, self.user_cf)) if model}
+
+    def required(self, name: str) -> FactorModel | ItemModel | UserModel:
+        if name not in self.present():
+            raise MissingOutput(f"{self.matrix.workspace.path} has no usable model {name}")
+        return self.present()[name]
+
     def availability(self) -> dict[str, bool]:
         present = {SVD: self.factors is not None, USER_CF: self.user_cf is not None, ITEM_CF: self.item_cf is not None}
         return {**present, HYBRID: present[SVD] and present[ITEM_CF]}

@@ -1,23 +1,23 @@
 """What the user-based and the movie-based model have in common: storage, and fallbacks for unknown ids."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.models.matrix import RatingMatrix
+from matinee.models.matrix import ProfileUpdate, RatingMatrix
 from matinee.operators.ratings import PAIR
 from matinee.operators.statistics import corner_cells
 from matinee.settings import N_NEIGHBOURS, Settings
-from matinee.sources.outputs import Workspace
+from matinee.sources.outputs import Version, Workspace
 from matinee.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class NeighbourhoodModel(ABC):
-    """A model's own ``table``, and the matrix that it was fitted on."""
+    """A model's own ``table``, the matrix that it was fitted on and, once it is saved, its ``version``."""
 
     OUTPUT: ClassVar[str]
     SCHEMA: ClassVar[str]
@@ -25,6 +25,7 @@ class NeighbourhoodModel(ABC):
     matrix: RatingMatrix
     table: DataFrame
     n_neighbours: int = N_NEIGHBOURS
+    version: str | None = field(default=None, kw_only=True)
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, n_neighbours: int | None = None) -> Self:
@@ -41,13 +42,22 @@ class NeighbourhoodModel(ABC):
         """Publish the model in its matrix's workspace and return the stored copy."""
         output = self.matrix.workspace.output(self.OUTPUT)
         with output.publish(matrix=self.matrix.version, n_neighbours=self.n_neighbours) as version:
-            return replace(self, table=version.write(self.table))
+            return replace(self, table=version.write(self.table), version=version.name)
 
     @classmethod
-    def load(cls, workspace: Workspace) -> Self:
-        version = workspace.output(cls.OUTPUT).current()
+    def load(cls, workspace: Workspace, version_name: str | None = None) -> Self:
+        output = workspace.output(cls.OUTPUT)
+        version = output.version(version_name) if version_name else output.current()
         matrix = RatingMatrix.load(workspace, version.facts["matrix"])
-        return cls(matrix, version.read(cls.SCHEMA), version.facts["n_neighbours"])
+        return cls(matrix, cls._stored_table(workspace, version), version.facts["n_neighbours"], version=version.name)
+
+    @classmethod
+    def _stored_table(cls, workspace: Workspace, version: Version) -> DataFrame:
+        return version.read(cls.SCHEMA)
+
+    @abstractmethod
+    def updated(self, update: ProfileUpdate) -> Self:
+        """Save and return this saved model for the update's matrix. The result equals a fresh fit."""
 
     @abstractmethod
     def _estimate(self, users: DataFrame, k: int) -> DataFrame:

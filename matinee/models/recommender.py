@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ordering import LIST_LENGTH
+from matinee.functions.ordering import LIST_LENGTH, shown
 from matinee.functions.stars import DEFAULT_MEAN, NEUTRAL_STARS
 from matinee.models.matrix import all_rated_ids
 from matinee.models.model_set import ModelSet
@@ -29,15 +29,6 @@ from matinee.sources.scratch import materialize
 
 WISH = ["user_id", "model", "k"]
 ENTRIES = "array<struct<movie_id: bigint, title: string, year: int, predicted_rating: double>>"
-RESPONSE = (
-    "request_id bigint, status string, message string, user_id bigint, is_known boolean, ratings_count bigint,"
-    f" model_type string, recommendations {ENTRIES}"
-)
-
-
-def _shown(decimals: int) -> Column:
-    """The score as users see it. Going through nine decimals keeps rounding noise from deciding a half."""
-    return F.bround(F.col("score").cast("decimal(18, 9)"), decimals)
 
 
 def _as_subjects(users: DataFrame) -> DataFrame:
@@ -127,8 +118,8 @@ class Recommender:
         return route(requests, users.select("user_id", F.size(all_rated_ids()).cast("bigint").alias("n_ratings")))
 
     def respond(self, requests: DataFrame) -> DataFrame:
-        """One whole ``RESPONSE`` per request: the user's facts beside the list, or an error with its message."""
-        entry = F.struct("movie_id", "title", F.col("release_year").alias("year"), _shown(3).cast("double"))
+        """One whole response per request: the user's facts beside the list, or an error with its message."""
+        entry = F.struct("movie_id", "title", F.col("release_year").alias("year"), shown("score", 3).cast("double"))
         entries = F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"].cast(ENTRIES)
         lists = with_titles(self.lists(requests), self.movies).groupBy(*WISH).agg(entries.alias("entries"))
         answered = self.routed(requests).join(materialize(lists).hint("merge"), WISH, "left")
@@ -151,7 +142,8 @@ class Recommender:
         """``k`` rows per ``user_id`` and a column per model, holding ``title (year) [score]`` or a dash."""
         users = users.select("user_id").where(F.isnotnull("user_id")).distinct()
         wishes = users.select("user_id", F.explode(F.lit(list(models))).alias("model"), F.lit(k).alias("k"))
-        label = F.concat("title", F.lit(" ("), "release_year", F.lit(") ["), _shown(2).cast("string"), F.lit("]"))
+        score = shown("score", 2).cast("string")
+        label = F.concat("title", F.lit(" ("), "release_year", F.lit(") ["), score, F.lit("]"))
         entries = with_titles(self.lists(wishes), self.movies).select("user_id", "rank", "model", label.alias("label"))
         places = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
         rows = entries.unionByName(places, allowMissingColumns=True).groupBy("user_id", "rank")

@@ -1,18 +1,28 @@
 """The user neighbourhood model: a rating is predicted from how the movie's most similar raters found it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ordering import LIST_LENGTH
 from matinee.functions.stars import clip_to_scale
-from matinee.models.matrix import RatingMatrix
+from matinee.models.matrix import ProfileUpdate, RatingMatrix
 from matinee.models.neighbourhood import NeighbourhoodModel
+from matinee.operators.audience_index import PROFILES, AudienceIndex
 from matinee.operators.blocks import Blocks
+from matinee.operators.rater_index import RaterIndex
 from matinee.operators.user_lists import user_neighbourhood_lists
 from matinee.operators.user_similarity import audience_blocks, nearest_users, neighbour_offsets, without_surplus_copies
+from matinee.sources.layers import LayeredTable
+from matinee.sources.outputs import Version, Workspace
+from matinee.sources.scratch import materialize
+
+SEARCH_INDEXES = "models/user_search"
+RATED = ["movie_ids", "stars"]
 
 
 @dataclass(frozen=True)
@@ -20,24 +30,70 @@ class UserModel(NeighbourhoodModel):
     """``table`` holds the audience's train profiles. Similarities are too many to store and are found on demand."""
 
     OUTPUT = "models/user_cf"
-    SCHEMA = "user_id bigint, movie_ids array<bigint>, stars array<int>, mean_rating double"
+    SCHEMA = PROFILES
 
     @staticmethod
     def _fitted_table(matrix: RatingMatrix, n_neighbours: int) -> DataFrame:
         return without_surplus_copies(matrix.users.drop("held_out"), n_neighbours)
 
+    @classmethod
+    def _layers(cls, workspace: Workspace) -> LayeredTable:
+        return LayeredTable(workspace.output(cls.OUTPUT), cls.SCHEMA, ["user_id"])
+
+    @classmethod
+    def _stored_table(cls, workspace: Workspace, version: Version) -> DataFrame:
+        return cls._layers(workspace).read(version)
+
+    def updated(self, update: ProfileUpdate) -> Self:
+        """Only users with a profile that somebody left or took on are regrouped, and only the changes are written.
+
+        The audience holds the first few copies of each profile. So a user who leaves one may let an unchanged user in,
+        and one who takes it on may push another out.
+        """
+        touched = materialize(update.arriving.select(*RATED).union(update.leaving.select(*RATED)).distinct())
+        alike = update.matrix.users.join(touched, RATED, "left_semi").select(self.table.columns)
+        after = materialize(without_surplus_copies(alike, self.n_neighbours))
+        before = materialize(self.table.join(touched, RATED, "left_semi"))
+        entering = after.join(before, ["user_id", *RATED], "left_anti")
+        gone, layers = before.join(after, "user_id", "left_anti"), self._layers(update.matrix.workspace)
+        with layers.output.publish(matrix=update.matrix.version, n_neighbours=self.n_neighbours) as version:
+            layers.write(version, entering, onto=layers.output.version(self.version), deleted=gone)
+        return type(self)(update.matrix, layers.read(version), self.n_neighbours, version=version.name)
+
+    def _search_index(self, name: str, write: Callable[[Version], None], **terms: Any) -> Version:
+        """The stored index of this name for these ratings and ``terms``, written first if there is none."""
+        output = self.matrix.workspace.output(f"{SEARCH_INDEXES}/{name}")
+        identity = {"checksum": self.matrix.checksum, "n_neighbours": self.n_neighbours, **terms}
+        if not (version := next((found for found in output.history() if found.facts["for"] == identity), None)):
+            with output.publish(**{"for": identity}) as version:
+                write(version)
+        return version
+
     @cached_property
     def _audience(self) -> Blocks:
         return audience_blocks(self.table, self.matrix.n_ratings)
 
+    @cached_property
+    def rater_index(self) -> RaterIndex:
+        return RaterIndex.build(self.table)
+
+    @cached_property
+    def audience_index(self) -> AudienceIndex:
+        write = partial(AudienceIndex.write, profiles=self.table, n_files=self._audience.count)
+        return AudienceIndex.open(self._search_index("audience", write))
+
     def neighbours(self, users: DataFrame | None = None) -> DataFrame:
         """The most similar other users for some rows of the matrix's ``users``, by default for all."""
         return self._nearest((self.matrix.users if users is None else users).select("user_id", "movie_ids", "stars"))
 
     def _nearest(self, queries: DataFrame) -> DataFrame:
+        if self._audience.count > 1:
+            return self.rater_index.nearest_users(queries, self.n_neighbours)
         return nearest_users(queries, self._audience, self.n_neighbours)
 
     def _offsets(self, queries: DataFrame, k: int) -> DataFrame:
+        if self._audience.count > 1:
+            return self.rater_index.neighbour_offsets(queries, k)
         return neighbour_offsets(queries, self._audience, k)
 
     def _estimate(self, users: DataFrame, k: int) -> DataFrame:
@@ -50,7 +106,4 @@ class UserModel(NeighbourhoodModel):
         self, users: DataFrame, keys: list[str], candidates: DataFrame, k: int | Column = LIST_LENGTH
     ) -> DataFrame:
         """The ``k`` best-predicted candidates outside the ``seen_ids`` of each of the users' profiles."""
-        counted = candidates.select("movie_id").join(self.matrix.movies, "movie_id", "left").fillna({"n_ratings": 0})
-        return user_neighbourhood_lists(
-            users, keys, F.lit(k), counted, self.table, self.matrix.n_ratings, self.n_neighbours
-        )
+        return user_neighbourhood_lists(users, keys, F.lit(k), candidates, self.audience_index, self.n_neighbours)

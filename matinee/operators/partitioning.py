@@ -11,11 +11,16 @@ UNKNOWN_SIZE = 2**63 - 1
 MERGE_FAN_IN = 16
 
 
-def tasks_for_input(frame: DataFrame, growth: int = 1) -> int:
-    """The number of tasks that the stored tables behind ``frame`` call for, if each byte grows ``growth`` times."""
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the stored tables behind ``frame``."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
-    return sum(size for size in sizes if size < UNKNOWN_SIZE) * growth // TASK_INPUT_BYTES
+    return sum(size for size in sizes if size < UNKNOWN_SIZE)
+
+
+def tasks_for_input(frame: DataFrame, growth: int = 1) -> int:
+    """The number of tasks that the stored tables behind ``frame`` call for, if each byte grows ``growth`` times."""
+    return input_bytes(frame) * growth // TASK_INPUT_BYTES
 
 
 def pieces_to_fill_cores(frame: DataFrame, n_tasks: int) -> int:

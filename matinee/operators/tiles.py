@@ -1,44 +1,63 @@
 """Visits to the blocks of a large index, where a visitor meets only the blocks that it was routed to.
 
-Neither the blocks nor their number pass through the driver. A block in great demand is copied to several tiles, which
-share its visitors, so that no task gets more than one block and a bounded amount of work.
+Nothing passes through the driver. A block in great demand is copied to several tiles, which share its visitors, so that
+a task holds one block at a time and a bounded amount of work.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee.operators.partitioning import numbers_below
 from matinee.sources.scratch import materialize
 
-TILE = ["block", "tile"]
 MAX_TASKS = 100_000
 
 
+def _demand(visits: DataFrame, work: Column, tile_work: int) -> DataFrame:
+    """Per visited block, its ``n_tiles`` and the number of the ``first``. Tiles shrink until they fill whole waves."""
+    n_cores = visits.sparkSession.sparkContext.defaultParallelism
+    loads = visits.groupBy("block").agg(F.sum(work).alias("work"))
+    total = F.sum("work").over(Window.partitionBy())
+    n_wanted = F.ceil(total / (tile_work * n_cores)) * n_cores
+    tiles = loads.select("block", F.greatest(F.round(F.col("work") / total * n_wanted), F.lit(1)).cast("int"))
+    first = F.sum("n_tiles").over(Window.orderBy("block")) - F.col("n_tiles")
+    return materialize(tiles.toDF("block", "n_tiles").withColumn("first", first))
+
+
 def visit_blocks(
     members: DataFrame,
     visits: DataFrame,
     work: Column,
     tile_work: int,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    kernel: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """What ``kernel`` makes of the ``members`` of each ``block`` and of visits whose ``work`` is about ``tile_work``.
+    """What ``kernel`` makes of the ``members`` of each ``block`` and of visits with up to about ``tile_work``.
 
-    The visits are read twice, so they should be stored. Blocks without a visit are never moved. The kernel must
-    accept an empty table on either side.
+    The visits are read twice, so they should be stored. Blocks without a visit are never moved, and visits to a block
+    without members give no rows.
     """
-    demand = materialize(visits.groupBy("block").agg(F.ceil(F.sum(work) / tile_work).cast("int").alias("n_tiles")))
-    copies = members.join(demand, "block").withColumn("tile", F.explode(numbers_below(F.col("n_tiles"))))
-    # The partition takes part in the hash so that even identical visits are spread.
-    dealt = visits.withColumn("tile", F.xxhash64(F.spark_partition_id(), *visits.columns))
-    dealt = dealt.join(demand.where("n_tiles > 1"), "block", "left")
-    dealt = dealt.withColumn("tile", F.pmod("tile", F.coalesce("n_tiles", F.lit(1))).cast("int"))
-
-    # Tiles are costly per byte, so the number of tasks follows their count and is not left to adaptive execution.
+    demand = _demand(visits, work, tile_work)
+    # Tiles are costly per byte, so each gets its own task instead of leaving that to adaptive execution.
     n_tasks = min(demand.agg(F.sum("n_tiles")).first()[0] or 1, MAX_TASKS)
-    left, right = (side.drop("n_tiles").repartition(n_tasks, *TILE).groupBy(*TILE) for side in (copies, dealt))
-    return left.cogroup(right).applyInArrow(kernel, schema)
+
+    def in_tiles(rows: DataFrame, copy: Column) -> GroupedData:
+        tiled = rows.join(demand, "block").withColumn("tile", copy).withColumn("tile", F.col("first") + F.col("tile"))
+        tasks = tiled.select(*rows.columns, "tile", (F.col("tile") % n_tasks).cast("int").alias("task"))
+        return tasks.repartitionById(n_tasks, "task").groupBy("task", "tile")
+
+    result_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def run(block: pa.Table, visiting: pa.Table) -> pa.Table:
+        batches = list(kernel(block, visiting)) if block.num_rows and visiting.num_rows else []
+        return pa.Table.from_batches(batches) if batches else result_schema.empty_table()
+
+    # The partition takes part in the hash so that even identical visits are spread.
+    visits = visits.withColumn("lot", F.xxhash64(F.spark_partition_id(), *visits.columns))
+    copies = in_tiles(members, F.explode(numbers_below(F.col("n_tiles"))))
+    return copies.cogroup(in_tiles(visits, F.pmod("lot", "n_tiles"))).applyInArrow(run, schema)

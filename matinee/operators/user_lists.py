@@ -1,124 +1,83 @@
 """Top-k lists of the user neighbourhood model, by one plan for an audience of any size.
 
-A list needs the nearest raters of every candidate, which is far too much to shuffle. So a task keeps a bounded group
-of queries and lets the audience stream past them in order of id, one block at a time. It merges each block's nearest
-raters into those found so far and emits nothing but the finished lists. Equal profiles are worked out once.
+A list depends on the nearest raters of every candidate, which is far too much to shuffle. So only the queries are
+dealt out. A task keeps a bounded group of them, sweeps the stored audience past them one block at a time, and emits
+nothing but the finished lists. Equal profiles are worked out once.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import best_positions, list_lengths, locate_lists, row_spans, slices
+from matinee.functions.arrays import best_positions, slices
+from matinee.functions.list_search import BYTES_PER_CELL, UNSCORED, Candidates, contending_scores
 from matinee.functions.ordering import best_first, top_per_group
-from matinee.functions.rater_votes import BYTES_PER_VOTE, CandidateRaters, Votes
-from matinee.functions.stars import MAX_STARS, MIN_STARS
-from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
-from matinee.operators.blocks import stacked
-from matinee.operators.partitioning import bucket, numbers_below, pieces_to_fill_cores
-from matinee.operators.ranker import CELLS_PER_STEP, RULED_OUT
+from matinee.functions.rater_votes import CandidateRaters
+from matinee.limits import BLOCK_BYTES
+from matinee.operators.audience_index import AudienceIndex, BlockReader
+from matinee.operators.partitioning import numbers_below
+from matinee.operators.tiles import visit_blocks
 from matinee.sources.scratch import materialize
 
-PROFILE = ["user_id", "movie_ids", "stars", "mean_rating"]
 LISTS = "profile string, list_length int, rank int, movie_id bigint, score double"
 
-# A catalogue is cut into groups if a task could otherwise keep the votes of fewer queries than this.
-FEWEST_QUERIES = 8
+# The queries that share a sweep. A catalogue is cut into groups if a task could otherwise hold fewer than the least.
+FEWEST_QUERIES, MOST_QUERIES = 8, 512
+SWEEPS_PER_TASK = 8
 
 
-def _blocks(audience: Iterator[pa.RecordBatch], max_ratings: int) -> Iterator[pa.Table]:
-    parts, room = [], max_ratings
-    for users in audience:
-        while users.num_rows:
-            totals = list_lengths(users["movie_ids"]).cumsum()
-            n_taken = min(np.searchsorted(totals, room) + 1, users.num_rows)
-            parts.append(users.select(PROFILE).slice(0, n_taken))
-            users, room = users.slice(n_taken), room - totals[n_taken - 1]
-            if room <= 0:
-                yield pa.Table.from_batches(parts)
-                parts, room = [], max_ratings
-    if parts:
-        yield pa.Table.from_batches(parts)
-
-
-def _lists(queries: pa.RecordBatch, movie_ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-    scores = np.clip(np.asarray(queries["mean_rating"])[:, None] + offsets, MIN_STARS, MAX_STARS)
-    scores[locate_lists(movie_ids, queries["seen_ids"])[:2]] = RULED_OUT
+def _lists(queries: pa.RecordBatch, movie_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     lengths = np.asarray(queries["list_length"])
     best = best_positions(scores, int(lengths.max()))
     scores = np.take_along_axis(scores, best, axis=1)
-    rows, places = np.nonzero((np.arange(best.shape[1]) < lengths[:, None]) & (scores > RULED_OUT))
+    rows, places = np.nonzero((np.arange(best.shape[1]) < lengths[:, None]) & (scores > UNSCORED))
     entries = {"rank": (places + 1).astype(np.int32), "movie_id": movie_ids[best[rows, places]]}
     owners = {name: queries[name].take(rows) for name in ("profile", "list_length")}
     return pa.record_batch({**owners, **entries, "score": scores[rows, places]})
 
 
-def _run_tile(batches: Iterator[pa.RecordBatch], n_neighbours: int, max_ratings: int) -> Iterator[pa.RecordBatch]:
-    """The rows of a tile are its candidates, then its queries, then the whole audience."""
-    head = []
-    for batch in batches:
-        head.append([batch[span] for span in row_spans(np.asarray(batch["side"]), 3)])
-        if head[-1][2].num_rows:
-            break
-    if not head:
-        return
-    candidates, queries, first_users = zip(*head)
-    candidates = pa.Table.from_batches(candidates).sort_by("movie_id")
-    movie_ids, is_crowded = np.asarray(candidates["movie_id"]), np.asarray(candidates["is_crowded"])
-    steps = [step for batch in queries for step in slices(batch, CELLS_PER_STEP // (len(movie_ids) + 1) + 1)]
+def _search(
+    candidates: Candidates, queries: pa.Table, read: BlockReader, is_one_block: bool, most_queries: int
+) -> Iterator[pa.RecordBatch]:
+    def sweep() -> Iterator[CandidateRaters]:
+        return (CandidateRaters(users, candidates.ids) for users in read())
 
-    so_far: dict[str, Votes] = {}
-    for users, following in pairwise(chain(_blocks(chain(first_users, batches), max_ratings), [None])):
-        block = CandidateRaters(users, movie_ids, is_crowded, n_neighbours)
-        for step in steps:
-            profiles = step["profile"].to_pylist()
-            for profile, (dots, norm) in zip(profiles, block.dot_products(step)):
-                votes = block.votes(dots, norm)
-                so_far[profile] = so_far[profile].followed_by(votes) if profile in so_far else votes
-            if following is None:
-                yield _lists(step, movie_ids, np.array([so_far.pop(name).offsets(is_crowded) for name in profiles]))
+    blocks = list(sweep()).copy if is_one_block else sweep
+    n_steps = -(-queries.num_rows // most_queries)
+    for batch in queries.combine_chunks().to_batches():
+        for step in slices(batch, -(-queries.num_rows // n_steps)):
+            yield _lists(step, candidates.ids, contending_scores(step, candidates, blocks))
 
 
 def user_neighbourhood_lists(
-    users: DataFrame, keys: list[str], k: Column, candidates: DataFrame, audience: DataFrame, n_ratings: int, size: int
+    users: DataFrame, keys: list[str], k: Column, candidates: DataFrame, audience: AudienceIndex, size: int
 ) -> DataFrame:
     """The ``k`` best candidates outside the ``seen_ids`` of each row of ``users``, by their ``size`` nearest raters.
 
-    ``candidates`` has each ``movie_id`` with at least its number of raters in ``n_ratings``, and the ``audience`` has
-    at most ``n_ratings``. A user's ``seen_ids`` must include all that the audience holds of them.
+    A user's ``seen_ids`` must include all that the audience holds of them.
     """
     spark = users.sparkSession
     digest = F.md5(F.to_json(F.struct("movie_ids", "stars", "seen_ids")))
     wishes = users.withColumns({"profile": digest, "list_length": k.cast("int")}).where("list_length > 0")
     alike = wishes.groupBy("profile", "movie_ids", "stars", "mean_rating", "seen_ids")
     queries = materialize(alike.agg(F.min("user_id").alias("user_id"), F.max("list_length").alias("list_length")))
-    candidates = candidates.select("movie_id", (F.col("n_ratings") > size).alias("is_crowded"))
 
-    n_votes = candidates.agg(F.count("*") + size * F.count_if("is_crowded")).scalar()
-    n_queries, n_seen, n_votes = queries.agg(F.count("*"), F.sum(F.size("seen_ids"))).select("*", n_votes).first()
-    # Votes outlive their query's turn only while a further block is to come.
-    kept_bytes = n_votes * BYTES_PER_VOTE * min(SHARD_RATINGS.pieces(spark, n_ratings) - 1, 1)
-    n_groups = BLOCK_BYTES.pieces(spark, FEWEST_QUERIES * n_votes * BYTES_PER_VOTE)
-    n_shares = max(
-        pieces_to_fill_cores(queries, n_groups),
-        BLOCK_BYTES.pieces(spark, n_queries * kept_bytes // n_groups),
-        SHARD_RATINGS.pieces(spark, n_seen or 0),
+    n_movies = candidates.count()
+    n_groups = BLOCK_BYTES.pieces(spark, FEWEST_QUERIES * n_movies * BYTES_PER_CELL)
+    per_sweep = min(BLOCK_BYTES.value(spark) * n_groups // (n_movies * BYTES_PER_CELL + 1) + 1, MOST_QUERIES)
+    movies = candidates.select("movie_id", F.pmod(F.hash("movie_id"), F.lit(n_groups)).alias("block"))
+    read, is_one_block = audience.reader, audience.is_one_block
+    lists = visit_blocks(
+        movies.join(audience.movies, "movie_id", "left").fillna(0),
+        queries.withColumn("block", F.explode(numbers_below(n_groups))),
+        F.lit(1),
+        SWEEPS_PER_TASK * MOST_QUERIES,
+        lambda group, asking: _search(Candidates(group, size), asking, read, is_one_block, per_sweep),
+        LISTS,
     )
-
-    every_group, every_share = (F.explode(numbers_below(count)) for count in (n_groups, n_shares))
-    sides = [
-        candidates.withColumn("group", bucket(n_groups, "movie_id")).withColumn("share", every_share),
-        queries.withColumn("group", every_group).withColumn("share", bucket(n_shares, "profile")),
-        audience.select(*PROFILE).withColumn("group", every_group).withColumn("share", every_share),
-    ]
-    tiles = stacked(sides).repartitionById(n_groups * n_shares, F.col("group") * n_shares + F.col("share"))
-    run = partial(_run_tile, n_neighbours=size, max_ratings=SHARD_RATINGS.value(spark))
-    lists = tiles.sortWithinPartitions("side", "user_id").mapInArrow(run, LISTS)
     if n_groups > 1:
         lists = top_per_group(lists, ["profile"], best_first(), F.col("list_length"))
     entries = wishes.join(lists.drop("list_length").hint("merge"), "profile").where("rank <= list_length")

@@ -2,7 +2,7 @@
 
 Nearly everybody rated the most popular movies, so nearly all pairs of users are similar and no table of pairs can be
 built. Instead the audience is cut into blocks that tasks search in memory. A query gives up only its best few
-neighbours in each block, and with several blocks Spark merges those.
+neighbours in each block, and with several blocks Spark merges those. ``rater_index`` spares a query most of the blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import list_rows, slices, span_positions, spans
+from matinee.functions.arrays import list_rows, list_values, slices, span_positions, spans
 from matinee.functions.audience import QUERIES_PER_STEP, Audience, Shortlists
 from matinee.functions.ordering import best_first, top_per_group
 from matinee.limits import SHARD_RATINGS
@@ -24,6 +24,7 @@ from matinee.schemas import extended
 Searchable = Audience | Shortlists
 
 USER_NEIGHBOURS = "user_id bigint, rank int, neighbour_id bigint, similarity double, support bigint"
+RATER_LISTS = "neighbour_id array<bigint>, similarity array<double>, deviation array<double>"
 
 
 def without_surplus_copies(profiles: DataFrame, k: int) -> DataFrame:
@@ -40,12 +41,15 @@ def audience_blocks(profiles: DataFrame, n_ratings: int) -> Blocks:
     return Blocks({"users": profiles}, count, bucket(count, "user_id"), lambda tables: Audience(tables["users"]))
 
 
-def _in_steps(answer: Callable[[Searchable, pa.RecordBatch, int], pa.RecordBatch], k: int) -> Kernel:
+def in_steps(answer: Callable[[Searchable, pa.RecordBatch, int], pa.RecordBatch], k: int) -> Kernel:
     return lambda block, batch: (answer(block, queries, k) for queries in slices(batch, QUERIES_PER_STEP))
 
 
-def _neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    """Equal profiles arrive side by side. They share one search for k + 1, from which each user then drops out."""
+def neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    """Equal profiles arrive side by side. They share one search for k + 1, from which each user then drops out.
+
+    Queries with a ``floor`` get only the neighbours above it.
+    """
     profiles = queries["profile"].dictionary_encode().indices.to_numpy()
     for step in spans(np.bincount(profiles // QUERIES_PER_STEP)):
         _, firsts, owners = np.unique(profiles[step], return_index=True, return_inverse=True)
@@ -54,8 +58,10 @@ def _neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> Itera
         counts = found.counts[owners]
         entries = span_positions((found.counts.cumsum() - found.counts)[owners], counts)
         rows, user_ids = np.arange(len(owners)).repeat(counts), np.asarray(queries["user_id"][step])
-        is_other = block.user_ids[found.users[entries]] != user_ids[rows]
-        rows, entries = rows[is_other], entries[is_other]
+        is_kept = block.user_ids[found.users[entries]] != user_ids[rows]
+        if "floor" in queries.column_names:
+            is_kept &= found.similarities[entries] > np.asarray(queries["floor"][step])[rows]
+        rows, entries = rows[is_kept], entries[is_kept]
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(owners)))[rows]
         neighbours = {
             "user_id": user_ids[rows],
@@ -67,18 +73,22 @@ def _neighbour_rows(block: Searchable, queries: pa.RecordBatch, k: int) -> Itera
         yield pa.record_batch(neighbours).filter(ranks <= k)
 
 
-def _best_of_all_blocks(found: DataFrame, blocks: Blocks, keys: list[str], k: int) -> DataFrame:
-    if blocks.route is not None:
-        # Routed blocks overlap, so a query may meet a user in several of them.
+def best_neighbours(found: DataFrame, keys: list[str], k: int, may_repeat: bool = False) -> DataFrame:
+    """The ``k`` nearest of what several blocks have found. Where blocks overlap, a neighbour ``may_repeat``."""
+    if may_repeat:
         found = found.repartition("user_id").dropDuplicates([*keys, "neighbour_id"])
     return top_per_group(found, keys, [key.asc_nulls_last() for key in best_first("similarity", "neighbour_id")], k)
 
 
+def with_profile_digest(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct("movie_ids", "stars")))))
+
+
 def nearest_users(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
     """The ``k`` most similar other users of each query profile, with the number of movies in common."""
-    queries = queries.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct("movie_ids", "stars")))))
-    neighbours = blocks.apply(queries, ["user_id"], partial(_neighbour_rows, k=k), USER_NEIGHBOURS, order=["profile"])
-    return neighbours if blocks.count == 1 else _best_of_all_blocks(neighbours, blocks, ["user_id"], k)
+    kernel = partial(neighbour_rows, k=k)
+    found = blocks.apply(with_profile_digest(queries), ["user_id"], kernel, USER_NEIGHBOURS, order=["profile"])
+    return found if blocks.count == 1 else best_neighbours(found, ["user_id"], k, may_repeat=blocks.route is not None)
 
 
 def _target_rows(queries: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -95,14 +105,32 @@ def _final_offsets(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.Rec
     return _target_rows(queries, n_neighbours=found.counts.astype(np.int32), offset=offsets)
 
 
-def _rater_lists(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def rater_lists(block: Searchable, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Each target's nearest raters; if the queries have a ``floor`` per target, only those above it."""
     found, stars = block.nearest_raters(queries, k)
-    per_target = partial(pa.ListArray.from_arrays, np.append(0, found.counts.cumsum()).astype(np.int32))
+    floors = list_values(queries["floor"])[found.questions()] if "floor" in queries.column_names else 0
+    kept = np.flatnonzero(found.similarities > floors)
+    offsets = np.searchsorted(kept, np.append(0, found.counts.cumsum())).astype(np.int32)
+    per_target, users = partial(pa.ListArray.from_arrays, offsets), found.users[kept]
     return _target_rows(
         queries,
-        neighbour_id=per_target(block.user_ids[found.users]),
-        similarity=per_target(found.similarities),
-        deviation=per_target(stars - block.means[found.users]),
+        neighbour_id=per_target(block.user_ids[users]),
+        similarity=per_target(found.similarities[kept]),
+        deviation=per_target(stars[kept] - block.means[users]),
+    )
+
+
+def target_keys(queries: DataFrame) -> DataFrame:
+    return queries.select("user_id", "mean_rating", F.explode("targets").alias("target"))
+
+
+def merged_offsets(lists: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """``n_neighbours`` and ``offset`` from the ``rater_lists`` of blocks that do not overlap."""
+    raters = lists.select(*keys, F.inline_outer(F.arrays_zip("neighbour_id", "similarity", "deviation")))
+    nearest = best_neighbours(raters, keys, k)
+    return nearest.groupBy(*keys).agg(
+        F.count("neighbour_id").cast("int").alias("n_neighbours"),
+        F.expr("coalesce(sum(similarity * deviation) / sum(similarity), 0d) AS offset"),
     )
 
 
@@ -113,17 +141,9 @@ def neighbour_offsets(queries: DataFrame, blocks: Blocks, k: int) -> DataFrame:
     per ``user_id`` and ``target`` with the user's ``mean_rating``, ``n_neighbours`` and the ``offset``, 0 without any.
     Routed queries must visit just one block, which holds all candidates of their targets.
     """
-    keys = queries.select("user_id", "mean_rating", F.explode("targets").alias("target"))
+    keys = target_keys(queries)
     if blocks.count == 1 or blocks.route is not None:
         schema = extended(keys, "n_neighbours int, offset double")
-        return blocks.apply(queries, ["user_id"], _in_steps(_final_offsets, k), schema)
-
-    schema = extended(keys, "neighbour_id array<bigint>, similarity array<double>, deviation array<double>")
-    raters = blocks.apply(queries, ["user_id"], _in_steps(_rater_lists, k), schema).select(
-        *keys.columns, F.inline_outer(F.arrays_zip("neighbour_id", "similarity", "deviation"))
-    )
-    nearest = _best_of_all_blocks(raters, blocks, keys.columns, k)
-    return nearest.groupBy(*keys.columns).agg(
-        F.count("neighbour_id").cast("int").alias("n_neighbours"),
-        F.expr("coalesce(sum(similarity * deviation) / sum(similarity), 0d) AS offset"),
-    )
+        return blocks.apply(queries, ["user_id"], in_steps(_final_offsets, k), schema)
+    lists = blocks.apply(queries, ["user_id"], in_steps(rater_lists, k), extended(keys, RATER_LISTS))
+    return merged_offsets(lists, keys.columns, k)

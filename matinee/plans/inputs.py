@@ -11,7 +11,8 @@ from matinee.models.factors import FactorModel
 from matinee.models.item_cf import ItemModel
 from matinee.models.matrix import OUTPUT as MATRIX_OUTPUT
 from matinee.models.matrix import RatingMatrix
-from matinee.models.model_set import ModelSet
+from matinee.models.service import Service
+from matinee.models.snapshot import ALL_RATINGS, refreshed_snapshot, serving_models
 from matinee.models.user_cf import UserModel
 from matinee.operators.ratings import latest_ratings
 from matinee.operators.split import assign_split
@@ -20,9 +21,6 @@ from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.sources.rating_store import RatingStore
 from matinee.sources.tables import read_table
 
-# Models fitted without holding anything out live in this folder of a workspace, apart from the evaluated ones.
-ALL_RATINGS = "all_ratings"
-
 _FITTERS = {
     FactorModel: lambda matrix: train_factors(matrix).save(),
     ItemModel: lambda matrix: ItemModel.fit(matrix).save(),
@@ -74,6 +72,14 @@ def _is_saved_for(kind: type, matrix: RatingMatrix, settings: Settings) -> bool:
     return matrix.workspace.output(MATRIX_OUTPUT).version(saved.facts["matrix"]).facts["checksum"] == matrix.checksum
 
 
+def saved_or_fitted(matrix: RatingMatrix, *kinds: type) -> list:
+    """Like ``fit_and_save``, but a model that the workspace has for the same ratings, split and settings is loaded."""
+    settings = Settings.of(matrix.workspace)
+    missing = [kind for kind in kinds if not _is_saved_for(kind, matrix, settings)]
+    fitted = dict(zip(missing, fit_and_save(matrix, *missing)))
+    return [fitted.get(kind) or kind.load(matrix.workspace) for kind in kinds]
+
+
 def workspace_with_models(spark: SparkSession, tables_dir: str, output_dir: str | None, *kinds: type) -> Workspace:
     """The workspace at ``output_dir``, after fitting the ``kinds`` of model it lacks for its split and settings."""
     workspace = Workspace(spark, output_dir)
@@ -97,6 +103,15 @@ def saved_full_item_model(workspace: Workspace, tables_dir: str) -> ItemModel:
     return replace(ItemModel.load(home), n_neighbours=Settings.of(workspace).n_neighbours)
 
 
+def saved_full_user_model(workspace: Workspace, tables_dir: str) -> UserModel:
+    """The same for the user neighbourhood model, which is also fitted again for another number of neighbours."""
+    home = workspace.child(ALL_RATINGS)
+    saved = home.output(UserModel.OUTPUT).latest()
+    if saved is None or saved.facts["n_neighbours"] != Settings.of(workspace).n_neighbours:
+        return UserModel.fit(saved_full_matrix(workspace, tables_dir)).save()
+    return UserModel.load(home)
+
+
 def refreshed_factors(trained: FactorModel) -> FactorModel | None:
     """The latest refresh of a trained factor model. Those of an earlier training run no longer count."""
     home = trained.matrix.workspace.child(ALL_RATINGS)
@@ -104,11 +119,9 @@ def refreshed_factors(trained: FactorModel) -> FactorModel | None:
     return FactorModel.load(home) if saved and saved.facts["origin"] == trained.origin else None
 
 
-def serving_models(workspace: Workspace) -> ModelSet:
-    """The evaluated models or, once the factor model was refreshed, their refreshed forms and the new profiles."""
-    models = ModelSet.load(workspace)
-    if not (factors := models.factors and refreshed_factors(models.factors)):
-        return models
-    home = factors.matrix.workspace
-    item_cf = ItemModel.load(home) if home.output(ItemModel.OUTPUT).latest() else models.item_cf
-    return replace(models, matrix=factors.matrix, factors=factors, item_cf=item_cf)
+def open_service(spark: SparkSession, tables_dir: str, output_dir: str | None, *kinds: type) -> Service:
+    """The service on the workspace's snapshot. Before any refresh, the ``kinds`` of model that it lacks are fitted."""
+    workspace = Workspace(spark, output_dir)
+    if refreshed_snapshot(workspace) is None:
+        workspace_with_models(spark, tables_dir, workspace.path, *kinds)
+    return Service(workspace, serving_models(workspace), read_movies(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.models.matrix import OUTPUT as MATRIX_OUTPUT
 from matinee.operators import statistics
 from matinee.operators.ratings import favourites, valid_ratings
 from matinee.operators.titles import with_titles
@@ -9,7 +10,7 @@ from matinee.plans.inputs import read_current_ratings, read_movies, saved_full_i
 from matinee.sources.outputs import Workspace
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import read_table
-from matinee.stages.comparison import publish_dashboard
+from matinee.stages.dashboard import publish_dashboard
 from matinee.stages.exploration import explore
 
 
@@ -70,6 +71,11 @@ def user_favourites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_stats(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the movie neighbourhood model, then publish the dashboard's figures and which models its folder offers."""
-    model = saved_full_item_model(Workspace(spark, output_dir), tables_dir)
-    return publish_dashboard(model.matrix.workspace)
+    """Publish the dashboard's figures and which models the workspace offers.
+
+    A workspace in which nothing was trained gets the movie neighbourhood model of all ratings, and shows that.
+    """
+    workspace = Workspace(spark, output_dir)
+    if workspace.output(MATRIX_OUTPUT).latest() is None:
+        workspace = saved_full_item_model(workspace, tables_dir).matrix.workspace
+    return publish_dashboard(workspace).drop("metrics")

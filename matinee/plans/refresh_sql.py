@@ -1,7 +1,10 @@
 """The results of the refresh jobs in SQL, as far as they do not depend on the factor model."""
 
 from matinee.plans.ingest_sql import MERGED
-from matinee.plans.inputs_sql import MODELS, ON_ALL, cosines, profile_scores, unseen
+from matinee.plans.inputs_sql import MODELS, ON_ALL, VALID, cosines, profile_scores, unseen
+from matinee.plans.serving_sql import citations, lists_by_movies, lists_by_users, similar_titles
+
+ON_MERGED = f"{MERGED}, rated AS (FROM merged), train AS (FROM merged), fitted AS (FROM merged), {MODELS}"
 
 UPDATE_ITEM_SIMILARITY = f"""
 WITH {ON_ALL}, {MERGED}
@@ -16,5 +19,35 @@ def _tier_scores(tier: str, activity: str, candidates: str) -> str:
 
 
 MERGED_ITEM_SCORES = f"""
-WITH {MERGED}, rated AS (SELECT * FROM merged), fitted AS (SELECT * FROM merged), {MODELS}
+WITH {ON_MERGED}
 {_tier_scores("sparse", "<= 5", "rated")} UNION ALL {_tier_scores("model", "> 5", "movies")}"""
+
+_BY_MOVIES_ALONE = "coalesce(lower(model_type), 'hybrid') NOT IN ('svd', 'hybrid', 'user_cf')"
+
+REFRESHED_ANSWERS_WITHOUT_FACTORS = f"""
+SELECT kind, request_id, rank, user_id, target_id, movie_id, score, tier, reason, first_movie_id, second_movie_id FROM (
+    SELECT 'list' AS kind, * FROM ({lists_by_movies(ON_MERGED)})
+    WHERE tier <> 'model' OR request_id IN (SELECT request_id FROM recommend_requests WHERE {_BY_MOVIES_ALONE})
+    UNION ALL BY NAME SELECT 'list' AS kind, * FROM ({lists_by_users(ON_MERGED)})
+    UNION ALL BY NAME SELECT 'explanation' AS kind, 1 AS rank, * FROM ({citations(ON_MERGED)})
+    UNION ALL BY NAME SELECT 'similar' AS kind, similarity AS score, * FROM ({similar_titles(ON_MERGED)}))"""
+
+EXPIRE_RATING_VERSIONS = f"""
+WITH feed AS (SELECT *, date_trunc('month', sent_at)::DATE AS month_start FROM rating_feed),
+versions AS (
+    SELECT month_start, (row_number() OVER (ORDER BY month_start NULLS FIRST) - 1)::INT AS version,
+           version = 0 OR version >= count(*) OVER () - 2 AS kept
+    FROM (SELECT month_start FROM feed UNION SELECT NULL)),
+events AS (
+    SELECT user_id, movie_id, rating, rated_on, coalesce(version, 0) AS since
+    FROM (FROM ratings UNION ALL BY NAME FROM feed) LEFT JOIN versions USING (month_start) WHERE {VALID}),
+states AS (
+    SELECT version, user_id, movie_id, max({{'day': rated_on, 'stars': rating}}) AS latest,
+           lag(latest) OVER (PARTITION BY user_id, movie_id ORDER BY version) AS earlier
+    FROM versions JOIN events ON since <= version GROUP BY version, user_id, movie_id)
+SELECT version, month_start,
+       if(version > 0, count(latest) - count(earlier), NULL) AS n_inserted,
+       if(version > 0, count(*) FILTER (latest <> earlier), NULL) AS n_updated, kept,
+       if(kept, count(latest), NULL) AS n_ratings, if(kept, count(DISTINCT user_id), NULL) AS n_users,
+       if(kept, coalesce(sum(latest.stars), 0), NULL)::BIGINT AS rating_sum
+FROM versions LEFT JOIN states USING (version) GROUP BY version, month_start, kept"""

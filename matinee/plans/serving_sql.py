@@ -47,24 +47,33 @@ _USER_CF_SCORES = f"SELECT *, prediction AS score FROM wanting JOIN ({user_predi
 
 REQUEST_TIERS = f"WITH {CURRENT}, {_ROUTED} SELECT * FROM routed"
 
-SERVE_WITH_MISSING_MODELS = f"WITH {ON_TRAIN}, {_ROUTED} {_responses(_SCORES_WITHOUT_OTHER_MODELS)}"
 
-USER_CF_RESPONSES = f"""
-WITH {ON_TRAIN}, {_ROUTED},
+def lists_by_movies(models: str) -> str:
+    """Like the next three, this takes the tables of current ratings, of train ratings and of the models on those."""
+    return f"WITH {models}, {_ROUTED} {_responses(_SCORES_WITHOUT_OTHER_MODELS)}"
+
+
+def lists_by_users(models: str) -> str:
+    return f"""
+WITH {models}, {_ROUTED},
 wanting AS (SELECT * FROM routed WHERE tier = 'model' AND model = 'user_cf'),
 candidates AS ({unseen("user_id", "wanting", "movies", "rated")})
 {_responses(_USER_CF_SCORES)}"""
 
-SERVE_SIMILAR_TITLES = f"""
-WITH {ON_TRAIN},
+
+def similar_titles(models: str) -> str:
+    return f"""
+WITH {models},
 entries AS (
     SELECT DISTINCT request_id, coalesce(k, 10) AS k, a AS target_id, b AS movie_id, sim
     FROM title_requests JOIN ({RESOLVE_TITLES}) found USING (request_id) JOIN movie_sim ON a = found.movie_id)
 SELECT request_id, {rank_by("sim", "request_id")} AS rank, target_id, movie_id, sim AS similarity, {SHOWN_TITLE}
 FROM entries LEFT JOIN movies USING (movie_id) QUALIFY rank <= k"""
 
-EXPLANATION_CITATIONS = f"""
-WITH {ON_TRAIN}, {PAIR_REQUESTS}, {TASTES}
+
+def citations(models: str) -> str:
+    return f"""
+WITH {models}, {PAIR_REQUESTS}, {TASTES}
 SELECT asked.*,
        CASE WHEN favourite_id IS NULL THEN 'unknown_user' WHEN movie_mean IS NULL THEN 'unknown_movie'
             WHEN second_match IS NOT NULL THEN 'two_matches' WHEN first_match IS NOT NULL THEN 'one_match'
@@ -74,6 +83,39 @@ FROM asked LEFT JOIN favourite USING (user_id) LEFT JOIN movie_means USING (movi
 LEFT JOIN ({best_matches("request_id", "asked", "liked", "user_id", 0.05)}) USING (request_id)"""
 
 
+SERVE_WITH_MISSING_MODELS = lists_by_movies(ON_TRAIN)
+
+USER_CF_RESPONSES = lists_by_users(ON_TRAIN)
+
+SERVE_SIMILAR_TITLES = similar_titles(ON_TRAIN)
+
+EXPLANATION_CITATIONS = citations(ON_TRAIN)
+
+EXPLANATION_RESPONSE_FACTS = f"""
+SELECT request_id, if(reason IS NULL, 'error', 'success') AS status, user_id, movie_id,
+       coalesce(title, 'Movie ' || movie_id) AS movie_title, reason, first_movie_id, second_movie_id
+FROM (SELECT DISTINCT request_id FROM pair_requests)
+LEFT JOIN ({EXPLANATION_CITATIONS}) USING (request_id) LEFT JOIN movies USING (movie_id)"""
+
+_LISTED = {
+    "movie_ids": "movie_id",
+    "titles": "title",
+    "years": "release_year",
+    "similarity_scores": "round_even(round(similarity * 1e9) / 1e5, 0) / 1e4",
+}
+
+SIMILAR_RESPONSE_FACTS = f"""
+WITH lists AS (
+    SELECT request_id, {", ".join(f"list({value} ORDER BY rank) AS {name}" for name, value in _LISTED.items())}
+    FROM ({SERVE_SIMILAR_TITLES}) GROUP BY request_id)
+SELECT request_id, CASE found.status WHEN 'missing' THEN 400 WHEN 'not_found' THEN 404 ELSE 200 END AS code,
+       if(code = 200, 'success', 'error') AS status, if(code = 200, typed, NULL) AS target_title,
+       found.movie_id AS target_id, if(code = 200, coalesce(len(lists.movie_ids), 0), NULL)::INT AS n_listed,
+       {", ".join(f"if(code = 200, coalesce({name}, []), NULL) AS {name}" for name in _LISTED)}
+FROM (SELECT DISTINCT request_id, title_text AS typed FROM title_requests)
+JOIN ({RESOLVE_TITLES}) found USING (request_id) LEFT JOIN lists USING (request_id)"""
+
+
 def _backtest(strategy: str, scores: str) -> str:
     lists = f"(SELECT user_id, movie_id, {rank_by('score', 'user_id')} AS rank FROM ({scores}) QUALIFY rank <= 10)"
     return f"""

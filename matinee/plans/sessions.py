@@ -7,8 +7,9 @@ from matinee.models.item_cf import ItemModel
 from matinee.operators.explanations import SESSION_MIN_SIMILARITY, explain_to_sessions
 from matinee.operators.popularity import popular_without_dislikes
 from matinee.operators.ratings import latest_session_ratings
+from matinee.operators.requests import ITEM_CF
 from matinee.operators.titles import with_titles
-from matinee.plans.inputs import full_matrix, read_movies, workspace_with_models
+from matinee.plans.inputs import full_matrix, open_service, read_movies
 from matinee.sources.outputs import Workspace
 from matinee.sources.scratch import materialize
 from matinee.sources.session_posts import OK, parse_posts, posted_ratings, rejected_posts
@@ -59,8 +60,8 @@ def validate_session_posts(spark: SparkSession, tables_dir: str, output_dir: str
 
 def serve_session_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each usable post into a top ten, and store one JSON response per post with its first movie explained."""
-    workspace = workspace_with_models(spark, tables_dir, output_dir, ItemModel)
-    model, movies = ItemModel.load(workspace), read_movies(spark, tables_dir)
+    service = open_service(spark, tables_dir, output_dir, ItemModel)
+    workspace, model, movies = service.workspace, service.models.required(ITEM_CF), service.movies
     posts = _parsed_posts(workspace, tables_dir)
     ratings = posted_ratings(posts)
     lists = materialize(with_titles(model.recommend_to_sessions(ratings), movies))

@@ -41,6 +41,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_empty(self, path: str) -> None:
+        self._files.create(self._path(path), False).close()
+
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         stream = self._files.create(self._path(f"{path}.pending"), False)

@@ -1,4 +1,4 @@
-"""A table that is published as a base and a few layers of replacement rows, so that a change costs what it holds."""
+"""A table that is published as a base and a few layers of changes, so that a change costs what it holds."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ordering import top_per_group
-from matinee.sources.outputs import MAIN_TABLE, Output, Version
+from matinee.limits import BUCKET_BYTES
+from matinee.operators.partitioning import bucket, input_bytes
+from matinee.schemas import conform
+from matinee.sources.outputs import BUCKET, MAIN_TABLE, Output, Version
 
-BELOW = "layers_below"
+# The facts of a version that describe its layout: the versions below it, its buckets, and whether it deletes rows.
+BELOW, N_BUCKETS, DELETES = LAYOUT_FACTS = ("layers_below", "n_buckets", "deletes")
 MAX_LAYERS = 16
 
 
 @dataclass(frozen=True)
 class LayeredTable:
-    """A row of a later layer replaces the row with the same ``keys``. A version's manifest names the ones below it."""
+    """A later layer replaces or deletes the row with the same ``keys``. A version's manifest names the ones below it.
+
+    A large base is stored in buckets of its first key, so that the rows of a few such keys lie in a few files.
+    """
 
     output: Output
     schema: str
@@ -24,33 +31,65 @@ class LayeredTable:
     table: str = MAIN_TABLE
 
     def _stack(self, version: Version) -> list[Version]:
-        return [*map(self.output.version, version.facts.get(BELOW, [])), version]
+        return [*map(self.output.stored_version, version.facts.get(BELOW, [])), self.output.version(version.name)]
+
+    def _buckets_of(self, owners: DataFrame, n_buckets: int) -> list[int]:
+        return [number for (number,) in owners.select(bucket(n_buckets, self.keys[0])).distinct().collect()]
+
+    def _own_rows(self, version: Version, owners: DataFrame | None = None) -> DataFrame:
+        """What one version stores, or at least what it stores of the ``owners``, with the flag ``is_deleted``."""
+        if version.facts.get(DELETES):
+            return version.read(f"{self.schema}, is_deleted boolean", self.table)
+        if n_buckets := version.facts.get(N_BUCKETS):
+            touched = None if owners is None else self._buckets_of(owners, n_buckets)
+            return version.read_buckets(self.schema, self.table, touched).withColumn("is_deleted", F.lit(False))
+        return version.read(self.schema, self.table).withColumn("is_deleted", F.lit(False))
 
-    def _replaced(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
-        return rows.join(replacements, list(self.keys), "left_anti").unionByName(replacements)
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        kept = rows.join(changes, list(self.keys), "left_anti")
+        return conform(kept, self.schema).union(conform(changes.where("NOT is_deleted"), self.schema))
 
     def _newest(self, layers: Sequence[Version]) -> DataFrame:
-        numbered = (layer.read(self.schema, self.table).withColumn("layer", F.lit(layer.number)) for layer in layers)
+        numbered = (self._own_rows(layer).withColumn("layer", F.lit(layer.number)) for layer in layers)
         rows = reduce(DataFrame.union, numbered)
         return (top_per_group(rows, self.keys, [F.desc("layer")], 1) if len(layers) > 1 else rows).drop("layer", "rank")
 
-    def read(self, version: Version) -> DataFrame:
-        """The table as of a version. Only the layers are regrouped; while they can be broadcast, no base row moves."""
+    def read(self, version: Version, owners: DataFrame | None = None) -> DataFrame:
+        """The table as of a version, or only its rows whose first key occurs among the stored ``owners``.
+
+        Only the layers are regrouped; while they can be broadcast, no base row moves.
+        """
         base, *layers = self._stack(version)
-        rows = base.read(self.schema, self.table)
-        return self._replaced(rows, self._newest(layers)) if layers else rows
+        rows = self._own_rows(base, owners).drop("is_deleted")
+        rows = self._changed(rows, self._newest(layers)) if layers else rows
+        return rows if owners is None else rows.join(owners.select(self.keys[0]), self.keys[0], "left_semi")
 
     def changed_since(self, version: Version, number: int) -> DataFrame:
-        """At least the rows of ``version`` that were written after the version with the given number."""
-        newer = [layer for layer in self._stack(version) if layer.number > number]
-        return self._newest(newer) if newer else self.read(version).limit(0)
+        """At least the keys that were written or deleted after the version with the given number."""
+        newer = [self._own_rows(layer) for layer in self._stack(version) if layer.number > number]
+        return (reduce(DataFrame.union, newer) if newer else self._own_rows(version).limit(0)).select(*self.keys)
+
+    def write_base(self, version: Version, rows: DataFrame) -> DataFrame:
+        """Store the whole table in a new version and return the stored copy."""
+        if (n_buckets := BUCKET_BYTES.pieces(version.spark, input_bytes(rows))) == 1:
+            return version.write(rows, self.table)
+        version.facts[N_BUCKETS] = n_buckets
+        placed = rows.withColumn(BUCKET, bucket(n_buckets, self.keys[0])).repartition(BUCKET)
+        return version.write_buckets(placed.sortWithinPartitions(BUCKET, *self.keys), self.table)
+
+    def write(self, version: Version, rows: DataFrame, onto: Version, deleted: DataFrame | None = None) -> None:
+        """Store new ``rows`` and other, ``deleted`` keys as a layer in a new version.
 
-    def write(self, version: Version, replacements: DataFrame, onto: Version) -> None:
-        """Store a layer in a new version. Once the layers are many, or outweigh the base, store a new base instead."""
+        Once the layers are many, or outweigh the base, a new base is stored instead.
+        """
+        changes = rows.withColumn("is_deleted", F.lit(False))
+        if deleted is not None:
+            tombstones = deleted.select(*self.keys, F.lit(True).alias("is_deleted"))
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
         base, *layers = stack = self._stack(onto)
         layer_bytes = sum(layer.table_bytes[self.table] for layer in layers)
         if len(layers) >= MAX_LAYERS or layer_bytes > base.table_bytes[self.table]:
-            version.write(self._replaced(self.read(onto), replacements), self.table)
+            self.write_base(version, self._changed(self.read(onto), changes))
         else:
-            version.write(replacements, self.table)
-            version.facts[BELOW] = [layer.name for layer in stack]
+            version.write(rows if deleted is None else changes, self.table)
+            version.facts.update({BELOW: [layer.name for layer in stack], DELETES: deleted is not None})

@@ -5,14 +5,14 @@ Every write goes to a new version folder, and a manifest written last makes that
     <workspace>/train/v000002-3fa81c0e/rows/part-....parquet
     <workspace>/train/v000002-3fa81c0e/_MANIFEST.json
 
-Nothing is overwritten or deleted, so a stopped job leaves the earlier version readable, a job may read the output
-that it is replacing, and a half-written folder is never taken for a result.
+Nothing is overwritten, so a stopped job leaves the earlier version readable, a job may read the output that it is
+replacing, and a half-written folder is never taken for a result. A version stays readable until it is expired.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,9 +26,12 @@ from matinee.concurrency import run_together
 from matinee.schemas import SchemaError, conform
 from matinee.sources.files import FileSystem
 from matinee.sources.scratch import new_folder
+from matinee.sources.tables import small_table
 
 MANIFEST = "_MANIFEST.json"
+EXPIRED = "_EXPIRED"
 MAIN_TABLE = "rows"
+BUCKET = "bucket"
 VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 # Text formats are read strictly. The CSV options follow RFC 4180 and keep the padding of titles.
@@ -51,6 +54,13 @@ class MissingOutput(FileNotFoundError):
     """An output has no complete version, or its files changed after they were published."""
 
 
+class ExpiredVersion(MissingOutput):
+    """A version was complete once, but may no longer be read."""
+
+
+# The version folders that this process has made. No others are ever removed.
+_made_here: set[str] = set()
+
 # What reading a missing or damaged output can raise.
 READ_FAULTS = (MissingOutput, SchemaError, json.JSONDecodeError, PySparkException, Py4JJavaError)
 
@@ -83,15 +93,32 @@ class Version:
         writes = (partial(self.write, frame, table) for table, frame in frames.items())
         return dict(zip(frames, run_together(self.spark, *writes)))
 
-    def read(self, schema: str, table: str = MAIN_TABLE, file_format: str = "parquet") -> DataFrame:
-        """Open a table after checking that its files are still whole and have the expected columns."""
+    def write_buckets(self, frame: DataFrame, table: str = MAIN_TABLE) -> DataFrame:
+        """Store ``frame`` with a folder for each value of its column ``bucket``, and return the other columns."""
+        frame.write.partitionBy(BUCKET).parquet(self.location(table))
+        return self.spark.read.schema(frame.schema).parquet(self.location(table)).drop(BUCKET)
+
+    def _whole(self, table: str) -> str:
         location = self.location(table)
         files = FileSystem(self.spark, location)
         if not files.exists(location) or files.size(location) != self.table_bytes.get(table):
             raise MissingOutput(f"{location} differs from what was published")
+        return location
+
+    def read(self, schema: str, table: str = MAIN_TABLE, file_format: str = "parquet") -> DataFrame:
+        """Open a table after checking that its files are still whole and have the expected columns."""
         if file_format in TEXT_OPTIONS:
-            return self.spark.read.load(location, file_format, schema, **TEXT_OPTIONS[file_format])
-        return conform(self.spark.read.load(location, file_format), schema)
+            return self.spark.read.load(self._whole(table), file_format, schema, **TEXT_OPTIONS[file_format])
+        return conform(self.spark.read.load(self._whole(table), file_format), schema)
+
+    def read_buckets(self, schema: str, table: str = MAIN_TABLE, buckets: Collection[int] | None = None) -> DataFrame:
+        """Open some or all folders of a table from ``write_buckets``."""
+        paths = [location := self._whole(table)]
+        if buckets is not None:
+            filled = set(FileSystem(self.spark, location).child_names(location))
+            paths = [f"{location}/{name}" for number in buckets if (name := f"{BUCKET}={number}") in filled]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        return conform(rows, schema)
 
 
 class Output:
@@ -102,18 +129,45 @@ class Output:
         self.path = path
         self._files = FileSystem(spark, path)
 
+    def _has(self, name: str, file: str) -> bool:
+        return self._files.exists(f"{self.path}/{name}/{file}")
+
+    def stored_version(self, name: str) -> Version:
+        """A version whose files are still there. It may have expired, and serve only as a part of a later one."""
+        if not self._has(name, MANIFEST):
+            raise MissingOutput(f"{self.path}/{name} is not complete, or has expired")
+        manifest = json.loads(self._files.read_text(f"{self.path}/{name}/{MANIFEST}"))
+        return Version(self.spark, f"{self.path}/{name}", **manifest)
+
     def version(self, name: str) -> Version:
-        manifest = f"{self.path}/{name}/{MANIFEST}"
-        if not self._files.exists(manifest):
-            raise MissingOutput(f"{self.path}/{name} is not complete")
-        return Version(self.spark, f"{self.path}/{name}", **json.loads(self._files.read_text(manifest)))
+        if self._has(name, EXPIRED):
+            raise ExpiredVersion(f"{self.path}/{name} has expired")
+        return self.stored_version(name)
 
-    def history(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
+    def folders(self) -> list[tuple[int, str]]:
+        """The number and name of every version folder, complete or not, newest first."""
         matches = filter(None, map(VERSION_NAME.fullmatch, self._files.child_names(self.path)))
-        for _, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
-            if self._files.exists(f"{self.path}/{name}/{MANIFEST}"):
-                yield self.version(name)
+        return sorted(((int(match[1]), match[0]) for match in matches), reverse=True)
+
+    def history(self) -> Iterator[Version]:
+        """The complete versions that have not expired, newest first."""
+        for _, name in self.folders():
+            if self._has(name, MANIFEST) and not self._has(name, EXPIRED):
+                yield self.stored_version(name)
+
+    def expire(self, name: str) -> None:
+        """Make a version unreadable for good. Its files stay."""
+        if self._has(name, MANIFEST) and not self._has(name, EXPIRED):
+            self._files.create_empty(f"{self.path}/{name}/{EXPIRED}")
+
+    def reclaim(self, name: str) -> bool:
+        """Remove a version's folder if this process made it. The manifest goes first, so no half version is left."""
+        if (folder := f"{self.path}/{name}") not in _made_here:
+            return False
+        self._files.delete(f"{folder}/{MANIFEST}")
+        self._files.delete(folder)
+        _made_here.remove(folder)
+        return True
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
@@ -131,6 +185,7 @@ class Output:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
         version = Version(self.spark, f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}", number, facts)
+        _made_here.add(version.path)
         yield version
         for table in self._files.child_names(version.path):
             version.table_bytes[table] = self._files.size(version.location(table))
@@ -160,6 +215,10 @@ class Workspace:
     def child(self, name: str) -> "Workspace":
         return Workspace(self.spark, f"{self.path}/{name}", self.root)
 
+    def name_of(self, output: str) -> str:
+        """The name by which the root workspace knows an output of this one."""
+        return f"{self.path}/{output}".removeprefix(f"{self.root.path}/")
+
     def quarantine(self, name: str) -> Output:
         """Where the rejected rows of an input are kept, with the reason, for inspection."""
         return self.output(f"quarantine/{name}")

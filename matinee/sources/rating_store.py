@@ -1,48 +1,103 @@
 """The stored current ratings of a workspace, into which feeds are merged."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.operators.ratings import PAIR, invalid_ratings, latest_ratings, rating_changes
 from matinee.schemas import RATINGS, conform
 from matinee.sources.layers import LayeredTable
-from matinee.sources.outputs import Workspace
+from matinee.sources.outputs import MissingOutput, Version, Workspace
 from matinee.sources.scratch import materialize
 
 OUTPUT = "current_ratings"
+HOLDS = "rating_holds"
 
 # The number of the version that holds the history alone.
 HISTORY_VERSION = 1
 
 
+class Merge(NamedTuple):
+    """How the version with this number came about. The first one has only its number."""
+
+    number: int
+    batch: str | None = None
+    n_inserted: int | None = None
+    n_updated: int | None = None
+
+
+def rating_layers(workspace: Workspace) -> LayeredTable:
+    return LayeredTable(workspace.output(OUTPUT), RATINGS, PAIR)
+
+
+def held_versions(workspace: Workspace) -> dict[str, int]:
+    """The numbers of the rating versions that were marked as in use, by holder."""
+    holds = workspace.output(HOLDS).latest()
+    return holds.facts["holds"] if holds else {}
+
+
 class RatingStore:
     """A workspace without current ratings starts from those of ``history``; otherwise the history is not read."""
 
     def __init__(self, workspace: Workspace, history: DataFrame):
-        self._quarantine, self._output = workspace.quarantine("rating_feed"), workspace.output(OUTPUT)
-        self._table = LayeredTable(self._output, RATINGS, PAIR)
+        self._workspace, self._output, self._table = workspace, workspace.output(OUTPUT), rating_layers(workspace)
         if self._output.latest() is None:
-            self._output.write(latest_ratings(history))
+            with self._output.publish() as version:
+                self._table.write_base(version, latest_ratings(history))
         self.version = self._output.current()
 
-    def read(self) -> DataFrame:
-        return self._table.read(self.version)
+    @property
+    def log(self) -> list[Merge]:
+        """All versions from the first to the current one, expired or not."""
+        return [Merge(*entry) for entry in self.version.facts.get("log", [[self.version.number]])]
+
+    def readable(self) -> dict[int, Version]:
+        return {version.number: version for version in self._output.history()}
+
+    def _numbered(self, number: int) -> Version:
+        if number not in (readable := self.readable()):
+            raise MissingOutput(f"version {number} of {self._output.path} has expired or never existed")
+        return readable[number]
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The current ratings, or those of an earlier version. Reading an expired one fails."""
+        return self._table.read(self.version if number is None else self._numbered(number))
 
-    def merge(self, feed: DataFrame) -> DataFrame:
+    def merge(self, feed: DataFrame, batch: str | None = None) -> DataFrame:
         """Upsert raw events, quarantine invalid ones, and return the ratings that changed, with their ``outcome``.
 
-        Only the pairs that the feed names are regrouped, and only the changed ones are written.
+        Only the files of the feed's users are read, and only the changed pairs are written. A feed that changes nothing
+        makes no version, unless it is the first of a named ``batch``.
         """
-        self._quarantine.write(invalid_ratings(feed))
-        changes = rating_changes(self.read(), materialize(latest_ratings(feed))).where("outcome <> 'unchanged'")
-        if not (changes := materialize(changes)).isEmpty():
+        self._workspace.quarantine(f"rating_batches/{batch}" if batch else "rating_feed").write(invalid_ratings(feed))
+        arriving = materialize(latest_ratings(feed))
+        changes = materialize(rating_changes(self.ratings_of(arriving), arriving).where("outcome <> 'unchanged'"))
+        counts = changes.agg(*(F.count_if(F.col("outcome") == kind) for kind in ("inserted", "updated"))).first()
+        if any(counts) or (batch and all(merge.batch != batch for merge in self.log)):
             with self._output.publish() as version:
                 self._table.write(version, conform(changes, RATINGS), onto=self.version)
+                version.facts["log"] = [*self.log, Merge(version.number, batch, *counts)]
             self.version = version
         return changes
 
+    def hold(self, holder: str, number: int | None = None) -> None:
+        """Mark a version, by default the current one, as in use, so that it does not expire. A holder has one hold."""
+        held = self.version if number is None else self._numbered(number)
+        self._store_holds({**held_versions(self._workspace), holder: held.number})
+
+    def release(self, holder: str) -> None:
+        self._store_holds({name: number for name, number in held_versions(self._workspace).items() if name != holder})
+
+    def _store_holds(self, holds: dict[str, int]) -> None:
+        if holds != held_versions(self._workspace):
+            with self._workspace.output(HOLDS).publish() as version:
+                version.facts["holds"] = holds
+
     def users_changed_since(self, number: int) -> DataFrame:
         """The users who may have gained or changed a rating after the version with this number."""
         return self._table.changed_since(self.version, number).select("user_id").distinct()
 
     def ratings_of(self, users: DataFrame) -> DataFrame:
-        return self.read().join(users, "user_id", "left_semi")
+        """The current ratings of the ``user_id`` values in a stored table."""
+        return self._table.read(self.version, users)

@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -75,6 +76,21 @@ def trained(spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPath
     return workspace_with_models(spark, odd_dir, str(tmp_path_factory.mktemp("trained")), *ALL_MODELS)
 
 
+@pytest.fixture(scope="session")
+def feeds(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> list[str]:
+    """Two folders with the same history, whose feeds have different users and together make up the whole feed."""
+    rows = odd_rows()
+    halves = [[event for event in rows["rating_feed"] if ((event[1] or 0) % 4 == 0) == half] for half in (1, 0)]
+    return [write_tables(tmp_path_factory.mktemp("feed"), {**rows, "rating_feed": half}) for half in halves]
+
+
+@pytest.fixture
+def served(spark: SparkSession, trained: Workspace, tmp_path: Path) -> Workspace:
+    """A workspace of its own with the trained models."""
+    shutil.copytree(Path(trained.path, "models"), tmp_path / "served" / "models")
+    return Workspace(spark, str(tmp_path / "served"))
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

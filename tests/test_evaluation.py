@@ -17,7 +17,7 @@ from matinee.plans.inputs import ALL_MODELS, train_matrix, workspace_with_models
 from matinee.plans.inputs_sql import ON_TRAIN, PAIR_REQUESTS, item_predictions
 from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.sources.tables import read_table
-from matinee.stages.comparison import publish_dashboard
+from matinee.stages.dashboard import publish_dashboard
 from tests.brute_force import assert_same_lists, factor_scores, local, mean_average_precision, rmse, top_ten
 from tests.comparing import assert_same_rows, run_sql
 

@@ -1,8 +1,5 @@
 """Feeds arrive one after the other, and are carried into the stored ratings, the models and the lists."""
 
-import shutil
-from pathlib import Path
-
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,35 +8,20 @@ from pyspark.sql import functions as F
 
 from matinee.models.factors import FactorModel
 from matinee.models.matrix import RatingMatrix
+from matinee.models.snapshot import ALL_RATINGS, serving_models
 from matinee.plans import factorisation, ingest, refresh, refresh_sql, serving
 from matinee.plans.ingest_sql import MERGED
-from matinee.plans.inputs import ALL_RATINGS, rating_store, serving_models
+from matinee.plans.inputs import rating_store
 from matinee.schemas import INPUT_TABLES
 from matinee.sources import layers
-from matinee.sources.outputs import Workspace
 from matinee.sources.tables import small_table
 from tests.brute_force import assert_same_lists, factor_scores, local, top_ten
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows
 
 MERGED_RATINGS = f"WITH {MERGED} FROM merged"
 
 
-@pytest.fixture(scope="module")
-def feeds(spark, tmp_path_factory):
-    """Two folders with the same history, whose feeds have different users and together make up the whole feed."""
-    rows = odd_rows()
-    halves = [[event for event in rows["rating_feed"] if ((event[1] or 0) % 4 == 0) == half] for half in (1, 0)]
-    return [write_tables(tmp_path_factory.mktemp("feed"), {**rows, "rating_feed": half}) for half in halves]
-
-
-@pytest.fixture
-def served(spark, trained, tmp_path):
-    """A workspace of its own with the trained models."""
-    shutil.copytree(Path(trained.path, "models"), tmp_path / "served" / "models")
-    return Workspace(spark, str(tmp_path / "served"))
-
-
 def _written_rows(output, table):
     return pq.read_table(output.current().location(table)).num_rows
 

@@ -16,7 +16,7 @@ from matinee.operators.titles import with_titles
 from matinee.plans import serving, serving_sql, sessions, sessions_sql
 from matinee.plans.inputs import read_current_ratings, read_movies
 from matinee.plans.inputs_sql import ON_TRAIN, latest, profile_scores, unseen
-from matinee.sources.tables import small_table
+from matinee.sources.tables import read_table, small_table
 from tests.brute_force import assert_same_lists, factor_scores, local, mean_average_precision, top_ten
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import LONELY_USER, UNKNOWN_USER
@@ -167,6 +167,26 @@ def test_explanations_cite_the_right_movies_and_quote_them(spark, odd_dir, train
     assert not trained.quarantine("pair_requests").read("reason string").isEmpty()
 
 
+def test_every_explanation_request_has_a_whole_stored_response(spark, odd_dir, trained):
+    responses = serving.publish_explanation_responses(spark, odd_dir, trained.path)
+    assert_same_rows(responses.drop("message", "explanation"), run_sql(odd_dir, serving_sql.EXPLANATION_RESPONSE_FACTS))
+    texts = serving.serve_explanations(spark, odd_dir, trained.path).select("request_id", "explanation")
+    assert_same_rows(responses.where("message IS NULL").select(texts.columns), texts)
+    errors = responses.where("status = 'error'").collect()
+    assert errors and all("user_id" in row.message and "movie_id" in row.message for row in errors)
+    assert all(path.endswith(".json") for path in responses.inputFiles())
+
+
+def test_stored_similar_responses_tell_missing_and_unknown_titles_from_empty_lists(spark, odd_dir, trained):
+    responses = serving.publish_similar_responses(spark, odd_dir, trained.path).orderBy("request_id")
+    expected = run_sql(odd_dir, f"FROM ({serving_sql.SIMILAR_RESPONSE_FACTS}) ORDER BY request_id").to_pylist()
+    assert [row.asDict() for row in responses.drop("message").collect()] == expected
+    assert {(row["code"], row["n_listed"]) for row in expected} > {(400, None), (404, None), (200, 0), (200, 10)}
+    typed = {row.request_id: row.title_text for row in read_table(spark, odd_dir, "title_requests").collect()}
+    for row in responses.collect():
+        assert row.message is None if row.code == 200 else (typed[row.request_id] or "title") in row.message
+
+
 def test_session_explanations_name_every_dislike(spark, odd_dir, title_of):
     explanations = sessions.session_explanations(spark, odd_dir).toArrow()
     assert_same_rows(explanations.drop_columns("explanation"), run_sql(odd_dir, sessions_sql.SESSION_CITATIONS))

@@ -1,17 +1,20 @@
+import shutil
 from pathlib import Path
 
 import pytest
 
+from matinee.models.evaluation import MODEL_LABELS
 from matinee.models.user_cf import UserModel
-from matinee.plans import end_to_end, end_to_end_sql
+from matinee.plans import end_to_end, end_to_end_sql, profiling
 from matinee.plans.inputs import train_matrix
 from matinee.schemas import SchemaError
 from matinee.sources.deliveries import Delivery, restore_delivery
 from matinee.sources.outputs import MissingOutput, Workspace
 from matinee.stages import dataset
-from matinee.stages.comparison import publish_dashboard
+from matinee.stages.dashboard import publish_dashboard
 from matinee.stages.deliverables import count_rows
 from matinee.stages.full_run import REPORT, REPORT_OUTPUT, Stage, StageFailed, run_stages
+from tests.brute_force import local
 from tests.comparing import assert_same_rows, run_sql
 
 NO_FILES = Delivery(["/nowhere/ratings.txt"], "/nowhere/titles.csv")
@@ -48,6 +51,32 @@ def test_neither_an_audit_nor_a_restart_changes_a_finished_workspace(finished, s
     assert _files(workspace) == before
 
 
+def test_the_dashboard_reports_a_finished_study_and_leaves_it_as_it_is(spark, finished):
+    workspace, comparison = finished
+    before = _files(workspace)
+    first, again = (end_to_end.publish_study_dashboard(spark, "/nowhere", workspace.path) for _ in range(2))
+    assert_same_rows(again, first, tolerance=0)
+    measures = comparison.drop("n_test", "n_users")
+    assert_same_rows(first.select(measures.columns), measures, tolerance=0)
+
+    ratings = local(dataset.load_dataset(workspace).ratings)
+    n_users, n_movies = ratings.user_id.nunique(), ratings.movie_id.nunique()
+    figures = n_users, n_movies, len(ratings), round(100 * (1 - len(ratings) / (n_users * n_movies)), 2)
+    assert {row[1:6] for row in first.collect()} == {(True, *figures)}
+    assert profiling.dashboard_stats(spark, "/nowhere", workspace.path).collect() == [(*figures, *[True] * 4)]
+    assert {path for path, _ in _files(workspace).items() ^ before.items() if "dashboard" not in path.parts} == set()
+
+
+@pytest.mark.parametrize(
+    "lost, available", [("factors", {"User-CF", "Item-CF"}), ("models", set()), ("metrics", set(MODEL_LABELS))]
+)
+def test_the_dashboard_shows_what_is_left_of_a_study(spark, finished, tmp_path, lost, available):
+    folder = shutil.copytree(finished[0].path, str(tmp_path / "study"), ignore=shutil.ignore_patterns(lost))
+    rows = end_to_end.publish_study_dashboard(spark, "/nowhere", folder).collect()
+    assert len(rows) == 4 and {row.model for row in rows if row.available} == available
+    assert all(row.n_ratings > 0 and (row.rmse is None) == (lost == "metrics") for row in rows)
+
+
 def test_an_audit_of_an_empty_folder_fails_without_an_error(workspace, shell):
     assert shell("audit", "--output", workspace.path) == 1
     assert not Path(workspace.path).exists()

@@ -1,14 +1,15 @@
 """The array code that runs inside tasks, against dense matrices, at sizes where all its shortcuts apply."""
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from matinee.functions import list_search
+from matinee.functions.arrays import best_positions
 from matinee.functions.audience import Audience
 from matinee.functions.co_ratings import Shard
-from matinee.functions.rater_votes import CandidateRaters, Votes
+from matinee.functions.list_search import UNSCORED, Candidates, ScoreBounds, contending_scores, exact_offsets
+from matinee.functions.rater_votes import CandidateRaters
 
 N_USERS, N_MOVIES, K = 3000, 200, 5
 
@@ -42,10 +43,10 @@ def queries(profiles):
 
 
 def _nearest(stars, user, among):
-    norms = np.linalg.norm(stars, axis=1)
-    similarities = stars @ stars[user] / (norms * norms[user]) * among * (np.arange(N_USERS) != user)
+    others = np.flatnonzero(among & (np.arange(N_USERS) != user))
+    similarities = stars[others] @ stars[user] / (np.linalg.norm(stars[others], axis=1) * np.linalg.norm(stars[user]))
     best = np.argsort(-similarities.round(9), kind="stable")[: min(K, np.count_nonzero(similarities))]
-    return best, similarities[best]
+    return others[best], similarities[best]
 
 
 def _assert_found(block, found, expected):
@@ -70,17 +71,64 @@ def test_nearest_raters_of_hot_and_rare_movies(stars, profiles, queries):
     np.testing.assert_array_equal(given, stars[block.user_ids[found.users], targets[found.questions()]])
 
 
-@pytest.mark.parametrize("block_users, crowded_from", [(N_USERS, 0), (N_USERS, K), (700, K)])
-def test_offsets_for_all_movies(stars, profiles, queries, block_users, crowded_from):
-    means, is_crowded = np.asarray(profiles["mean_rating"]), np.count_nonzero(stars, axis=0) > crowded_from
+@pytest.fixture(scope="module")
+def deviations(stars, profiles):
+    return np.where(stars > 0, stars - np.asarray(profiles["mean_rating"])[:, None], np.nan)
+
+
+@pytest.fixture(scope="module")
+def offsets(stars, deviations, queries):
+    """Every query's offset for every movie."""
+
+    def offset(user, movie):
+        raters, weights = _nearest(stars, user, stars[:, movie] > 0)
+        return np.average(deviations[raters, movie], weights=weights) if len(raters) else 0
+
+    return np.array([[offset(user, movie) for movie in range(N_MOVIES)] for user in range(len(queries))])
+
+
+@pytest.fixture(scope="module")
+def candidates(stars, deviations):
+    votes = {"mean_deviation": np.nanmean(deviations, axis=0), "best_deviation": np.nanmax(deviations, axis=0)}
+    return Candidates(pa.table({"movie_id": np.arange(N_MOVIES), "n_raters": (stars > 0).sum(axis=0), **votes}), K)
+
+
+def _sweep(profiles, block_users):
     parts = (profiles.slice(start, block_users) for start in range(0, N_USERS, block_users))
-    blocks = [CandidateRaters(part, np.arange(N_MOVIES), is_crowded, K) for part in parts]
-    by_block = [[block.votes(*found) for found in block.dot_products(queries.slice(0, 4))] for block in blocks]
-    for user, votes in enumerate(zip(*by_block)):
-        for movie, offset in enumerate(reduce(Votes.followed_by, votes).offsets(is_crowded)):
-            raters, weights = _nearest(stars, user, stars[:, movie] > 0)
-            expected = np.average(stars[raters, movie] - means[raters], weights=weights) if len(raters) else 0
-            assert offset == pytest.approx(expected)
+    return [CandidateRaters(part, np.arange(N_MOVIES)) for part in parts].copy
+
+
+@pytest.mark.parametrize("block_users", [N_USERS, 700])
+def test_offsets_for_all_movies(profiles, queries, offsets, block_users, monkeypatch):
+    monkeypatch.setattr(list_search, "VOTES_PER_SWEEP", 40_000)
+    wanted = np.ones(offsets.shape, bool)
+    found = exact_offsets(queries, wanted, np.zeros(wanted.shape), K, _sweep(profiles, block_users))
+    np.testing.assert_allclose(found, offsets.ravel(), atol=1e-12)
+
+
+@pytest.mark.parametrize("raters_above_floors", [(0.65, 2), (3, 9), (0.1, 0.3)], ids=["usual", "too_low", "too_high"])
+def test_no_bound_lies_below_a_score_whatever_the_floors(
+    profiles, queries, candidates, offsets, raters_above_floors, monkeypatch
+):
+    monkeypatch.setattr(list_search, "RATERS_ABOVE_FLOORS", np.array(raters_above_floors))
+    bounds = ScoreBounds(queries, candidates, sweep := _sweep(profiles, 700))
+    assert all(bounds.can_reach(offsets[:, movie])[:, movie].all() for movie in range(N_MOVIES))
+    above_floors = exact_offsets(queries, np.ones(offsets.shape, bool), bounds.sure_floors, K, sweep)
+    np.testing.assert_allclose(above_floors, offsets.ravel(), atol=1e-12)
+
+
+@pytest.mark.parametrize("block_users", [N_USERS, 700])
+def test_lists_are_exact_although_most_movies_are_never_scored(
+    stars, profiles, queries, candidates, offsets, block_users
+):
+    lengths = np.resize([1, 3, 10, 3, 2**31 - 1], len(queries))
+    wishes = queries.append_column("seen_ids", queries["movie_ids"]).append_column("list_length", pa.array(lengths))
+    scores = contending_scores(wishes, candidates, _sweep(profiles, block_users))
+    unclipped = np.asarray(queries["mean_rating"])[:, None] + offsets
+    for found, exact, length in zip(scores, np.where(stars[: len(queries)], UNSCORED, unclipped.clip(1, 5)), lengths):
+        np.testing.assert_array_equal(best := best_positions(found, length), best_positions(exact, length))
+        np.testing.assert_allclose(found[best], exact[best])
+    assert (scores[lengths <= 3] > UNSCORED).mean() < 1 / 3
 
 
 @pytest.mark.parametrize("longest", [4, N_MOVIES], ids=["only_sparse_profiles", "with_dense_profiles"])
