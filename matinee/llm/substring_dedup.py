@@ -28,7 +28,6 @@ from pyspark.sql.types import StructType
 from matinee.functions.arrays import locate, span_positions, spans
 from matinee.limits import Limit
 from matinee.llm.columns import bounded_slices, per_text, utf8, with_fields, working_name
-from matinee.llm.shingles import mixed
 from matinee.llm.storage import stored_result
 from matinee.llm.suffix_automaton import SuffixAutomaton
 from matinee.operators.joins import lookup
@@ -41,7 +40,7 @@ MIN_WORDS = 13
 # The words in one automaton, and in all automata together if they are to be broadcast.
 SHARD_WORDS = Limit("spark.matinee.automatonWords", 200_000)
 BROADCAST_WORDS = Limit("spark.matinee.broadcastWords", 2_000_000)
-STREAMED_PER_SHARD_WORD = 4
+STREAMED_PER_SHARD_WORD = 6
 
 # A place is a section of a row. Its number holds a hash of the row, and the section in the lowest bits.
 SECTION_WINDOWS = 2048
@@ -56,14 +55,22 @@ FEW_PLACES, MANY_PLACES = 32, 4096
 ROWS_PER_SAMPLED_ROW = 32
 MAX_SPOTTED_MARKS = 100_000
 
+# A window joins the reference only if a later document has its mark, and is streamed only if an earlier one has.
+REFERENCED, STREAMED = 1, 2
+
 DOCUMENT = ["doc_id", "text_hash"]
-PASSAGES = "doc_id bigint, text_hash bigint, start int, n_words int, home bigint, passage binary"
+PASSAGES = "doc_id bigint, text_hash bigint, start int, n_words int, home bigint, roles tinyint, passage binary"
 MATCHES = "doc_id bigint, text_hash bigint, start int, stop int"
 CLEANED = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 
 
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    return mixed(np.correlate(hashes, mixed(np.arange(length, dtype=np.uint64)) | 1)).view(np.int64)
+    """The hash of a run is the sum of a hash of each two neighbours in it."""
+    if length == 1:
+        return hashes.view(np.int64)
+    sums = np.zeros_like(hashes)
+    np.cumsum(hashes[:-1] * (hashes[1:] >> 7 | 1), out=sums[1:])
+    return (sums[length - 1 :] - sums[: 1 - length]).view(np.int64)
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -86,9 +93,9 @@ def _marks_by_section(text: bytes, min_words: int) -> list[np.ndarray]:
 
 def _occurrences(rows: DataFrame, min_words: int) -> DataFrame:
     marks = per_text(partial(_marks_by_section, min_words=min_words), "text", "array<array<bigint>>")
-    sections = rows.select("row", marks.alias("marks")).select("row", F.posexplode("marks").alias("section", "marks"))
+    sections = rows.withColumn("marks", marks).select("doc_id", "row", F.posexplode("marks").alias("section", "marks"))
     place = F.shiftleft("row", SECTION_BITS) + F.col("section") % (1 << SECTION_BITS)
-    return sections.select(place.alias("place"), F.explode("marks").alias("mark"))
+    return sections.select("doc_id", place.alias("place"), F.explode("marks").alias("mark"))
 
 
 def _spotted_marks(rows: DataFrame, min_words: int) -> DataFrame:
@@ -101,36 +108,39 @@ def _spotted_marks(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def _homes(rows: DataFrame, min_words: int) -> DataFrame:
-    """Per ``row``, the ``homes`` of the marks that other rows have too. That of a crowded mark is null."""
+    """Per ``row``, the ``homes`` of the marks that other documents have too. That of a crowded mark is null."""
     marks = _occurrences(rows, min_words).withColumn("origin", F.spark_partition_id())
     marks = marks.join(F.broadcast(_spotted_marks(rows, min_words)), "mark", "left")
-    salted = marks.select("place", "mark", F.when(F.col("is_spotted"), F.col("origin")).alias("salt"))
-    alike = Window.partitionBy("mark", "salt")
-    first, last, n_places = (total.over(alike) for total in (F.min("place"), F.max("place"), F.count("*")))
+    salted = marks.select("doc_id", "place", "mark", F.when(F.col("is_spotted"), F.col("origin")).alias("salt"))
+    totals = F.min("doc_id"), F.max("doc_id"), F.min("place"), F.count("*")
+    earliest, latest, some_place, n_places = (total.over(Window.partitionBy("mark", "salt")) for total in totals)
     is_crowded = F.isnotnull("salt") | (n_places > MANY_PLACES)
-    home = F.when(is_crowded, None).when(n_places > FEW_PLACES, F.col("mark")).otherwise(first)
-    judged = salted.select(
-        F.shiftright("place", SECTION_BITS).alias("row"),
-        F.struct("mark", home.alias("home")).alias("entry"),
-        (is_crowded | (F.shiftright(first, SECTION_BITS) != F.shiftright(last, SECTION_BITS))).alias("is_shared"),
-    )
-    return judged.where("is_shared").groupBy("row").agg(F.sort_array(F.collect_set("entry")).alias("homes"))
+    home = F.when(is_crowded, None).when(n_places > FEW_PLACES, F.col("mark")).otherwise(some_place)
+    has_later, has_earlier = ((is_crowded | (F.col("doc_id") != other)).cast("int") for other in (latest, earliest))
+    roles = (REFERENCED * has_later + STREAMED * has_earlier).cast("tinyint")
+    judged = salted.withColumns({"row": F.shiftright("place", SECTION_BITS), "home": home, "roles": roles})
+    entries = F.sort_array(F.collect_set(F.struct("mark", "home", "roles")))
+    return judged.where("roles > 0").groupBy("row").agg(entries.alias("homes"))
 
 
-def _passages_of(text: bytes, entries: pa.StructArray, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """The start, length, home and words of every run of windows with shared marks and one home."""
+def _passages_of(text: bytes, entries: pa.StructArray, min_words: int) -> Iterator[tuple]:
+    """The start, length, home, roles and words of every run of windows with shared marks and one home."""
     words = text.split()
-    hashes, (marks, homes) = _word_hashes(words), entries.flatten()
-    found = locate(np.asarray(marks), _window_marks(hashes, min_words))
-    windows, found = np.flatnonzero(found >= 0), found[found >= 0]
-    is_crowded, homes = np.asarray(homes.is_null())[found], np.asarray(homes.fill_null(0))[found]
-    if is_crowded.any():
-        homes = np.where(is_crowded, _run_hashes(hashes, min_words)[windows], homes)
-    begins = (np.diff(windows, prepend=-2) > 1) | (homes != np.roll(homes, 1)) | (windows % PASSAGE_WINDOWS == 0)
+    hashes, (marks, homes, roles) = _word_hashes(words), entries.flatten()
+    found = locate(marks.to_numpy(), _window_marks(hashes, min_words))
+    if not len(windows := np.flatnonzero(found >= 0)):
+        return
+    found = found[windows]
+    homes = homes.take(found)
+    if homes.null_count:
+        homes = pc.coalesce(homes, _run_hashes(hashes, min_words)[windows])
+    homes, begins = homes.to_numpy(), windows % PASSAGE_WINDOWS == 0
+    begins[0], begins[1:] = True, begins[1:] | (windows[1:] > windows[:-1] + 1) | (homes[1:] != homes[:-1])
     firsts = np.flatnonzero(begins)
-    sizes = np.diff(firsts, append=len(windows)) + min_words - 1
-    for start, size, home in zip(windows[firsts].tolist(), sizes.tolist(), homes[firsts].tolist()):
-        yield start, size, home, b" ".join(words[start : start + size])
+    sizes = np.append(firsts[1:], len(windows)) - firsts + min_words - 1
+    passages = windows[firsts], sizes, homes[firsts], np.bitwise_or.reduceat(roles.to_numpy()[found], firsts)
+    for start, size, *route in zip(*(values.tolist() for values in passages)):
+        yield start, size, *route, b" ".join(words[start : start + size])
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], min_words: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -150,7 +160,7 @@ def _maximal_matches(automaton: SuffixAutomaton, passages: pa.Table, min_words:
     """The matches of at least ``min_words`` that the next word does not extend, as positions in their documents."""
     lengths = automaton.matching_statistics(passages["passage"], np.asarray(passages["doc_id"]))
     sizes = np.asarray(passages["n_words"], np.int64)
-    rows, positions = np.arange(len(sizes)).repeat(sizes), span_positions(np.asarray(passages["start"], np.int64), sizes)
+    rows, positions = np.arange(len(sizes)).repeat(sizes), span_positions(np.asarray(passages["start"]), sizes)
     is_extended = np.append((lengths[1:] > lengths[:-1]) & (rows[1:] == rows[:-1]), False)[: len(lengths)]
     ends = np.flatnonzero((lengths >= min_words) & ~is_extended)
     stops = (positions[ends] + 1).astype(np.int32)
@@ -182,8 +192,8 @@ def _stream_past_broadcast(reference: DataFrame, passages: DataFrame, n_shards:
 def _stream_through_tiles(reference: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
     """A shard travels as text, which is an eighth of its automaton, to the tasks that its passages are routed to."""
 
-    def stream(shard: pa.Table, routed: pa.Table) -> pa.Table:
-        return _maximal_matches(SuffixAutomaton.build(shard), routed, min_words)
+    def stream(shard: pa.Table, routed: pa.Table) -> list[pa.RecordBatch]:
+        return _maximal_matches(SuffixAutomaton.build(shard), routed, min_words).to_batches()
 
     tile_words = STREAMED_PER_SHARD_WORD * SHARD_WORDS.value(passages.sparkSession)
     return visit_blocks(reference, passages, F.col("n_words"), tile_words, stream, MATCHES)
@@ -198,11 +208,12 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
     """The ``spans`` of words, which may overlap, that each row shares with rows of a smaller id."""
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"), _text_hash().alias("text_hash"))
-    rows = spread(rows.where(F.isnotnull("doc_id"))).withColumn("row", F.shiftright(F.xxhash64(*DOCUMENT), SECTION_BITS))
+    rows = spread(rows.dropna(subset="doc_id")).withColumn("row", F.shiftright(F.xxhash64(*DOCUMENT), SECTION_BITS))
     cut = partial(_cut_passages, min_words=min_words, schema=to_arrow_schema(StructType.fromDDL(PASSAGES)))
     passages = materialize(lookup(rows, _homes(rows, min_words), "row").mapInArrow(cut, PASSAGES))
 
-    reference = materialize(passages.groupBy("home", "passage", "n_words").agg(F.min("doc_id").alias("doc_id")))
+    offered, passages = (passages.where(f"roles & {role} > 0").drop("roles") for role in (REFERENCED, STREAMED))
+    reference = materialize(offered.groupBy("home", "passage", "n_words").agg(F.min("doc_id").alias("doc_id")))
     n_words = reference.agg(F.sum("n_words")).first()[0] or 0
     n_shards = SHARD_WORDS.pieces(spark, n_words)
     sharded = (side.withColumn("block", bucket(n_shards, "home")).drop("home") for side in (reference, passages))

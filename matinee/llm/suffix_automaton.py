@@ -73,7 +73,8 @@ class SuffixAutomaton:
         moves, links, lengths, first_ends = _grow(symbols.tolist())
 
         states = np.arange(len(moves)).repeat(np.fromiter(map(len, moves), np.intp))
-        keys = states * (len(encoded.dictionary) + N_SPECIAL_SYMBOLS) + np.fromiter(chain.from_iterable(moves), np.int32)
+        n_symbols = len(encoded.dictionary) + N_SPECIAL_SYMBOLS
+        keys = states * n_symbols + np.fromiter(chain.from_iterable(moves), np.int32)
         targets, order = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32), np.argsort(keys)
         owners = np.asarray(reference["doc_id"]).repeat(sizes + 1)[first_ends]
         return cls(encoded.dictionary, keys[order], targets[order], *np.array([links, lengths], np.int32), owners)
