@@ -15,6 +15,7 @@ from matinee.models.service import Service
 from matinee.models.snapshot import ALL_RATINGS, refreshed_snapshot, serving_models
 from matinee.models.user_cf import UserModel
 from matinee.operators.ratings import latest_ratings
+from matinee.operators.requests import ITEM_CF
 from matinee.operators.split import assign_split
 from matinee.settings import Settings
 from matinee.sources.outputs import MissingOutput, Workspace
@@ -103,8 +104,15 @@ def saved_full_item_model(workspace: Workspace, tables_dir: str) -> ItemModel:
     return replace(ItemModel.load(home), n_neighbours=Settings.of(workspace).n_neighbours)
 
 
+def served_full_item_model(workspace: Workspace, tables_dir: str) -> ItemModel:
+    """The one that the latest refresh has pinned, so that an unfinished refresh is not served; else the saved one."""
+    if refreshed_snapshot(workspace) is None:
+        return saved_full_item_model(workspace, tables_dir)
+    return serving_models(workspace).required(ITEM_CF)
+
+
 def saved_full_user_model(workspace: Workspace, tables_dir: str) -> UserModel:
-    """The same for the user neighbourhood model, which is also fitted again for another number of neighbours."""
+    """The workspace's user neighbourhood model of all ratings, fitted first if there is none of the set size."""
     home = workspace.child(ALL_RATINGS)
     saved = home.output(UserModel.OUTPUT).latest()
     if saved is None or saved.facts["n_neighbours"] != Settings.of(workspace).n_neighbours:
