@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ MAX_QUERIES = 1 << QUERY_BITS
 LIST_END = ITEM_MASK
 
 
-def bm25_weights(items: Sequence[Sequence[bytes]], frequencies: Counter) -> Iterator[dict[bytes, float]]:
+def bm25_weights(items: Sequence[Sequence[Hashable]], frequencies: Counter) -> Iterator[dict[Hashable, float]]:
     """For each item, what each of its terms adds to the score of a query that holds the term."""
     mean_length = sum(map(len, items)) / max(len(items), 1)
     rarity = {term: math.log(1 + (len(items) - count + 0.5) / (count + 0.5)) for term, count in frequencies.items()}
@@ -40,7 +40,7 @@ def _least_per_query(n_queries: int, queries: np.ndarray, items: np.ndarray) ->
 class InvertedIndex:
     """All posting lists as one ascending array of term and item. Each list ends with the item ``LIST_END``."""
 
-    term_ids: dict[bytes, int]
+    term_ids: dict[Hashable, int]
     postings: np.ndarray
     impacts: np.ndarray
     first_items: np.ndarray
@@ -49,8 +49,8 @@ class InvertedIndex:
     block_maxima: np.ndarray
 
     @classmethod
-    def build(cls, weights: Sequence[dict[bytes, float]], thresholds: Sequence[float]) -> "InvertedIndex":
-        term_ids: dict[bytes, int] = {}
+    def build(cls, weights: Sequence[dict[Hashable, float]], thresholds: Sequence[float]) -> "InvertedIndex":
+        term_ids: dict[Hashable, int] = {}
         entries = [
             (term_ids.setdefault(term, len(term_ids)) << ITEM_BITS | item, math.ceil(PASS_MARK * weight / threshold))
             for item, (item_weights, threshold) in enumerate(zip(weights, thresholds))

@@ -1,41 +1,45 @@
 """Finds the training documents that contain items of a benchmark.
 
-The items are indexed for BM25, and every passage of every document is a query. Passages overlap, and an item's
-threshold lies below the score of its weakest run of ``LEAK_WORDS`` words, so a verbatim run of that length is always
-retrieved. A retrieved item is then verified by how much of its question and its answer lies in shared word 4-grams.
-The corpus is never shuffled.
+Whether an item has leaked depends on how much of its question and its answer lies in word 4-grams that the document has
+too. The items are indexed for BM25 under their pairs of adjacent words, and every passage of every document is a query.
+An item's threshold is the score of the 4-gram that even its weakest possible leak must contain, and passages overlap,
+so no leak escapes retrieval, whatever else the index holds. A retrieved item is then verified against the whole
+document. One index searches the corpus without shuffling it.
 """
 
+import logging
+import math
 import re
 import string
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import span_positions
+from matinee.functions.arrays import locate, span_positions
 from matinee.limits import Limit
 from matinee.llm.bm25 import MAX_QUERIES, InvertedIndex, bm25_weights
 from matinee.llm.columns import decoded, or_empty, over_texts, utf8, working_name
+from matinee.operators.joins import lookup
 from matinee.operators.partitioning import bucket
 from matinee.sources.scratch import materialize
 
-LEAK_WORDS = 13
-PASSAGE_WORDS = 32
-PASSAGE_STRIDE = PASSAGE_WORDS - LEAK_WORDS + 1
-GRAM_WORDS = 4
-MIN_ITEM_WORDS = 6
-MIN_OVERLAP = 0.6
+logger = logging.getLogger(__name__)
 
-# The share of the weakest run's score that retrieves an item. The rest is room for edits.
-RETRIEVAL_SHARE = 0.75
+GRAM_WORDS = 4
+LEAK_WORDS = 13
+MIN_OVERLAP = Fraction(3, 5)
+PASSAGE_WORDS = 24
+PASSAGE_STRIDE = PASSAGE_WORDS - GRAM_WORDS + 1
 
-# The most benchmark text in one index. A larger benchmark takes one pass over the corpus for each piece.
+# The most benchmark text in one index. A larger benchmark takes one scan of the corpus for each piece.
 INDEX_BYTES = Limit("spark.matinee.benchmarkIndexBytes", 8 << 20)
 
 LEAKS = "array<struct<item_id: bigint, shared_words: int, question_overlap: double, answer_overlap: double>>"
@@ -50,7 +54,7 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.lower().translate(PUNCTUATION_TO_SPACE).split()
 
 
-def _runs(words: Sequence[bytes], length: int) -> Iterator[tuple[bytes, ...]]:
+def _runs(words: Sequence, length: int) -> Iterator[tuple]:
     return zip(*(words[offset:] for offset in range(length)))
 
 
@@ -60,68 +64,77 @@ class BenchmarkItem:
     words: list[bytes]
     question_words: int
 
-    def leak(self, document: list[bytes], passage_starts: list[int]) -> tuple | None:
-        """The overlap with the surroundings of the passages that retrieved this item, if it proves a leak."""
-        grams, covered_to = set(), 0
-        for start in sorted(passage_starts):
-            first = max(start - len(self.words), covered_to - GRAM_WORDS, 0)
-            covered_to = start + PASSAGE_WORDS + len(self.words)
-            grams.update(_runs(document[first:covered_to], GRAM_WORDS))
-        found = [gram in grams for gram in _runs(self.words, GRAM_WORDS)]
-        if not any(found):
-            return None
-        shared = np.convolve(found, np.ones(GRAM_WORDS)) > 0
-        overlaps = [part.mean() if len(part) else None for part in np.split(shared, [self.question_words])]
-        both_parts = all(overlap is None or overlap >= MIN_OVERLAP for overlap in overlaps)
-        return (self.item_id, shared.sum(), *overlaps) if both_parts or shared.sum() >= LEAK_WORDS else None
+    def _parts(self, by_word: np.ndarray) -> list[np.ndarray]:
+        return np.split(by_word, [self.question_words])
 
+    def cheapest_leak(self, gram_costs: Sequence[float]) -> float:
+        """The least cost such that the 4-grams up to it, taken together, amount to a leak."""
+        padded = np.pad(np.array(gram_costs, float), GRAM_WORDS - 1, constant_values=np.inf)
+        by_word = np.lib.stride_tricks.sliding_window_view(padded, GRAM_WORDS).min(axis=1)
+        of_parts = (np.sort(part)[math.ceil(MIN_OVERLAP * len(part)) - 1] for part in self._parts(by_word) if len(part))
+        return min([max(of_parts), *np.sort(by_word)[LEAK_WORDS - 1 : LEAK_WORDS]])
 
-def _indexed_terms(words: list[bytes], weights: dict[bytes, float], common: set[bytes]) -> tuple[dict, float]:
-    """An item's postings and threshold. Common terms are left out unless some run could not be found without them."""
-    runs = [set(run) for run in _runs(words, min(LEAK_WORDS, len(words)))]
-    if all(len(run - common) >= 2 for run in runs):
-        weights = {term: weight for term, weight in weights.items() if term not in common}
-    return weights, RETRIEVAL_SHARE * min(sum(weights.get(term, 0.0) for term in sorted(run)) for run in runs)
+    def leak(self, grams: set[tuple[bytes, ...]]) -> tuple | None:
+        """The overlap with a document that has these 4-grams, if it proves a leak."""
+        if not any(found := [gram in grams for gram in _runs(self.words, GRAM_WORDS)]):
+            return None
+        parts = self._parts(shared := np.convolve(found, np.ones(GRAM_WORDS)) > 0)
+        if shared.sum() < LEAK_WORDS and any(int(part.sum()) < MIN_OVERLAP * len(part) for part in parts):
+            return None
+        return self.item_id, shared.sum(), *(part.mean() if len(part) else None for part in parts)
 
 
 class BenchmarkIndex:
-    """The searchable items among rows of ``item_id`` and the bytes of ``question`` and ``answer``."""
+    """The items of at least ``min_words`` among rows of ``item_id`` and the bytes of ``question`` and ``answer``."""
 
-    def __init__(self, rows: Sequence[Row]):
+    def __init__(self, rows: Sequence[Row], min_words: int = GRAM_WORDS):
         parts = ((row.item_id, plain_words(bytes(row.question)), plain_words(bytes(row.answer))) for row in rows)
         items = (BenchmarkItem(item_id, question + answer, len(question)) for item_id, question, answer in parts)
-        self.items = [item for item in items if len(item.words) >= MIN_ITEM_WORDS]
-        texts = [item.words for item in self.items]
-        frequencies = Counter(chain.from_iterable(map(set, texts)))
-        common = {term for term, count in frequencies.items() if count > max(8, len(texts) / 20)}
-        indexed = [_indexed_terms(*item, common) for item in zip(texts, bm25_weights(texts, frequencies))]
-        self.index = InvertedIndex.build([weights for weights, _ in indexed], [least for _, least in indexed])
-
-    def _retrieve(self, documents: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
-        """The document, the position of the passage in it, and the item, for everything that a passage retrieves."""
+        self.items = [item for item in items if len(item.words) >= max(min_words, GRAM_WORDS)]
+        vocabulary = dict.fromkeys(chain.from_iterable(item.words for item in self.items))
+        self.word_ids = {word: number for number, word in enumerate(vocabulary, 1)}
+
+        texts = [self._pairs(item.words).tolist() for item in self.items]
+        weights = list(bm25_weights(texts, Counter(chain.from_iterable(map(set, texts)))))
+        thresholds = [
+            item.cheapest_leak([sum(map(own.get, set(gram))) for gram in _runs(pairs, GRAM_WORDS - 1)])
+            for item, pairs, own in zip(self.items, texts, weights)
+        ]
+        self.index = InvertedIndex.build(weights, thresholds)
+        self.pairs, self.terms = np.array(sorted(self.index.term_ids.items()), np.int64).reshape(-1, 2).T.copy()
+
+    def _pairs(self, words: Iterable[bytes]) -> np.ndarray:
+        """A number for each word together with the next."""
+        numbers = np.fromiter(map(self.word_ids.get, words, repeat(0)), np.int64)
+        return numbers[:-1] * (len(self.word_ids) + 1) + numbers[1:]
+
+    def _retrieve(self, documents: list[list[bytes]]) -> Iterator[tuple[int, int]]:
+        """The document and the item, for everything that a passage retrieves."""
         lengths = np.array(list(map(len, documents)))
-        terms = np.fromiter(map(self.index.term_ids.get, chain.from_iterable(documents), repeat(-1)), np.int64)
-        known = np.flatnonzero(terms >= 0)
+        places = locate(self.pairs, self._pairs(chain.from_iterable(documents)))
+        terms = self.terms[places[known := np.flatnonzero(places >= 0)]]
         n_passages = -(-lengths // PASSAGE_STRIDE)
         owners = np.repeat(np.arange(len(documents)), n_passages)
         starts = span_positions(np.zeros_like(lengths), n_passages) * PASSAGE_STRIDE
         offsets = (np.cumsum(lengths) - lengths)[owners]
         firsts = np.searchsorted(known, offsets + starts)
-        counts = np.searchsorted(known, offsets + np.minimum(starts + PASSAGE_WORDS, lengths[owners])) - firsts
+        counts = np.searchsorted(known, offsets + np.minimum(starts + PASSAGE_WORDS, lengths[owners]) - 1) - firsts
         for base in range(0, len(starts), MAX_QUERIES):
             group = slice(base, base + MAX_QUERIES)
             queries = np.repeat(np.arange(len(counts[group])), counts[group])
-            for query, item in self.index.search(queries, terms[known[span_positions(firsts[group], counts[group])]]):
-                yield owners[base + query], starts[base + query], item
+            for query, item in self.index.search(queries, terms[span_positions(firsts[group], counts[group])]):
+                yield owners[base + query], item
 
     def leaks(self, texts: list[bytes]) -> list[list[tuple]]:
-        documents, retrieved = list(map(plain_words, texts)), defaultdict(list)
-        for document, start, item in self._retrieve(documents):
-            retrieved[document, item].append(start)
+        documents, retrieved = list(map(plain_words, texts)), defaultdict(set)
+        for document, item in self._retrieve(documents):
+            retrieved[document].add(item)
         verified: list[list[tuple]] = [[] for _ in texts]
-        for (document, item), starts in retrieved.items():
-            if leak := self.items[item].leak(documents[document], starts):
-                verified[document].append(leak)
+        for document, numbers in retrieved.items():
+            items = [self.items[number] for number in numbers]
+            grams = set(chain.from_iterable(_runs(item.words, GRAM_WORDS) for item in items))
+            if grams := grams.intersection(_runs(documents[document], GRAM_WORDS)):
+                verified[document] = [leak for item in items if (leak := item.leak(grams))]
         return verified
 
 
@@ -133,36 +146,44 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     return asked.select("item_id", "question", F.substr("text", F.length("question") + 1).alias("answer"))
 
 
-def _leaks_of(index: BenchmarkIndex) -> Column:
+def _leaks_of(items: DataFrame, min_item_words: int) -> Column:
+    index = BenchmarkIndex(rows := items.collect(), min_item_words)
+    if n_short := len(rows) - len(index.items):
+        logger.warning("%d of %d benchmark items are too short to be searched for", n_short, len(rows))
     return over_texts(lambda: index.leaks, "text", LEAKS)
 
 
-def _with_leaks(documents: DataFrame, items: DataFrame, name: str) -> DataFrame:
+def _with_leaks(documents: DataFrame, items: DataFrame, min_item_words: int, name: str) -> DataFrame:
+    """With several indexes, each stores only the digests of the texts in which it finds something."""
     items = items.select("item_id", utf8("question").alias("question"), utf8("answer").alias("answer")).distinct()
     n_bytes = items.agg(F.sum(F.length("question") + F.length("answer") + 8)).first()[0] or 0
-    n_pieces = INDEX_BYTES.pieces(documents.sparkSession, n_bytes)
-    marked = documents.withColumn(name, F.array().cast(LEAKS))
-    for piece in range(n_pieces):
-        index = BenchmarkIndex(items.where(bucket(n_pieces, *items.columns) == piece).collect())
-        marked = (materialize(marked) if piece else marked).withColumn(name, F.concat(name, _leaks_of(index)))
-    return marked
+    if (n_pieces := INDEX_BYTES.pieces(documents.sparkSession, n_bytes)) == 1:
+        return documents.withColumn(name, _leaks_of(items, min_item_words))
+
+    digest = working_name("digest")
+    keyed = documents.withColumn(digest, F.unhex(F.sha2(utf8("text"), 256)))
+    pieces = (items.where(bucket(n_pieces, *items.columns) == piece) for piece in range(n_pieces))
+    searches = (keyed.select(digest, _leaks_of(piece, min_item_words).alias("leaks")) for piece in pieces)
+    found = reduce(DataFrame.union, (materialize(rows.where("size(leaks) > 0").distinct()) for rows in searches))
+    by_text = found.groupBy(digest).agg(F.flatten(F.collect_list("leaks")).alias(name))
+    return lookup(keyed, by_text, digest, "left").withColumn(name, F.coalesce(name, F.array())).drop(digest)
 
 
-def find_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
+def find_contamination(documents: DataFrame, items: DataFrame, min_item_words: int = GRAM_WORDS) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: the ``items`` (``item_id``, ``question``, ``answer``) found in ``text``.
 
-    An item leaks if 13 of its words are shared, or 60% of its question and of its answer. Items of fewer than six
-    words prove nothing and are ignored, repeated ones count once, and a part that is null or empty has a null overlap.
-    All leaking items are listed, by id. A null or empty text is clean, as is everything under an empty benchmark, and
-    long texts are searched whole. Every input row gives one row; other columns are carried along, except that the new
-    ones replace their namesakes.
+    An item leaks if 13 of its words lie in shared 4-grams, anywhere in the text, or 60% of its question and of its
+    answer. Items of fewer than four words, or than ``min_item_words``, cannot leak, and their number is logged.
+    Repeated items count once, and a part that is null or empty has a null overlap. All leaking items are listed, by id.
+    A null or empty text is clean, as is everything under an empty benchmark, and long texts are searched whole. Every
+    input row gives one row; other columns are carried along, except that the new ones replace their namesakes.
     """
     found = working_name("leaks")
     verdict = {"contaminated": F.size(found) > 0, "leaks": F.sort_array(found)}
-    return _with_leaks(documents, items, found).withColumns(verdict).drop(found)
+    return _with_leaks(documents, items, min_item_words, found).withColumns(verdict).drop(found)
 
 
-def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
+def drop_contaminated(documents: DataFrame, items: DataFrame, min_item_words: int = GRAM_WORDS) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
     found = working_name("leaks")
-    return _with_leaks(documents, items, found).where(F.size(found) == 0).drop(found)
+    return _with_leaks(documents, items, min_item_words, found).where(F.size(found) == 0).drop(found)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -98,6 +99,42 @@ def test_a_benchmark_beyond_one_index_is_searched_in_pieces(spark):
     assert [[leak[0] for leak in leaks] for leaks in found] == [[n, n + 1] for n in range(11)]
 
 
+def _item_by_item(text, items):
+    """The rule itself, with no index."""
+    for item_id, *parts in items:
+        question, answer = (part.split() for part in parts)
+        words = question + answer
+        starts = [at for at in range(len(words) - 3) if f" {' '.join(words[at : at + 4])} " in f" {text} "]
+        shared = {at + offset for at in starts for offset in range(4)}
+        n_asked = sum(at < len(question) for at in shared)
+        counts = [(n_asked, len(question)), (len(shared) - n_asked, len(answer))]
+        if shared and (len(shared) >= 13 or all(5 * count >= 3 * size for count, size in counts)):
+            yield item_id, len(shared), *(count / size if size else None for count, size in counts)
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 2500], ids=["one_index", "several"])
+def test_split_partial_and_short_leaks_equal_checking_every_item(spark, index_bytes):
+    draw = random.Random(9)
+    sizes = [(draw.choice([1, 3, 6, 9, 20]), draw.choice([0, 1, 3, 12])) for _ in range(150)]
+    items = [(number, *(" ".join(_skewed_words(n, draw)) for n in size)) for number, size in enumerate(sizes)]
+
+    def in_pieces(words):
+        for at in draw.choices(range(len(words)), k=draw.randrange(1, 7)):
+            yield words[max(at - 2, 0) :][: draw.choice([4, 7, 8])] + _skewed_words(draw.randrange(70), draw)
+
+    texts = [" ".join(chain(*in_pieces(f"{question} {answer}".split()))) for _, question, answer in items * 3]
+    expected = [list(_item_by_item(text, items)) for text in texts * 2]
+    assert _leaks(with_settings(spark, {INDEX_BYTES.setting: index_bytes}), texts * 2, items) == expected
+    assert 0.3 < np.mean(list(map(bool, expected))) < 0.9
+
+
+def test_items_that_are_too_short_are_counted_in_the_log(spark, caplog):
+    items = small_table(spark, [(1, "one two", "three"), (2, "one two three", "four five")], ITEMS)
+    documents = texts_table(spark, [(1, "one two three four five")])
+    assert find_contamination(documents, items).first().contaminated and "1 of 2 benchmark items" in caplog.text
+    assert drop_contaminated(documents, items, min_item_words=6).count() and "2 of 2 benchmark items" in caplog.text
+
+
 def test_empty_tables(spark):
     assert _leaks(spark, [QUESTION, None], []) == [[], []]
     assert _leaks(spark, [], [(1, QUESTION, ANSWER)]) == []
