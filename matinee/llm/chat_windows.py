@@ -5,19 +5,21 @@ if the conversation does, and repeats a little history before its new turns. Onl
 each is learned once.
 
 A task holds one section of a conversation at a time. Longer conversations are numbered across tasks and cut into
-sections that each get copies of the system turn and of the history before them. All other conversations are shuffled
-once, by ``conv_id``, and a later grouping by conversation finds their windows in place.
+sections that each get copies of the system turn and of the history before them. A section starts only where a window
+would anyway, which is worked out from the token counts alone. All other conversations are shuffled once, by
+``conv_id``, and a later grouping by conversation finds their windows in place.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.chat_template import TURN_END, escaped, parsed_turns, text_under_mask, turn_header
 from matinee.llm.columns import or_empty
+from matinee.llm.jumps import path_in_legs
 from matinee.llm.numbering import with_row_numbers
 from matinee.sources.scratch import materialize
 
@@ -27,13 +29,16 @@ TURN_ORDER = ("unnumbered", "turn", "role", "text", "n_tokens")
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Stands in for a tokenizer: every sign counts, and every run of up to four letters or three digits."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|[^ ]"))
+    """A cautious count for subword tokenizers: two ASCII letters, or one byte of anything but a single space."""
+    return F.regexp_count(text, F.lit("[A-Za-z]{1,2}|[^ ]| (?= )")) + F.octet_length(text) - F.length(text)
 
 
 @dataclass(frozen=True)
 class WindowBudget:
-    """``count_tokens`` gets the column of texts. It may instead return an input column that holds exact counts."""
+    """``count_tokens`` gets the column of texts. It may instead return an input column that holds exact counts.
+
+    ``section_turns`` sizes the work of a task and does not change any window.
+    """
 
     max_tokens: int = 1024
     history_tokens: int = 256
@@ -55,17 +60,53 @@ def _is_opening_system_turn() -> Column:
     return (F.col("position") == 0) & (F.col("role") == "system")
 
 
-def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The turns of long conversations with their ``position``, once for every ``section`` that needs them."""
-    numbered = with_row_numbers(turns, "number", "conversation", *TURN_ORDER)
-    ends = materialize(numbered.groupBy("conversation").agg(F.min("number").alias("first"), F.count("*").alias("n")))
-    position = F.col("position")
-    own, last = (F.floor(turn / budget.section_turns) for turn in (position, F.col("n") - 1))
-    as_history = F.least(F.floor((position + budget.history_turns) / budget.section_turns), last)
-    needed_until = F.when(_is_opening_system_turn(), last).otherwise(as_history)
-    placed = numbered.join(ends, "conversation").withColumn("position", F.col("number") - F.col("first"))
-    placed = placed.withColumn("section", F.explode(F.sequence(own, needed_until)))
-    return placed.select(*turns.columns, "position", "section", (F.col("section") > own).alias("copied"))
+def _next_starts(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """For a window that would start at each ``position``, the ``target`` at which the next one starts.
+
+    Token counts are taken in stretches, each with the history before it and as many turns after it as a window holds.
+    """
+    reach = max(budget.max_tokens // TEMPLATE_TOKENS, 1)
+    size, position = max(budget.section_turns, reach), F.col("position")
+    stretches = F.sequence(F.floor((position - reach) / size), F.floor((position + budget.history_turns) / size))
+    counts = turns.select("conversation", "position", "n_tokens", "room", F.explode(stretches).alias("stretch"))
+    in_order = Window.partitionBy("conversation", "stretch").orderBy("position")
+    counts = counts.withColumn("before", F.sum("n_tokens").over(in_order) - F.col("n_tokens"))
+    counts = counts.withColumn("recent", F.collect_list("before").over(in_order.rowsBetween(-budget.history_turns, 0)))
+
+    spare = F.greatest(F.least(F.lit(budget.history_tokens), F.col("room") - F.col("n_tokens")), F.lit(0))
+    limit = F.array_min(F.filter("recent", lambda first: F.col("before") - first <= spare)) + F.col("room")
+    events = "stack(2, before + n_tokens, false, window_limit, true) AS (tokens, is_limit)"
+    events = counts.withColumn("window_limit", limit).selectExpr("conversation", "stretch", "position", events)
+    by_tokens = Window.partitionBy("conversation", "stretch").orderBy("tokens", "is_limit")
+    last_fitting = F.max(F.when(~F.col("is_limit"), position)).over(by_tokens)
+    ends = events.withColumn("target", F.greatest(last_fitting, position) + 1)
+    own = ends.where(F.col("is_limit") & (F.col("stretch") == F.floor(position / size)))
+    return own.select("conversation", "position", "target")
+
+
+def _in_sections(turns: DataFrame, longest: int, budget: WindowBudget) -> DataFrame:
+    """The turns of long conversations with their ``position``, once for every ``section`` that needs them.
+
+    A section goes by the position of its first own turn.
+    """
+    numbered, position = with_row_numbers(turns, "number", "conversation", *TURN_ORDER), F.col("position")
+    system_tokens = F.min_by(F.when(F.col("role") == "system", F.col("n_tokens")).otherwise(0), "number")
+    openings = F.min("number").alias("first"), (budget.max_tokens - system_tokens).alias("room")
+    openings = materialize(numbered.groupBy("conversation").agg(*openings))
+    placed = numbered.join(openings, "conversation").withColumn("position", F.col("number") - F.col("first"))
+
+    jumps = materialize(_next_starts(placed.where(~_is_opening_system_turn()), budget))
+    origins = openings.select("conversation", (F.col("room") < budget.max_tokens).cast("bigint").alias("position"))
+    legs = path_in_legs(jumps, origins, "conversation", size := max(budget.section_turns, 2), longest)
+    sections = materialize(legs.selectExpr("conversation", f"if(position < {size}, 0, position) AS section", "target"))
+
+    earliest = F.col("section") - budget.history_turns
+    stretches = F.sequence(F.floor(earliest / size), F.floor((F.col("target") - 1) / size))
+    spoken = placed.where(~_is_opening_system_turn()).withColumn("stretch", F.floor(position / size))
+    spoken = spoken.join(sections.withColumn("stretch", F.explode(stretches)), ["conversation", "stretch"])
+    spoken = spoken.where((earliest <= position) & (position < F.col("target"))).drop("stretch")
+    needed = spoken.unionByName(placed.where(_is_opening_system_turn()).join(sections, "conversation"))
+    return needed.select(*turns.columns, "position", "section", (position < F.col("section")).alias("copied"))
 
 
 def _sections(conversations: DataFrame, budget: WindowBudget) -> Iterator[DataFrame]:
@@ -81,17 +122,17 @@ def _sections(conversations: DataFrame, budget: WindowBudget) -> Iterator[DataFr
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-        (F.zeroifnull(budget.count_tokens(or_empty("text"))).cast("int") + TEMPLATE_TOKENS).alias("n_tokens"),
+        (F.greatest(budget.count_tokens(or_empty("text")), F.lit(0)).cast("int") + TEMPLATE_TOKENS).alias("n_tokens"),
     )
     long = materialize(turns.groupBy("conversation").count().where(F.col("count") > budget.section_turns))
-    any_long = not long.isEmpty()
-    short = turns.join(long, "conversation", "left_anti") if any_long else turns
+    longest = long.agg(F.max("count")).first()[0]
+    short = turns.join(long, "conversation", "left_anti") if longest else turns
     whole = short.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"))
     yield whole.selectExpr(
         "*", "0L AS section", "0 AS n_copied", "int(turns[0].role = 'system') AS n_system", "false AS divided"
     )
-    if any_long:
-        placed = _in_sections(turns.join(long, "conversation", "left_semi"), budget)
+    if longest:
+        placed = _in_sections(turns.join(long, "conversation", "left_semi"), longest, budget)
         yield placed.groupBy("conv_id", "section").agg(
             F.sort_array(F.collect_list(F.struct("position", *TURN_ORDER))).alias("turns"),
             F.count_if("copied").cast("int").alias("n_copied"),
@@ -120,12 +161,12 @@ def _spans(budget: WindowBudget) -> Column:
     return F.aggregate(later, F.array(opened_at(first)), take)
 
 
-def _window(span: Column, index: Column, budget: WindowBudget) -> Column:
+def _window(span: Column, index: Column) -> Column:
     turns, n_system, history, start = F.col("turns"), F.col("n_system"), span["history"], span["start"]
     stop = F.coalesce(F.get("spans", index + 1)["start"], F.size(turns))
     continues = ((F.col("section") > 0) | (index > 0)).cast("int")
     return F.struct(
-        (continues * (F.col("section") * budget.section_turns + start - F.col("n_copied"))).alias("first_turn"),
+        (continues * (F.col("section") + start - F.col("n_copied"))).alias("first_turn"),
         (continues * (n_system + start - history)).alias("n_repeated"),
         F.concat(F.slice(turns, 1, n_system), F.slice(turns, history + 1, stop - history)).alias("turns"),
     )
@@ -147,7 +188,7 @@ def _loss_span(turn: Column, offset: Column) -> Column:
 
 def _windows(sections: DataFrame, budget: WindowBudget) -> DataFrame:
     planned = sections.withColumn("sums", _prefix_sums(F.col("turns.n_tokens"))).withColumn("spans", _spans(budget))
-    each_window = F.explode(F.transform("spans", lambda span, index: _window(span, index, budget)))
+    each_window = F.explode(F.transform("spans", _window))
     # Spark prunes an empty branch through explode, but not through inline.
     windows = planned.withColumn("window", each_window).select("conv_id", "divided", "window.*")
     n_tokens = F.element_at(_prefix_sums(F.col("turns.n_tokens")), -1)

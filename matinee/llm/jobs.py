@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.llm.chat_windows import WindowBudget, format_windows
 from matinee.llm.columns import utf8
 from matinee.llm.decontamination import find_contamination, questions_and_answers
-from matinee.llm.examples import HeldOutFold, labelled_texts
+from matinee.llm.examples import MAX_EXAMPLES, HeldOutFold, labelled_texts
+from matinee.llm.fingerprints import with_fingerprints
 from matinee.llm.language_id import identify_languages
 from matinee.llm.language_model import fit_language_model
 from matinee.llm.line_dedup import dedup_lines
@@ -26,10 +28,12 @@ QUALITY_FOLD = HeldOutFold(n_folds=4, remainder=2)
 TOXICITY_FOLD = HeldOutFold(n_folds=5, remainder=0)
 
 
-def training_examples(spark: SparkSession, tables_dir: str, label: str, fold: HeldOutFold) -> DataFrame:
-    """The labelled texts outside the held-out fold."""
+def training_examples(
+    spark: SparkSession, tables_dir: str, label: str, fold: HeldOutFold, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Up to ``max_examples`` labelled texts outside the held-out fold."""
     labels = read_corpus_table(spark, tables_dir, "labels").where(~fold.contains())
-    return labelled_texts(read_corpus_table(spark, tables_dir, "documents"), labels, label)
+    return labelled_texts(read_corpus_table(spark, tables_dir, "documents"), labels, label, max_examples)
 
 
 def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +41,16 @@ def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions_and_answers(read_corpus_table(spark, tables_dir, "benchmark"))
 
 
+def training_windows(spark: SparkSession, tables_dir: str, budget: WindowBudget = WindowBudget()) -> DataFrame:
+    """Every conversation as formatted windows with their loss masks."""
+    return format_windows(read_corpus_table(spark, tables_dir, "conversations"), budget)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similarity digest of every document."""
+    return with_fingerprints(read_corpus_table(spark, tables_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and how much of which."""
     documents = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -61,9 +75,9 @@ def shard_manifest(spark: SparkSession, tables_dir: str, n_shards: int = N_SHARD
     return placed.selectExpr(*entries.columns, "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard")
 
 
-def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, tables_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """How likely each document is to be toxic, by a lexicon learned outside the held-out fold."""
-    model = fit_toxicity_model(training_examples(spark, tables_dir, "toxic", TOXICITY_FOLD))
+    model = fit_toxicity_model(training_examples(spark, tables_dir, "toxic", TOXICITY_FOLD, max_examples))
     scored = model.classify(read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return scored.select("doc_id", TOXICITY_FOLD.contains().alias("held_out"), "score", "predicted", "n_matches")
 
@@ -80,9 +94,9 @@ def token_report(spark: SparkSession, tables_dir: str, model_path: str | None =
     return tokenized.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
-def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, tables_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """How likely each document is to be good, by a model fitted outside the held-out fold."""
-    model = fit_quality_model(training_examples(spark, tables_dir, "quality", QUALITY_FOLD))
+    model = fit_quality_model(training_examples(spark, tables_dir, "quality", QUALITY_FOLD, max_examples))
     scored = model.classify(read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return scored.select("doc_id", QUALITY_FOLD.contains().alias("held_out"), "score", "predicted")
 

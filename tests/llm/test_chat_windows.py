@@ -1,12 +1,15 @@
 """All conversations are made up for the tests, including those that imitate the template's markers."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
+from matinee.llm import jobs, jumps
 from matinee.llm.chat_template import TURN_END, TURN_START
 from matinee.llm.chat_windows import TEMPLATE_TOKENS, WindowBudget, conversation_checksums, format_windows
 from matinee.llm.tables import CORPUS_TABLES
@@ -41,7 +44,7 @@ def _expected_windows(turns, budget):
     windows = [(0, [], turns[: len(system) + 1])]
     for position, turn in list(enumerate(turns))[len(system) + 1 :]:
         _, repeated, new = windows[-1]
-        if position % budget.section_turns and cost([*repeated, *new, turn]) <= budget.max_tokens:
+        if cost([*repeated, *new, turn]) <= budget.max_tokens:
             new.append(turn)
             continue
         history = turns[max(len(system), position - budget.history_turns) : position]
@@ -67,9 +70,11 @@ def _assert_read_back(windows, rows):
         assert found[conv_id] == (len(turns), digests[0], len(loss), digests[1])
 
 
-@pytest.mark.parametrize("session, section_turns", [("spark", 256), ("cramped_spark", 7)])
-def test_windows_equal_filling_them_turn_by_turn(session, section_turns, request):
-    rows, budget = [*_chats(), (99, 0, "system", "alone")], _budget(section_turns)
+@pytest.mark.parametrize("session, section_turns", [("spark", 10_000), ("spark", 256), ("cramped_spark", 7)])
+def test_windows_equal_filling_them_turn_by_turn(session, section_turns, request, monkeypatch):
+    monkeypatch.setattr(jumps, "STRETCHES_PER_LEVEL", 5)
+    terse = [(98, turn, "assistant" if turn else "system", "ok" * (turn % 17 // 15)) for turn in range(600)]
+    rows, budget = [*_chats(), *terse, (99, 0, "system", "alone")], _budget(section_turns)
     windows = format_windows(small_table(request.getfixturevalue(session), rows[::-1], TURNS), budget)
     found = [
         (*row[:-2], [row.text[start : start + length] for start, length in row.loss_spans]) for row in windows.collect()
@@ -113,3 +118,9 @@ def test_nulls_ties_repeats_long_turns_and_other_columns(spark):
 
 def test_an_empty_table_has_no_windows(spark):
     assert conversation_checksums(format_windows(small_table(spark, [], TURNS))).count() == 0
+
+
+def test_no_window_within_the_estimated_budget_exceeds_it_under_a_real_tokenizer(spark, medium_dir):
+    tokenizer = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    windows = jobs.training_windows(spark, medium_dir).where("NOT over_budget").collect()
+    assert 800 < max(len(tokenizer.encode(row.text)) for row in windows) <= WindowBudget().max_tokens
