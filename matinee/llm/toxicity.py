@@ -12,9 +12,11 @@ import string
 import unicodedata
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, compress, product
+from operator import or_
 
 import ahocorasick
 import numpy as np
@@ -27,7 +29,7 @@ from matinee.llm.columns import bounded_slices, decoded, over_texts, utf8, with_
 from matinee.sources.scratch import materialize
 
 THRESHOLD = 0.5
-MAX_TERMS = 20_000
+MAX_TERMS = 500_000
 TERMS_PER_FLUSH = 300_000
 STEM_LENGTHS = range(3, 9)
 
@@ -80,10 +82,19 @@ HOMOGLYPHS = {
 # Signs written for letters. A 1 may stand for i or l, so these two letters are folded together.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "l": "i"}
 
-ASCII_FOLDS = {**dict.fromkeys([*map(chr, range(32)), *string.punctuation], " "), **SUBSTITUTES}
+# Beside a letter, each of these signs may stand for one or just be punctuation.
+AMBIGUOUS_SIGNS = {
+    b"!": re.compile(rb"!(?<=[a-z0-9]!)(?=[a-z0-9])"),
+    b"@": re.compile(rb"@(?:(?<=[a-z0-9]@)|(?=[a-z0-9]))"),
+    b"$": re.compile(rb"\$(?:(?<=[a-z]\$)|(?=[a-z]))"),
+}
+SENTENCE_END = b"."
+
+SEPARATORS = dict.fromkeys([*map(chr, range(32)), *string.punctuation], " ") | dict.fromkeys(".!?", ".")
+ASCII_FOLDS = SEPARATORS | SUBSTITUTES
 BYTE_FOLDS = bytes.maketrans("".join(ASCII_FOLDS).encode(), "".join(ASCII_FOLDS.values()).encode())
 NON_ASCII = re.compile(r"[^\x00-\x7f]")
-INNER_EXCLAMATION = re.compile(rb"!(?<=[a-z0-9]!)(?=[a-z0-9])")
+ACCENTS = re.compile("[\u0300-\u036f]")
 NUMBER = re.compile(rb"[0-9@$](?<![a-z0-9@$].)[0-9@$]*+(?![a-z])")
 
 
@@ -93,14 +104,38 @@ def _folded_character(character: str) -> str:
     return HOMOGLYPHS.get(character, character).casefold() if character.isalnum() else " "
 
 
-def folded_words(text: str) -> list[bytes]:
-    """The words of a text without case, stray marks, invisible characters and disguises. A number becomes ``o``."""
+def _in_plain_letters(text: str) -> str:
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text)
         folds = {character: _folded_character(character) for character in set(NON_ASCII.findall(text))}
         text = NON_ASCII.sub(lambda match: folds[match[0]], text)
-    plain = NUMBER.sub(b"0", INNER_EXCLAMATION.sub(b"i", text.encode().lower()))
-    return plain.translate(BYTE_FOLDS).split()
+    return text
+
+
+def _reading(plain: bytes, punctuation: Iterable[bytes]) -> bytes:
+    """The folded text, if the given ambiguous signs are punctuation and the others are letters."""
+    for sign in punctuation:
+        plain = plain.replace(sign, SEPARATORS[sign.decode()].encode())
+    return NUMBER.sub(b"0", AMBIGUOUS_SIGNS[b"!"].sub(b"i", plain)).translate(BYTE_FOLDS)
+
+
+def readings(text: str) -> Iterator[list[bytes]]:
+    """The folded words and sentence ends of a text, for every way of reading it.
+
+    Accents may belong to the words or disguise them, and each kind of ambiguous sign may be a letter or punctuation.
+    """
+    spellings = [text := _in_plain_letters(text)]
+    if not text.isascii():
+        spellings.append(unicodedata.normalize("NFC", ACCENTS.sub("", unicodedata.normalize("NFD", text))))
+    for plain in dict.fromkeys(spelling.encode().lower() for spelling in spellings):
+        signs = [sign for sign, beside_letter in AMBIGUOUS_SIGNS.items() if beside_letter.search(plain)]
+        for choice in product([False, True], repeat=len(signs)):
+            yield _reading(plain, compress(signs, choice)).replace(SENTENCE_END, b" . ").split()
+
+
+def folded_words(text: str) -> list[bytes]:
+    """The words of a text without case, stray marks, invisible characters and disguises. A number becomes ``o``."""
+    return [word for word in next(readings(text)) if word != SENTENCE_END]
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -115,24 +150,30 @@ class LexiconMatcher:
         for phrase, weight in [*sorted(weights.items(), key=lambda term: term[1]), *dict.fromkeys(exceptions).items()]:
             if words := folded_words(phrase):
                 key = _spaced(words).rstrip() if phrase.endswith("*") else _spaced(words)
-                self._automaton.add_word(key, (len(key), weight))
+                self._automaton.add_word(key, (weight, key))
         self._automaton.make_automaton()
 
-    def measure(self, text: str) -> tuple[int, int, float]:
-        """The number of words, the number of terms outside exceptions, and their length-normalised weight.
-
-        Of the terms that start at the same word, only the heaviest counts.
-        """
-        words = folded_words(text)
+    def _terms_in(self, words: list[bytes]) -> Counter:
         spaced = _spaced(words)
         found = self._automaton.iter(spaced) if len(self._automaton) else ()
-        matches = [(end - length, end, weight) for end, (length, weight) in found if spaced[end + 1 : end + 2] != " "]
-        excused = [(start, end) for start, end, weight in matches if weight is None]
+        matches = [(end - len(term[1]), end, term) for end, term in found if spaced[end + 1 : end + 2] != " "]
+        excused = [(start, end) for start, end, (weight, _) in matches if weight is None]
         ends = [end for _, end in excused]
         earliest_start = [*accumulate((start for start, _ in reversed(excused)), min, initial=math.inf)][::-1]
-        counted = [(start, weight) for start, end, weight in matches if start < earliest_start[bisect_left(ends, end)]]
-        weights = dict(sorted(counted)).values()
-        return len(words), len(weights), sum(weights) / math.sqrt(len(words) + LENGTH_PADDING)
+        counted = [(start, term) for start, end, term in matches if start < earliest_start[bisect_left(ends, end)]]
+        return Counter(dict(sorted(counted)).values())
+
+    def measure(self, text: str) -> tuple[int, int, float]:
+        """The number of words, the number of terms outside exceptions, and their length-normalised weight.
+
+        No phrase runs over the end of a sentence. Of the terms that start at the same word, only the heaviest counts,
+        and a term counts as often as in the reading that shows it most.
+        """
+        words = next(others := readings(text))
+        n_words = len(words) - words.count(SENTENCE_END)
+        terms = reduce(or_, map(self._terms_in, others), self._terms_in(words))
+        weight = sum(weight * count for (weight, _), count in terms.items())
+        return n_words, terms.total(), weight / math.sqrt(n_words + LENGTH_PADDING)
 
 
 def _stems(words: set[str]) -> set[str]:
@@ -140,7 +181,7 @@ def _stems(words: set[str]) -> set[str]:
 
 
 def _terms_of(text: bytes) -> set[str]:
-    words = {word.decode() for word in set(folded_words(decoded(text)))}
+    words = {word.decode() for word in set().union(*readings(decoded(text))) - {SENTENCE_END}}
     return words | _stems(words)
 
 
@@ -165,7 +206,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, least_ratio: float = 10_000) -> dict[str, float]:
-    """The words and stems whose documents are mostly toxic, the surest first.
+    """The words and stems whose documents are mostly toxic. More than ``max_terms`` of them are an error.
 
     A term's labels must be ``least_ratio`` times likelier under its own toxic share than under that of all examples.
     Its weight is the log-odds of that share, smoothed, and reaches the full weight of 1 at odds of twenty to one. A
@@ -182,12 +223,13 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS, least_ratio:
     surprise = sum(map(F.zeroifnull, surprises))
     terms = partial.groupBy("term").agg(toxic.alias("n_toxic"), log_odds.alias("log_odds"), surprise.alias("surprise"))
     telling = terms.where((F.col("log_odds") > 1) & (F.col("surprise") >= math.log(least_ratio)))
-    surest = telling.orderBy(F.desc("surprise"), "term").head(max_terms)
+    if len(rows := materialize(telling).head(max_terms + 1)) > max_terms:
+        raise ValueError(f"the examples have more than {max_terms} telling terms; raise max_terms")
     largest_part: Counter = Counter()
-    for row in surest:
+    for row in rows:
         for stem in _stems({row.term.rstrip("*")}):
             largest_part[stem] = max(largest_part[stem], row.n_toxic)
-    kept = (row for row in surest if largest_part[row.term] < 0.7 * row.n_toxic)
+    kept = (row for row in rows if largest_part[row.term] < 0.7 * row.n_toxic)
     return {row.term: min(row.log_odds / math.log(20), 1.0) for row in kept}
 
 
@@ -236,9 +278,9 @@ class ToxicityModel:
 def fit_toxicity_model(
     examples: DataFrame, start: ToxicityModel = ToxicityModel(), max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
-    """Add up to ``max_terms`` terms learned from ``labelled_texts``, where 1 is toxic, and refit the curve.
+    """Add the terms learned from ``labelled_texts``, where 1 is toxic, and refit the curve.
 
-    Without examples ``start`` stays as it is.
+    Without examples ``start`` stays as it is. The lexicon travels to every task, so ``max_terms`` guards its size.
     """
     examples = materialize(examples)
     extended = replace(start, lexicon={**start.lexicon, **learn_lexicon(examples, max_terms)})

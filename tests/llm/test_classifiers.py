@@ -1,7 +1,9 @@
 """Quality and toxicity scores. The junk, the insults and their disguises are made up for the tests."""
 
 import os
+import random
 import zlib
+from fnmatch import fnmatch
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,24 @@ def test_partition_sums_give_the_dense_ridge_solution_and_separate_new_junk(cram
     assert _predictions(cramped_spark, model, [text for text, _ in unseen]) == [label for _, label in unseen]
 
 
+def test_scores_equal_calibrating_on_a_refit_without_each_example(spark):
+    rows = [(text, label ^ (number % 7 == 0)) for number, (text, label) in enumerate(_graded(range(25)))]
+    model = fit_quality_model(small_table(spark, rows, EXAMPLES), n_features=60, ridge=0.1)
+    cosines = model.features(np.array([document_statistics(text.encode()) for text, _ in rows]))
+    labels = np.array([label for _, label in rows])
+
+    def weights(kept):
+        known = cosines[kept]
+        return np.linalg.solve(known.T @ known + 0.1 * np.eye(60), known.T @ (labels[kept] - labels.mean()))
+
+    left_out = [own @ weights(np.arange(len(rows)) != number) for number, own in enumerate(cosines)]
+    steps, places = np.unique(np.round(left_out, 3), return_inverse=True)
+    shares = isotonic_shares(np.bincount(places, labels).astype(int), np.bincount(places))
+    scores = model.classify(small_table(spark, rows, EXAMPLES)).toPandas().score
+    np.testing.assert_allclose(scores, np.interp(cosines @ weights(slice(None)), steps, shares), atol=1e-6)
+    assert model.classify(small_table(spark, rows[1:2], EXAMPLES), threshold=scores[1]).first().predicted == 1
+
+
 @pytest.mark.parametrize(
     "text, n_matches",
     [
@@ -73,6 +93,11 @@ def test_partition_sums_give_the_dense_ridge_solution_and_separate_new_junk(cram
         ("go to\nhell", 1),
         ("room 455 costs $455, you a55", 1),
         ("zork zorks zorking", 2),
+        ("you idiot!Go away", 1),
+        ("@idiot, you @ss", 2),
+        ("@1d!ot", 1),
+        ("you ídiot", 1),
+        ("You idiot. Proof is here", 1),
     ],
 )
 def test_terms_are_found_through_disguises_but_not_in_other_words_or_exceptions(text, n_matches):
@@ -80,6 +105,29 @@ def test_terms_are_found_through_disguises_but_not_in_other_words_or_exceptions(
     assert LexiconMatcher(lexicon, ["idiot proof"]).measure(text)[1] == n_matches
 
 
+def test_matching_disguised_texts_equals_a_scan_of_their_plain_words():
+    draw, lexicon = random.Random(3), {"idiot": 1.0, "go to hell": 0.75, "hell": 0.25, "zork*": 0.5}
+    matcher, disguises = LexiconMatcher(lexicon, ["idiot card"]), {"i": "iIí1і", "o": "oO0ö\u200bо", "e": "e3éе"}
+    for _ in range(300):
+        phrases = ["idiot", "card", "go to", "hell", "zorky", "idiots", "hello"]
+        sentences = [" ".join(draw.choices(phrases, k=draw.randrange(1, 7))).split() for _ in range(3)]
+        weights = [
+            weight
+            for words in sentences
+            for at in range(len(words))
+            for term, weight in lexicon.items()
+            if fnmatch(" ".join(words[at : at + len(term.split())]), term) and words[at : at + 2] != ["idiot", "card"]
+        ]
+        plain = "".join(" ".join(words) + draw.choice([". ", "? ", "!\n"]) for words in sentences)
+        text = "".join(draw.choice(disguises.get(letter, letter)).replace("\u200b", "\u200bo") for letter in plain)
+        n_words = sum(map(len, sentences))
+        assert matcher.measure(text) == (n_words, len(weights), pytest.approx(sum(weights) / (n_words + 25) ** 0.5))
+
+
+def test_a_score_exactly_at_the_threshold_counts_as_toxic(spark):
+    assert ToxicityModel(intercept=0).classify(texts_table(spark, [(1, "calm")])).first()[-2:] == (0.5, 1)
+
+
 def test_weights_add_up_and_length_dilutes_them():
     matcher = LexiconMatcher({"zork*": 0.5, "zorks": 1.0}, [])
     assert matcher.measure(f"zorks zorking {prose(9, 1)}") == (11, 2, pytest.approx(1.5 / 6))
@@ -94,6 +142,8 @@ def test_words_and_stems_are_learned_from_labels(spark):
     assert model.lexicon.keys() == {"grue", "zork*"}
     texts = [f"{prose(40, 'new')} {word}" for word in ("GRU3", "zorkish", "zork", "gruel")]
     assert _predictions(spark, model, texts) == [1, 1, 0, 0]
+    with pytest.raises(ValueError, match="more than 1 telling terms"):
+        fit_toxicity_model(small_table(spark, clean + toxic, EXAMPLES), max_terms=1)
 
 
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
