@@ -3,7 +3,8 @@
 1. Documents with equal sets collapse into the one with the smallest id.
 2. Chosen-path trees over MinHash signatures connect the rest into clusters of candidates.
 3. Every cluster is resolved exactly, on the full sets. A large one is cut into blocks that each get a copy of its most
-   central document, the hub. Whatever reaches the hub is settled; only the others meet all blocks.
+   central document, the hub. Whatever reaches the hub is settled; of the others, only those meet all blocks
+   that an exact filter on their rarest shingles leaves a chance.
 4. The confirmed links, a spanning forest from each task, are merged into components.
 """
 
@@ -14,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.chosen_path import ChosenPaths, candidate_links
@@ -74,6 +75,34 @@ def _confirmed(placed: DataFrame, rule: NearDuplicateRule, *block: str) -> DataF
     return materialize(blocks.select("members").mapInArrow(rule.confirm, LINKS))
 
 
+def _stray_groups(strays: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    return materialize(strays.groupBy("cluster").agg(_blocks_needed(rule).alias("n_groups")))
+
+
+def _hopeful(members: DataFrame, strays: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The members that may be in a link with a stray. At least one end of each such link ``visits``.
+
+    With shingles in order of rarity, two linked sets share one that lies in the *head* of the smaller set and in the
+    somewhat longer prefix of the other (Xiao et al., 2008). So for each shingle it is enough that either its strays
+    visit or those with it in their head, whichever are fewer.
+    """
+    shingles = per_text(lambda text: shingle_set(text, rule.shingle_words).view(np.int64), "text", "array<bigint>")
+    sets = members.select("cluster", "doc_id", F.xxhash64("text").alias("text_hash"), shingles.alias("shingles"))
+    sets = materialize(sets.join(strays.selectExpr("doc_id", "true AS is_stray").distinct(), "doc_id", "left"))
+    held = sets.withColumn("n", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    token = ["cluster", "shingle"]
+    counted = lookup(held, held.groupBy(token).count().where("count > 1"), token, "left")
+    n_rarer = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("count", "shingle")) - 1
+    slack = F.col("n") * (1 - rule.threshold) + 1
+    prefixes = counted.withColumn("n_rarer", n_rarer).where(F.isnotnull("count") & (F.col("n_rarer") <= slack))
+    is_head = (F.col("n_rarer") <= slack / (1 + rule.threshold)).alias("is_head")
+    prefixes = materialize(prefixes.select(*token, "doc_id", "is_stray", is_head))
+    sides = F.count_if("is_head").alias("n_heads"), F.count_if("is_stray").alias("n_strays")
+    meetings = prefixes.groupBy(token).agg(F.count("*").alias("n"), *sides).where("least(n - 1, n_heads, n_strays) > 0")
+    visits = F.expr("any(if(n_heads < n_strays, is_head, is_stray)) AS visits")
+    return materialize(members.join(lookup(prefixes, meetings, token).groupBy("doc_id").agg(visits), "doc_id"))
+
+
 def _links_within(clustered: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Confirmed links that connect whatever any links connect inside each cluster."""
     hub = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("hub")
@@ -87,7 +116,12 @@ def _links_within(clustered: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     strays = materialize(divided.join(links.withColumnRenamed("other_id", "hub"), ["doc_id", "hub"], "left_anti"))
     if strays.isEmpty():
         return links
-    groups = materialize(strays.groupBy("cluster").agg(_blocks_needed(rule).alias("n_groups")))
+    groups = _stray_groups(strays, rule)
+    if not (crowded := groups.where("n_groups > 1")).isEmpty():
+        hopeful = _hopeful(divided.join(crowded, "cluster", "left_semi"), strays, rule)
+        strays = strays.join(crowded, "cluster", "left_anti").unionByName(hopeful.where("visits").drop("visits"))
+        divided = divided.join(crowded, "cluster", "left_anti").unionByName(hopeful.drop("visits"))
+        groups = _stray_groups(strays, rule)
     visitors = {"block": F.explode(all_blocks), "group": _one_block("n_groups")}
     hosts = {"block": _one_block("n_blocks"), "group": F.explode(numbers_below(F.col("n_groups")))}
     tiles = strays.join(groups, "cluster").withColumns(visitors)

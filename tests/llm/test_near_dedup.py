@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matinee.llm import jobs, jobs_sql
+from matinee.llm import jobs, jobs_sql, near_dedup
 from matinee.llm.chosen_path import ChosenPaths
 from matinee.llm.components import LINKS, connected_components
 from matinee.llm.near_dedup import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups
@@ -60,6 +60,16 @@ def test_crowds_chains_and_shared_passages_in_tiny_blocks(cramped_spark):
     _assert_equals_all_pairs(near_duplicate_groups(texts_table(cramped_spark, rows), rule), rows, 85)
 
 
+def test_a_templated_family_just_under_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    family = [f"{prose(164, 'template')} {prose(20, number)}" for number in range(400)]
+    rows = list(enumerate([*family, f"{family[7]} more", f"{family[300]} more"]))
+    n_copies, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda *given: n_copies.append(given[0].count()) or confirmed(*given))
+    rule = NearDuplicateRule(0.85, block_documents=40)
+    _assert_equals_all_pairs(near_duplicate_groups(texts_table(spark, rows), rule), rows, 85)
+    assert len(rows) / 2 < sum(n_copies) < 1.5 * len(rows)
+
+
 def test_odd_rows_ties_and_other_columns(spark):
     tie, miss = made_up_words(24, "tie"), made_up_words(23, "miss")
     rows = [*ODD_ROWS, (7, None), (8, f"{ODD_ROWS[3][1]} more"), (9, ODD_ROWS[-1][1]), (6, "two words")]
