@@ -14,6 +14,7 @@ import struct
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain, filterfalse, pairwise
 
 import ahocorasick
@@ -29,6 +30,7 @@ from matinee.llm.columns import bounded_slices, decoded, over_texts, with_fields
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 REMEMBERED_CHARACTERS = 5_000_000
+LONGEST_IN_STEP = 100
 REMEMBERED_PAIRS = 4_000_037
 TOKENIZED = "struct<token_ids: array<int>, n_tokens: bigint, ids_sha256: string, decoded_text: string>"
 
@@ -130,8 +132,9 @@ class Encoder:
         if self._n_characters > REMEMBERED_CHARACTERS:
             self._packed_words, self._n_characters = {}, 0
         new = list(filterfalse(self._packed_words.__contains__, distinct))
-        longer = [word for word in new if len(word) > 1]
+        longer = [word for word in new if 1 < len(word) <= LONGEST_IN_STEP]
         self._packed_words.update(zip(longer, self._backtrack(longer)))
+        self._packed_words.update((word, self._backtrack_alone(word)) for word in new if len(word) > LONGEST_IN_STEP)
         self._packed_words.update((word, self._pack_character(word)) for word in new if len(word) == 1)
         self._n_characters += sum(map(len, new))
         return list(map(self._packed_words.__getitem__, distinct))
@@ -192,6 +195,24 @@ class Encoder:
         packed, cuts = arrived_by[ends].astype("<i4").tobytes(), (4 * np.searchsorted(ends, starts)).tolist()
         return [packed[first:stop] for first, stop in pairwise([*cuts, None])]
 
+    def _backtrack_alone(self, word: str) -> bytes:
+        """The same for one long word, which would keep the array operations going for itself alone."""
+        longest, shorter, lengths = self._longest_matches(word).tolist(), self._next_shorter.item, self._lengths.item
+        fit = cache(lambda left, right: self._survive_merging(self._pieces[left], self._pieces[right]))
+        pieces, failed, at, piece = [self._no_piece], bytearray(len(word) // 8 + 1), 0, longest[0]
+        while True:
+            end = at + lengths(piece)
+            if not failed[end >> 3] >> (end & 7) & 1 and fit(pieces[-1], piece):
+                pieces.append(piece)
+                if end == len(word):
+                    return _packed(pieces[1:])
+                at, piece = end, longest[end]
+                continue
+            while shorter(piece) < 0:
+                failed[at >> 3] |= 1 << (at & 7)
+                at -= lengths(piece := pieces.pop())
+            piece = shorter(piece)
+
     def _pack_character(self, character: str) -> bytes:
         ids, byte_ids = self._model.ids, self._model.byte_ids
         return _packed([ids[character]] if character in ids else [byte_ids[byte] for byte in character.encode()])

@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +64,11 @@ def test_any_ids_are_decoded_like_the_library_does(library, decoder, ids):
     assert decoder.decode(np.array(ids, int)) == library.decode(ids)
 
 
+def test_a_very_long_word_of_varied_letters(library, encoder):
+    word = "".join(random.Random(1).choices(string.ascii_lowercase, k=200_000))
+    assert encoder.encode(word).tolist() == _framed(library, word)
+
+
 def test_a_full_memory_changes_nothing(library, model, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "REMEMBERED_CHARACTERS", 3)
     monkeypatch.setattr(sentence_pieces, "REMEMBERED_PAIRS", 3)
