@@ -163,17 +163,21 @@ def drop_frequent_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     return _without_frequent_lines(documents, materialize(_hashed(documents)), index)
 
 
-def dedup_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, n_batches: int = 4) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, n_batches: int = 4, count_copies: bool = True
+) -> DataFrame:
     """Index a whole corpus batch by batch, then ``drop_frequent_lines`` from all of it.
 
-    Each row counts as one document, even a repeated one, and a line counts once per document. A key in exactly
+    Each row counts as one document, even a repeated one. Without ``count_copies``, equal texts count once, so that a
+    much-copied text is not taken for boilerplate. A line counts once per document, and a key in exactly
     ``min_documents`` documents is dropped. The batching does not change the result, and an empty table stays empty.
     """
-    spark = documents.sparkSession
-    batched = _hashed(documents).withColumn("batch", bucket(n_batches, "document"))
+    spark, counted = documents.sparkSession, "document" if count_copies else "document.text_hash"
+    batched = _hashed(documents).withColumn("batch", bucket(n_batches, counted))
     batched.write.partitionBy("batch").parquet(path := new_folder(spark))
     hashed = spark.read.schema(batched.schema).parquet(path)
     index = LineIndex(Workspace(spark), min_documents)
     for batch in range(n_batches):
-        index.add_hashes(str(batch), hashed.where(F.col("batch") == batch))
+        rows = hashed.where(F.col("batch") == batch)
+        index.add_hashes(str(batch), rows if count_copies else rows.select(counted, "hashes").distinct())
     return _without_frequent_lines(documents, hashed, index)
