@@ -25,14 +25,21 @@ DOCUMENTS = CORPUS_TABLES["documents"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the folder's labels rejects. That includes null and empty texts."""
+    """Drop what a classifier fitted on the folder's labels rejects.
+
+    That includes null and empty texts. Repeated rows all stay or all go.
+    """
     model = fit_quality_model(training_examples(spark, sf_dir, "quality", QUALITY_FOLD))
     return model.accepted(conform(docs, DOCUMENTS))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten rows share, and the documents that had no others. A null text becomes empty."""
-    cleaned = dedup_lines(conform(docs, DOCUMENTS)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    """Drop the lines that ten different texts share, and the documents that had no others.
+
+    Copies of a text count once and all stay, for the next stage to choose among. A null text becomes empty.
+    """
+    cleaned = dedup_lines(conform(docs, DOCUMENTS), count_copies=False)
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return conform(cleaned.withColumn("n_chars", F.length("text").cast("bigint")), DOCUMENTS)
 
 
@@ -47,7 +54,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with checksums of the ids and of their decoding. Null counts as empty."""
+    """Replace each text by its token ids, with checksums of the ids and of their decoding.
+
+    A null text counts as empty, and repeated rows are encoded alike.
+    """
     tokenized = tokenize(conform(docs, DOCUMENTS), PieceModel.load())
     decoded_sha256 = F.sha2("decoded_text", 256).alias("decoded_sha256")
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", "ids_sha256", decoded_sha256)
@@ -62,11 +72,25 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+def _inputs_digest(spark: SparkSession, sf_dir: str) -> list[int]:
+    """Changes whenever a file of the tables that the stages read does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = files.load([f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")])
+    return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is published as Parquet and read by the next."""
+    """Apply all stages to the folder's ``documents``. Each result is published as Parquet and read by the next.
+
+    A stage that ``output_dir`` already holds for the same input is reused, so a stopped run goes on where it ended.
+    """
     workspace = Workspace(spark, output_dir)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, source = read_corpus_table(spark, sf_dir, "documents"), output_dir and _inputs_digest(spark, sf_dir)
     for name, stage in STAGES:
-        with temporary_scratch(spark):
-            docs = workspace.output(name).write(stage(spark, docs, sf_dir))
+        version = workspace.output(name).latest()
+        if version is None or version.facts.get("source") != source:
+            with temporary_scratch(spark), workspace.output(name).publish(source=source) as version:
+                written = version.write(stage(spark, docs, sf_dir))
+                version.facts["columns"] = written.schema.toDDL()
+        docs, source = version.read(version.facts["columns"]), version.name
     return docs
