@@ -1,5 +1,8 @@
 """The pipeline on a made-up corpus with planted junk, boilerplate, copies and leaks."""
 
+import shutil
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
@@ -41,9 +44,24 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tabl
         {row.doc_id for row in workspace.output(name).read(DOCUMENTS).collect()} - CLEAN.keys()
         for name, _ in corpus_pipeline.STAGES[:-1]
     ]
-    assert kept == [{*PLANTED, *MASS_COPIES}, {*PLANTED}, {202}, set()]
+    assert kept == [{*PLANTED, *MASS_COPIES}, {*PLANTED, *MASS_COPIES}, {202, 300}, {300}]
     assert workspace.output("line_dedup").read(DOCUMENTS).where("NOT n_chars <=> length(text)").isEmpty()
-    assert dict(tokens.select("doc_id", detokenized("token_ids", PieceModel.load())).collect()) == CLEAN
+    decoded = tokens.select("doc_id", detokenized("token_ids", PieceModel.load()))
+    assert dict(decoded.collect()) == CLEAN | {300: MASS_COPIES[300]}
+
+
+def test_a_stopped_run_reuses_its_finished_stages_until_the_input_changes(spark, tables_dir, tmp_path, monkeypatch):
+    tables, ran = shutil.copytree(tables_dir, str(tmp_path / "tables")), []
+    first, second = ((name, lambda _, docs, __, name=name: ran.append(name) or docs) for name in "ab")
+    run = partial(corpus_pipeline.run, spark, tables, str(tmp_path / "output"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("b", lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        run()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, second])
+    n_rows = run().count()
+    assert run().count() == n_rows and ran == ["a", "b"]
+    _documents(spark, [(999, "new")]).write.parquet(f"{tables}/documents.parquet", "append")
+    assert run().count() == n_rows + 1
 
 
 @pytest.mark.parametrize(

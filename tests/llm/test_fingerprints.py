@@ -1,11 +1,14 @@
 import math
 from collections import Counter
+from itertools import batched
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from matinee.llm import fingerprints
+from matinee.llm import fingerprints, jobs
 from matinee.llm.fingerprints import (
     ENTROPY_UNIT,
     LEAST_ENTROPY,
@@ -85,3 +88,26 @@ def test_odd_rows_and_other_columns(cramped_spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert with_fingerprints(texts_table(spark, [])).collect() == []
+
+
+def test_likeness_equals_comparing_the_filters_as_sets_of_bits():
+    def filters(text):
+        features = dict.fromkeys(text[start : start + WINDOW] for start in feature_positions(text))
+        hashes = map(xxhash.xxh3_64_intdigest, features)
+        return [{value >> 11 * part & 2047 for value in some for part in range(5)} for some in batched(hashes, 128)]
+
+    def explained(bits, other):
+        chance = len(bits) * len(other) / 2048
+        excess = len(bits & other) - chance
+        return len(bits) * excess / (len(bits) - chance) if excess > 2 + 3 * math.sqrt(chance) else 0
+
+    texts = prose(2000, 1), f"{prose(700, 2)} {prose(1200, 1)}"
+    one, other = (filters(text.encode()) for text in texts)
+    best = (max(explained(bits, rival) for rival in far) for near, far in [(one, other), (other, one)] for bits in near)
+    assert 0.2 < _alike(*texts) == pytest.approx(sum(best) / sum(map(len, one + other)))
+
+
+def test_the_job_fingerprints_every_document(spark, small_dir):
+    documents = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    expected = {row["doc_id"]: digest(row["text"].encode()) for row in documents}
+    assert dict(jobs.document_fingerprints(spark, small_dir).collect()) == expected

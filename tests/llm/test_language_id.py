@@ -1,6 +1,7 @@
 """The two languages, the pages and their addresses are made up for the tests."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -67,6 +68,29 @@ def test_priors_pass_from_suffix_to_domain_to_host_without_counting_a_page_twice
     assert [(row.lang, row.confidence) for row in rows[:4]] == expected
 
 
+def test_posteriors_equal_applying_bayes_rule_page_by_page(spark, model):
+    draw = random.Random(2)
+    addresses = [(draw.choice("abc"), draw.choice(["shop", "news"]), draw.choice(["fr", "test"])) for _ in range(60)]
+    declared, texts = draw.choices(["de", "fr", ""], k=60), draw.choices(["und", "que", "und que", "x", ""], k=60)
+    likelihoods = np.array([np.exp(model.log_likelihoods(text.encode())) if text else [1, 1] for text in texts])
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * np.array(list(map(bool, texts)))[:, None]
+
+    def posterior(page):
+        prior = 0.8 * np.array([0, addresses[page][2] == "fr"]) + 0.2 * (votes.sum(axis=0) + 1) / (votes.sum() + 2)
+        levels = [np.array([other[part:] == addresses[page][part:] for other in addresses]) for part in (2, 1, 0)]
+        for within, below in pairwise([*levels, np.arange(60) == page]):
+            prior = PRIOR_PAGES * prior / prior.sum() + votes[within & ~below].sum(axis=0)
+        if declared[page]:
+            alike, declaring = votes[np.array(declared) == declared[page]], votes[np.array(declared) != ""]
+            assumed = 0.05 + 0.9 * (np.array(model.languages) == declared[page])
+            prior *= (alike.sum(axis=0) + PRIOR_PAGES * assumed) / (declaring.sum(axis=0) + PRIOR_PAGES)
+        return prior * likelihoods[page] / (prior @ likelihoods[page])
+
+    pages = [(".".join(host), f'<html lang="{tag}">{text}') for host, tag, text in zip(addresses, declared, texts)]
+    for page, row in enumerate(_identified(spark, model, pages)):
+        assert row[1:3] == (model.languages[posterior(page).argmax()], pytest.approx(posterior(page).max()))
+
+
 def test_a_declaration_that_every_page_makes_counts_for_little(spark, model):
     pages = [("//a.test", f'<html lang="de">{_said(language)}') for language in ["fr"] * 150 + ["de"] * 50]
     assert _identified(spark, model, [("//b.invalid", '<html lang="de">'), *pages])[0].lang == "fr"

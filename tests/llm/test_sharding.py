@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matinee.llm import jobs
@@ -75,5 +76,26 @@ def test_the_manifest_lists_every_document_in_even_shards(spark, small_dir):
     assert {row.doc_id: row[1:4] for row in manifest} == expected
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert assign_shards(texts_table(spark, []), 24).collect() == []
+def test_places_equal_a_feistel_network_in_plain_python(spark):
+    size, height, width, seed = 101, 11, 10, 7
+
+    def offset(step, half):
+        """Spark chains XXH64 over the arguments, from the seed 42, and reads the result as signed."""
+        state = 42
+        for value, n_bytes in ((seed, 8), (step, 4), (half, 8)):
+            state = xxhash.xxh64_intdigest(value.to_bytes(n_bytes, "little"), state)
+        return (state - (state >> 63 << 64)) % height
+
+    def position(cell):
+        for step in range(1, 9):
+            left, right = divmod(cell, width)
+            cell = right * height + (left + offset(step, right)) % height
+        return cell if cell < size else position(cell)
+
+    placed = assign_shards(spark.range(size * 3, 0, -3), 4, keys=["id"], seed=seed).orderBy("id").collect()
+    assert [(row.slot, row.shard) for row in placed] == [divmod(position(number), 4) for number in range(size)]
+
+
+def test_an_empty_table_stays_empty_and_is_written_without_shards(spark, tmp_path):
+    write_shards(placed := assign_shards(texts_table(spark, []), 24), str(tmp_path / "shards"))
+    assert placed.collect() == [] and not list((tmp_path / "shards").glob("shard=*"))
