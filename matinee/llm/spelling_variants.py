@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.position_index import PositionIndex
-from matinee.operators.partitioning import bucket, spread
+from matinee.operators.joins import lookup
+from matinee.operators.partitioning import spread
 from matinee.sources.scratch import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
@@ -26,7 +27,8 @@ MIN_COUNT = 2
 FORM_RATIO = 10
 
 CELL_WORDS = 4096
-BLOCK_WORDS = 32_768
+BLOCK_WORDS = 2048
+TASK_WORDS = 32_768
 
 CELL = ["length", "low", "high", "frame"]
 NEAR_WORDS = "word string, n_near bigint, best string, best_n bigint"
@@ -50,10 +52,14 @@ def _halved(entries: DataFrame) -> DataFrame:
     return halves.where("low < high").withColumn("frame", F.expr("concat(left(word, low), right(word, length - high))"))
 
 
+def _on_both_sides(vocabulary: DataFrame) -> DataFrame:
+    """Each word as the shorter word of a pair, which has the ``length``, and as the longer one."""
+    lengths = "explode(array(char_length(word), char_length(word) - 1)) AS length"
+    return vocabulary.selectExpr("*", lengths).where("length >= 0")
+
+
 def _in_cells(vocabulary: DataFrame, cell_words: int) -> DataFrame:
-    """Each word in its cells, both as the shorter word of a pair and as the longer one."""
-    sides = vocabulary.selectExpr("*", "explode(array(char_length(word), char_length(word) - 1)) AS length")
-    entries, settled = _halved(sides.where("length >= 0").selectExpr("*", "0 AS low", "length + 1 AS high")), []
+    entries, settled = _halved(_on_both_sides(vocabulary).selectExpr("*", "0 AS low", "length + 1 AS high")), []
     while True:
         sizes = entries.where("high - low > 1").groupBy(*CELL).count()
         crowded = materialize(sizes.where(F.col("count") > cell_words).drop("count"))
@@ -84,8 +90,11 @@ def _search_block(entries: pa.Table) -> pa.Table:
 
 def _near_words(vocabulary: DataFrame, n_words: int, cell_words: int) -> DataFrame:
     """``n_near``, and the most frequent near word as ``best``, for the words that have any."""
-    entries = _in_cells(vocabulary, cell_words).withColumn("block", bucket(-(-4 * n_words // BLOCK_WORDS), *CELL))
-    found = spread(entries, "length", "block", growth=16).groupBy("length", "block")
+    sizes = _on_both_sides(vocabulary).groupBy("length").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("n_blocks"))
+    entries = lookup(_in_cells(vocabulary, cell_words), sizes, "length")
+    entries = entries.withColumn("block", F.pmod(F.xxhash64(*CELL), "n_blocks")).drop("n_blocks")
+    n_tasks = max(n_words // TASK_WORDS, vocabulary.sparkSession.sparkContext.defaultParallelism)
+    found = entries.repartition(n_tasks, "length", "block").groupBy("length", "block")
     best = F.min(F.struct((-F.col("best_n")).alias("negated_n"), "best"))
     return (
         found.applyInArrow(_search_block, NEAR_WORDS)
