@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from matinee.functions.arrays import locate, span_positions, spans
 from matinee.limits import Limit
 from matinee.llm.columns import bounded_slices, per_text, utf8, with_fields, working_name
-from matinee.llm.storage import stored_result
+from matinee.llm.storage import releasing_shuffles, stored_result
 from matinee.llm.suffix_automaton import SuffixAutomaton
 from matinee.operators.joins import lookup
 from matinee.operators.partitioning import bucket, spread
@@ -262,7 +262,8 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     """
     if min_words < 1:
         raise ValueError("a run needs at least one word")
-    found = stored_result(documents.sparkSession, lambda: _repeated_spans(documents, min_words))
+    with releasing_shuffles(documents.sparkSession):
+        found = stored_result(documents.sparkSession, lambda: _repeated_spans(documents, min_words))
     key, repeats = working_name("document"), working_name("spans")
     keyed = documents.withColumn(key, F.struct(F.col("doc_id").cast("bigint"), _text_hash().alias("text_hash")))
     joined = keyed.join(found.select(F.struct(*DOCUMENT).alias(key), F.col("spans").alias(repeats)), key, "left")
