@@ -7,8 +7,9 @@ words, and neighbouring windows with the same home form a passage. A shard of th
 of some homes, and therefore the first occurrence of every window that is routed to it. Hashes decide only where a
 passage goes; what is removed is decided by the automata, on the words themselves.
 
-The automata are broadcast while the whole reference is within ``BROADCAST_WORDS``. Beyond that, each shard is copied
-only to the tasks that stream passages through it.
+One shard of bounded size holds the most copied passages and is always broadcast, so that what a large part of the corpus
+shares is settled without a shuffle. The other automata are broadcast while they are within ``BROADCAST_WORDS``
+together. Beyond that, each shard is copied only to the tasks that stream passages through it.
 """
 
 import pickle
@@ -50,6 +51,7 @@ PASSAGE_WINDOWS = 256
 # A mark in a few places is at home in one of them, which keeps a copied text together. A mark in many places is a
 # home of its own. One in very many is crowded, and each of its windows is a home, so that no shard can grow with it.
 FEW_PLACES, MANY_PLACES = 32, 4096
+CROWDED = 0
 
 # The most crowded marks are spotted in a sample of the rows, so that they are never gathered in one task.
 ROWS_PER_SAMPLED_ROW = 32
@@ -108,14 +110,14 @@ def _spotted_marks(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def _homes(rows: DataFrame, min_words: int) -> DataFrame:
-    """Per ``row``, the ``homes`` of the marks that other documents have too. That of a crowded mark is null."""
+    """Per ``row``, the ``homes`` of the marks that other documents have too. A crowded mark has ``CROWDED``."""
     marks = _occurrences(rows, min_words).withColumn("origin", F.spark_partition_id())
     marks = marks.join(F.broadcast(_spotted_marks(rows, min_words)), "mark", "left")
     salted = marks.select("doc_id", "place", "mark", F.when(F.col("is_spotted"), F.col("origin")).alias("salt"))
     totals = F.min("doc_id"), F.max("doc_id"), F.min("place"), F.count("*")
     earliest, latest, some_place, n_places = (total.over(Window.partitionBy("mark", "salt")) for total in totals)
     is_crowded = F.isnotnull("salt") | (n_places > MANY_PLACES)
-    home = F.when(is_crowded, None).when(n_places > FEW_PLACES, F.col("mark")).otherwise(some_place)
+    home = F.when(is_crowded, CROWDED).when(n_places > FEW_PLACES, F.col("mark")).otherwise(some_place)
     has_later, has_earlier = ((is_crowded | (F.col("doc_id") != other)).cast("int") for other in (latest, earliest))
     roles = (REFERENCED * has_later + STREAMED * has_earlier).cast("tinyint")
     judged = salted.withColumns({"row": F.shiftright("place", SECTION_BITS), "home": home, "roles": roles})
@@ -126,19 +128,15 @@ def _homes(rows: DataFrame, min_words: int) -> DataFrame:
 def _passages_of(text: bytes, entries: pa.StructArray, min_words: int) -> Iterator[tuple]:
     """The start, length, home, roles and words of every run of windows with shared marks and one home."""
     words = text.split()
-    hashes, (marks, homes, roles) = _word_hashes(words), entries.flatten()
-    found = locate(marks.to_numpy(), _window_marks(hashes, min_words))
+    marks, homes, roles = (values.to_numpy() for values in entries.flatten())
+    found = locate(marks, _window_marks(_word_hashes(words), min_words))
     if not len(windows := np.flatnonzero(found >= 0)):
         return
-    found = found[windows]
-    homes = homes.take(found)
-    if homes.null_count:
-        homes = pc.coalesce(homes, _run_hashes(hashes, min_words)[windows])
-    homes, begins = homes.to_numpy(), windows % PASSAGE_WINDOWS == 0
+    homes, roles, begins = homes[found[windows]], roles[found[windows]], windows % PASSAGE_WINDOWS == 0
     begins[0], begins[1:] = True, begins[1:] | (windows[1:] > windows[:-1] + 1) | (homes[1:] != homes[:-1])
     firsts = np.flatnonzero(begins)
     sizes = np.append(firsts[1:], len(windows)) - firsts + min_words - 1
-    passages = windows[firsts], sizes, homes[firsts], np.bitwise_or.reduceat(roles.to_numpy()[found], firsts)
+    passages = windows[firsts], sizes, homes[firsts], np.bitwise_or.reduceat(roles, firsts)
     for start, size, *route in zip(*(values.tolist() for values in passages)):
         yield start, size, *route, b" ".join(words[start : start + size])
 
@@ -158,7 +156,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], min_words: int, schema: pa.
 
 def _maximal_matches(automaton: SuffixAutomaton, passages: pa.Table, min_words: int) -> pa.Table:
     """The matches of at least ``min_words`` that the next word does not extend, as positions in their documents."""
-    lengths = automaton.matching_statistics(passages["passage"], np.asarray(passages["doc_id"]))
+    lengths = automaton.matching_statistics(passages["passage"], passages["doc_id"])
     sizes = np.asarray(passages["n_words"], np.int64)
     rows, positions = np.arange(len(sizes)).repeat(sizes), span_positions(np.asarray(passages["start"]), sizes)
     is_extended = np.append((lengths[1:] > lengths[:-1]) & (rows[1:] == rows[:-1]), False)[: len(lengths)]
@@ -168,6 +166,36 @@ def _maximal_matches(automaton: SuffixAutomaton, passages: pa.Table, min_words:
     return pa.table({**owners, "start": stops - lengths[ends], "stop": stops})
 
 
+def _settle_or_split(passage: dict, repeats: np.ndarray, min_words: int) -> Iterator[tuple]:
+    """Runs of windows that ``repeats`` marks become passages without a role, and each other window one of its own."""
+    owner, start = [passage[name] for name in DOCUMENT], passage["start"]
+    for first, stop in np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).tolist():
+        yield *owner, start + first, stop - first + min_words - 1, CROWDED, 0, b""
+    if not repeats.all():
+        homes = _run_hashes(_word_hashes(words := passage["passage"].split()), min_words).tolist()
+        for at in np.flatnonzero(~repeats).tolist():
+            yield *owner, start + at, min_words, homes[at], REFERENCED | STREAMED, b" ".join(words[at : at + min_words])
+
+
+def _sift_crowded(crowded: DataFrame, min_words: int, schema: pa.Schema) -> DataFrame:
+    """Stream crowded passages past the most copied of them. A window that has matched is no first occurrence."""
+    spark = crowded.sparkSession
+    distinct = crowded.groupBy("passage").agg(F.min("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"))
+    n_passages = SHARD_WORDS.value(spark) // (PASSAGE_WINDOWS + min_words) + 1
+    most_copied = distinct.orderBy(F.desc("n_words"), "doc_id").limit(n_passages).toArrow()
+    automaton = spark.sparkContext.broadcast(vars(SuffixAutomaton.build(most_copied)))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in bounded_slices(pc.binary_length(batch["passage"]))):
+                lengths = SuffixAutomaton(**automaton.value).matching_statistics(rows["passage"], rows["doc_id"])
+                repeats = (lengths[span][min_words - 1 :] >= min_words for span in spans(rows["n_words"].to_numpy()))
+                parts = map(partial(_settle_or_split, min_words=min_words), rows.to_pylist(), repeats)
+                yield pa.record_batch(list(zip(*chain.from_iterable(parts))), schema)
+
+    return materialize(crowded.mapInArrow(sift, PASSAGES))
+
+
 def _stream_past_broadcast(reference: DataFrame, passages: DataFrame, n_shards: int, min_words: int) -> DataFrame:
     """Tasks build the automata, and the passages stay where they are."""
 
@@ -209,8 +237,12 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"), _text_hash().alias("text_hash"))
     rows = spread(rows.dropna(subset="doc_id")).withColumn("row", F.shiftright(F.xxhash64(*DOCUMENT), SECTION_BITS))
-    cut = partial(_cut_passages, min_words=min_words, schema=to_arrow_schema(StructType.fromDDL(PASSAGES)))
+    schema = to_arrow_schema(StructType.fromDDL(PASSAGES))
+    cut = partial(_cut_passages, min_words=min_words, schema=schema)
     passages = materialize(lookup(rows, _homes(rows, min_words), "row").mapInArrow(cut, PASSAGES))
+    if not (crowded := passages.where(F.col("home") == CROWDED)).isEmpty():
+        passages = passages.where(F.col("home") != CROWDED).union(_sift_crowded(crowded, min_words, schema))
+    settled = passages.where("roles = 0").selectExpr(*DOCUMENT, "start", "start + n_words AS stop")
 
     offered, passages = (passages.where(f"roles & {role} > 0").drop("roles") for role in (REFERENCED, STREAMED))
     reference = materialize(offered.groupBy("home", "passage", "n_words").agg(F.min("doc_id").alias("doc_id")))
@@ -221,7 +253,8 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
         matches = _stream_past_broadcast(*sharded, n_shards, min_words)
     else:
         matches = _stream_through_tiles(*sharded, min_words)
-    return matches.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("spans"))
+    in_order = F.sort_array(F.collect_set(F.array("start", "stop")))
+    return matches.union(settled).groupBy(*DOCUMENT).agg(in_order.alias("spans"))
 
 
 def _without(text: bytes, repeats: list[list[int]] | None) -> tuple:

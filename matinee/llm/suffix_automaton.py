@@ -10,13 +10,15 @@ import pyarrow.compute as pc
 
 from matinee.functions.arrays import list_lengths
 
+ArrowColumn = pa.Array | pa.ChunkedArray
+
 ROOT = 0
 
 # Two symbols stand for no word: one follows every reference passage, and one replaces the words that none of them has.
 N_SPECIAL_SYMBOLS = 2
 
 
-def _words(passages: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def _words(passages: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     lists = pc.split_pattern(passages.combine_chunks() if isinstance(passages, pa.ChunkedArray) else passages, " ")
     return lists.flatten(), list_lengths(lists)
 
@@ -79,12 +81,12 @@ class SuffixAutomaton:
         owners = np.asarray(reference["doc_id"]).repeat(sizes + 1)[first_ends]
         return cls(encoded.dictionary, keys[order], targets[order], *np.array([links, lengths], np.int32), owners)
 
-    def matching_statistics(self, passages: pa.Array | pa.ChunkedArray, doc_ids: np.ndarray) -> np.ndarray:
+    def matching_statistics(self, passages: ArrowColumn, doc_ids: ArrowColumn) -> np.ndarray:
         """For each word of the passages in turn, the longest run ending there that a smaller document id holds too.
 
         All passages walk the automaton together, so a step is a few array operations.
         """
-        words, sizes = _words(passages)
+        (words, sizes), doc_ids = _words(passages), np.asarray(doc_ids)
         n_symbols = len(self.vocabulary) + N_SPECIAL_SYMBOLS
         symbols = np.asarray(pc.index_in(words, self.vocabulary).fill_null(n_symbols - 1))
         statistics, stops = np.zeros(len(symbols), np.int32), sizes.cumsum()

@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,6 +9,7 @@ from hypothesis import strategies as st
 from matinee.llm import jobs, jobs_sql, substring_dedup
 from matinee.llm.substring_dedup import BROADCAST_WORDS, SHARD_WORDS, remove_repeated_spans
 from matinee.llm.suffix_automaton import SuffixAutomaton
+from matinee.sources.scratch import temporary_scratch
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, made_up_words, prose, run_corpus_sql, texts_table, with_clashes
 from tests.settings import with_settings
@@ -71,7 +71,7 @@ def test_matching_statistics_equal_a_search_of_all_earlier_passages(reference, s
 
     automaton, asked = SuffixAutomaton.build(table(reference)), table(streamed)
     expected = [longest(doc_id, text[: end + 1]) for doc_id, text in streamed for end in range(len(text))]
-    assert automaton.matching_statistics(asked["passage"], np.asarray(asked["doc_id"])).tolist() == expected
+    assert automaton.matching_statistics(asked["passage"], asked["doc_id"]).tolist() == expected
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -88,6 +88,17 @@ def test_crowded_marks_lose_nothing(spark, monkeypatch, rows_per_sampled_row):
     _assert_exact(texts_table(with_settings(spark, LAYOUTS["tiles"]), rows), rows)
 
 
+def test_mass_copies_are_settled_by_the_broadcast_shard_and_never_routed(spark, monkeypatch):
+    routed, stream = [], substring_dedup._stream_through_tiles
+    monkeypatch.setattr(substring_dedup, "MANY_PLACES", 50)
+    monkeypatch.setattr(substring_dedup, "_stream_through_tiles", lambda *given: routed.append(given) or stream(*given))
+    rows = [(number, prose(400, "copied") if number % 3 else prose(30, number)) for number in range(300)]
+    with temporary_scratch(spark):
+        substring_dedup._repeated_spans(texts_table(with_settings(spark, LAYOUTS["tiles"]), rows), 13)
+        assert routed[0][1].select("doc_id").distinct().collect() == [(1,)]
+    _assert_exact(texts_table(spark, rows), rows)
+
+
 @pytest.mark.parametrize("length", [1, 2, 9])
 def test_other_lengths_on_texts_of_two_words(spark, length):
     choose = random.Random(length)
