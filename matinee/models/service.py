@@ -21,10 +21,6 @@ EXPLANATION_RESPONSE = (
     " reason string, first_movie_id bigint, second_movie_id bigint, explanation string"
 )
 SIMILAR_MOVIES = "array<struct<movie_id: bigint, title: string, year: int, similarity_score: double>>"
-SIMILAR_RESPONSE = (
-    "request_id bigint, code int, status string, message string, target_title string, target_id bigint,"
-    f" similar_movies {SIMILAR_MOVIES}"
-)
 
 
 def _by_resolution(missing: object, not_found: object, found: object) -> Column:
