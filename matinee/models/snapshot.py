@@ -5,10 +5,11 @@ manifest that pins a version of the matrix and of each model, and publishing it
 answer. Whatever stops before that step leaves the earlier snapshot in use.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import islice
+from typing import Any
 
 from matinee.models.factors import FactorModel
 from matinee.models.matrix import OUTPUT as MATRIX_OUTPUT
@@ -30,7 +31,8 @@ _MODEL_OUTPUTS = [*(kind.OUTPUT for kind in KINDS.values()), f"{SEARCH_INDEXES}/
 
 # What grows with every refresh or training run, each output before those that it relies on.
 PUBLISHED = [OUTPUT, *(folder + name for name in _MODEL_OUTPUTS for folder in ("", f"{ALL_RATINGS}/"))]
-EXPIRING = [*PUBLISHED, rating_store.OUTPUT, "user_lists", "answers"]
+_LOGS = ["rating_feed", "recommend_requests", "pair_requests", "title_requests"]
+EXPIRING = [*PUBLISHED, rating_store.OUTPUT, "user_lists", "answers", *(f"quarantine/{log}" for log in _LOGS)]
 
 
 def _pin(workspace: Workspace, output: str, version: str | None) -> list[str]:
@@ -57,7 +59,7 @@ def publish_snapshot(workspace: Workspace, models: ModelSet, is_refreshed: bool
 def load_snapshot(workspace: Workspace, version: Version) -> ModelSet:
     """The models that a snapshot pins. One that is damaged is logged and disables only itself."""
 
-    def load(kind: type, own_name: str, pin: Pin):
+    def load(kind: type, own_name: str, pin: Pin) -> Any:
         folder = pin.output.removesuffix(own_name).rstrip("/")
         return kind.load(workspace.child(folder) if folder else workspace, pin.version)
 
@@ -98,7 +100,7 @@ def _relied_on(ratings: dict[int, str], output: str, version: Version) -> Iterat
         yield Pin(rating_store.OUTPUT, ratings[version.facts["merged"]])
 
 
-def expire_versions(workspace: Workspace, n_kept: int, outputs: list[str] = EXPIRING) -> list[Fate]:
+def expire_versions(workspace: Workspace, n_kept: int, outputs: Sequence[str] = EXPIRING) -> list[Fate]:
     """Expire all versions of ``outputs`` but the newest ``n_kept`` of each and those that are in use.
 
     In use are the held versions of the ratings, and all that the newest ``n_kept`` snapshots and models rely on.
