@@ -120,14 +120,18 @@ def with_fingerprints(documents: DataFrame) -> DataFrame:
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
-    """How alike two stored fingerprints are, from 0 to 1 and symmetric; null if one is missing."""
+    """How alike two stored fingerprints are, from 0 to 1 and symmetric; null if one is missing.
+
+    Those of long texts are compared whole, in bounded memory and in time that grows with the product of the lengths.
+    """
     return _per_row(lambda: lambda *pair: digest_likeness(*pair) if all(pair) else None, "double", left, right)
 
 
 def compared(text: str | Column, *others: str | Column) -> Column:
     """The ``fingerprint`` of a text and, in ``others``, the ``fingerprint`` and ``likeness`` of each further text.
 
-    A text that recurs in neighbouring rows is digested once.
+    A null text counts as empty, long ones are compared whole as in ``likeness``, and one that recurs in neighbouring
+    rows is digested once.
     """
     texts_in_two_rows = 2 * (len(others) + 1)
 

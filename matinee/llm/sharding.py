@@ -96,7 +96,7 @@ def assign_shards(frame: DataFrame, n_shards: int, keys: Sequence[str] = ("doc_i
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder per shard. Read in name order, its files hold the slots in order.
 
-    Tasks take ranges of slots, so a shard may be far larger than a task.
+    Tasks take ranges of slots, so a shard may be far larger than a task. An empty table gives no subfolder.
     """
     ranges = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ranges.write.partitionBy("shard").parquet(path)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.ordering import top_per_group
@@ -148,7 +148,7 @@ def _pair_divergences(shares: DataFrame, groups: DataFrame, terms_per_block: int
     n_panels = F.ceil(F.col("n_sources") / sources_per_panel).cast("int")
     n_shares = F.greatest(F.ceil(F.col("n_terms") / terms_per_block), F.lit(1)).cast("int")
 
-    def in_blocks(rows: DataFrame, term_share: Column, *columns: str | Column):
+    def in_blocks(rows: DataFrame, term_share: Column, *columns: str | Column) -> GroupedData:
         panels = {"panel": F.pmod(F.xxhash64("source"), n_panels), "facing": F.explode(numbers_below(n_panels))}
         placed = rows.withColumn("term_share", term_share).withColumns(panels)
         corners = F.least(*panels).alias("low"), F.greatest(*panels).alias("high")
@@ -187,9 +187,8 @@ def audit_sources(
     """
     texts = documents.select(*(utf8(name).alias(name) for name in (*GROUP, "text")))
     counts = materialize(_kept_counts(texts, min_documents))
-    totals = _group_totals(texts, counts)
-    groups = materialize(totals)
-    shares = counts.join(groups.toDF(*totals.columns), GROUP).withColumn("share", _share("n", "total"))
+    groups = materialize(_group_totals(texts, counts))
+    shares = counts.join(groups.toDF(*groups.columns), GROUP).withColumn("share", _share("n", "total"))
 
     order = [F.desc("value"), F.col("item")]
     pairs = _pair_divergences(shares, groups, terms_per_block, sources_per_panel)

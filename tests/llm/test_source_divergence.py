@@ -1,3 +1,5 @@
+"""All sources and texts are made up for the tests."""
+
 import random
 import re
 from collections import Counter

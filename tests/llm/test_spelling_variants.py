@@ -1,3 +1,5 @@
+"""All words and misspellings are made up for the tests."""
+
 import random
 from collections import Counter
 from itertools import product

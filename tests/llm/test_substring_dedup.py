@@ -1,3 +1,5 @@
+"""All texts and their copies are made up for the tests."""
+
 import random
 from collections import Counter
 
