@@ -1,20 +1,19 @@
 """Removal of long word sequences that an earlier document holds too, by matching statistics on suffix automata.
 
-The corpus is its own reference, and no document can visit the automata of all of it. So documents are routed. The
-*mark* of a window of words is the smallest hash among its shorter runs, and equal windows have equal marks. Windows
-whose mark no other document has cannot be repeats. All others are given a *home* that depends on nothing but their
-words, and neighbouring windows with the same home form a passage. A shard of the reference holds the distinct passages
-of some homes, and therefore the first occurrence of every window that is routed to it. Hashes decide only where a
-passage goes; what is removed is decided by the automata, on the words themselves.
-
-One shard of bounded size holds the most copied passages and is always broadcast, so that what a large part of the corpus
-shares is settled without a shuffle. The other automata are broadcast while they are within ``BROADCAST_WORDS``
-together. Beyond that, each shard is copied only to the tasks that stream passages through it.
+The corpus is its own reference, and no document can visit the automata of all of it. So documents are routed by the
+marks of their windows. A window whose mark no other document has cannot be a repeat. All others are given a *home* that
+depends on nothing but their words, and neighbouring windows with the same home form a passage. A shard of the reference
+holds the distinct passages of some homes, and therefore the first occurrence of every window that is routed to it.
+Hashes decide only where a passage goes; what is removed is decided by the automata, on the words themselves.
+
+One shard of bounded size holds the most copied passages and is always broadcast, so that what much of the corpus shares
+is settled without a shuffle. The other automata are broadcast while they are within ``BROADCAST_WORDS`` together.
+Beyond that, each shard is copied only to the tasks that stream passages through it.
 """
 
 import pickle
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from matinee.functions.arrays import locate, span_positions, spans
+from matinee.functions.arrays import encode, list_rows, locate, span_positions, spans
 from matinee.limits import Limit
-from matinee.llm.columns import bounded_slices, per_text, utf8, with_fields, working_name
+from matinee.llm.columns import bounded_slices, utf8, with_fields, working_name
 from matinee.llm.storage import releasing_shuffles, stored_result
 from matinee.llm.suffix_automaton import SuffixAutomaton
+from matinee.llm.window_marks import LONGEST_RUN, Words
 from matinee.operators.joins import lookup
 from matinee.operators.partitioning import bucket, spread
 from matinee.operators.tiles import visit_blocks
@@ -46,7 +46,6 @@ STREAMED_PER_SHARD_WORD = 6
 # A place is a section of a row. Its number holds a hash of the row, and the section in the lowest bits.
 SECTION_WINDOWS = 2048
 SECTION_BITS = 16
-PASSAGE_WINDOWS = 256
 
 # A mark in a few places is at home in one of them, which keeps a copied text together. A mark in many places is a
 # home of its own. One in very many is crowded, and each of its windows is a home, so that no shard can grow with it.
@@ -61,43 +60,32 @@ MAX_SPOTTED_MARKS = 100_000
 REFERENCED, STREAMED = 1, 2
 
 DOCUMENT = ["doc_id", "text_hash"]
+OCCURRENCES = "doc_id bigint, place bigint, mark bigint"
 PASSAGES = "doc_id bigint, text_hash bigint, start int, n_words int, home bigint, roles tinyint, passage binary"
 MATCHES = "doc_id bigint, text_hash bigint, start int, stop int"
 CLEANED = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 
 
-def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The hash of a run is the sum of a hash of each two neighbours in it."""
-    if length == 1:
-        return hashes.view(np.int64)
-    sums = np.zeros_like(hashes)
-    np.cumsum(hashes[:-1] * (hashes[1:] >> 7 | 1), out=sums[1:])
-    return (sums[length - 1 :] - sums[: 1 - length]).view(np.int64)
-
-
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def _window_marks(hashes: np.ndarray, min_words: int) -> np.ndarray:
-    """The mark of each window of ``min_words``. About every fourth window brings a new one."""
-    if (n_windows := len(hashes) - min_words + 1) < 1:
-        return np.empty(0, np.int64)
-    runs = _run_hashes(hashes, (min_words + 1) // 2)
-    return reduce(np.minimum, (runs[shift : shift + n_windows] for shift in range(len(runs) - n_windows + 1)))
+def _in_slices(rows: DataFrame, text: str, columns_of: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
+    """The columns that a function makes of each slice of the rows with a bounded amount of ``text``."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(pc.binary_length(batch[text])):
+                yield pa.record_batch(columns_of(batch[part]), fields)
 
-def _marks_by_section(text: bytes, min_words: int) -> list[np.ndarray]:
-    marks = _window_marks(_word_hashes(text.split()), min_words)
-    sections = (np.sort(marks[start : start + SECTION_WINDOWS]) for start in range(0, len(marks), SECTION_WINDOWS))
-    return [section[np.append(True, section[1:] != section[:-1])] for section in sections]
+    return rows.mapInArrow(run, schema)
 
 
 def _occurrences(rows: DataFrame, min_words: int) -> DataFrame:
-    marks = per_text(partial(_marks_by_section, min_words=min_words), "text", "array<array<bigint>>")
-    sections = rows.withColumn("marks", marks).select("doc_id", "row", F.posexplode("marks").alias("section", "marks"))
-    place = F.shiftleft("row", SECTION_BITS) + F.col("section") % (1 << SECTION_BITS)
-    return sections.select("doc_id", place.alias("place"), F.explode("marks").alias("mark"))
+    def marks_of(documents: pa.RecordBatch) -> list:
+        runs = Words(documents["text"].to_pylist()).mark_runs(min_words)
+        sections = runs.starts // SECTION_WINDOWS % (1 << SECTION_BITS)
+        places = (documents["row"].to_numpy()[runs.texts] << SECTION_BITS) + sections
+        return [documents["doc_id"].take(runs.texts), places, runs.marks]
+
+    return _in_slices(rows, "text", marks_of, OCCURRENCES)
 
 
 def _spotted_marks(rows: DataFrame, min_words: int) -> DataFrame:
@@ -125,33 +113,23 @@ def _homes(rows: DataFrame, min_words: int) -> DataFrame:
     return judged.where("roles > 0").groupBy("row").agg(entries.alias("homes"))
 
 
-def _passages_of(text: bytes, entries: pa.StructArray, min_words: int) -> Iterator[tuple]:
-    """The start, length, home, roles and words of every run of windows with shared marks and one home."""
-    words = text.split()
-    marks, homes, roles = (values.to_numpy() for values in entries.flatten())
-    found = locate(marks, _window_marks(_word_hashes(words), min_words))
-    if not len(windows := np.flatnonzero(found >= 0)):
-        return
-    homes, roles, begins = homes[found[windows]], roles[found[windows]], windows % PASSAGE_WINDOWS == 0
-    begins[0], begins[1:] = True, begins[1:] | (windows[1:] > windows[:-1] + 1) | (homes[1:] != homes[:-1])
-    firsts = np.flatnonzero(begins)
-    sizes = np.append(firsts[1:], len(windows)) - firsts + min_words - 1
-    passages = windows[firsts], sizes, homes[firsts], np.bitwise_or.reduceat(roles, firsts)
-    for start, size, *route in zip(*(values.tolist() for values in passages)):
-        yield start, size, *route, b" ".join(words[start : start + size])
-
-
-def _cut_passages(batches: Iterator[pa.RecordBatch], min_words: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in (batch[part] for part in bounded_slices(pc.binary_length(batch["text"]))):
-            columns = (rows[name].to_pylist() for name in (*DOCUMENT, "text"))
-            passages = [
-                (doc_id, text_hash, *passage)
-                for doc_id, text_hash, text, entries in zip(*columns, rows["homes"])
-                for passage in _passages_of(text, entries.values, min_words)
-            ]
-            if passages:
-                yield pa.record_batch(list(zip(*passages)), schema)
+def _passages_of(documents: pa.RecordBatch, min_words: int) -> list:
+    """The ``PASSAGES``: all runs of windows with shared marks and one home."""
+    runs = (words := Words(documents["text"].to_pylist())).mark_runs(min_words)
+    marks, homes, roles = (values.to_numpy() for values in documents["homes"].flatten().flatten())
+    distinct, numbers = encode(marks)
+    shared = np.flatnonzero((found := locate(distinct, runs.marks)) >= 0)
+    keys = list_rows(documents["homes"]) * len(distinct) + numbers
+    entries = locate(keys, runs.texts[shared] * len(distinct) + found[shared])
+    shared, entries = shared[entries >= 0], entries[entries >= 0]
+
+    texts, starts, homes = runs.texts[shared], runs.starts[shared], homes[entries]
+    is_apart = (np.diff(shared, prepend=-2) > 1) | (starts % LONGEST_RUN == 0)
+    firsts = np.flatnonzero(is_apart | (homes != np.roll(homes, 1)))
+    texts, starts, n_words = texts[firsts], starts[firsts], np.add.reduceat(runs.sizes[shared], firsts) + min_words - 1
+    route = homes[firsts], np.bitwise_or.reduceat(roles[entries], firsts)
+    owners = (documents[name].take(texts) for name in DOCUMENT)
+    return [*owners, starts, n_words, *route, words.passages(words.firsts[texts] + starts, n_words)]
 
 
 def _maximal_matches(automaton: SuffixAutomaton, passages: pa.Table, min_words: int) -> pa.Table:
@@ -166,34 +144,35 @@ def _maximal_matches(automaton: SuffixAutomaton, passages: pa.Table, min_words:
     return pa.table({**owners, "start": stops - lengths[ends], "stop": stops})
 
 
-def _settle_or_split(passage: dict, repeats: np.ndarray, min_words: int) -> Iterator[tuple]:
-    """Runs of windows that ``repeats`` marks become passages without a role, and each other window one of its own."""
-    owner, start = [passage[name] for name in DOCUMENT], passage["start"]
-    for first, stop in np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).tolist():
-        yield *owner, start + first, stop - first + min_words - 1, CROWDED, 0, b""
-    if not repeats.all():
-        homes = _run_hashes(_word_hashes(words := passage["passage"].split()), min_words).tolist()
-        for at in np.flatnonzero(~repeats).tolist():
-            yield *owner, start + at, min_words, homes[at], REFERENCED | STREAMED, b" ".join(words[at : at + min_words])
-
-
-def _sift_crowded(crowded: DataFrame, min_words: int, schema: pa.Schema) -> DataFrame:
+def _sifted(automaton: SuffixAutomaton, passages: pa.RecordBatch, min_words: int) -> list:
+    """Each run of matching windows becomes a passage without a role, and each other window a passage of its own."""
+    n_windows, words = passages["n_words"].to_numpy() - min_words + 1, Words(passages["passage"].to_pylist())
+    windows, rows = span_positions(words.firsts[:-1], n_windows), np.arange(len(n_windows)).repeat(n_windows)
+    lengths = automaton.matching_statistics(passages["passage"], passages["doc_id"])
+    is_new = lengths[windows + min_words - 1] < min_words
+    firsts = np.flatnonzero(is_new | np.roll(is_new, 1) | (windows == words.firsts[rows]))
+    n_words = np.diff(firsts, append=len(windows)) + min_words - 1
+    windows, rows, is_new = windows[firsts], rows[firsts], is_new[firsts]
+    texts = np.full(len(windows), b"", object)
+    texts[is_new] = np.array(words.passages(windows[is_new], min_words), object)
+    starts = passages["start"].to_numpy()[rows] + windows - words.firsts[rows]
+    homes = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts)).view(np.int64)
+    route = homes, is_new * (REFERENCED | STREAMED)
+    return [*(passages[name].take(rows) for name in DOCUMENT), starts, n_words, *route, texts]
+
+
+def _sift_crowded(crowded: DataFrame, min_words: int) -> DataFrame:
     """Stream crowded passages past the most copied of them. A window that has matched is no first occurrence."""
     spark = crowded.sparkSession
     distinct = crowded.groupBy("passage").agg(F.min("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"))
-    n_passages = SHARD_WORDS.value(spark) // (PASSAGE_WINDOWS + min_words) + 1
+    n_passages = SHARD_WORDS.value(spark) // (LONGEST_RUN + min_words) + 1
     most_copied = distinct.orderBy(F.desc("n_words"), "doc_id").limit(n_passages).toArrow()
-    automaton = spark.sparkContext.broadcast(vars(SuffixAutomaton.build(most_copied)))
+    shared = spark.sparkContext.broadcast(vars(SuffixAutomaton.build(most_copied)))
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch[part] for part in bounded_slices(pc.binary_length(batch["passage"]))):
-                lengths = SuffixAutomaton(**automaton.value).matching_statistics(rows["passage"], rows["doc_id"])
-                repeats = (lengths[span][min_words - 1 :] >= min_words for span in spans(rows["n_words"].to_numpy()))
-                parts = map(partial(_settle_or_split, min_words=min_words), rows.to_pylist(), repeats)
-                yield pa.record_batch(list(zip(*chain.from_iterable(parts))), schema)
+    def sift(passages: pa.RecordBatch) -> list:
+        return _sifted(SuffixAutomaton(**shared.value), passages, min_words)
 
-    return materialize(crowded.mapInArrow(sift, PASSAGES))
+    return materialize(_in_slices(crowded, "passage", sift, PASSAGES))
 
 
 def _stream_past_broadcast(reference: DataFrame, passages: DataFrame, n_shards: int, min_words: int) -> DataFrame:
@@ -237,11 +216,10 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"), _text_hash().alias("text_hash"))
     rows = spread(rows.dropna(subset="doc_id")).withColumn("row", F.shiftright(F.xxhash64(*DOCUMENT), SECTION_BITS))
-    schema = to_arrow_schema(StructType.fromDDL(PASSAGES))
-    cut = partial(_cut_passages, min_words=min_words, schema=schema)
-    passages = materialize(lookup(rows, _homes(rows, min_words), "row").mapInArrow(cut, PASSAGES))
+    homed = lookup(rows, _homes(rows, min_words), "row")
+    passages = materialize(_in_slices(homed, "text", partial(_passages_of, min_words=min_words), PASSAGES))
     if not (crowded := passages.where(F.col("home") == CROWDED)).isEmpty():
-        passages = passages.where(F.col("home") != CROWDED).union(_sift_crowded(crowded, min_words, schema))
+        passages = passages.where(F.col("home") != CROWDED).union(_sift_crowded(crowded, min_words))
     settled = passages.where("roles = 0").selectExpr(*DOCUMENT, "start", "start + n_words AS stop")
 
     offered, passages = (passages.where(f"roles & {role} > 0").drop("roles") for role in (REFERENCED, STREAMED))
@@ -265,7 +243,7 @@ def _without(text: bytes, repeats: list[list[int]] | None) -> tuple:
         else:
             removed.append((start, stop))
     gaps = pairwise([(0, 0), *removed, (len(words), len(words))])
-    kept = list(chain.from_iterable(words[before[1] : after[0]] for before, after in gaps))
+    kept = list(chain.from_iterable(words[before[1] : after[0]] for before, after in gaps)) if removed else words
     return b" ".join(kept), len(words), len(words) - len(kept), removed
 
 

@@ -23,33 +23,35 @@ def _words(passages: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), list_lengths(lists)
 
 
-def _grow(symbols: list[int]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
-    """Per state: its moves, its suffix link, the length of its longest string, and where that string first ends."""
-    moves, links, lengths, first_ends = [{}], [-1], [0], [0]
-    last = ROOT
-    for position, symbol in enumerate(symbols):
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(ROOT)
-        lengths.append(position + 1)
-        first_ends.append(position)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
+def _grow(symbols: list[int]) -> tuple[dict[int, dict[int, int]], list[int], list[int], list[int]]:
+    """Per state: its moves, its suffix link, the length of its longest string, and where that string first ends.
+
+    State i is reached by the first i symbols, and clones follow these states. Most states only ever move on to the
+    next, so a state gets a table of moves only when a suffix link or a clone needs it.
+    """
+    links, lengths = [-1] + [ROOT] * len(symbols), list(range(len(symbols) + 1))
+    moves, first_ends = {}, [0, *lengths[:-1]]
+    for last, symbol in enumerate(symbols, 1):
+        state = links[last - 1]
+        while state >= 0:
+            if (own := moves.get(state)) is None:
+                own = moves[state] = {symbols[state]: state + 1}
+            if (target := own.setdefault(symbol, last)) != last:
+                break
             state = links[state]
-        if state < 0:
+        else:
             continue
-        target = moves[state][symbol]
-        if lengths[target] == lengths[state] + 1:
+        if lengths[target] == (length := lengths[state] + 1):
             links[last] = target
             continue
-        clone = len(moves)
-        moves.append(moves[target].copy())
+        clone = len(links)
+        moves[clone] = moves[target].copy() if target in moves else {symbols[target]: target + 1}
         links.append(links[target])
-        lengths.append(lengths[state] + 1)
+        lengths.append(length)
         first_ends.append(first_ends[target])
         links[last] = links[target] = clone
-        while state >= 0 and moves[state].get(symbol) == target:
-            moves[state][symbol] = clone
+        while state >= 0 and (own := moves.get(state)) and own.get(symbol) == target:
+            own[symbol] = clone
             state = links[state]
     return moves, links, lengths, first_ends
 
@@ -74,10 +76,13 @@ class SuffixAutomaton:
         symbols = np.insert(np.asarray(encoded.indices), sizes.cumsum(), len(encoded.dictionary))
         moves, links, lengths, first_ends = _grow(symbols.tolist())
 
-        states = np.arange(len(moves)).repeat(np.fromiter(map(len, moves), np.intp))
-        n_symbols = len(encoded.dictionary) + N_SPECIAL_SYMBOLS
-        keys = states * n_symbols + np.fromiter(chain.from_iterable(moves), np.int32)
-        targets, order = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32), np.argsort(keys)
+        tabled = np.fromiter(moves, np.intp)
+        plain = np.setdiff1d(np.arange(len(symbols)), tabled, assume_unique=True)
+        states = np.append(plain, tabled.repeat(np.fromiter(map(len, moves.values()), np.intp)))
+        labels = np.append(symbols[plain], np.fromiter(chain.from_iterable(moves.values()), np.int32))
+        targets = np.fromiter(chain.from_iterable(map(dict.values, moves.values())), np.int32)
+        keys = states * (len(encoded.dictionary) + N_SPECIAL_SYMBOLS) + labels
+        targets, order = np.append(plain.astype(np.int32) + 1, targets), np.argsort(keys)
         owners = np.asarray(reference["doc_id"]).repeat(sizes + 1)[first_ends]
         return cls(encoded.dictionary, keys[order], targets[order], *np.array([links, lengths], np.int32), owners)
 
