@@ -40,7 +40,7 @@ MIN_WORDS = 13
 
 # The words in one automaton, and in all automata together if they are to be broadcast.
 SHARD_WORDS = Limit("spark.matinee.automatonWords", 200_000)
-BROADCAST_WORDS = Limit("spark.matinee.broadcastWords", 2_000_000)
+BROADCAST_WORDS = Limit("spark.matinee.broadcastWords", 400_000)
 STREAMED_PER_SHARD_WORD = 6
 
 # A place is a section of a row. Its number holds a hash of the row, and the section in the lowest bits.
@@ -161,37 +161,36 @@ def _sifted(automaton: SuffixAutomaton, passages: pa.RecordBatch, min_words: int
     return [*(passages[name].take(rows) for name in DOCUMENT), starts, n_words, *route, texts]
 
 
-def _sift_crowded(crowded: DataFrame, min_words: int) -> DataFrame:
-    """Stream crowded passages past the most copied of them. A window that has matched is no first occurrence."""
-    spark = crowded.sparkSession
-    distinct = crowded.groupBy("passage").agg(F.min("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"))
-    n_passages = SHARD_WORDS.value(spark) // (LONGEST_RUN + min_words) + 1
-    most_copied = distinct.orderBy(F.desc("n_words"), "doc_id").limit(n_passages).toArrow()
-    shared = spark.sparkContext.broadcast(vars(SuffixAutomaton.build(most_copied)))
+def _broadcast_automata(reference: DataFrame, n_shards: int) -> Callable[[int], SuffixAutomaton]:
+    """A function with which tasks open the automaton of a ``block``. Tasks build them; the driver sees only bytes."""
 
-    def sift(passages: pa.RecordBatch) -> list:
-        return _sifted(SuffixAutomaton(**shared.value), passages, min_words)
+    def build(shard: pa.Table) -> pa.Table:
+        return pa.table({"block": shard["block"][:1], "automaton": [pickle.dumps(vars(SuffixAutomaton.build(shard)))]})
 
-    return materialize(_in_slices(crowded, "passage", sift, PASSAGES))
+    built = reference.repartition(n_shards, "block").groupBy("block").applyInArrow(build, "block int, automaton binary")
+    shared = reference.sparkSession.sparkContext.broadcast(dict(built.collect()))
+    return lambda block: SuffixAutomaton(**pickle.loads(shared.value[block]))
 
 
-def _stream_past_broadcast(reference: DataFrame, passages: DataFrame, n_shards: int, min_words: int) -> DataFrame:
-    """Tasks build the automata, and the passages stay where they are."""
+def _sift_crowded(crowded: DataFrame, min_words: int) -> DataFrame:
+    """Stream crowded passages past the most copied of them. A window that has matched is no first occurrence."""
+    distinct = crowded.groupBy("passage").agg(F.min("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"))
+    n_passages = SHARD_WORDS.value(crowded.sparkSession) // (LONGEST_RUN + min_words) + 1
+    most_copied = distinct.orderBy(F.desc("n_words"), "doc_id").limit(n_passages)
+    automaton = _broadcast_automata(most_copied.withColumn("block", F.lit(0)), 1)
+    return materialize(_in_slices(crowded, "passage", lambda rows: _sifted(automaton(0), rows, min_words), PASSAGES))
 
-    def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"block": shard["block"][:1], "automaton": [pickle.dumps(vars(SuffixAutomaton.build(shard)))]})
 
-    shards = reference.repartition(n_shards, "block").groupBy("block")
-    built = shards.applyInArrow(build, "block int, automaton binary").collect()
-    automata = passages.sparkSession.sparkContext.broadcast({block: pickle.loads(arrays) for block, arrays in built})
+def _stream_past_broadcast(reference: DataFrame, passages: DataFrame, n_shards: int, min_words: int) -> DataFrame:
+    """The passages stay where they are."""
+    automaton = _broadcast_automata(reference, n_shards)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             routed = pa.table(batch).sort_by("block")
             blocks, sizes = np.unique(np.asarray(routed["block"]), return_counts=True)
             for block, rows in zip(blocks.tolist(), spans(sizes)):
-                automaton = SuffixAutomaton(**automata.value[block])
-                yield from _maximal_matches(automaton, routed[rows], min_words).to_batches()
+                yield from _maximal_matches(automaton(block), routed[rows], min_words).to_batches()
 
     return passages.mapInArrow(stream, MATCHES)
 
