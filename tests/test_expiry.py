@@ -107,7 +107,8 @@ def test_folders_from_another_run_expire_but_are_left_to_their_owner(spark, work
     copy = Workspace(spark, shutil.copytree(workspace.path, str(tmp_path / "copy")))
     files = _files(copy.path)
     assert shell("expire", "--output", copy.path, "--keep", "3") == 0
-    assert capsys.readouterr().out.count(RECLAIMABLE) == 3 and files.items() <= _files(copy.path).items()
+    unneeded = [Path(line).parent.name for line in capsys.readouterr().out.splitlines() if line.startswith(RECLAIMABLE)]
+    assert unneeded == [OUTPUT] * 3 + ["rating_feed"] * 2 and files.items() <= _files(copy.path).items()
     assert list(RatingStore(copy, store.read()).readable()) == [6, 5, 4]
 
 
