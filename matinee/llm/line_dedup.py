@@ -142,7 +142,8 @@ def _without_frequent_lines(documents: DataFrame, hashed: DataFrame, index: Line
     frequent = lookup(positions, index.frequent_lines(), "line_hash", "left_semi")
     losses = frequent.groupBy(key).agg(F.collect_set("position").alias(dropped))
 
-    joined = lookup(documents.withColumn(key, _document_key()), losses, key, "left")
+    # The losses grow with the corpus, so they are never broadcast.
+    joined = documents.withColumn(key, _document_key()).join(materialize(losses).hint("merge"), key, "left")
     split = joined.withColumns({lines: _lines(or_empty("text")), dropped: F.coalesce(dropped, F.array())})
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     outcome = {
