@@ -96,7 +96,7 @@ def test_approximate_neighbours_are_mostly_true_ones(spark, tables, request):
     tables_dir = request.getfixturevalue(tables)
     found = local(user_neighbourhood.approx_user_neighbours(spark, tables_dir))
     exact = run_sql(tables_dir, USER_NEIGHBOURS).to_pandas()
-    assert _recall(found, exact) >= 0.8
+    assert _recall(found, exact) >= 0.9
     assert not found.duplicated(["user_id", "neighbour_id"]).any() and (found.user_id != found.neighbour_id).all()
     shared = found.merge(exact, on=["user_id", "neighbour_id"])
     np.testing.assert_allclose(shared.similarity_x, shared.similarity_y)
