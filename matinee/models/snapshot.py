@@ -11,6 +11,7 @@ from functools import partial
 from itertools import islice
 from typing import Any
 
+from matinee.models import ledger
 from matinee.models.factors import FactorModel
 from matinee.models.matrix import OUTPUT as MATRIX_OUTPUT
 from matinee.models.matrix import RatingMatrix
@@ -27,12 +28,13 @@ MATRIX = "matrix"
 # Models fitted without holding anything out live in this folder of a workspace, apart from the evaluated ones.
 ALL_RATINGS = "all_ratings"
 
-_MODEL_OUTPUTS = [*(kind.OUTPUT for kind in KINDS.values()), f"{SEARCH_INDEXES}/audience", MATRIX_OUTPUT]
+_MODEL_OUTPUTS = [*(kind.OUTPUT for kind in KINDS.values()), *SEARCH_INDEXES, MATRIX_OUTPUT]
 
 # What grows with every refresh or training run, each output before those that it relies on.
 PUBLISHED = [OUTPUT, *(folder + name for name in _MODEL_OUTPUTS for folder in ("", f"{ALL_RATINGS}/"))]
 _LOGS = ["rating_feed", "recommend_requests", "pair_requests", "title_requests"]
-EXPIRING = [*PUBLISHED, rating_store.OUTPUT, "user_lists", "answers", *(f"quarantine/{log}" for log in _LOGS)]
+_RESULTS = ["user_lists", "answers", *ledger.OUTPUTS]
+EXPIRING = [*PUBLISHED, rating_store.OUTPUT, *_RESULTS, *(f"quarantine/{log}" for log in _LOGS)]
 
 
 def _pin(workspace: Workspace, output: str, version: str | None) -> list[str]:
@@ -103,13 +105,15 @@ def _relied_on(ratings: dict[int, str], output: str, version: Version) -> Iterat
 def expire_versions(workspace: Workspace, n_kept: int, outputs: Sequence[str] = EXPIRING) -> list[Fate]:
     """Expire all versions of ``outputs`` but the newest ``n_kept`` of each and those that are in use.
 
-    In use are the held versions of the ratings, and all that the newest ``n_kept`` snapshots and models rely on.
+    In use are the held versions of the ratings, all that the newest ``n_kept`` snapshots and models rely on, and the
+    newest ``n_kept`` evaluations of each model, finished or not.
     """
     if n_kept < 1:
         raise ValueError("the current version must be kept")
     ratings = {version.number: version.name for version in workspace.output(rating_store.OUTPUT).history()}
     held = (number for number in rating_store.held_versions(workspace).values() if number in ratings)
     wanted = [Pin(rating_store.OUTPUT, ratings[number]) for number in held]
+    wanted += ledger.recent_entries(workspace, n_kept)
     for name in {*PUBLISHED, *outputs}:
         wanted += (Pin(name, version.name) for version in islice(workspace.output(name).history(), n_kept))
     return expire(workspace, outputs, wanted, partial(_relied_on, ratings))

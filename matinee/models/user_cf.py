@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ordering import LIST_LENGTH
 from matinee.functions.stars import clip_to_scale
+from matinee.limits import SHARD_RATINGS
 from matinee.models.matrix import ProfileUpdate, RatingMatrix
 from matinee.models.neighbourhood import NeighbourhoodModel
 from matinee.operators.audience_index import PROFILES, AudienceIndex
@@ -21,7 +22,7 @@ from matinee.sources.layers import LayeredTable
 from matinee.sources.outputs import Version, Workspace
 from matinee.sources.scratch import materialize
 
-SEARCH_INDEXES = "models/user_search"
+AUDIENCE_INDEX, RATER_INDEX = SEARCH_INDEXES = ("models/user_search/audience", "models/user_search/raters")
 RATED = ["movie_ids", "stars"]
 
 
@@ -48,7 +49,8 @@ class UserModel(NeighbourhoodModel):
         """Only users with a profile that somebody left or took on are regrouped, and only the changes are written.
 
         The audience holds the first few copies of each profile. So a user who leaves one may let an unchanged user in,
-        and one who takes it on may push another out.
+        and one who takes it on may push another out. A stored audience index gets the same changes, until they have
+        grown so many that the next search had better build a new one.
         """
         touched = materialize(update.arriving.select(*RATED).union(update.leaving.select(*RATED)).distinct())
         alike = update.matrix.users.join(touched, RATED, "left_semi").select(self.table.columns)
@@ -58,14 +60,23 @@ class UserModel(NeighbourhoodModel):
         gone, layers = before.join(after, "user_id", "left_anti"), self._layers(update.matrix.workspace)
         with layers.output.publish(matrix=update.matrix.version, n_neighbours=self.n_neighbours) as version:
             layers.write(version, entering, onto=layers.output.version(self.version), deleted=gone)
-        return type(self)(update.matrix, layers.read(version), self.n_neighbours, version=version.name)
+        model = type(self)(update.matrix, layers.read(version), self.n_neighbours, version=version.name)
+        if self._stored_index(AUDIENCE_INDEX) and (index := self.audience_index).takes_updates:
+            leaving = before.join(after, ["user_id", *RATED], "left_anti")
+            model._search_index(AUDIENCE_INDEX, partial(index.write_update, entering=entering, leaving=leaving))
+        return model
+
+    def _identity(self, **terms: Any) -> dict[str, Any]:
+        return {"checksum": self.matrix.checksum, "n_neighbours": self.n_neighbours, **terms}
+
+    def _stored_index(self, name: str, **terms: Any) -> Version | None:
+        versions = self.matrix.workspace.output(name).history()
+        return next((version for version in versions if version.facts["for"] == self._identity(**terms)), None)
 
     def _search_index(self, name: str, write: Callable[[Version], None], **terms: Any) -> Version:
         """The stored index of this name for these ratings and ``terms``, written first if there is none."""
-        output = self.matrix.workspace.output(f"{SEARCH_INDEXES}/{name}")
-        identity = {"checksum": self.matrix.checksum, "n_neighbours": self.n_neighbours, **terms}
-        if not (version := next((found for found in output.history() if found.facts["for"] == identity), None)):
-            with output.publish(**{"for": identity}) as version:
+        if not (version := self._stored_index(name, **terms)):
+            with self.matrix.workspace.output(name).publish(**{"for": self._identity(**terms)}) as version:
                 write(version)
         return version
 
@@ -75,12 +86,15 @@ class UserModel(NeighbourhoodModel):
 
     @cached_property
     def rater_index(self) -> RaterIndex:
-        return RaterIndex.build(self.table)
+        terms = {"block_ratings": SHARD_RATINGS.value(self.table.sparkSession)}
+        write = partial(RaterIndex.write, profiles=self.table, **terms)
+        return RaterIndex.open(self._search_index(RATER_INDEX, write, **terms))
 
     @cached_property
     def audience_index(self) -> AudienceIndex:
+        output = self.matrix.workspace.output(AUDIENCE_INDEX)
         write = partial(AudienceIndex.write, profiles=self.table, n_files=self._audience.count)
-        return AudienceIndex.open(self._search_index("audience", write))
+        return AudienceIndex.open(output, self._search_index(AUDIENCE_INDEX, write))
 
     def neighbours(self, users: DataFrame | None = None) -> DataFrame:
         """The most similar other users for some rows of the matrix's ``users``, by default for all."""

@@ -1,9 +1,13 @@
-"""The audience of the user neighbourhood model, laid out so that tasks can sweep it without a shuffle."""
+"""The audience of the user neighbourhood model, laid out so that tasks can sweep it without a shuffle.
+
+It is stored as a *run*: files that follow each other by user id. A refresh leaves that run as it is and stores a second
+one with all changes since, in which an empty profile stands for a user who has left. Tasks merge the two as they read.
+"""
 
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Self
 from urllib.parse import quote
 
@@ -16,29 +20,55 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import list_lengths
 from matinee.limits import BLOCK_BYTES, SHARD_RATINGS
-from matinee.sources.outputs import Version
+from matinee.schemas import conform
+from matinee.sources.layers import BELOW
+from matinee.sources.outputs import MAIN_TABLE, Output, Version
 
 PROFILES = "user_id bigint, movie_ids array<bigint>, stars array<int>, mean_rating double"
 MOVIES = "movie_id bigint, n_raters bigint, mean_deviation double, best_deviation double"
 BYTES_PER_RATING = 32
 
+# Changes that weigh more than this share of the base make every sweep dearer than a new base would.
+MAX_CHANGED_SHARE = 0.5
+
 # Hadoop's names for file systems that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+ARROW_PROFILES = pa.schema(
+    dict(user_id=pa.int64(), movie_ids=pa.list_(pa.int64()), stars=pa.list_(pa.int32()), mean_rating=pa.float64())
+)
 
+Batches = Iterator[pa.RecordBatch]
 BlockReader = Callable[[], Iterable[pa.Table]]
 
 
-def _batches(uris: list[str]) -> Iterator[pa.RecordBatch]:
+def _batches(uris: list[str]) -> Batches:
     for uri in uris:
         scheme, _, rest = quote(uri, safe=string.punctuation).partition(":")
         files, path = pyarrow.fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         with pq.ParquetFile(path, filesystem=files) as file:
-            yield from file.iter_batches(use_threads=False)
-
-
-def _blocks(uris: list[str], max_ratings: int) -> Iterator[pa.Table]:
+            yield from (users.cast(ARROW_PROFILES) for users in file.iter_batches(use_threads=False))
+
+
+def overlaid(base: Batches, changes: Batches) -> Batches:
+    """Merge two runs in order of id, holding one batch of each at a time. A change replaces its user's profile."""
+    old, new = next(base, None), next(changes, None)
+    while old is not None and new is not None:
+        old_ids, new_ids = np.asarray(old["user_id"]), np.asarray(new["user_id"])
+        n_old, n_new = (np.searchsorted(ids, min(old_ids[-1], new_ids[-1]), "right") for ids in (old_ids, new_ids))
+        unchanged = old.slice(0, n_old).filter(~np.isin(old_ids[:n_old], new_ids[:n_new]))
+        yield pa.concat_batches([unchanged, new.slice(0, n_new)]).sort_by("user_id")
+        old = old.slice(n_old) if n_old < old.num_rows else next(base, None)
+        new = new.slice(n_new) if n_new < new.num_rows else next(changes, None)
+    for head, rest in ((old, base), (new, changes)):
+        if head is not None:
+            yield head
+            yield from rest
+
+
+def _blocks(runs: list[list[str]], max_ratings: int) -> Iterator[pa.Table]:
     parts, room = [], max_ratings
-    for users in _batches(uris):
+    for stored in reduce(overlaid, map(_batches, runs)):
+        users = stored.filter(list_lengths(stored["movie_ids"]) > 0)
         while users.num_rows:
             totals = list_lengths(users["movie_ids"]).cumsum()
             n_taken = min(np.searchsorted(totals, room) + 1, users.num_rows)
@@ -51,34 +81,90 @@ def _blocks(uris: list[str], max_ratings: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(parts)
 
 
+def _write_run(version: Version, profiles: DataFrame, n_files: int) -> DataFrame:
+    in_order = conform(profiles, PROFILES).repartitionByRange(n_files, "user_id").sortWithinPartitions("user_id")
+    stored = version.write(in_order)
+    files = stored.groupBy("_metadata.file_name").agg(F.min("user_id").alias("first_id")).collect()
+    version.facts["file_names"] = [file.file_name for file in sorted(files, key=lambda file: file.first_id)]
+    return stored
+
+
+def _uris(run: Version) -> list[str]:
+    by_name = {uri.rpartition("/")[2]: uri for uri in run.read(PROFILES).inputFiles()}
+    return [by_name[name] for name in run.facts["file_names"]]
+
+
+def _votes(profiles: DataFrame, sign: int = 1) -> DataFrame:
+    """Each rating as a row of ``MOVIES`` that adds one rater, or takes one away."""
+    ratings = profiles.select("mean_rating", F.inline(F.arrays_zip("movie_ids", "stars")).alias("movie_id", "rating"))
+    deviation = F.col("rating") - F.col("mean_rating")
+    return ratings.select(
+        "movie_id", F.lit(sign).alias("n_raters"), deviation.alias("mean_deviation"), deviation.alias("best_deviation")
+    )
+
+
+def _write_movies(version: Version, votes: DataFrame) -> None:
+    totals = votes.groupBy("movie_id").agg(
+        F.sum("n_raters").alias("n_raters"),
+        F.try_divide(F.sum(F.col("n_raters") * F.col("mean_deviation")), F.sum("n_raters")).alias("mean_deviation"),
+        F.max("best_deviation").alias("best_deviation"),
+    )
+    stored = version.write(totals.where("n_raters > 0"), "movies")
+    version.facts["n_ratings"] = stored.agg(F.zeroifnull(F.sum("n_raters"))).first()[0]
+
+
 @dataclass(frozen=True)
 class AudienceIndex:
-    """The ``profiles`` in files that follow each other by id, and what their raters make of each of the ``movies``."""
+    """The run of a ``base``, and after a refresh that of the ``changes`` since."""
 
-    profiles: DataFrame
-    movies: DataFrame
-    file_names: list[str]
-    n_ratings: int
+    base: Version
+    changes: Version | None = None
 
     @staticmethod
     def write(version: Version, profiles: DataFrame, n_files: int) -> None:
-        stored = version.write(profiles.repartitionByRange(n_files, "user_id").sortWithinPartitions("user_id"))
-        ratings = stored.select("mean_rating", F.inline(F.arrays_zip("movie_ids", "stars")).alias("movie_id", "rating"))
-        deviation = F.col("rating") - F.col("mean_rating")
-        votes = F.count("*").alias("n_raters"), F.avg(deviation).alias("mean_deviation")
-        version.write(ratings.groupBy("movie_id").agg(*votes, F.max(deviation).alias("best_deviation")), "movies")
-        files = stored.groupBy("_metadata.file_name").agg(F.min("user_id"), F.sum(F.size("movie_ids"))).collect()
-        files.sort(key=lambda file: file[1])
-        version.facts.update(file_names=[file[0] for file in files], n_ratings=sum(file[2] for file in files))
+        _write_movies(version, _votes(_write_run(version, profiles, n_files)))
 
     @classmethod
-    def open(cls, version: Version) -> Self:
-        tables = version.read(PROFILES), version.read(MOVIES, "movies")
-        return cls(*tables, version.facts["file_names"], version.facts["n_ratings"])
+    def open(cls, output: Output, version: Version) -> Self:
+        return cls(*map(output.stored_version, version.facts.get(BELOW, [])), version)
+
+    def write_update(self, version: Version, entering: DataFrame, leaving: DataFrame) -> None:
+        """Store this audience with the ``entering`` profiles and without the ``leaving`` ones. The base is not read."""
+        emptied = {name: F.slice(name, 1, 0) for name in ("movie_ids", "stars")}
+        gone = leaving.join(entering, "user_id", "left_anti").withColumns(emptied)
+        changes = conform(entering, PROFILES).union(conform(gone, PROFILES))
+        if self.changes:
+            changes = changes.union(self.changes.read(PROFILES).join(changes, "user_id", "left_anti"))
+        n_changed = changes.agg(F.zeroifnull(F.sum(F.size("movie_ids") + 1))).first()[0]
+        _write_run(version, changes, SHARD_RATINGS.pieces(version.spark, n_changed))
+        _write_movies(version, self.movies.union(_votes(entering)).union(_votes(leaving, sign=-1)))
+        version.facts[BELOW] = [self.base.name]
+
+    @property
+    def takes_updates(self) -> bool:
+        changed_bytes = self.changes.table_bytes[MAIN_TABLE] if self.changes else 0
+        return changed_bytes <= MAX_CHANGED_SHARE * self.base.table_bytes[MAIN_TABLE]
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        base = self.base.read(PROFILES)
+        if not self.changes:
+            return base
+        changes = self.changes.read(PROFILES)
+        return base.join(changes, "user_id", "left_anti").union(changes.where("size(movie_ids) > 0"))
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        """What its raters make of each movie. ``best_deviation`` is an upper bound, which a former rater may set."""
+        return (self.changes or self.base).read(MOVIES, "movies")
+
+    @property
+    def n_ratings(self) -> int:
+        return (self.changes or self.base).facts["n_ratings"]
 
     @property
     def is_one_block(self) -> bool:
-        return SHARD_RATINGS.allows(self.profiles.sparkSession, self.n_ratings)
+        return SHARD_RATINGS.allows(self.base.spark, self.n_ratings)
 
     @cached_property
     def reader(self) -> BlockReader:
@@ -86,11 +172,10 @@ class AudienceIndex:
 
         An audience of one small block is broadcast. A larger one is read where it lies, through Arrow's file systems.
         """
-        spark = self.profiles.sparkSession
+        spark = self.base.spark
         if not self.n_ratings:
             return list
         if self.is_one_block and BLOCK_BYTES.allows(spark, self.n_ratings * BYTES_PER_RATING):
             shared = spark.sparkContext.broadcast(self.profiles.toArrow().sort_by("user_id"))
             return lambda: [shared.value]
-        uris = {uri.rpartition("/")[2]: uri for uri in self.profiles.inputFiles()}
-        return partial(_blocks, [uris[name] for name in self.file_names], SHARD_RATINGS.value(spark))
+        return partial(_blocks, [_uris(run) for run in (self.base, self.changes) if run], SHARD_RATINGS.value(spark))

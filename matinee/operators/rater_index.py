@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from matinee.functions.audience import Audience
 from matinee.functions.ordering import SCORE_SCALE
 from matinee.functions.stars import MAX_STARS
-from matinee.limits import SHARD_RATINGS
 from matinee.operators.blocks import Kernel, Schema
 from matinee.operators.partitioning import bucket
 from matinee.operators.tiles import visit_blocks
@@ -36,6 +35,7 @@ from matinee.operators.user_similarity import (
     with_profile_digest,
 )
 from matinee.schemas import extended
+from matinee.sources.outputs import Version
 from matinee.sources.scratch import materialize
 
 SHORT_PROFILE = 24
@@ -47,6 +47,8 @@ QUESTIONS_PER_TILE = 25_000
 BLOCKS_PER_ANCHOR = 2
 
 PROFILE = ["user_id", "movie_ids", "stars", "mean_rating"]
+MEMBERS = "user_id bigint, movie_ids array<bigint>, stars array<int>, mean_rating double, block bigint"
+DIRECTORY = "movie_id bigint, shelf int, block bigint, n_raters bigint, fewest_squares bigint, most_ratings int"
 
 
 def _total(stars: str, power: int) -> Column:
@@ -108,12 +110,13 @@ class RaterIndex:
     directory: DataFrame
     max_anchors: int
 
-    @classmethod
-    def build(cls, profiles: DataFrame) -> Self:
-        spark, length = profiles.sparkSession, F.size("movie_ids")
+    @staticmethod
+    def write(version: Version, profiles: DataFrame, block_ratings: int) -> None:
+        """Store the index of an audience, in blocks of about ``block_ratings``, for all searches to come."""
+        length = F.size("movie_ids")
         profiles = materialize(profiles.select(*PROFILE, _total("stars", 2).alias("squares")))
         sizes = profiles.where(length <= SHORT_PROFILE).agg(F.sum(length), F.sum(length * length)).first()
-        n_common_blocks, n_shelves = (SHARD_RATINGS.pieces(spark, size or 0) for size in sizes)
+        n_common_blocks, n_shelves = (-(-(size or 1) // block_ratings) for size in sizes)
         # Shelves that only queries with a single movie would use do not repay their copies.
         max_anchors = min(n_common_blocks // BLOCKS_PER_ANCHOR, SHORT_PROFILE)
         max_anchors *= max_anchors > 1
@@ -121,13 +124,18 @@ class RaterIndex:
         own_shelves = F.array_distinct(F.transform("movie_ids", lambda movie: bucket(n_shelves, movie)))
         own_shelves = F.when(F.lit(max_anchors > 0) & (length <= SHORT_PROFILE), own_shelves).otherwise(F.array())
         shelved = profiles.withColumn("shelf", F.explode(F.array_append(own_shelves, _common_shelf())))
-        members = materialize(_in_bands(shelved, SHARD_RATINGS.value(spark)))
+        members = version.write(_in_bands(shelved, block_ratings))
 
         raters = members.withColumn("n", length).withColumn("movie_id", F.explode("movie_ids"))
         filed = raters.where((F.col("shelf") < 0) | (F.col("shelf") == bucket(n_shelves, "movie_id")))
         extremes = F.min("squares").alias("fewest_squares"), F.max("n").alias("most_ratings")
         directory = filed.groupBy("movie_id", "shelf", "block").agg(F.count("*").alias("n_raters"), *extremes)
-        return cls(members.select(*PROFILE, "block"), materialize(directory), max_anchors)
+        version.write(directory, "directory")
+        version.facts["max_anchors"] = max_anchors
+
+    @classmethod
+    def open(cls, version: Version) -> Self:
+        return cls(version.read(MEMBERS), version.read(DIRECTORY, "directory"), version.facts["max_anchors"])
 
     def _visit(self, visits: DataFrame, n_questions: Column, kernel: Kernel, schema: Schema, order: str) -> DataFrame:
         def answer(members: pa.Table, asking: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,15 @@ def test_no_block_outgrows_its_limit_and_the_hot_movie_is_split_by_norm(in_block
     assert len(blocks) > 5 and norms == sorted(norms)
 
 
+def test_later_jobs_reuse_the_stored_rater_index_of_their_block_size(spark, in_blocks, monkeypatch):
+    files, workspace = in_blocks.rater_index.members.inputFiles(), in_blocks.matrix.workspace
+    monkeypatch.setattr(rater_index, "_in_bands", lambda *given: 1 / 0)
+    assert sorted(UserModel.load(workspace).rater_index.members.inputFiles()) == sorted(files)
+    larger = Workspace(with_settings(spark, {SHARD_RATINGS.setting: 2 * BLOCK_RATINGS}), workspace.path)
+    with pytest.raises(ZeroDivisionError):
+        UserModel.load(larger).neighbours()
+
+
 def test_queries_skip_whole_blocks_and_find_the_same_neighbours(whole, in_blocks, monkeypatch):
     rounds = _recorded_visits(monkeypatch, rater_index)
     assert_same_rows(in_blocks.neighbours(), whole.neighbours())
@@ -66,4 +75,4 @@ def test_lists_read_the_stored_audience_in_place(whole, in_blocks, monkeypatch):
     assert_same_rows(user_model_holdout_lists(in_blocks, min_stars=5), expected)
     audience = {*in_blocks.table.inputFiles(), *in_blocks.audience_index.profiles.inputFiles()}
     assert rounds and not any(audience & set(side.inputFiles()) for sides in rounds for side in sides)
-    assert in_blocks.audience_index.file_names == whole.audience_index.file_names
+    assert in_blocks.audience_index.base.path == whole.audience_index.base.path
