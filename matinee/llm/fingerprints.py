@@ -1,13 +1,18 @@
 """Similarity digests from statistically improbable features, after Roussev (2010).
 
-Every window of 32 bytes is ranked by how unusual its entropy is for prose. Each run of 32 consecutive windows votes
-for its rarest, and windows with enough votes are the text's features. The choice depends only on nearby bytes, so a
-passage has the same features wherever it stands. The features fill a chain of small Bloom filters, and two digests are
-as alike as their filters share more bits than chance explains.
+Every window of 32 bytes is ranked by how seldom its entropy occurs in the corpus. Each run of 32 consecutive windows
+votes for its rarest, and windows with enough votes are the text's features. The choice depends only on nearby bytes, so
+a passage has the same features wherever it stands. The features fill a chain of small Bloom filters, and two digests
+are as alike as their filters share more bits than chance explains.
+
+Each filter is followed by its *anchors*, the smallest hashes of its features. They tell which filters of two chains
+hold the same passage, so a comparison takes time in proportion to the chains and not to their product.
 """
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import lru_cache, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +31,17 @@ MIN_VOTES = 8
 WINDOWS_PER_STEP = 1 << 14
 POSITION_BITS = 15
 
-# Entropies in 1/1024 bit per byte: that of a typical window of prose, and the least that is not mere padding.
+# Entropies in 1/1024 bit per byte: the most that a window can have, and the least that is not mere padding.
 ENTROPY_UNIT = 1024
-TYPICAL_ENTROPY = round(3.8 * ENTROPY_UNIT)
+MOST_ENTROPY = (WINDOW.bit_length() - 1) * ENTROPY_UNIT
 LEAST_ENTROPY = ENTROPY_UNIT
+N_ENTROPIES = MOST_ENTROPY + 1
 
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 128
+ANCHORS_PER_FILTER = 16
 BIT_SHIFTS = np.arange(0, 55, 11, dtype=np.uint64)
-FILTER_PAIRS_PER_STEP = 1 << 16
+LINK = np.dtype([("bits", "<u8", FILTER_BITS // 64), ("anchors", "<u4", ANCHORS_PER_FILTER)])
 
 # How much a window's entropy falls when it gains a byte that it already holds 0, 1, 2, ... times.
 _COUNTS = np.arange(WINDOW + 1)
@@ -51,51 +58,109 @@ def window_entropies(data: bytes) -> np.ndarray:
     equal = (shifted == shifted[WINDOW - 1]).view(np.uint8)
     losses = ENTROPY_LOSS.take(equal[: WINDOW - 1].sum(axis=0, dtype=np.uint8))
     losses[WINDOW:] -= ENTROPY_LOSS.take(equal[WINDOW:, :-WINDOW].sum(axis=0, dtype=np.uint8))
-    return (WINDOW.bit_length() - 1) * ENTROPY_UNIT - losses.cumsum(dtype=np.int32)[WINDOW - 1 :]
+    return MOST_ENTROPY - losses.cumsum(dtype=np.int32)[WINDOW - 1 :]
+
+
+def count_entropies(text: bytes, counts: np.ndarray) -> None:
+    """Add every window of a text to the ``counts`` by entropy."""
+    for start in range(0, len(text) - WINDOW + 1, WINDOWS_PER_STEP):
+        np.add.at(counts, window_entropies(text[start : start + WINDOWS_PER_STEP + WINDOW - 1]), 1)
+
+
+def entropy_counts(documents: DataFrame) -> DataFrame:
+    """For each ``entropy``, its ``n_windows`` in all whole texts. Repeated rows count again, short and null texts not.
+
+    Every task sends one row per entropy, of which there are about five thousand. Other columns are ignored.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(N_ENTROPIES, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                count_entropies(text.as_py(), counts)
+        yield pa.record_batch({"entropy": np.flatnonzero(counts), "n_windows": counts[counts > 0]})
+
+    partial_counts = documents.select(utf8("text").alias("text")).mapInArrow(count, "entropy bigint, n_windows bigint")
+    return partial_counts.groupBy("entropy").agg(F.sum("n_windows").alias("n_windows"))
 
 
-def _elected(entropies: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Rarity:
+    """The rank of every entropy, from 0 for the most improbable. Only fingerprints of one ranking can be compared.
+
+    Of equally frequent entropies the higher comes first, and padding comes last however rare it is.
+    """
+
+    ranks: np.ndarray
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray) -> Self:
+        entropies = np.arange(N_ENTROPIES)
+        ranks = np.lexsort((-entropies, counts)).argsort()
+        return cls(np.where(entropies < LEAST_ENTROPY, N_ENTROPIES, ranks).astype(np.int32))
+
+    @classmethod
+    def of(cls, counted: DataFrame) -> Self:
+        """The ranking by a table of ``entropy_counts``. Store that table to fingerprint later batches alike."""
+        counts = np.zeros(N_ENTROPIES, np.int64)
+        for entropy, n_windows in counted.groupBy("entropy").sum("n_windows").collect():
+            counts[entropy] = n_windows
+        return cls.from_counts(counts)
+
+
+def _elected(ranks: np.ndarray) -> np.ndarray:
     """The windows that are the rarest of enough runs, the leftmost winning a tie."""
-    ranks = np.where(entropies < LEAST_ENTROPY, 1, -np.abs(entropies - TYPICAL_ENTROPY))
-    best = np.full(len(ranks) + 2 * RUN - 2, 2 << POSITION_BITS, np.int32)
+    best = np.full(len(ranks) + 2 * RUN - 2, N_ENTROPIES + 1 << POSITION_BITS, np.int32)
     best[RUN - 1 : 1 - RUN] = ranks << POSITION_BITS | np.arange(len(ranks), dtype=np.int32)
     for doubling in range(RUN.bit_length() - 1):
         best = np.minimum(best[: -(1 << doubling)], best[1 << doubling :])
     winners = np.flatnonzero(np.bincount(best & (1 << POSITION_BITS) - 1) >= MIN_VOTES)
-    return winners[entropies[winners] >= LEAST_ENTROPY]
+    return winners[ranks[winners] < N_ENTROPIES]
 
 
-def feature_positions(text: bytes) -> Iterator[int]:
+def feature_positions(text: bytes, rarity: Rarity) -> Iterator[int]:
     """Where the features start. A long text is taken in steps whose margins make the result the same."""
     for start in range(0, len(text) - WINDOW + 1, WINDOWS_PER_STEP):
         first, stop = max(start - RUN, 0), start + WINDOWS_PER_STEP
-        positions = first + _elected(window_entropies(text[first : stop + RUN + WINDOW]))
+        positions = first + _elected(rarity.ranks.take(window_entropies(text[first : stop + RUN + WINDOW])))
         yield from positions[(positions >= start) & (positions < stop)].tolist()
 
 
-def digest(text: bytes) -> bytes:
+def digest(text: bytes, rarity: Rarity) -> bytes:
     """The chained filters of a text's distinct features. A text without features is its own single feature."""
-    features = dict.fromkeys([text[start : start + WINDOW] for start in feature_positions(text)] or [text])
+    features = dict.fromkeys([text[start : start + WINDOW] for start in feature_positions(text, rarity)] or [text])
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, features), np.uint64, len(features))
-    filters = np.zeros((-(-len(hashes) // FEATURES_PER_FILTER), FILTER_BITS), bool)
+    chain = np.empty(-(-len(hashes) // FEATURES_PER_FILTER), LINK)
+    filters = np.zeros((len(chain), FILTER_BITS), bool)
     filters[np.arange(len(hashes))[:, None] // FEATURES_PER_FILTER, hashes[:, None] >> BIT_SHIFTS & FILTER_BITS - 1] = 1
-    return np.packbits(filters).tobytes()
+    chain["bits"] = np.packbits(filters, axis=1).view("<u8")
+    for anchors, start in zip(chain["anchors"], range(0, len(hashes), FEATURES_PER_FILTER)):
+        ordered = np.sort(hashes[start : start + FEATURES_PER_FILTER])
+        anchors[:] = ordered.take(np.arange(ANCHORS_PER_FILTER), mode="clip") >> 32
+    return chain.tobytes()
 
 
 def digest_likeness(left: bytes, right: bytes) -> float:
-    """The share of both digests' bits that the best-matching filter on the other side explains, beyond chance."""
-    ours, theirs = (np.frombuffer(side, np.uint64).reshape(-1, FILTER_BITS // 64) for side in (left, right))
-    our_bits, their_bits = (np.bitwise_count(side).sum(axis=1, dtype=float) for side in (ours, theirs))
-    our_best, their_best = np.zeros(len(ours)), np.zeros(len(theirs))
-    for start in range(0, len(ours), step := FILTER_PAIRS_PER_STEP // len(theirs) + 1):
-        rows = slice(start, start + step)
-        chance = our_bits[rows, None] * their_bits / FILTER_BITS
-        excess = np.bitwise_count(ours[rows, None] & theirs).sum(axis=2) - chance
-        excess[excess <= 2 + 3 * np.sqrt(chance)] = 0
-        our_best[rows] = (excess / (our_bits[rows, None] - chance)).max(axis=1)
-        their_best = np.maximum(their_best, (excess / (their_bits - chance)).max(axis=0))
-    share = (our_best @ our_bits + their_best @ their_bits) / (our_bits.sum() + their_bits.sum())
-    return 1.0 if left == right else float(share)
+    """The share of both digests' bits that the best of the other side's filters with a common anchor explains.
+
+    Only overlap beyond chance counts. Two full filters that share a quarter of their features have a common anchor
+    98 times in 100, and those that share half of them all but always.
+    """
+    if left == right:
+        return 1.0
+    ours, theirs = np.frombuffer(left, LINK), np.frombuffer(right, LINK)
+    common, *places = np.intersect1d(ours["anchors"], theirs["anchors"], return_indices=True)
+    if not len(common):
+        return 0.0
+    rows, columns = (place // ANCHORS_PER_FILTER for place in places)
+    our_bits, their_bits = (np.bitwise_count(side["bits"]).sum(axis=1, dtype=float) for side in (ours, theirs))
+    chance = our_bits[rows] * their_bits[columns] / FILTER_BITS
+    excess = np.bitwise_count(ours["bits"][rows] & theirs["bits"][columns]).sum(axis=1) - chance
+    excess[excess <= 2 + 3 * np.sqrt(chance)] = 0
+    bits, paired = np.concatenate([our_bits, their_bits]), np.stack([rows, columns + len(ours)])
+    best = np.zeros(len(bits))
+    np.maximum.at(best, paired, excess / (bits[paired] - chance))
+    return float((best * bits).sum() / bits.sum())
 
 
 def _per_row(start_task: Callable[[], Callable], kind: str, first: Column, second: Column) -> Column:
@@ -109,25 +174,26 @@ def _per_row(start_task: Callable[[], Callable], kind: str, first: Column, secon
     return F.arrow_udf(compute, result_type).asNondeterministic()(first, second)
 
 
-def with_fingerprints(documents: DataFrame) -> DataFrame:
-    """Add the binary ``fingerprint`` of ``text``: 256 bytes for about every 3 KB, and a function of the text alone.
+def with_fingerprints(documents: DataFrame, rarity: Rarity | None = None) -> DataFrame:
+    """Add the binary ``fingerprint`` of ``text``: 320 bytes for about every 3 KB. Equal texts get equal ones.
 
-    A null text counts as empty. One that is shorter than a window, or all padding, matches only its exact copies, and
-    a long one is read whole. Every input row gives one row, without a shuffle; other columns are carried along, except
-    that the new one replaces its namesake.
+    Without a ``rarity``, it is measured on these documents first. A null text counts as empty. One that is shorter than
+    a window, or all padding, matches only its exact copies, and a long one is read whole. Every input row gives one
+    row, without a shuffle; other columns are carried along, except that the new one replaces its namesake.
     """
-    return documents.withColumn("fingerprint", per_text(digest, "text", "binary"))
+    rarity = rarity or Rarity.of(entropy_counts(documents))
+    return documents.withColumn("fingerprint", per_text(partial(digest, rarity=rarity), "text", "binary"))
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
-    """How alike two stored fingerprints are, from 0 to 1 and symmetric; null if one is missing.
+    """How alike two stored fingerprints of one ``Rarity`` are, from 0 to 1 and symmetric; null if one is missing.
 
-    Those of long texts are compared whole, in bounded memory and in time that grows with the product of the lengths.
+    Those of long texts are compared whole, in time and memory that grow with the sum of the lengths.
     """
     return _per_row(lambda: lambda *pair: digest_likeness(*pair) if all(pair) else None, "double", left, right)
 
 
-def compared(text: str | Column, *others: str | Column) -> Column:
+def compared(text: str | Column, *others: str | Column, rarity: Rarity) -> Column:
     """The ``fingerprint`` of a text and, in ``others``, the ``fingerprint`` and ``likeness`` of each further text.
 
     A null text counts as empty, long ones are compared whole as in ``likeness``, and one that recurs in neighbouring
@@ -136,7 +202,7 @@ def compared(text: str | Column, *others: str | Column) -> Column:
     texts_in_two_rows = 2 * (len(others) + 1)
 
     def start_task() -> Callable[[bytes, list[bytes]], tuple]:
-        recent = lru_cache(texts_in_two_rows)(digest)
+        recent = lru_cache(texts_in_two_rows)(partial(digest, rarity=rarity))
 
         def compare(own_text: bytes, other_texts: list[bytes]) -> tuple:
             own = recent(own_text)

@@ -13,12 +13,14 @@ from matinee.llm.fingerprints import (
     ENTROPY_UNIT,
     LEAST_ENTROPY,
     MIN_VOTES,
+    N_ENTROPIES,
     RUN,
-    TYPICAL_ENTROPY,
     WINDOW,
+    Rarity,
     compared,
     digest,
     digest_likeness,
+    entropy_counts,
     feature_positions,
     likeness,
     window_entropies,
@@ -29,8 +31,17 @@ from tests.llm.corpus import ODD_ROWS, plan_of, prose, texts_table, with_clashes
 MIXED = f"{prose(150, 1)}{'=' * 200}{'ab ' * 50}Élan カ 🎬 {prose(150, 2)}".encode()
 
 
+def _counts(texts):
+    entropies = [window_entropies(data) for text in texts if len(data := (text or "").encode()) >= WINDOW]
+    return np.bincount(np.concatenate(entropies), minlength=N_ENTROPIES)
+
+
+PROSE_COUNTS = _counts([prose(20_000, "corpus")])
+PROSE_RARITY = Rarity.from_counts(PROSE_COUNTS)
+
+
 def _alike(one, other):
-    return digest_likeness(digest(one.encode()), digest(other.encode()))
+    return digest_likeness(digest(one.encode(), PROSE_RARITY), digest(other.encode(), PROSE_RARITY))
 
 
 def test_rolling_entropies_equal_counting_each_window():
@@ -43,11 +54,32 @@ def test_rolling_entropies_equal_counting_each_window():
 def test_features_equal_a_vote_of_every_run(step, monkeypatch):
     monkeypatch.setattr(fingerprints, "WINDOWS_PER_STEP", step)
     entropies, votes = window_entropies(MIXED).tolist(), Counter()
-    rarity = {at: abs(entropy - TYPICAL_ENTROPY) for at, entropy in enumerate(entropies) if entropy >= LEAST_ENTROPY}
+    rarity = {at: (-PROSE_COUNTS[level], level) for at, level in enumerate(entropies) if level >= LEAST_ENTROPY}
     for first in range(1 - RUN, len(entropies)):
         if running := [at for at in range(first, first + RUN) if at in rarity]:
             votes[max(running, key=rarity.get)] += 1
-    assert list(feature_positions(MIXED)) == sorted(at for at, count in votes.items() if count >= MIN_VOTES)
+    elected = sorted(at for at, count in votes.items() if count >= MIN_VOTES)
+    assert list(feature_positions(MIXED, PROSE_RARITY)) == elected
+
+
+def test_every_window_of_every_row_is_counted(cramped_spark):
+    documents = with_clashes(texts_table(cramped_spark, ODD_ROWS), "entropy", "n_windows").repartition(3)
+    expected = _counts(text for _, text in ODD_ROWS)
+    assert dict(entropy_counts(documents).collect()) == {level: n for level, n in enumerate(expected.tolist()) if n}
+
+
+def test_long_texts_are_compared_whole_but_not_filter_by_filter(monkeypatch):
+    chapters, n_compared, bitwise_count = [prose(30_000, number) for number in range(8)], [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda filters: n_compared.append(filters.size) or bitwise_count(filters))
+    assert 0.5 < _alike(" ".join(chapters), " ".join(reversed(chapters))) < 1
+    assert max(n_compared) <= fingerprints.ANCHORS_PER_FILTER * min(n_compared)
+
+
+@pytest.mark.parametrize("n_shared, least_found", [(32, 0.98), (64, 0.999)])
+def test_anchors_find_filters_with_common_features(n_shared, least_found):
+    hashes = np.random.default_rng(3).random((5000, 2 * 128 - n_shared))
+    last_anchors = [np.sort(own)[:, fingerprints.ANCHORS_PER_FILTER - 1] for own in (hashes[:, :128], hashes[:, -128:])]
+    assert np.mean(hashes[:, 128 - n_shared : 128].min(axis=1) <= np.minimum(*last_anchors)) >= least_found
 
 
 @pytest.mark.parametrize("n_words", [100, 1000, 20_000])
@@ -72,16 +104,17 @@ def test_texts_without_features_match_only_their_copies():
 def test_odd_rows_and_other_columns(cramped_spark):
     documents = with_clashes(texts_table(cramped_spark, ODD_ROWS), "fingerprint", "others")
     printed, probe = with_fingerprints(documents), ODD_ROWS[-2][1]
+    rarity = Rarity.from_counts(_counts(text for _, text in ODD_ROWS))
     measures = {
-        "to_probe": likeness("fingerprint", F.lit(digest(probe.encode()))),
+        "to_probe": likeness("fingerprint", F.lit(digest(probe.encode(), rarity))),
         "to_nothing": likeness("fingerprint", F.lit(None).cast("binary")),
-        "compared": compared("text", F.lit(probe), "nothing"),
+        "compared": compared("text", F.lit(probe), "nothing", rarity=rarity),
     }
     rows = printed.withColumns(measures).collect()
     assert printed.columns == documents.columns and "Exchange" not in plan_of(printed)
     assert [row.to_probe for row in rows] == [0, 0, 0, 0, 0, 1, 1, 0]
     for row in rows:
-        assert row.fingerprint == row.compared.fingerprint == digest((row.text or "").encode())
+        assert row.fingerprint == row.compared.fingerprint == digest((row.text or "").encode(), rarity)
         assert [other.likeness for other in row.compared.others] == [row.to_probe, not row.text]
         assert row.to_nothing is None
 
@@ -92,9 +125,9 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_likeness_equals_comparing_the_filters_as_sets_of_bits():
     def filters(text):
-        features = dict.fromkeys(text[start : start + WINDOW] for start in feature_positions(text))
-        hashes = map(xxhash.xxh3_64_intdigest, features)
-        return [{value >> 11 * part & 2047 for value in some for part in range(5)} for some in batched(hashes, 128)]
+        features = dict.fromkeys(text[start : start + WINDOW] for start in feature_positions(text, PROSE_RARITY))
+        groups = batched(map(xxhash.xxh3_64_intdigest, features), 128)
+        return [({h >> 11 * part & 2047 for h in some for part in range(5)}, set(sorted(some)[:16])) for some in groups]
 
     def explained(bits, other):
         chance = len(bits) * len(other) / 2048
@@ -103,11 +136,16 @@ def test_likeness_equals_comparing_the_filters_as_sets_of_bits():
 
     texts = prose(2000, 1), f"{prose(700, 2)} {prose(1200, 1)}"
     one, other = (filters(text.encode()) for text in texts)
-    best = (max(explained(bits, rival) for rival in far) for near, far in [(one, other), (other, one)] for bits in near)
-    assert 0.2 < _alike(*texts) == pytest.approx(sum(best) / sum(map(len, one + other)))
+    rivals = [(*own, far) for near, far in [(one, other), (other, one)] for own in near]
+    anchored = (max(explained(bits, rival) * bool(own & its) for rival, its in far) for bits, own, far in rivals)
+    of_all_pairs = (max(explained(bits, rival) for rival, _ in far) for bits, _, far in rivals)
+    n_bits = sum(len(bits) for bits, _ in one + other)
+    assert 0.2 < _alike(*texts) == pytest.approx(sum(anchored) / n_bits)
+    assert _alike(*texts) == pytest.approx(sum(of_all_pairs) / n_bits)
 
 
 def test_the_job_fingerprints_every_document(spark, small_dir):
     documents = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
-    expected = {row["doc_id"]: digest(row["text"].encode()) for row in documents}
+    rarity = Rarity.from_counts(_counts(row["text"] for row in documents))
+    expected = {row["doc_id"]: digest(row["text"].encode(), rarity) for row in documents}
     assert dict(jobs.document_fingerprints(spark, small_dir).collect()) == expected
