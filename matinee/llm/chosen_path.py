@@ -24,6 +24,7 @@ from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
 LEVELS_PER_PASS = 3
+MAX_TREES = 200
 BLOCKS_PER_SLICE = 500
 VISITED = "node bigint, doc_id bigint, other_id bigint, centrality double, signature binary, children array<bigint>"
 
@@ -34,12 +35,17 @@ def _signatures(column: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """Trees that find a pair of Jaccard similarity ``threshold`` with a probability of at least ``recall``."""
+    """Trees that find a pair of Jaccard similarity ``threshold`` with a probability of at least ``recall``.
+
+    That holds for a pair that meets up to ``sure_levels`` down. Trees grow deeper where they must, and recall then
+    falls slowly.
+    """
 
     threshold: float
     recall: float = 0.999
     small_node: int = 128
     seed: int = 0
+    sure_levels: int = 12
 
     def __post_init__(self) -> None:
         if not (0.6 <= self.threshold <= 1 and 0 < self.recall < 1):
@@ -50,12 +56,27 @@ class ChosenPaths:
         """How often a node selects two positions: enough for the shared paths of a similar pair to multiply."""
         return 1 / (self.threshold - 0.1) - 1
 
+    def miss_chance(self, n_trees: int) -> float:
+        """How often a pair right at the threshold shares no path of ``sure_levels``, or is not taken for a candidate.
+
+        Its shared paths are a branching process. All trees read the same signatures, so they are independent only
+        given the number of tokens on which those agree, and that number is binomial.
+        """
+        n_equal = np.arange(N_MINHASHES + 1)
+        ways = np.array([math.comb(N_MINHASHES, count) for count in n_equal], float)
+        chances = ways * self.threshold**n_equal * (1 - self.threshold) ** (N_MINHASHES - n_equal)
+        agreement, dies_out = n_equal / N_MINHASHES, 0.0
+        for _ in range(self.sure_levels):
+            child_lost = 1 - agreement * (1 - dies_out)
+            dies_out = (1 - self.fork_chance) * child_lost + self.fork_chance * child_lost**2
+        return float(chances @ np.where(agreement >= self.least_agreement, dies_out**n_trees, 1))
+
     @property
     def n_trees(self) -> int:
-        """The shared paths are a branching process. Its chance of ever dying out bounds a miss at every depth."""
-        apart = 1 - self.threshold
-        dies_out = ((1 - self.fork_chance) * apart + self.fork_chance * apart**2) / self.fork_chance / self.threshold**2
-        return math.ceil(math.log(1 - self.recall) / math.log(dies_out)) if dies_out else 1
+        for count in range(1, MAX_TREES + 1):
+            if self.miss_chance(count) <= 1 - self.recall:
+                return count
+        raise ValueError(f"signatures of {N_MINHASHES} tokens cannot give a recall of {self.recall}")
 
     @property
     def least_agreement(self) -> float:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.llm import jobs, jobs_sql, near_dedup
-from matinee.llm.chosen_path import ChosenPaths
+from matinee.llm.chosen_path import LEVELS_PER_PASS, ChosenPaths
 from matinee.llm.components import LINKS, connected_components
 from matinee.llm.near_dedup import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups
 from matinee.llm.shingles import intersection_sizes, minhash_signature, shingle_set
@@ -98,6 +98,30 @@ def test_the_trees_reach_their_recall_for_pairs_exactly_at_the_threshold(thresho
     assert len({pair for (_, pair), count in visits.items() if count == 2 and alike[pair]}) >= paths.recall * n_pairs
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_recall_holds_through_deep_trees(threshold):
+    paths, n_pairs, private = ChosenPaths(threshold), 20_000, round(100 * (1 - threshold))
+    members = np.random.default_rng(5).integers(2**64, size=(n_pairs, 200), dtype=np.uint64)
+    signatures = np.array([minhash_signature(part) for both in members for part in (both[private:], both[:-private])])
+    has_met, draw = np.zeros(n_pairs, bool), np.random.default_rng(6)
+    for _ in range(paths.n_trees):
+        rows = np.flatnonzero(~has_met.repeat(2))
+        nodes = draw.integers(2**63, size=n_pairs)[rows // 2]
+        for _ in range(paths.sure_levels // LEVELS_PER_PASS):
+            rows, nodes = paths._descend(signatures, rows, nodes)
+            _, places, sizes = np.unique(nodes, return_inverse=True, return_counts=True)
+            rows, nodes = rows[sizes[places] > 1], nodes[sizes[places] > 1]
+        has_met[rows // 2] = True
+    alike = (signatures[::2] == signatures[1::2]).mean(axis=1) >= paths.least_agreement
+    n_missed, n_expected = np.sum(~(has_met & alike)), n_pairs * paths.miss_chance(paths.n_trees)
+    assert n_expected <= (1 - paths.recall) * n_pairs and abs(n_missed - n_expected) <= 3 * n_expected**0.5
+
+
+def test_a_recall_beyond_what_signatures_can_give_is_refused():
+    with pytest.raises(ValueError, match="cannot give"):
+        list(ChosenPaths(0.8, recall=1 - 1e-9).leave_roots([]))
+
+
 def test_overlaps_of_long_texts_are_exact():
     words = made_up_words(9000, "overlap")
     texts = [" ".join(words[start:stop]) for start, stop in [(0, 9000), (100, 7000), (6000, 9000), (3, 6), (0, 0)]]
