@@ -16,7 +16,7 @@ from matinee.models.factors import FactorModel
 from matinee.models.matrix import OUTPUT as MATRIX_OUTPUT
 from matinee.models.matrix import RatingMatrix
 from matinee.models.model_set import KINDS, ModelSet, load_if_present
-from matinee.models.user_cf import SEARCH_INDEXES, UserModel
+from matinee.models.user_cf import AUDIENCE_INDEX, RATER_INDEX, SEARCH_INDEXES, UserModel
 from matinee.settings import Settings
 from matinee.sources import rating_store
 from matinee.sources.expiry import Fate, Pin, expire
@@ -28,7 +28,8 @@ MATRIX = "matrix"
 # Models fitted without holding anything out live in this folder of a workspace, apart from the evaluated ones.
 ALL_RATINGS = "all_ratings"
 
-_MODEL_OUTPUTS = [*(kind.OUTPUT for kind in KINDS.values()), *SEARCH_INDEXES, MATRIX_OUTPUT]
+_INDEX_OUTPUTS = [f"{SEARCH_INDEXES}/{name}" for name in (AUDIENCE_INDEX, RATER_INDEX)]
+_MODEL_OUTPUTS = [*(kind.OUTPUT for kind in KINDS.values()), *_INDEX_OUTPUTS, MATRIX_OUTPUT]
 
 # What grows with every refresh or training run, each output before those that it relies on.
 PUBLISHED = [OUTPUT, *(folder + name for name in _MODEL_OUTPUTS for folder in ("", f"{ALL_RATINGS}/"))]

@@ -19,10 +19,11 @@ from matinee.operators.rater_index import RaterIndex
 from matinee.operators.user_lists import user_neighbourhood_lists
 from matinee.operators.user_similarity import audience_blocks, nearest_users, neighbour_offsets, without_surplus_copies
 from matinee.sources.layers import LayeredTable
-from matinee.sources.outputs import Version, Workspace
+from matinee.sources.outputs import Output, Version, Workspace
 from matinee.sources.scratch import materialize
 
-AUDIENCE_INDEX, RATER_INDEX = SEARCH_INDEXES = ("models/user_search/audience", "models/user_search/raters")
+SEARCH_INDEXES = "models/user_search"
+AUDIENCE_INDEX, RATER_INDEX = "audience", "raters"
 RATED = ["movie_ids", "stars"]
 
 
@@ -66,17 +67,20 @@ class UserModel(NeighbourhoodModel):
             model._search_index(AUDIENCE_INDEX, partial(index.write_update, entering=entering, leaving=leaving))
         return model
 
+    def _index_output(self, name: str) -> Output:
+        return self.matrix.workspace.output(f"{SEARCH_INDEXES}/{name}")
+
     def _identity(self, **terms: Any) -> dict[str, Any]:
         return {"checksum": self.matrix.checksum, "n_neighbours": self.n_neighbours, **terms}
 
     def _stored_index(self, name: str, **terms: Any) -> Version | None:
-        versions = self.matrix.workspace.output(name).history()
+        versions = self._index_output(name).history()
         return next((version for version in versions if version.facts["for"] == self._identity(**terms)), None)
 
     def _search_index(self, name: str, write: Callable[[Version], None], **terms: Any) -> Version:
         """The stored index of this name for these ratings and ``terms``, written first if there is none."""
         if not (version := self._stored_index(name, **terms)):
-            with self.matrix.workspace.output(name).publish(**{"for": self._identity(**terms)}) as version:
+            with self._index_output(name).publish(**{"for": self._identity(**terms)}) as version:
                 write(version)
         return version
 
@@ -92,9 +96,8 @@ class UserModel(NeighbourhoodModel):
 
     @cached_property
     def audience_index(self) -> AudienceIndex:
-        output = self.matrix.workspace.output(AUDIENCE_INDEX)
         write = partial(AudienceIndex.write, profiles=self.table, n_files=self._audience.count)
-        return AudienceIndex.open(output, self._search_index(AUDIENCE_INDEX, write))
+        return AudienceIndex.open(self._index_output(AUDIENCE_INDEX), self._search_index(AUDIENCE_INDEX, write))
 
     def neighbours(self, users: DataFrame | None = None) -> DataFrame:
         """The most similar other users for some rows of the matrix's ``users``, by default for all."""

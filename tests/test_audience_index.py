@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from matinee.limits import SHARD_RATINGS
 from matinee.models.matrix import RatingMatrix, all_rated_ids
 from matinee.models.snapshot import expire_versions
-from matinee.models.user_cf import AUDIENCE_INDEX, UserModel
+from matinee.models.user_cf import AUDIENCE_INDEX, SEARCH_INDEXES, UserModel
 from matinee.operators import audience_index
 from matinee.plans.inputs import rating_store
 from matinee.schemas import RATINGS
@@ -70,7 +70,8 @@ def test_an_updated_index_gives_the_lists_of_a_fresh_fit(spark, odd_dir, tmp_pat
     for path, content in contents.items():
         path.write_bytes(content)
 
-    assert [version.fate for version in expire_versions(workspace, 1, [AUDIENCE_INDEX])] == [KEPT, REMOVED, UNDERLYING]
+    versions = expire_versions(workspace, 1, [f"{SEARCH_INDEXES}/{AUDIENCE_INDEX}"])
+    assert [version.fate for version in versions] == [KEPT, REMOVED, UNDERLYING]
     index, fresh = model.audience_index, UserModel.fit(RatingMatrix.build(store.read()), 3)
     assert index.base.name == base.name and _swept(index) == _swept(fresh.audience_index)
     assert_same_rows(index.movies.drop("best_deviation"), fresh.audience_index.movies.drop("best_deviation"))
