@@ -4,8 +4,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.limits import SHARD_RATINGS
+from matinee.models.matrix import RatingMatrix
+from matinee.models.user_cf import UserModel
 from matinee.operators.tiles import Streaming, visit_blocks
 from matinee.operators.user_similarity import RATER_LISTS, merged_offsets
+from matinee.sources.outputs import Workspace
+from tests.comparing import assert_same_rows
 from tests.settings import with_settings
 
 
@@ -46,3 +51,19 @@ def test_lists_of_raters_are_merged_without_a_row_per_neighbour(small_batches):
     offsets = merged_offsets(lists, ["user_id", "mean_rating"], 2)
     assert sorted(offsets.collect()) == [(1, 3.0, 2, pytest.approx(0.5)), (2, None, 0, 0.0), (3, 2.0, 1, 2.0)]
     assert "Generate" not in _plan(offsets)
+
+
+@pytest.fixture(scope="module")
+def user_models(spark, tmp_path_factory):
+    """The same model, searched as one block and as several."""
+    ratings = spark.range(900).selectExpr("id div 6 user_id", "id * id % 31 movie_id", "int(id % 5 + 1) rating")
+    path = str(tmp_path_factory.mktemp("audience"))
+    matrix = RatingMatrix.build(ratings.dropDuplicates(["user_id", "movie_id"]), Workspace(spark, path))
+    whole = UserModel.fit(matrix, 5).save()
+    return whole, UserModel.load(Workspace(with_settings(spark, {SHARD_RATINGS.setting: 500}), path))
+
+
+def test_exact_neighbours_are_merged_without_a_row_per_neighbour(user_models):
+    whole, in_blocks = (model.neighbours() for model in user_models)
+    assert "Window" not in _plan(in_blocks)
+    assert_same_rows(in_blocks, whole)
