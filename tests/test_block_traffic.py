@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.limits import SHARD_RATINGS
+from matinee.models.approximate_user_cf import FOR_NEIGHBOURS, ApproximateUserModel
 from matinee.models.matrix import RatingMatrix
 from matinee.models.user_cf import UserModel
 from matinee.operators.tiles import Streaming, visit_blocks
@@ -67,3 +68,9 @@ def test_exact_neighbours_are_merged_without_a_row_per_neighbour(user_models):
     whole, in_blocks = (model.neighbours() for model in user_models)
     assert "Window" not in _plan(in_blocks)
     assert_same_rows(in_blocks, whole)
+
+
+def test_overlapping_shortlists_are_merged_without_a_row_per_neighbour(user_models):
+    whole, in_blocks = (ApproximateUserModel.of(model, FOR_NEIGHBOURS).neighbours() for model in user_models)
+    assert "Window" not in _plan(in_blocks)
+    assert_same_rows(in_blocks, whole)
