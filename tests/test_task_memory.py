@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 
 from matinee.functions import co_ratings, profile_index
+from matinee.functions.audience import Audience
 from matinee.functions.co_ratings import Shard
+from matinee.functions.rater_votes import CandidateRaters
 
 PROFILE_LENGTH, USERS_PER_BATCH = 10, 10_000
 
@@ -62,3 +64,8 @@ def test_products_do_not_depend_on_the_steps(monkeypatch, n_dense):
     for movie, sums in enumerate(Shard(iter(profiles.to_batches(30))).sums_for(np.arange(80))):
         (shared,) = supports[movie].nonzero()
         np.testing.assert_array_equal(sums, [shared, dots[movie, shared], supports[movie, shared]])
+
+
+@pytest.mark.parametrize("load", [Audience, lambda users: CandidateRaters(users, np.arange(400))])
+def test_a_block_of_the_audience_is_loaded_without_wide_copies_of_its_ratings(load):
+    assert _bytes_per_further_rating(load, _table) < 28
