@@ -9,7 +9,7 @@ from matinee.functions.arrays import best_positions
 from matinee.functions.audience import Audience
 from matinee.functions.co_ratings import Shard
 from matinee.functions.list_search import UNSCORED, Candidates, ScoreBounds, contending_scores, exact_offsets
-from matinee.functions.rater_votes import CandidateRaters
+from matinee.functions.rater_votes import CandidateRaters, Canvass
 
 N_USERS, N_MOVIES, K = 3000, 200, 5
 
@@ -131,6 +131,29 @@ def test_lists_are_exact_although_most_movies_are_never_scored(
     assert (scores[lengths <= 3] > UNSCORED).mean() < 1 / 3
 
 
+def test_bounds_enclose_every_score_and_meet_it_for_many_movies(profiles, queries, candidates, offsets):
+    bounds = ScoreBounds(queries, candidates, _sweep(profiles, 700))
+    assert (bounds.lowest <= offsets).all() and (offsets <= bounds.highest).all()
+    assert (bounds.highest - bounds.lowest < 0.1).mean() > 1 / 5
+
+
+@pytest.mark.parametrize("n_rare", [0, 1, 3])
+def test_a_canvass_yields_just_the_votes_above_their_floor(stars, profiles, deviations, n_rare):
+    movies, floors = np.arange(2, N_MOVIES), np.array([0, 30_000, 45_000], np.uint16)
+    grades = np.random.default_rng(2).integers(0, 50_000, N_USERS, np.uint16)
+    steps = Canvass(CandidateRaters(profiles, movies), movies % 3, n_rare).above(floors, grades)
+    found = np.hstack([votes for _, *votes in steps])
+    users, places = np.nonzero((stars[:, movies] > 0) & (grades[:, None] > floors[movies % 3]))
+    expected = np.array([places, grades[users], deviations[users, movies[places]]])
+    np.testing.assert_allclose(*(votes[:, np.lexsort(votes[::-1])] for votes in (found, expected)), atol=1e-6)
+
+
+def test_scores_do_not_depend_on_the_groups_in_which_queries_are_tallied(profiles, queries, candidates):
+    wishes = queries.append_column("seen_ids", queries["movie_ids"]).append_column("list_length", [3] * len(queries))
+    whole, in_groups = (contending_scores(wishes, candidates, _sweep(profiles, 700), n_groups) for n_groups in (1, 4))
+    np.testing.assert_array_equal(in_groups, whole)
+
+
 @pytest.mark.parametrize("longest", [4, N_MOVIES], ids=["only_sparse_profiles", "with_dense_profiles"])
 def test_co_rating_sums(stars, profiles, longest):
     is_kept = np.count_nonzero(stars, axis=1) <= longest
