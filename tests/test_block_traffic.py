@@ -74,3 +74,16 @@ def test_overlapping_shortlists_are_merged_without_a_row_per_neighbour(user_mode
     whole, in_blocks = (ApproximateUserModel.of(model, FOR_NEIGHBOURS).neighbours() for model in user_models)
     assert "Window" not in _plan(in_blocks)
     assert_same_rows(in_blocks, whole)
+
+
+def _asking(model):
+    """Everybody asks about two rated movies, and about one that nobody rated."""
+    targets = F.expr("transform(array(1L, 4L, 99L), movie -> named_struct('movie_id', movie))")
+    return model.matrix.users.withColumn("targets", targets)
+
+
+def test_exact_predictions_move_neither_raters_nor_lists_of_them(user_models, monkeypatch):
+    monkeypatch.setattr(UserModel, "rater_index", property(lambda model: pytest.fail("the profiles were copied")))
+    whole, in_blocks = (model.predict_targets(_asking(model)) for model in user_models)
+    assert "neighbour_id" not in _plan(in_blocks)
+    assert_same_rows(in_blocks, whole)

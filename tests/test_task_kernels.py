@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matinee.functions import list_search
+from matinee.functions import list_search, rater_search
 from matinee.functions.arrays import best_positions
 from matinee.functions.audience import Audience
 from matinee.functions.co_ratings import Shard
@@ -154,6 +154,17 @@ def test_scores_do_not_depend_on_the_groups_in_which_queries_are_tallied(profile
     np.testing.assert_array_equal(in_groups, whole)
 
 
+@pytest.mark.parametrize("dense_advantage", [0, 20, 10**9], ids=["sparse", "mixed", "dense"])
+def test_offsets_of_targets_from_passing_blocks(stars, profiles, queries, offsets, dense_advantage, monkeypatch):
+    for name, value in {"DENSE_ADVANTAGE": dense_advantage, "RATINGS_PER_STEP": 900, "CELLS_PER_STEP": 700}.items():
+        monkeypatch.setattr(rater_search, name, value)
+    blocks, targets = (profiles.slice(start, 700) for start in range(0, N_USERS, 700)), [0, 1, 50]
+    counts, found = rater_search.nearest_offsets(queries, K, blocks)
+    np.testing.assert_allclose(found, offsets[:, targets].ravel(), atol=1e-12)
+    nearest = (_nearest(stars, user, stars[:, movie] > 0) for user in range(len(queries)) for movie in targets)
+    assert counts.tolist() == [len(raters) for raters, _ in nearest]
+
+
 @pytest.mark.parametrize("longest", [4, N_MOVIES], ids=["only_sparse_profiles", "with_dense_profiles"])
 def test_co_rating_sums(stars, profiles, longest):
     is_kept = np.count_nonzero(stars, axis=1) <= longest
