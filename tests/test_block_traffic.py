@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.limits import SHARD_RATINGS
-from matinee.models.approximate_user_cf import FOR_NEIGHBOURS, ApproximateUserModel
+from matinee.models.approximate_user_cf import FOR_NEIGHBOURS, ApproximateUserModel, SearchEffort
 from matinee.models.matrix import RatingMatrix
 from matinee.models.user_cf import UserModel
 from matinee.operators.tiles import Streaming, visit_blocks
@@ -87,3 +87,21 @@ def test_exact_predictions_move_neither_raters_nor_lists_of_them(user_models, mo
     whole, in_blocks = (model.predict_targets(_asking(model)) for model in user_models)
     assert "neighbour_id" not in _plan(in_blocks)
     assert_same_rows(in_blocks, whole)
+
+
+def test_a_panel_of_several_blocks_sends_no_lists_of_raters(user_models):
+    effort = SearchEffort(short_profile=4, min_users=3, max_ratings=10, panel_depth=100)
+    models = [ApproximateUserModel.of(model, effort) for model in user_models]
+    whole, in_blocks = (model.predict_targets(_asking(model)) for model in models)
+    assert "neighbour_id" not in _plan(in_blocks)
+    assert_same_rows(in_blocks, whole)
+
+
+def test_probes_get_the_same_predictions_without_the_whole_index(user_models):
+    effort = SearchEffort(short_profile=9, min_users=3, max_ratings=10, panel_depth=2)
+    model = ApproximateUserModel.of(user_models[0], effort)
+    probes = _asking(model).where("user_id < 9")
+    stored = model.matrix.workspace.output("models/user_search/rater_lists")
+    n_before, probed = len(list(stored.history())), model.predict_probes(probes).toArrow()
+    assert len(list(stored.history())) == n_before
+    assert_same_rows(model.predict_targets(probes), probed)
