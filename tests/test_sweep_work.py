@@ -27,3 +27,11 @@ def test_a_canvass_reads_only_users_who_have_a_vote(monkeypatch):
     steps = canvass.above(np.array([100, 300], np.uint16), np.full(500, 200, np.uint16))
     assert np.bincount(np.concatenate([places for _, places, _, _ in steps])).tolist() == [10] * 40
     assert read == list(range(10))
+
+
+def test_bounds_are_close_when_the_nearest_raters_fill_a_band_and_disagree():
+    stars = np.array([[5, 1, 5], [5, 5, 1], [5, 1, 5], [5, 5, 1]])
+    candidates = Candidates(pa.table({"movie_id": [1], "n_raters": [4], "best_deviation": [4 / 3]}), 4)
+    (query,) = _profiles(np.array([[4, 0, 0]]), first_id=9).to_batches()
+    bounds = ScoreBounds(query, candidates, [CandidateRaters(_profiles(stars), candidates.ids)].copy)
+    assert -2 / 3 - 0.01 < bounds.lowest.item() <= -2 / 3 <= bounds.highest.item() < -2 / 3 + 0.01
