@@ -29,6 +29,16 @@ def test_a_canvass_reads_only_users_who_have_a_vote(monkeypatch):
     assert read == list(range(10))
 
 
+def test_exact_votes_are_found_without_grading_the_whole_block(monkeypatch):
+    stars = np.random.default_rng(4).integers(1, 6, (300, 6))
+    block = CandidateRaters(_profiles(stars[1:]), np.arange(6))
+    ((dots, norm),) = block.dot_products(*_profiles(stars[:1], first_id=999).to_batches())
+    monkeypatch.setattr(block, "grades", lambda *given: pytest.fail("every user was graded"))
+    (votes,) = block.votes(np.array([2]), np.array([0.9 * GRADES], np.uint16), dots, norm)
+    similarities = stars[1:] @ stars[0] / np.linalg.norm(stars[1:], axis=1) / np.linalg.norm(stars[0])
+    np.testing.assert_allclose(votes.similarities, similarities[similarities >= 0.9])
+
+
 def test_bounds_are_close_when_the_nearest_raters_fill_a_band_and_disagree():
     stars = np.array([[5, 1, 5], [5, 5, 1], [5, 1, 5], [5, 5, 1]])
     candidates = Candidates(pa.table({"movie_id": [1], "n_raters": [4], "best_deviation": [4 / 3]}), 4)
