@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matinee.functions import list_search, rater_search
+from matinee.functions import joint_search, list_search, rater_search
 from matinee.functions.arrays import best_positions
 from matinee.functions.audience import Audience
 from matinee.functions.co_ratings import Shard
@@ -131,6 +131,31 @@ def test_lists_are_exact_although_most_movies_are_never_scored(
     assert (scores[lengths <= 3] > UNSCORED).mean() < 1 / 3
 
 
+@pytest.mark.parametrize("many_raters", [60, N_USERS], ids=["in_steps", "at_once"])
+@pytest.mark.parametrize("shift", [0, -3, 2], ids=["usual", "below_the_scale", "above_the_scale"])
+def test_the_joint_search_is_exact_although_most_movies_are_never_scored(
+    stars, profiles, queries, offsets, many_raters, shift, monkeypatch
+):
+    for name in ("RATERS_PER_STEP", "KEPT_RATERS"):
+        monkeypatch.setattr(joint_search, name, many_raters)
+    lengths, means = np.resize([1, 3, 10, 3, 2**31 - 1], len(queries)), np.asarray(queries["mean_rating"]) + shift
+    columns = {"seen_ids": queries["movie_ids"], "list_length": lengths, "mean_rating": means}
+    wishes = pa.record_batch({**dict(zip(queries.column_names, queries.columns)), **columns})
+    # The first movie is no candidate, and nobody rated the last.
+    scores = joint_search.joint_scores(wishes, CandidateRaters(profiles, np.arange(1, N_MOVIES + 1)), K)
+    unclipped = means[:, None] + np.pad(offsets, [(0, 0), (0, 1)])
+    expected = np.where(np.pad(stars[: len(queries)], [(0, 0), (0, 1)]), UNSCORED, unclipped.clip(1, 5))[:, 1:]
+    for found, exact, length in zip(scores, expected, lengths):
+        np.testing.assert_array_equal(best := best_positions(found, length), best_positions(exact, length))
+        np.testing.assert_allclose(found[best], exact[best])
+    assert (scores[lengths <= 3] > UNSCORED).mean() < 1 / 3
+
+
+def test_polls_rule_out_no_movie_at_its_own_offset(profiles, queries, offsets):
+    polls = joint_search.Polls(CandidateRaters(profiles, np.arange(N_MOVIES)), queries, K)
+    assert all(polls.can_reach(row, offset)[movie] for (row, movie), offset in np.ndenumerate(offsets))
+
+
 def test_bounds_enclose_every_score_and_meet_it_for_many_movies(profiles, queries, candidates, offsets):
     bounds = ScoreBounds(queries, candidates, _sweep(profiles, 700))
     assert (bounds.lowest <= offsets).all() and (offsets <= bounds.highest).all()
