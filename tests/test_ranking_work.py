@@ -12,6 +12,17 @@ from matinee.models import item_scores
 from matinee.operators.ranker import Blend, Ranker, Scorer, fixed_scorer
 
 
+@pytest.mark.parametrize("n_values", [1, 3, 500, 10**9])
+def test_a_short_list_is_selected_from_a_few_scores_and_keeps_its_ties(n_values, monkeypatch):
+    random, widths, best_of_all = np.random.default_rng(6), [], arrays._best_of_all
+    scores = random.integers(0, n_values, (40, 3001)) / 1e9 + random.random((40, 3001)) * 1e-12 + 3
+    scores[::2, -1] = 5
+    monkeypatch.setattr(arrays, "_best_of_all", lambda some, k: widths.append(some.shape[1]) or best_of_all(some, k))
+    expected = np.argsort(-scores.round(9), kind="stable")[:, :10]
+    np.testing.assert_array_equal(arrays.best_positions(scores, 10), expected)
+    assert sum(widths) < 500
+
+
 def test_subjects_are_scored_only_by_the_models_that_their_blend_shows(spark):
     def score(_, subjects):
         assert all(user % 2 for user in subjects["user_id"].to_pylist())
