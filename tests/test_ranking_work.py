@@ -23,6 +23,25 @@ def test_a_short_list_is_selected_from_a_few_scores_and_keeps_its_ties(n_values,
     assert sum(widths) < 500
 
 
+@pytest.mark.parametrize("length", [0, 7, 41, 900])
+def test_long_profiles_are_scored_without_a_copy_of_their_similarities(length):
+    random = np.random.default_rng(8)
+    similarity = random.random((1000, 1500)) * (random.random((1000, 1500)) < np.linspace(0, 1, 1500))
+    rank = np.where(similarity > 0, np.argsort(np.argsort(-similarity, axis=0), axis=0), 1000).astype(np.uint16)
+    block = SimpleNamespace(source_ids=np.arange(1000), similarity=similarity, rank=rank, means=np.full(1500, 2.0))
+    movies, stars = np.sort(random.permutation(1000)[:length]), random.integers(1, 6, length)
+    subjects = pa.record_batch({"movie_ids": [movies], "stars": [stars], "mean_rating": [3.0]})
+    tracemalloc.start()
+    try:
+        (scores,), peak = item_scores.score_from_nearest(block, subjects, 40), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    weights = similarity[movies] * (np.argsort(np.argsort(-similarity[movies], axis=0), axis=0) < 40)
+    expected = [np.average(stars, weights=column) if column.any() else 2.5 for column in weights.T]
+    np.testing.assert_allclose(scores, expected)
+    assert peak < similarity.nbytes / 2
+
+
 def test_subjects_are_scored_only_by_the_models_that_their_blend_shows(spark):
     def score(_, subjects):
         assert all(user % 2 for user in subjects["user_id"].to_pylist())
