@@ -14,7 +14,8 @@ from matinee.models.matrix import RatingMatrix
 from matinee.models.service import Service
 from matinee.models.snapshot import ALL_RATINGS, refreshed_snapshot, serving_models
 from matinee.models.user_cf import UserModel
-from matinee.operators.ratings import latest_ratings
+from matinee.operators.partitioning import spread
+from matinee.operators.ratings import latest_ratings, valid_ratings
 from matinee.operators.requests import ITEM_CF
 from matinee.operators.split import assign_split
 from matinee.settings import Settings
@@ -38,16 +39,23 @@ def read_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_ratings(read_table(spark, tables_dir, "ratings"))
 
 
+def _current_ratings_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitioned by user from the start, so that one shuffle also serves the split and the profiles."""
+    return latest_ratings(spread(valid_ratings(read_table(spark, tables_dir, "ratings")), "user_id"))
+
+
 def full_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> RatingMatrix:
     """The matrix of all current ratings."""
-    return RatingMatrix.build(read_current_ratings(spark, tables_dir), Workspace(spark, output_dir).child(ALL_RATINGS))
+    workspace = Workspace(spark, output_dir).child(ALL_RATINGS)
+    return RatingMatrix.build(_current_ratings_by_user(spark, tables_dir), workspace)
 
 
 def train_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> RatingMatrix:
     """The matrix of the current ratings with the workspace's test share of each user's held out."""
     workspace = Workspace(spark, output_dir)
     test_share = Settings.of(workspace).test_share
-    return RatingMatrix.build(assign_split(read_current_ratings(spark, tables_dir), test_share), workspace, test_share)
+    split = assign_split(_current_ratings_by_user(spark, tables_dir), test_share)
+    return RatingMatrix.build(split, workspace, test_share)
 
 
 def rating_store(workspace: Workspace, tables_dir: str) -> RatingStore:
